@@ -56,3 +56,17 @@ def duck(data_dir):
 @pytest.fixture
 def space(spark, tmp_path):
     return Workspace.at(spark, str(tmp_path / "work space"))
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that changes a session setting for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

@@ -16,6 +16,7 @@ from tests.support.workbooks import (
     settlement_workbook,
 )
 from wattledger.config import GAS, LOCAL_ZONE, MODEL_COLUMNS, POWER
+from wattledger.schemas import DAILY_REPORT
 
 # Both clock changes and the turn of a year.
 DAYS = ["2022-11-05", "2022-11-06", "2022-12-31", "2023-01-01", "2023-01-02", "2023-03-12"]
@@ -26,7 +27,8 @@ LOCATIONS = ["HB_HOUSTON", "HUB", "NODE", "node", "N,1 ñ&="]
 BAD_TIMES = ["", "(All)", "2022-11-05 24:00:00", "2022-02-30 01:00:00", " 2022-11-05 01:00:00"]
 BAD_TIMES += ["2022-11-05 01:00:00\n", "2022-11-05T01:00:00", "2022-11-5 01:00:00"]
 BAD_DATES = ["", "Cal 24", "2/30/2023", "13/1/2023", "1/1/23", "2023-1-1", "1/1/2023 ", "2023"]
-NAME_ENDINGS = [".xlsx", " (1)+%20.XLSX", "", ':a/b\\c",.xlsx', "é*[x]{y}.xlsx", "@1671224400000000.x"]
+NAME_ENDINGS = [".xlsx", " (1)+%20.XLSX", "", ':a/b\\c",.xlsx', "é*[x]{y}.xlsx"]
+NAME_ENDINGS += ["@1671224400000000.x"]
 
 
 def awkward_tables(seed=0):
@@ -96,7 +98,8 @@ def _damaged(chance, content):
 
 
 def _message(chance, number):
-    revenue = [(time, _rarely(chance, [NOT_AVAILABLE, "7"], value)) for time, value in _sheet(chance)]
+    no_numbers = [NOT_AVAILABLE, "7"]
+    revenue = [(time, _rarely(chance, no_numbers, value)) for time, value in _sheet(chance)]
     content = _damaged(chance, plant_workbook(revenue, _sheet(chance), inline=number % 2))
     row = message(number, chance.choice([None, *MOMENTS]), content)
     row["attachments"][0]["file_name"] = chance.choice([None, "", "../x", *NAME_ENDINGS])
@@ -198,7 +201,7 @@ def _csv(chance):
 
 
 def _daily_store(chance):
-    measures = ("gen_revenue", "gen_mw", "gen_mw_max", "lmp_min", "lmp_realized", "lmp_max", "basis")
+    measures = DAILY_REPORT.names[2:]
     return [
         {
             "plant_id": plant_id,
@@ -216,7 +219,7 @@ def _curve_store(chance, market):
     for desk, share in ((1, 0.95), (-2, 0.7), (3, 0.2), (4, 0.9)):
         for trade_date in map(day, chance.sample(TRADE_DATES, 8 if desk == 1 else 6)):
             for strip in [*strips, day("2023-01-15"), day("2023-06-30")]:
-                row = {"desk_id": desk, "trade_date": trade_date, "strip": strip, "primary_key": "k"}
+                row = dict(desk_id=desk, trade_date=trade_date, strip=strip, primary_key="k")
                 row |= {leg: _rarely(chance, [_number(chance)], 2, 0.4) for leg in market.legs}
                 expiration = strip - dt.timedelta(days=_rarely(chance, [1, 40], 5 * abs(desk) - 1))
                 if market is GAS and desk != 3:

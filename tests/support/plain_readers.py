@@ -81,7 +81,8 @@ def use_waiting_workbooks_as_backlog(duck):
     backlog = []
     for file, _, rows in waiting_workbooks(duck):
         for at, row in (rows or {}).items():
-            (made,) = settlement_file(file["source_file"], file["modified_at"], [row], file["desk_id"])
+            name, moment = file["source_file"], file["modified_at"]
+            (made,) = settlement_file(name, moment, [row], file["desk_id"])
             backlog.append({**made, "row_index": at})
     replace_view(duck, "settlement_rows", arrow_table("settlement_rows", backlog))
 

@@ -1,6 +1,7 @@
 """Building small tables."""
 
 import datetime as dt
+import json
 import pathlib
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from wattledger.config import GAS_LEGS, POWER_LEGS
 from wattledger.schemas import DATE, INSTANT, MEASURE, TABLES
 
 LEGS = {leg.leg: leg for leg in GAS_LEGS + POWER_LEGS}
+MAIL_FOLDER = {"mailbox": "desk@test.invalid", "folder": "in"}
 
 day = dt.date.fromisoformat
 
@@ -20,6 +22,10 @@ def utc(text):
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)
 
 
+def local(location):
+    return pathlib.Path(location.removeprefix("file:"))
+
+
 def arrow_table(name, rows):
     """Dicts as rows of a declared table. Left-out columns are null; dates may be ISO text."""
     readers = {DATE: day, INSTANT: utc, MEASURE: lambda number: Decimal(str(number))}
@@ -55,28 +61,46 @@ def land(folder, name, rows):
 
 def plant(plant_id=1, **changes):
     usual = {"interval_minutes": 60, "node_code": "NODE", "hub_code": "HUB"}
-    return {"plant_id": plant_id, "mailbox": "desk@test.invalid", "folder": "in", **usual, **changes}
+    return {"plant_id": plant_id, **MAIL_FOLDER, **usual, **changes}
 
 
 def message(message_id, received_at, content, **changes):
     """A made-up message to the folder of ``plant``."""
     return {
         "message_id": message_id,
-        "mailbox": "desk@test.invalid",
-        "folder": "in",
+        **MAIL_FOLDER,
         "received_at": received_at,
         "attachments": [{"file_name": "data.xlsx", "file_bytes": content}],
         **changes,
     }
 
 
+def price(location, instant, rt_lmp, fetched_at="2023-02-01", date=None):
+    """A price record for a UTC ``instant``, which by default is dated on its UTC day."""
+    return {
+        "location_code": location,
+        "date_text": date or instant[:10],
+        "instant_text": utc(instant).isoformat(timespec="milliseconds"),
+        "rt_lmp": rt_lmp,
+        "fetched_at": fetched_at,
+    }
+
+
+def answer(response_id, *records):
+    """The service's answer that holds the given records, which share a fetch."""
+    names = ("location", "date", "timestamp", "rt_lmp")
+    body = json.dumps({"lmp": [dict(zip(names, record.values())) for record in records]})
+    fetched_at = records[0]["fetched_at"]
+    return {"response_id": response_id, "fetched_at": fetched_at, "response_body": body}
+
+
 def quote(leg, trade_date, strip, price, expiration=None):
     """A sheet row of a settlement file."""
     return (trade_date, LEGS[leg].hub, LEGS[leg].product, strip, price, expiration)
 
 
 def drop_file(name, modified_at, content, desk_id=1):
-    return {"source_file": name, "desk_id": desk_id, "modified_at": modified_at, "file_bytes": content}
+    return dict(source_file=name, desk_id=desk_id, modified_at=modified_at, file_bytes=content)
 
 
 def settlement_file(name, modified_at, quotes, desk_id=1):

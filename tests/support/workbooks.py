@@ -9,7 +9,14 @@ from wattledger import config
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-SETTLEMENT_HEADERS = ["TRADE DATE", "HUB", "PRODUCT", "STRIP", "SETTLEMENT PRICE", "EXPIRATION DATE"]
+SETTLEMENT_HEADERS = [
+    "TRADE DATE",
+    "HUB",
+    "PRODUCT",
+    "STRIP",
+    "SETTLEMENT PRICE",
+    "EXPIRATION DATE",
+]
 
 
 class Raw(str):

@@ -19,7 +19,8 @@ def test_mail_sheet_scan(spark, duck, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query, newest_only", [(plants.daily_report_from_mail, True), (plants.stream_daily_report, False)]
+    "query, newest_only",
+    [(plants.daily_report_from_mail, True), (plants.stream_daily_report, False)],
 )
 def test_reports_from_mail(spark, duck, data_dir, query, newest_only):
     plain.use_mail_as_backlog(duck, newest_only)
@@ -88,7 +89,8 @@ def test_drop_folder_archive(spark, duck, data_dir):
 def test_gas_csv_load(spark, duck, data_dir):
     expected = {
         (file["source_file"], key, file["desk_id"], *fields)
-        for file in fetch(duck, "FROM drop_files WHERE source_file GLOB 'gas_data*.csv'").to_pylist()
+        for file in fetch(duck, "FROM drop_files").to_pylist()
+        if file["source_file"].startswith("gas_data") and file["source_file"].endswith(".csv")
         for key, *fields in plain.read_gas_csv(file["file_bytes"])
     }
     assert_rows(settlements.gas_csv_load(spark, data_dir), expected)

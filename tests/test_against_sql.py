@@ -17,6 +17,7 @@ from wattledger.plans import (
 )
 
 STATEMENTS = {
+    plants.daily_report: plants_sql.DAILY_REPORT,
     plants.daily_report_backfill: plants_sql.DAILY_REPORT_BACKFILL,
     plants.database_report_upsert: plants_sql.DATABASE_REPORT_UPSERT,
     plants.stream_month_to_date_revenue: plants_sql.MONTHLY_REVENUE,
@@ -47,12 +48,15 @@ STATEMENTS = {
     prices.stream_hourly_basis: prices_sql.PAIRED_HOURLY_PRICES,
     prices.stream_daily_price_range: prices_sql.DAILY_PRICE_RANGE,
     prices.stream_price_spike_alerts: prices_sql.PRICE_SPIKE_ALERTS,
+    settlements.gas_curves: settlements_sql.GAS_CURVES,
+    settlements.power_curves: settlements_sql.POWER_CURVES,
     settlements.gas_curve_backfill: settlements_sql.GAS_CURVE_BACKFILL,
     settlements.power_curve_backfill: settlements_sql.POWER_CURVE_BACKFILL,
     settlements.stream_power_curve_upsert: settlements_sql.POWER_CURVE_BACKFILL,
     settlements.stream_latest_quotes: settlements_sql.LATEST_QUOTES,
     settlements.peak_offpeak_pairs: settlements_sql.PEAK_OFFPEAK_PAIRS,
     settlements.staging_key_check: settlements_sql.STAGING_KEY_CHECK,
+    settlements.filled_trade_dates: settlements_sql.FILLED_TRADE_DATES,
     settlements.unmapped_products: settlements_sql.UNMAPPED_PRODUCTS,
     settlements.settlement_price_versions: settlements_sql.SETTLEMENT_PRICE_VERSIONS,
     settlements.curves_as_known: settlements_sql.CURVES_AS_KNOWN,
@@ -80,6 +84,7 @@ STATEMENTS = {
     model.model_publish_replay: model_sql.MODEL_PUBLISH_REPLAY,
     model.model_snapshot_history: model_sql.MODEL_SNAPSHOT_HISTORY,
     model.model_inputs_history: model_sql.MODEL_INPUTS_HISTORY,
+    model.model_input_sheet: model_sql.MODEL_INPUT_SHEET,
     model.model_key_data_report: model_sql.MODEL_KEY_DATA_REPORT,
     model.model_curve_digest: model_sql.MODEL_CURVE_DIGEST,
     model.expiry_lookup: model_sql.EXPIRY_LOOKUP,

@@ -112,6 +112,10 @@ class Market:
     legs: tuple[str, ...]
     expiring_leg: str | None = None
 
+    @property
+    def table(self) -> str:
+        return f"{self.name}_store"
+
     @property
     def expiration_columns(self) -> tuple[str, ...]:
         return (f"{self.expiring_leg}_expiration",) if self.expiring_leg else ()

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattledger.schemas import BYTES, INSTANT, LONG, TEXT, schema
@@ -23,11 +24,13 @@ from wattledger.storage import Workspace
 LISTING = schema(path=TEXT, size_bytes=LONG, written_at=INSTANT)
 
 _BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_TASK = 128 << 20
+_COST_OF_OPENING = 64 << 10
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def list_files(space: Workspace, folder: str) -> DataFrame:
-    """The files in ``folder`` and its direct subfolders, leaving out names that start with a dot."""
+    """The files in ``folder`` and its direct subfolders, except names that start with a dot."""
     location, arrow_schema = space.root, to_arrow_schema(LISTING)
 
     def open_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,9 +62,14 @@ def list_files(space: Workspace, folder: str) -> DataFrame:
     )
 
 
-def with_bytes(space: Workspace, files: DataFrame) -> DataFrame:
-    """Add the content of the file at each row's ``path`` as ``file_bytes``; null without a path."""
+def with_bytes(space: Workspace, listing: DataFrame) -> DataFrame:
+    """Add the content of the file at each row's ``path`` as ``file_bytes``; null without a path.
+
+    A listing is tiny beside the files in it, so the number of tasks follows their ``size_bytes``.
+    """
     location = space.root
+    load = listing.select(F.sum(F.col("size_bytes") + _COST_OF_OPENING)).first()[0] or 0
+    tasks = max(space.spark.sparkContext.defaultParallelism, load // _BYTES_PER_TASK)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = resolve(location)
@@ -75,49 +83,73 @@ def with_bytes(space: Workspace, files: DataFrame) -> DataFrame:
                     yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    return files.mapInArrow(read, schema(files.schema, file_bytes=BYTES))
+    dealt = listing.repartition(tasks)
+    return dealt.mapInArrow(read, schema(listing.schema, file_bytes=BYTES))
 
 
 def save_files(space: Workspace, files: DataFrame) -> None:
     """Write each row's ``file_bytes`` to its ``path``. A file appears whole or not at all."""
+    _evaluate(_apply(space, files, _save, "file_bytes"))
 
-    def save(filesystem: pafs.FileSystem, root: str, path: str, content: bytes) -> None:
-        target = f"{root}/{path}"
-        unfinished = f"{_make_parent(filesystem, target)}/.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(unfinished, compression=None) as file:
-            file.write(content)
-        filesystem.move(unfinished, target)
 
-    _for_each(space, files.select("path", "file_bytes"), save)
+def save_and_list(space: Workspace, files: DataFrame) -> DataFrame:
+    """``save_files``, keeping the rows without their bytes in a table of the workspace."""
+    return space.materialize(_apply(space, files, _save, "file_bytes"))
 
 
 def move_files(space: Workspace, moves: DataFrame) -> None:
     """Move each row's ``path`` to its ``new_path``, passing over moves that are already made."""
+    cores = space.spark.sparkContext.defaultParallelism
+    paths = moves.select("path", "new_path").repartition(cores, "path")
+    _evaluate(_apply(space, paths, _move, "new_path"))
 
-    def move(filesystem: pafs.FileSystem, root: str, path: str, new_path: str) -> None:
-        source, target = f"{root}/{path}", f"{root}/{new_path}"
-        _make_parent(filesystem, target)
-        try:
-            filesystem.move(source, target)
-        except OSError:
-            at_source, at_target = filesystem.get_file_info([source, target])
-            if at_source.is_file or not at_target.is_file:
-                raise
 
-    _for_each(space, moves.select("path", "new_path"), move)
+def resolve(location: str) -> tuple[pafs.FileSystem, str]:
+    """The Arrow file system and path of a qualified Hadoop location, which is not URL-encoded."""
+    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", location).groups()
+    if scheme == "file":
+        return pafs.LocalFileSystem(), path
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    filesystem, bucket = pafs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    return filesystem, bucket.rstrip("/") + path
 
 
-def _for_each(space: Workspace, rows: DataFrame, action: Callable[..., None]) -> None:
+def _apply(space: Workspace, rows: DataFrame, action: Callable, argument: str) -> DataFrame:
+    """``rows`` without ``argument``; evaluating them runs ``action`` on each that has a path."""
     location = space.root
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = resolve(location)
         for batch in batches:
-            for values in zip(*batch.to_pydict().values()):
-                action(filesystem, root, *values)
-            yield batch.select(["path"])
+            for path, value in zip(batch["path"].to_pylist(), batch[argument]):
+                if path is not None:
+                    action(filesystem, root, path, value.as_py())
+            yield batch.drop_columns(argument)
+
+    return rows.mapInArrow(run, rows.drop(argument).schema)
+
+
+def _evaluate(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
 
-    rows.mapInArrow(run, schema(path=TEXT)).write.format("noop").mode("append").save()
+def _save(filesystem: pafs.FileSystem, root: str, path: str, content: bytes) -> None:
+    target = f"{root}/{path}"
+    unfinished = f"{_make_parent(filesystem, target)}/.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(unfinished, compression=None) as file:
+        file.write(content)
+    filesystem.move(unfinished, target)
+
+
+def _move(filesystem: pafs.FileSystem, root: str, path: str, new_path: str) -> None:
+    source, target = f"{root}/{path}", f"{root}/{new_path}"
+    _make_parent(filesystem, target)
+    try:
+        filesystem.move(source, target)
+    except OSError:
+        at_source, at_target = filesystem.get_file_info([source, target])
+        if at_source.is_file or not at_target.is_file:
+            raise
 
 
 def _read(filesystem: pafs.FileSystem, path: str) -> bytes:
@@ -129,13 +161,3 @@ def _make_parent(filesystem: pafs.FileSystem, path: str) -> str:
     parent = posixpath.dirname(path)
     filesystem.create_dir(parent)
     return parent
-
-
-def resolve(location: str) -> tuple[pafs.FileSystem, str]:
-    """The Arrow file system and path of a qualified Hadoop location, which is not URL-encoded."""
-    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", location).groups()
-    if scheme == "file":
-        return pafs.LocalFileSystem(), path
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    filesystem, bucket = pafs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
-    return filesystem, bucket.rstrip("/") + path

@@ -24,7 +24,7 @@ def clear_drop_folders(space: Workspace, legs: DataFrame) -> DataFrame:
     """
     folder = DropFolder(space)
     with scratch_space(space.spark) as scratch:
-        listing = scratch.materialize(folder.listing())
+        listing = folder.listing(scratch)
         batches = [
             CurveBatch.of_workbooks(scratch, folder.settlement_rows(listing, market), legs, market)
             for market in MARKETS

@@ -31,7 +31,7 @@ def run_curves_to_model(
     folder = DropFolder(space)
     power, gas = CurveTable(space, POWER, power_seed), CurveTable(space, GAS, gas_seed)
     with scratch_space(space.spark) as scratch:
-        listing = scratch.materialize(folder.listing())
+        listing = folder.listing(scratch)
         batches = []
         for table in (power, gas):
             scan = folder.settlement_rows(listing, table.market)

@@ -10,13 +10,12 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.config import MODEL_COLUMNS
-from wattledger.functions.parsing import snapshot_label
 from wattledger.operators import model
 from wattledger.operators.curves import DESK_DATE
 from wattledger.sinks import model_store
+from wattledger.sinks.csv_export import export_csv
 from wattledger.sinks.keyed_table import KeyedTable
 from wattledger.sinks.ledgers import quarantine
 from wattledger.storage import Workspace, scratch_space
@@ -33,9 +32,7 @@ def refresh_model(
     inputs = model.model_inputs(curves, model_columns, trade_date)
     cells = KeyedTable(space, model_store.MODEL_INPUTS).stage(inputs)
     model_store.publish(space, cells)
-    refreshed = model_store.published_cells(space).where(F.col("model_date") == trade_date)
-    dated = {"snapshot_date": F.col("model_date"), "label": snapshot_label("model_date")}
-    model_store.write_snapshots(space, refreshed.withColumns(dated))
+    model_store.take_snapshot(space, trade_date)
     return cells
 
 
@@ -60,3 +57,9 @@ def rebuild_snapshots(
     history = model.snapshot_history(model.model_inputs(curves, model_columns))
     model_store.write_snapshots(space, history)
     return model_store.read_snapshots(space)
+
+
+def export_sheets(space: Workspace, model_columns: Mapping[str, str] = MODEL_COLUMNS) -> str:
+    """Write the published cells as CSV in the model's layout, for a workbook to link to."""
+    sheets = model.as_sheet(model_store.published_cells(space), model_columns)
+    return export_csv(space, "model_sheets", sheets, ["desk_id", "sheet_row"])

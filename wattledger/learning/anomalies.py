@@ -1,12 +1,15 @@
-"""Scoring incoming settlement prices for likely errors, against what the stored curves teach."""
+"""Scoring incoming settlement prices for likely errors, against what the stored curves teach.
 
-from __future__ import annotations
+Two measures describe a price: its ``move`` since the contract's previous price, and its ``step``
+from the previous delivery month of the same curve.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattledger.functions.calendar import months_apart
 from wattledger.operators.asof import asof_join
 from wattledger.operators.curves import CONTRACT, DESK_DATE, leg_prices, with_previous_price
 from wattledger.operators.quantiles import exact_percentiles
@@ -15,8 +18,11 @@ from wattledger.storage import Workspace
 
 SUSPECT_SCORE = 8.0
 
-# Measures are learned on this grid, which also is the least spread that is believed.
-_RESOLUTION = 0.001
+# Measures are learned on this grid, which keeps their distinct values few.
+_TICK = 0.001
+
+# A quiet history does not prove that a price cannot move by this share of itself.
+_LEAST_RELATIVE_SPREAD = 0.01
 
 # The 10th and 90th percentile of a normal distribution lie this many deviations apart.
 _DECILE_RANGE = 2.563
@@ -31,91 +37,86 @@ def score_settlements(
 ) -> DataFrame:
     """One row per priced leg quote, with how many typical deviations it lies from normal.
 
-    ``move_score`` judges its move from the contract's last stored price, and ``shape_score`` its
-    bump against the neighbouring months of its own curve. A mistyped price fails both, while a
-    seasonal peak or a return from a stored error fails only one, so the smaller counts. A curve
-    that is wrong throughout has no bumps; ``curve_score``, the median move score of the curve,
-    catches that. ``anomaly_score`` is the worse of the two verdicts, null without any evidence.
+    ``move_score`` judges its move from the last stored price, and ``shape_score`` the milder of
+    the steps to it and from it. A mistyped price fails both, while its neighbours and a return
+    from a stored error do not, so the smaller counts. A curve that is wrong throughout may keep
+    its shape, so ``curve_score``, its median move score, can stand in for that. The result is
+    ``anomaly_score``, which is null without any evidence.
     """
-    quotes = leg_quotes(settlement_rows, legs).where("price IS NOT NULL")
-    quotes = space.materialize(
-        quotes.select(*SETTLEMENT_FILE, "row_index", "leg", "trade_date", "strip", "price")
-    )
+    quote = ("row_index", "leg", "trade_date", "strip", "price")
+    priced = leg_quotes(settlement_rows, legs).where("price IS NOT NULL")
+    quotes = space.materialize(priced.select(*SETTLEMENT_FILE, *quote))
     stored = leg_prices(curves).selectExpr(
         *CONTRACT, "trade_date AS previous_date", "price AS previous_price"
     )
-    curve = (*SETTLEMENT_FILE, "leg", "trade_date")
-    moved = asof_join(quotes, stored, CONTRACT, "trade_date", "previous_date", strictly_before=True)
-    measured = moved.withColumns({"move": _move(), "bump": _bump(curve), "month": F.month("strip")})
-    curve_score = F.percentile("move_score", 0.5).over(Window.partitionBy(*curve))
-    anomaly_score = F.greatest(F.least("move_score", "shape_score"), "curve_score")
+    curve = Window.partitionBy(*SETTLEMENT_FILE, "leg", "trade_date").orderBy("strip", "row_index")
+    whole_curve = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    anomaly_score = F.least("move_score", F.greatest("shape_score", "curve_score"))
     return (
-        measured.join(learn_norms(curves), ["leg", "month"], "left")
-        .withColumns({"move_score": _score("move"), "shape_score": _score("bump")})
-        .withColumn("curve_score", curve_score)
+        asof_join(quotes, stored, CONTRACT, "trade_date", "previous_date", strictly_before=True)
+        .withColumn("month", F.month("strip"))
+        .join(learn_norms(curves), ["leg", "month"], "left")
+        .withColumn("move_score", _score("move", _move(), F.col("previous_price")))
+        .withColumn("step_score", _score("step", _step(curve), F.lag("price").over(curve)))
         .select(
             "source_file",
-            "row_index",
             "desk_id",
-            "leg",
-            "trade_date",
-            "strip",
-            "price",
+            *quote,
             "previous_price",
             "move_score",
-            "shape_score",
-            "curve_score",
-            anomaly_score.alias("anomaly_score"),
-            F.coalesce(anomaly_score >= suspect_score, F.lit(False)).alias("is_suspect"),
+            F.least("step_score", F.lead("step_score").over(curve)).alias("shape_score"),
+            F.percentile("move_score", 0.5).over(whole_curve).alias("curve_score"),
         )
+        .withColumn("anomaly_score", anomaly_score)
+        .withColumn("is_suspect", F.coalesce(anomaly_score >= suspect_score, F.lit(False)))
     )
 
 
 def learn_norms(curves: DataFrame) -> DataFrame:
-    """Per leg and delivery month of the year, the centre and spread of moves and of bumps.
+    """The centre and spread of both measures, in at most twelve rows per leg: one for each month.
 
     The history has errors of its own, so both come from percentiles rather than from moments.
+    Unchanged prices are left out: they say nothing about the size of a thinly traded leg's moves.
     """
 
-    def on_grid(prices: DataFrame, name: str, measure: Column) -> DataFrame:
-        steps = F.rint(measure / _RESOLUTION).cast("long")
+    def in_ticks(prices: DataFrame, name: str, measure: Column) -> DataFrame:
         return prices.select(
-            "leg", F.month("strip").alias("month"), F.lit(name).alias("measure"), steps.alias("steps")
+            "leg",
+            F.month("strip").alias("month"),
+            F.lit(name).alias("measure"),
+            F.rint(measure / _TICK).cast("long").alias("ticks"),
         )
 
-    def of(name: str, steps: Column) -> Column:
-        return F.max(F.when(F.col("measure") == name, steps * _RESOLUTION))
+    def of(name: str, ticks: Column) -> Column:
+        return F.max(F.when(F.col("measure") == name, ticks * _TICK))
 
     by_contract = with_previous_price(leg_prices(curves.repartition("desk_id", "strip")))
-    by_curve = leg_prices(curves.repartition(*DESK_DATE))
-    measures = on_grid(by_contract, "move", _move()).unionByName(
-        on_grid(by_curve, "bump", _bump((*DESK_DATE, "leg")))
-    )
+    moves = in_ticks(by_contract.where("price <> previous_price"), "move", _move())
+    curve = Window.partitionBy(*DESK_DATE, "leg").orderBy("strip")
+    steps = in_ticks(leg_prices(curves.repartition(*DESK_DATE)), "step", _step(curve))
     percents = {"low": 10, "middle": 50, "high": 90}
     spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_RANGE, F.lit(1.0))
-    return (
-        exact_percentiles(measures, ["leg", "month", "measure"], "steps", percents)
+    return F.broadcast(
+        exact_percentiles(moves.union(steps), ["leg", "month", "measure"], "ticks", percents)
         .groupBy("leg", "month")
         .agg(
-            *(of(name, F.col("middle")).alias(f"{name}_centre") for name in ("move", "bump")),
-            *(of(name, spread).alias(f"{name}_spread") for name in ("move", "bump")),
+            *(of(name, F.col("middle")).alias(f"{name}_centre") for name in ("move", "step")),
+            *(of(name, spread).alias(f"{name}_spread") for name in ("move", "step")),
         )
     )
 
 
 def _move() -> Column:
-    """The change since the previous price, scaled to one day as for a random walk."""
+    """Scaled to one day, as for a random walk."""
     change = F.col("price").cast("double") - F.col("previous_price").cast("double")
     return change / F.sqrt(F.datediff("trade_date", "previous_date"))
 
 
-def _bump(curve: Sequence[str]) -> Column:
-    """The price less the mean of its neighbouring strips, or of the one neighbour at either end."""
-    by_strip, price = Window.partitionBy(*curve).orderBy("strip", "price"), F.col("price")
-    left = F.lag(price).over(by_strip).cast("double")
-    right = F.lead(price).over(by_strip).cast("double")
-    return price.cast("double") - F.coalesce((left + right) / 2, left, right)
+def _step(curve: WindowSpec) -> Column:
+    change = F.col("price").cast("double") - F.lag("price").over(curve).cast("double")
+    return F.when(months_apart(F.lag("strip").over(curve), "strip") == 1, change)
 
 
-def _score(measure: str) -> Column:
-    return F.abs(F.col(measure) - F.col(f"{measure}_centre")) / F.col(f"{measure}_spread")
+def _score(name: str, measure: Column, level: Column) -> Column:
+    spread = F.greatest(f"{name}_spread", F.abs(level) * _LEAST_RELATIVE_SPREAD)
+    return F.try_divide(F.abs(measure - F.col(f"{name}_centre")), spread)

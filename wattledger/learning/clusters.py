@@ -41,7 +41,7 @@ def daily_profiles(generation: DataFrame) -> DataFrame:
 def cluster_plants(
     space: Workspace, generation: DataFrame, clusters: int = 4, tolerance: float = 0.01
 ) -> DataFrame:
-    """K-means over ``daily_profiles``: each plant's cluster, and its distance to the cluster's mean.
+    """K-means over ``daily_profiles``: each plant's cluster, and its distance to that one's mean.
 
     Every pass is one aggregate that returns just the means. The passes end once no mean moves by
     half the ``tolerance``; no other cluster's mean can then be nearer to a plant by more than that.
@@ -57,7 +57,10 @@ def cluster_plants(
             break
         centres = means
     return profiles.withColumn("cluster_id", _nearest(centres)).select(
-        "plant_id", "readings", "cluster_id", F.get(_distances(means), "cluster_id").alias("distance")
+        "plant_id",
+        "readings",
+        "cluster_id",
+        F.get(_distances(means), "cluster_id").alias("distance"),
     )
 
 

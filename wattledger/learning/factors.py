@@ -20,7 +20,8 @@ HORIZON_MONTHS = 12
 LARGEST_MOVE = 0.5
 
 _RESULT = (
-    "curve string, factor int, months_ahead int, vectors long, variance_share double, loading double"
+    "curve string, factor int, months_ahead int, vectors long, variance_share double, "
+    "loading double"
 )
 
 
@@ -68,7 +69,8 @@ def daily_move_vectors(curves: DataFrame, legs: Sequence[str]) -> DataFrame:
     A vector counts only if every month was priced on the desk's previous trade date too.
     """
     session = [*DESK_DATE, "market"]
-    day_before = F.lag("trade_date").over(Window.partitionBy("desk_id", "market").orderBy("trade_date"))
+    by_date = Window.partitionBy("desk_id", "market").orderBy("trade_date")
+    day_before = F.lag("trade_date").over(by_date)
     sessions = curves.select(session).distinct().withColumn("previous_date", day_before)
     monthly = curves.where(is_forward() & (F.dayofmonth("strip") == 1))
     prices = leg_prices(monthly.repartition("desk_id", "strip"), legs).where("price > 0")

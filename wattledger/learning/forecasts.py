@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.functions.measures import ratio
 from wattledger.learning.regression import predict_held_out
+from wattledger.operators.effort import shuffled
 from wattledger.operators.intervals import PLANT_DAY
 from wattledger.operators.prices import PRICE_KEY, priced_hours
+from wattledger.operators.trailing import with_trailing
 from wattledger.storage import Workspace
 
 # Spikes cannot be foreseen from past prices. For learning, a price is cut off at this distance
 # from the median of its day, so that one spike does not distort the days after it.
 ORDINARY_PRICE_REACH = 30.0
 
+_USUAL_PRICE_DAYS = 14
+_USUAL_OUTPUT_DAYS = 42
+
 
 def forecast_prices(space: Workspace, prices: DataFrame, min_days: int = 5) -> DataFrame:
     """Forecast every price of each location's last day from the days before it.
@@ -24,7 +29,10 @@ def forecast_prices(space: Workspace, prices: DataFrame, min_days: int = 5) -> D
     baseline to beat is the latest price at the same clock hour.
     """
     hours = priced_hours(prices).select(
-        *PRICE_KEY, "rt_lmp", F.to_date("local_time").alias("day"), F.hour("local_time").alias("hour")
+        *PRICE_KEY,
+        "rt_lmp",
+        F.to_date("local_time").alias("day"),
+        F.hour("local_time").alias("hour"),
     )
     hours = space.materialize(_with_ordinary_price(hours))
     usual = F.coalesce("usual_at_hour", "usual_level")
@@ -54,60 +62,78 @@ def forecast_prices(space: Workspace, prices: DataFrame, min_days: int = 5) -> D
 
 
 def forecast_generation(
-    report: DataFrame, plants: DataFrame, held_out_days: int = 7, min_days: int = 28
+    space: Workspace,
+    report: DataFrame,
+    plants: DataFrame,
+    held_out_days: int = 7,
+    min_days: int = 28,
 ) -> DataFrame:
     """Forecast each of a plant's last stored days from the days before it.
 
     Weather persists, so one model per technology learns how the last days' departures from the
-    plant's running mean carry over. Departures are scaled by the plant's size, so that all plants
+    plant's recent mean carry over. Departures are scaled by the plant's size, so that all plants
     teach the same model. The baseline to beat is the mean of the days that are not held out.
     """
-    by_date = Window.partitionBy("plant_id").orderBy("report_date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    all_days = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    output, stored_days = F.col("gen_mw").cast("double"), F.count("*").over(all_days)
-    is_late = F.row_number().over(by_date) > stored_days - held_out_days
-    not_held_out = F.when(~F.col("held_out"), F.col("gen_mw"))
-
-    def departure(value: Column) -> Column:
-        scaled = F.coalesce(ratio(value - F.col("usual"), "size"), F.lit(0.0))
-        return _limited(scaled, F.lit(0.0), 1.0)
+    days = report.where("gen_mw IS NOT NULL").select(*PLANT_DAY, "gen_mw")
+    output = F.col("gen_mw").cast("double")
+
+    def history(by_day: WindowSpec) -> dict[str, Column]:
+        recent = by_day.rangeBetween(-_USUAL_OUTPUT_DAYS, -1)
+        return {
+            "usual": F.avg(output).over(recent),
+            "size": F.avg(F.abs(output)).over(recent),
+            "last_day": F.avg(output).over(by_day.rangeBetween(-1, -1)),
+            "day_before": F.avg(output).over(by_day.rangeBetween(-2, -2)),
+        }
 
-    def recent(days_back: int) -> Column:
-        is_close = F.datediff("report_date", F.lag("report_date", days_back).over(by_date))
-        before = departure(F.lag(output, days_back).over(by_date))
-        return F.when(is_close <= days_back + 1, before).otherwise(0.0)
+    def departure(name: str) -> Column:
+        scaled = F.coalesce(ratio(F.col(name) - F.col("usual"), "size"), F.lit(0.0))
+        return _limited(scaled, F.lit(0.0), 1.0)
 
+    attributes = _held_out_spans(days, held_out_days, min_days).join(
+        plants.selectExpr("plant_id", "technology AS segment"), "plant_id", "full"
+    )
+    described = days.join(attributes, "plant_id", "left").fillna("unknown", ["segment"])
     examples = (
-        report.where("gen_mw IS NOT NULL")
-        .select(
-            *PLANT_DAY,
-            "gen_mw",
-            F.avg(output).over(earlier).alias("usual"),
-            F.avg(F.abs(output)).over(earlier).alias("size"),
-            (is_late & (stored_days >= min_days)).alias("held_out"),
-        )
+        with_trailing(described, ["plant_id"], "report_date", _USUAL_OUTPUT_DAYS, history)
         .withColumns(
             {
-                "baseline_mw": ratio(
-                    F.sum(not_held_out).over(all_days), F.count(not_held_out).over(all_days)
-                ),
                 "day": F.col("report_date"),
-                "label": departure(output),
-                "last_day": recent(1),
-                "day_before": recent(2),
+                "held_out": F.coalesce(F.col("report_date") >= F.col("held_from"), F.lit(False)),
+                "label": departure("gen_mw"),
+                "last_day": departure("last_day"),
+                "day_before": departure("day_before"),
             }
         )
-        .withColumn("last_shortfall", F.least(F.col("last_day") + 0.5, F.lit(0.0)))
-        .join(plants.selectExpr("plant_id", "technology AS segment"), "plant_id", "left")
-        .fillna("unknown", ["segment"])
+        # A deep drop is an outage rather than weather, and ends sooner.
+        .withColumn("deep_drop", F.least(F.col("last_day") + 0.5, F.lit(0.0)))
     )
-    prior = {"last_day": 0.6, "day_before": 0.0, "last_shortfall": 0.0}
-    return predict_held_out(examples, prior, prior_strength=1.0).select(
+    prior = {"last_day": 0.6, "day_before": 0.0, "deep_drop": 0.0}
+    forecast = F.col("usual") + F.col("prediction") * F.col("size")
+    return predict_held_out(space.materialize(examples), prior, prior_strength=1.0).select(
         *PLANT_DAY,
         F.col("gen_mw").alias("actual_mw"),
         "baseline_mw",
-        (F.col("usual") + F.col("prediction") * F.col("size")).alias("forecast_mw"),
+        F.coalesce(forecast, "baseline_mw").alias("forecast_mw"),
+    )
+
+
+def _held_out_spans(days: DataFrame, held_out_days: int, min_days: int) -> DataFrame:
+    """Per plant with enough days: the first held-out day, and the mean output before it."""
+    last_first = Window.partitionBy("plant_id").orderBy(F.desc("report_date"))
+    held = (
+        days.withColumn("from_end", F.row_number().over(last_first))
+        .where(F.col("from_end") <= held_out_days)
+        .groupBy("plant_id")
+        .agg(F.min("report_date").alias("held_from"), F.sum("gen_mw").alias("held_mw"))
+    )
+    baseline = ratio(F.col("all_mw") - F.col("held_mw"), F.col("days") - held_out_days)
+    return (
+        days.groupBy("plant_id")
+        .agg(F.count("*").alias("days"), F.sum("gen_mw").alias("all_mw"))
+        .where(F.col("days") >= min_days)
+        .join(shuffled(held), "plant_id")
+        .select("plant_id", "held_from", baseline.alias("baseline_mw"))
     )
 
 
@@ -124,7 +150,7 @@ def _with_earlier_days_at_hour(hours: DataFrame) -> DataFrame:
     return hours.withColumn("epoch_day", F.unix_date("day")).withColumns(
         {
             "last_at_hour": latest.over(by_day.rangeBetween(Window.unboundedPreceding, -1)),
-            "usual_at_hour": F.avg("ordinary").over(by_day.rangeBetween(-14, -1)),
+            "usual_at_hour": F.avg("ordinary").over(by_day.rangeBetween(-_USUAL_PRICE_DAYS, -1)),
         }
     )
 
@@ -132,7 +158,7 @@ def _with_earlier_days_at_hour(hours: DataFrame) -> DataFrame:
 def _earlier_days(hours: DataFrame) -> DataFrame:
     """Per location and day, what its earlier days say about the price level."""
     by_day = Window.partitionBy("location_code").orderBy("day")
-    two_weeks = by_day.rowsBetween(-14, -1)
+    two_weeks = by_day.rowsBetween(-_USUAL_PRICE_DAYS, -1)
     days = hours.groupBy("location_code", "day").agg(
         ratio(F.sum(F.col("ordinary").cast("decimal(28,7)")), F.count("*")).alias("level"),
         F.max_by("ordinary", "ts_utc").alias("close"),

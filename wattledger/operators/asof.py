@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.operators.effort import shuffled
+
 
 def asof_join(
     rows: DataFrame,
@@ -40,4 +42,4 @@ def asof_join(
         .where("is_question")
         .select(*keys, row_time, "fact.*")
     )
-    return rows.join(answers, [*keys, row_time], "left")
+    return rows.join(shuffled(answers), [*keys, row_time], "left")

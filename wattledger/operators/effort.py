@@ -1,10 +1,13 @@
-"""Keeping costly per-row work, such as parsing and decoding, parallel and unrepeated."""
+"""Steering Spark where its size estimates misjudge the work: parsing, decoding and fanning out."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# By default Spark does not cut a file into smaller pieces than this.
+_SMALLEST_SPLIT = 4 << 20
+
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new ``columns`` so that each is evaluated once per row.
@@ -17,9 +20,26 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has too few partitions to occupy them.
+    """Deal the rows of a scan out to all cores if it is too small to be split among half of them.
 
     A small compressed file can hold minutes of decoding. A large scan is returned unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_narrow = size // _SMALLEST_SPLIT < cores / 2 and len(scan.inputFiles()) <= cores / 2
+    return scan.repartition(cores) if is_narrow else scan
+
+
+def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply. Going by size, Spark would merge their tasks."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def shuffled(join_side: DataFrame) -> DataFrame:
+    """Never broadcast this side of a join, because it grows with the data.
+
+    Prices compress so well that millions of rows pass Spark's check, which goes by file size.
+    """
+    return join_side.hint("merge")

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.effort import shuffled
+
 
 class KeyViolation(ValueError):
     """A batch holds a null or repeated key."""
@@ -44,7 +46,7 @@ def upsert_rows(
     if version:
         stored_versions = stored.select(*keys, F.struct(*version).alias("stored_version"))
         is_outdated = F.coalesce(F.col("stored_version") > F.struct(*version), F.lit(False))
-        compared = updates.join(stored_versions, list(keys), "left")
+        compared = updates.join(shuffled(stored_versions), list(keys), "left")
         updates = compared.where(~is_outdated).drop("stored_version")
     kept = stored.join(updates, list(keys), "left_anti")
     return kept.unionByName(updates).select(stored.columns)

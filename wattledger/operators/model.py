@@ -6,15 +6,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.config import GAS, MODEL_COLUMNS, MODEL_HEADER_ROWS
 from wattledger.functions.calendar import month_start, next_month_start
 from wattledger.functions.parsing import snapshot_label
 from wattledger.operators.curves import DESK_DATE, forward_slots, unpivot_legs
+from wattledger.schemas import MODEL_SNAPSHOTS
 
 MODEL_CELL = ("desk_id", "curve", "slot")
 
@@ -77,7 +78,23 @@ def model_inputs(
     return (
         unpivot_legs(slots, model_columns)
         .where(~has_expired)
-        .select(*DESK_DATE, F.col("leg").alias("curve"), "slot", "strip", "price", cell.alias("cell"))
+        .withColumns({"curve": F.col("leg"), "cell": cell})
+        .select(*DESK_DATE, "curve", "slot", "strip", "price", "cell")
+    )
+
+
+def price_columns(curves: Iterable[str]) -> list[Column]:
+    """Aggregates that set the cells of one slot side by side, one column per curve."""
+    return [F.max(F.when(F.col("curve") == name, F.col("price"))).alias(name) for name in curves]
+
+
+def as_sheet(cells: DataFrame, curves: Iterable[str] = MODEL_COLUMNS) -> DataFrame:
+    """One set of cells per desk laid out as in the model: a ``sheet_row`` by one column per curve.
+
+    ``trade_date`` is the latest date that wrote anything in the row.
+    """
+    return cells.groupBy("desk_id", (F.col("slot") + MODEL_HEADER_ROWS).alias("sheet_row")).agg(
+        F.max("trade_date").alias("trade_date"), *price_columns(curves)
     )
 
 
@@ -108,9 +125,9 @@ def snapshot_history(inputs: DataFrame) -> DataFrame:
         inputs.join(dates, list(DESK_DATE))
         .withColumn("stands_until", F.coalesce(next_write - 1, "last_step"))
         .withColumn("step", F.explode(F.sequence("step", "stands_until")))
-        .join(dates.selectExpr("desk_id", "step", "trade_date AS snapshot_date"), ["desk_id", "step"])
+        .join(dates.withColumnRenamed("trade_date", "snapshot_date"), ["desk_id", "step"])
         .withColumn("label", snapshot_label("snapshot_date"))
-        .select("desk_id", "snapshot_date", "curve", "slot", "label", "trade_date", "strip", "price")
+        .select(MODEL_SNAPSHOTS.names)
     )
 
 

@@ -8,6 +8,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.schemas import DATE
+
+_MICROSECOND = dt.timedelta(microseconds=1)
+
 
 def find_runs(
     rows: DataFrame,
@@ -21,8 +25,8 @@ def find_runs(
 ) -> DataFrame:
     """Collapse each key's rows into maximal runs along the distinct values of ``order``.
 
-    A run goes on while the ``same`` columns keep their values and, for instants, while no more
-    than ``max_gap`` elapses. The result has the keys, the ``same`` columns, ``run_start``,
+    A run goes on while the ``same`` columns keep their values and, for dates or instants, while no
+    more than ``max_gap`` elapses. The result has the keys, the ``same`` columns, ``run_start``,
     ``run_end``, ``run_length`` and the ``measures``, whose functions must be applicable to their
     own results, as ``sum``, ``min`` and ``max`` are.
 
@@ -30,6 +34,11 @@ def find_runs(
     are then found per block and stitched afterwards, which spreads a hot key over many tasks.
     """
 
+    def micros(time: Column) -> Column:
+        if rows.schema[order].dataType == DATE:
+            return F.unix_date(time) * (dt.timedelta(days=1) // _MICROSECOND)
+        return F.unix_micros(time)
+
     def collapse(spans: DataFrame, group: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*group).orderBy("run_start")
         previous_end = F.lag("run_end").over(in_order)
@@ -37,8 +46,7 @@ def find_runs(
         for name in same:
             goes_on &= F.col(name).eqNullSafe(F.lag(name).over(in_order))
         if max_gap is not None:
-            elapsed = F.unix_micros("run_start") - F.unix_micros(previous_end)
-            goes_on &= elapsed <= max_gap // dt.timedelta(microseconds=1)
+            goes_on &= micros(F.col("run_start")) - micros(previous_end) <= max_gap // _MICROSECOND
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             spans.withColumn("opens_run", ~goes_on)

@@ -30,7 +30,7 @@ def database_curve_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy both curve tables to the database, and return control totals of what it gives back."""
     data, database = Inputs(spark, data_dir), Database.from_conf(Workspace.fresh(spark, "database"))
     for market in MARKETS:
-        database_sync.copy_curves(database, market, data[f"{market.name}_store"])
+        database_sync.store_curves(database, market, data[market.table])
     return database_sync.control_totals(database_sync.read_curves(database))
 
 
@@ -100,7 +100,7 @@ def front_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each curve's volatility falls with the time left to delivery."""
     data = Inputs(spark, data_dir)
-    return risk.volatility_term_structure(data.curves, data["curve_legs"])
+    return risk.volatility_term_structure(data.curves, data.legs)
 
 
 def ewma_gas_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,7 @@ def ewma_gas_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gas_power_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each power curve moves with Henry Hub."""
-    data = Inputs(spark, data_dir)
-    return risk.gas_power_correlation(data["gas_store"], data["power_store"])
+    return risk.gas_power_correlation(Inputs(spark, data_dir).curves)
 
 
 def curve_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ DESK_PRICE_OUTLIERS = f"""
 WITH {STORED},
 medians AS (
     SELECT leg, trade_date, strip, desks,
-        (CAST(ordered[(desks + 1) // 2] AS DECIMAL(28, 6)) + ordered[desks // 2 + 1]) * 0.5 AS middle
+        (CAST(ordered[(desks + 1) // 2] AS DECIMAL(28, 6)) + ordered[desks // 2 + 1]) * 0.5
+            AS middle
     FROM (
         SELECT leg, trade_date, strip, count(*) AS desks, list(price ORDER BY price) AS ordered
         FROM stored GROUP BY ALL))
@@ -152,7 +153,8 @@ SELECT t.desk_id, t.leg, t.strip, t.trade_date, t.price, p.trade_date AS previou
     p.price AS previous_price, t.price - p.price AS price_change,
     {quotient("price_change", "abs(p.price)")} AS relative_change
 FROM stored t ASOF LEFT JOIN stored p
-    ON p.desk_id = t.desk_id AND p.leg = t.leg AND p.strip = t.strip AND t.trade_date > p.trade_date"""
+    ON p.desk_id = t.desk_id AND p.leg = t.leg AND p.strip = t.strip
+        AND t.trade_date > p.trade_date"""
 
 FRONT_MONTH_SERIES = f"""
 WITH {FRONT_CONTRACTS},
@@ -180,7 +182,8 @@ EWMA_GAS_VOLATILITY = """
 WITH RECURSIVE moves AS MATERIALIZED (
     SELECT desk_id, strip, trade_date, row_number() OVER w AS n,
         ln(henry_hub / lag(henry_hub) OVER w) AS log_return
-    FROM gas_store WHERE henry_hub > 0 WINDOW w AS (PARTITION BY desk_id, strip ORDER BY trade_date)),
+    FROM gas_store WHERE henry_hub > 0
+    WINDOW w AS (PARTITION BY desk_id, strip ORDER BY trade_date)),
 smoothed AS (
     SELECT *, log_return * log_return AS weighted FROM moves WHERE n = 2
     UNION ALL

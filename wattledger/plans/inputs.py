@@ -8,13 +8,19 @@ from wattledger.operators.curves import both_markets
 from wattledger.operators.intervals import both_sheets, current_intervals
 from wattledger.operators.prices import current_prices, typed_records
 from wattledger.sources.drop_folder import DropFolder
-from wattledger.sources.tables import Tables
+from wattledger.sources.tables import Tables, standard_legs
 from wattledger.storage import Workspace
 
 
 class Inputs(Tables):
     """``Tables`` with the derived views."""
 
+    @property
+    def legs(self) -> DataFrame:
+        """The folder's leg configuration, or the built-in one if it has none."""
+        own = self.get("curve_legs")
+        return standard_legs(self.spark) if own is None else own
+
     @property
     def prices(self) -> DataFrame:
         return current_prices(typed_records(self["price_records"]))
@@ -35,6 +41,16 @@ class Inputs(Tables):
     def curves(self) -> DataFrame:
         return both_markets(self["gas_store"], self["power_store"])
 
+    @property
+    def plant_backlog(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """What a report backfill reads: both sheet tables, the current prices and the plants."""
+        return self["revenue_rows"], self["generation_rows"], self.prices, self["plants"]
+
+    @property
+    def settlement_backlog(self) -> tuple[DataFrame, DataFrame]:
+        """What a curve backfill reads: the settlement rows and the legs."""
+        return self["settlement_rows"], self.legs
+
     def with_drop_folders(self, purpose: str) -> Workspace:
         """A new workspace that holds a working copy of the drop folders."""
         space = Workspace.fresh(self.spark, purpose)

@@ -65,7 +65,8 @@ sheet_rows AS (
     FROM (
         SELECT 'revenue' AS sheet, * RENAME (amount AS cell_value) FROM revenue_rows
         UNION ALL BY NAME
-        SELECT 'generation' AS sheet, * RENAME (metered_output AS cell_value) FROM generation_rows))"""
+        SELECT 'generation' AS sheet, * RENAME (metered_output AS cell_value)
+        FROM generation_rows))"""
 
 _CURRENT_OF_RECORDS = f"""
 prices AS (

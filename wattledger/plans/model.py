@@ -25,7 +25,7 @@ def curves_to_model_run(
     data = Inputs(spark, data_dir)
     space = data.with_drop_folders("curves_to_model")
     return run_curves_to_model(
-        space, data["curve_legs"], trade_date, data["gas_store"], data["power_store"]
+        space, data.legs, trade_date, data["gas_store"], data["power_store"]
     )
 
 
@@ -40,19 +40,27 @@ def model_refresh(
 def model_publish_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model cell holds after every trade date was published in turn."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "model")
-    return jobs.replay_history(space, data.curves, model_columns(data["curve_legs"])).drop("cell")
+    return jobs.replay_history(space, data.curves, model_columns(data.legs)).drop("cell")
 
 
 def model_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dated copy of each desk's model inputs for every trade date."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "model")
-    return jobs.rebuild_snapshots(space, data.curves, model_columns(data["curve_legs"]))
+    return jobs.rebuild_snapshots(space, data.curves, model_columns(data.legs))
 
 
 def model_inputs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expiry-adjusted model curves of every stored trade date, for back-testing."""
     data = Inputs(spark, data_dir)
-    return operators.model_inputs(data.curves, model_columns(data["curve_legs"]))
+    return operators.model_inputs(data.curves, model_columns(data.legs))
+
+
+def model_input_sheet(
+    spark: SparkSession, data_dir: str, trade_date: dt.date = TRADE_DATE
+) -> DataFrame:
+    """One trade date's five curves side by side, row for row as the model's sheet takes them."""
+    curves = Inputs(spark, data_dir).curves
+    return operators.as_sheet(operators.model_inputs(curves, trade_date=trade_date))
 
 
 def model_key_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

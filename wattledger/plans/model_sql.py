@@ -51,6 +51,14 @@ WITH {_INPUTS}
 SELECT desk_id, curve, slot, trade_date, strip, price, cell FROM inputs
 WHERE trade_date = DATE '2022-12-16'"""
 
+MODEL_INPUT_SHEET = f"""
+WITH {_INPUTS}
+SELECT * FROM (
+    SELECT desk_id, slot + 3 AS sheet_row, trade_date, curve, price FROM inputs
+    WHERE trade_date = DATE '2022-12-16')
+PIVOT (first(price) FOR curve IN (
+    'ad_hub_on_peak', 'ad_hub_off_peak', 'henry_hub', 'eastern_gas_south', 'tgp_z4_200l'))"""
+
 MODEL_PUBLISH_REPLAY = f"""
 WITH {_INPUTS}
 SELECT desk_id, curve, slot, trade_date, strip, price,
@@ -82,7 +90,8 @@ lines AS (
     SELECT desk_id, snapshot_date AS trade_date, max(sale) FILTER (slot = 1) AS front_power_price,
         max(fuel) FILTER (slot = 1) AS front_gas_price, avg(sale) AS year_power_price,
         avg(fuel) AS year_gas_price, count(margin) AS spread_months, avg(margin) AS spark_spread,
-        {quotient("sum(sale + 0 * fuel)", "greatest(sum(fuel + 0 * sale), 0)")} AS implied_heat_rate,
+        {quotient("sum(sale + 0 * fuel)", "greatest(sum(fuel + 0 * sale), 0)")}
+            AS implied_heat_rate,
         CAST(sum(stale) AS BIGINT) AS stale_cells, CAST(60 - sum(filled) AS BIGINT) AS blank_cells
     FROM margins GROUP BY desk_id, snapshot_date)
 SELECT t.*, p.trade_date AS previous_date, t.spark_spread - p.spark_spread AS spread_change
@@ -102,5 +111,6 @@ SELECT t.desk_id, t.leg AS curve, t.trade_date, count(*) AS priced_strips,
     arg_min(t.price, t.strip) AS front_price, previous_date, avg(t.price - p.price) AS mean_move
 FROM used t JOIN dates USING (desk_id, leg, trade_date)
 LEFT JOIN stored p
-    ON p.desk_id = t.desk_id AND p.leg = t.leg AND p.strip = t.strip AND p.trade_date = previous_date
+    ON p.desk_id = t.desk_id AND p.leg = t.leg AND p.strip = t.strip
+        AND p.trade_date = previous_date
 GROUP BY t.desk_id, t.leg, t.trade_date, previous_date"""

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattledger.jobs import daily_report, database_sync
+from wattledger.jobs import daily_report as jobs
+from wattledger.jobs import database_sync
 from wattledger.learning.clusters import cluster_plants
 from wattledger.learning.forecasts import forecast_generation
+from wattledger.operators.daily import backlog_days, backlog_report
 from wattledger.operators.effort import spread
 from wattledger.operators.intervals import with_daily_peak
 from wattledger.plans.inputs import Inputs
 from wattledger.quality import sheets as checks
 from wattledger.reports import plants as reports
 from wattledger.reports import valuation
+from wattledger.schemas import DAILY_REPORT
 from wattledger.sinks.ledgers import quarantine, record
 from wattledger.sources import mail
 from wattledger.sources.database import Database
@@ -22,10 +24,18 @@ from wattledger.storage import Workspace
 from wattledger.streaming import plants as streams
 
 
+def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows that the backlog gives, each with its workbook. Nothing is written."""
+    data = Inputs(spark, data_dir)
+    days = backlog_days(data["revenue_rows"], data["generation_rows"])
+    rows = backlog_report(days, data.prices, data["plants"])
+    return rows.select(*DAILY_REPORT.names, "source_file")
+
+
 def daily_report_from_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after loading each plant's newest mailed workbook."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "daily_report")
-    return daily_report.report_from_mail(
+    return jobs.report_from_mail(
         space, data["mail_messages"], data["price_responses"], data["plants"], data["daily_store"]
     )
 
@@ -33,14 +43,14 @@ def daily_report_from_mail(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after loading the backlog of overlapping workbooks."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "daily_report")
-    return daily_report.backfill_report(space, *_backlog(data), seed=data["daily_store"])
+    return jobs.backfill_report(space, *data.plant_backlog, seed=data["daily_store"])
 
 
 def database_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database's daily report after merging the backlog, with what happened to each row."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "database_report")
     database = Database.from_conf(space)
-    rows = daily_report.backlog_rows(space, space, *_backlog(data))
+    rows = jobs.backlog_rows(space, space, *data.plant_backlog)
     return database_sync.upsert_report(space, database, rows, seed=data["daily_store"])
 
 
@@ -61,11 +71,8 @@ def stream_month_to_date_revenue(spark: SparkSession, data_dir: str) -> DataFram
 
 def latest_mail_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the first attachment of each mail folder's newest message, and describe it."""
-    newest = mail.latest_messages(Inputs(spark, data_dir)["mail_messages"])
-    saved = mail.save_attachments(Workspace.fresh(spark, "mail"), mail.first_attachments(newest))
-    return saved.withColumns(
-        {"size_bytes": F.length("file_bytes").cast("long"), "sha256": F.sha2("file_bytes", 256)}
-    ).drop("file_bytes", "path")
+    newest = mail.latest_attachments(Inputs(spark, data_dir)["mail_messages"])
+    return mail.save_attachments(Workspace.fresh(spark, "mail"), newest).drop("path")
 
 
 def mail_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +179,5 @@ def plant_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day generation forecasts for each plant's last week, beside what happened."""
-    data = Inputs(spark, data_dir)
-    return forecast_generation(data["daily_store"], data["plants"])
-
-
-def _backlog(data: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    return data["revenue_rows"], data["generation_rows"], data.prices, data["plants"]
+    data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "generation_forecast")
+    return forecast_generation(space, data["daily_store"], data["plants"])

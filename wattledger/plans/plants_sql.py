@@ -52,6 +52,10 @@ hour_output AS (
     SELECT plant_id, date_trunc('hour', interval_start) AS local_hour, sum(metered_output) AS energy
     FROM generation GROUP BY ALL HAVING energy IS NOT NULL)"""
 
+DAILY_REPORT = f"""
+WITH {_NEW_REPORT_ROWS}
+SELECT batch.*, source_file FROM batch JOIN earned USING (plant_id, report_date)"""
+
 DAILY_REPORT_BACKFILL = f"""
 WITH {_NEW_REPORT_ROWS}
 SELECT * FROM batch
@@ -80,7 +84,8 @@ QUALIFY row_number() OVER (
 
 GENERATION_WITH_DAILY_PEAK = f"""
 WITH {GENERATION},
-peaks AS (SELECT plant_id, report_date, max(metered_output) AS day_peak FROM generation GROUP BY ALL)
+peaks AS (
+    SELECT plant_id, report_date, max(metered_output) AS day_peak FROM generation GROUP BY ALL)
 SELECT source_file, row_index, plant_id, report_date, interval_start, metered_output, day_peak,
     (metered_output = day_peak) IS TRUE AS is_peak
 FROM generation JOIN peaks USING (plant_id, report_date)"""

@@ -31,7 +31,8 @@ SELECT plant_id, hub.ts_utc, hub.price_date, hub.local_time, hub.rt_lmp AS hub_l
 FROM plants JOIN prices hub ON hub.location_code = hub_code
 LEFT JOIN prices node ON node.location_code = node_code AND node.ts_utc = hub.ts_utc
 WHERE EXISTS (
-    SELECT 1 FROM prices own WHERE own.location_code = node_code AND own.price_date = hub.price_date)"""
+    SELECT 1 FROM prices own
+    WHERE own.location_code = node_code AND own.price_date = hub.price_date)"""
 
 PRICES_WITH_DAILY_RANGE = f"""
 WITH {PRICES},
@@ -109,7 +110,7 @@ spikes AS (
         AS elapsed
     FROM records WHERE rt_lmp >= 150 AND location_code IS NOT NULL AND ts_utc IS NOT NULL),
 alerts AS (
-    SELECT *, count(*) FILTER (elapsed >= 3 * 3600) OVER (PARTITION BY location_code ORDER BY ts_utc)
+    SELECT *, count(*) FILTER (elapsed >= 10800) OVER (PARTITION BY location_code ORDER BY ts_utc)
         AS alert
     FROM spikes)
 SELECT location_code, min(ts_utc) AS first_ts, max(ts_utc) AS last_ts,

@@ -15,7 +15,7 @@ from wattledger.operators import quotes
 from wattledger.operators.curves import accepted_curves, curves_per_file
 from wattledger.plans.inputs import Inputs
 from wattledger.quality import settlements as checks
-from wattledger.schemas import TABLES
+from wattledger.schemas import TABLES, curve_schema
 from wattledger.sinks.ledgers import quarantine
 from wattledger.sources.drop_folder import DropFolder
 from wattledger.storage import Workspace
@@ -24,6 +24,16 @@ from wattledger.streaming import settlements as streams
 AUDIT_MOMENT = dt.datetime(2023, 1, 10, tzinfo=dt.timezone.utc)
 
 
+def gas_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide gas rows that the backlog gives, each with its file. Nothing is written."""
+    return _new_rows(Inputs(spark, data_dir), GAS)
+
+
+def power_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide power rows that the backlog gives, each with its file. Nothing is written."""
+    return _new_rows(Inputs(spark, data_dir), POWER)
+
+
 def gas_curve_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gas curves after loading the workbooks that wait in the drop folders."""
     return _load_workbooks(Inputs(spark, data_dir), GAS)
@@ -37,32 +47,32 @@ def power_curve_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gas_curve_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gas curves after loading the backlog of settlement files and their corrections."""
     data = Inputs(spark, data_dir)
-    return curve_load.backfill_curves(_table(data, GAS), *_backlog(data))
+    return curve_load.backfill_curves(_table(data, GAS), *data.settlement_backlog)
 
 
 def power_curve_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power curves after loading the backlog of settlement files and their corrections."""
     data = Inputs(spark, data_dir)
-    return curve_load.backfill_curves(_table(data, POWER), *_backlog(data))
+    return curve_load.backfill_curves(_table(data, POWER), *data.settlement_backlog)
 
 
 def stream_gas_curve_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gas curves after streaming the waiting workbooks into them."""
     data = Inputs(spark, data_dir)
-    return streams.upsert_workbooks(_table(data, GAS), data.stream("drop_files"), data["curve_legs"])
+    return streams.upsert_workbooks(_table(data, GAS), data.stream("drop_files"), data.legs)
 
 
 def stream_power_curve_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power curves after streaming the backlog of settlement files into them."""
     data = Inputs(spark, data_dir)
     rows = data.stream("settlement_rows")
-    return streams.upsert_settlement_rows(_table(data, POWER), rows, data["curve_legs"])
+    return streams.upsert_settlement_rows(_table(data, POWER), rows, data.legs)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every contract's newest price, after streaming the settlement files."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "quote_board")
-    return streams.track_latest_quotes(space, data.stream("settlement_rows"), data["curve_legs"])
+    return streams.track_latest_quotes(space, data.stream("settlement_rows"), data.legs)
 
 
 def stream_drop_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +87,8 @@ def settlement_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of the waiting gas and power workbooks; unreadable ones are listed."""
     space = Inputs(spark, data_dir).with_drop_folders("workbook_scan")
     folder = DropFolder(space)
-    gas, power = (folder.settlement_rows(folder.listing(), market) for market in (GAS, POWER))
+    listing = folder.listing(space)
+    gas, power = (folder.settlement_rows(listing, market) for market in (GAS, POWER))
     scanned = space.materialize(gas.unionByName(power))
     rows = quarantine(space, "workbooks", scanned, quotes.SETTLEMENT_FILE)
     return _key_first(rows.select(TABLES["settlement_rows"].names), "source_file", "row_index")
@@ -92,7 +103,7 @@ def gas_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_folder_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every file when the drop folders were cleared."""
     data = Inputs(spark, data_dir)
-    account = clear_drop_folders(data.with_drop_folders("archive"), data["curve_legs"])
+    account = clear_drop_folders(data.with_drop_folders("archive"), data.legs)
     return account.select("source_file", "desk_id", "outcome", "curve_rows", "destination")
 
 
@@ -103,31 +114,35 @@ def peak_offpeak_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and repeated keys for which a load would refuse a settlement file."""
-    return checks.staging_key_problems(*_backlog(Inputs(spark, data_dir)))
+    return checks.staging_key_problems(*Inputs(spark, data_dir).settlement_backlog)
+
+
+def filled_trade_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files with blank trade dates, and the date that the loads assume for those rows."""
+    return checks.filled_trade_dates(Inputs(spark, data_dir)["settlement_rows"])
 
 
 def unmapped_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hubs and products that the loads pass over, and which look like misspelt legs."""
-    return checks.unmapped_products(*_backlog(Inputs(spark, data_dir)))
+    return checks.unmapped_products(*Inputs(spark, data_dir).settlement_backlog)
 
 
 def settlement_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full correction history of every settlement price."""
-    return checks.price_versions(*_backlog(Inputs(spark, data_dir)))
+    return checks.price_versions(*Inputs(spark, data_dir).settlement_backlog)
 
 
 def curves_as_known(
     spark: SparkSession, data_dir: str, moment: dt.datetime = AUDIT_MOMENT
 ) -> DataFrame:
     """Each desk's newest curves as it knew them at a past moment."""
-    return checks.curves_as_known(*_backlog(Inputs(spark, data_dir)), moment)
+    return checks.curves_as_known(*Inputs(spark, data_dir).settlement_backlog, moment)
 
 
 def gas_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the gas backlog would insert, change and erase. Nothing is written."""
     data = Inputs(spark, data_dir)
-    batch = accepted_curves(curves_per_file(*_backlog(data), GAS))
-    return checks.preview_upsert(batch, data["gas_store"], GAS)
+    return checks.preview_upsert(_new_rows(data, GAS), data["gas_store"], GAS)
 
 
 def approx_contract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,21 +153,22 @@ def approx_contract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each incoming settlement price is an error, judged by the stored history."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "anomaly_scores")
-    return score_settlements(space, *_backlog(data), data.curves)
+    return score_settlements(space, *data.settlement_backlog, data.curves)
+
+
+def _new_rows(data: Inputs, market: Market) -> DataFrame:
+    rows = accepted_curves(curves_per_file(*data.settlement_backlog, market))
+    return rows.select(*curve_schema(market).names, "source_file")
 
 
 def _load_workbooks(data: Inputs, market: Market) -> DataFrame:
     table = _table(data, market, data.with_drop_folders("curves"))
-    return curve_load.load_waiting_workbooks(table, data["curve_legs"])
+    return curve_load.load_waiting_workbooks(table, data.legs)
 
 
 def _table(data: Inputs, market: Market, space: Workspace | None = None) -> CurveTable:
     space = space or Workspace.fresh(data.spark, "curves")
-    return CurveTable(space, market, seed=data[f"{market.name}_store"])
-
-
-def _backlog(data: Inputs) -> tuple[DataFrame, DataFrame]:
-    return data["settlement_rows"], data["curve_legs"]
+    return CurveTable(space, market, seed=data[market.table])
 
 
 def _key_first(rows: DataFrame, *key: str) -> DataFrame:

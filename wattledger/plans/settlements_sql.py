@@ -24,14 +24,20 @@ sound AS MATERIALIZED (
         WHERE trade_date IS NULL OR strip IS NULL OR repeats > 1
             OR (leg = 'henry_hub' AND expiration_text IS NOT NULL AND expiration IS NULL))),
 wide AS (SELECT * FROM {sides[0]}{joins}),
-batch AS (
+traced AS (
     SELECT desk_id, trade_date, strip, {", ".join(market.legs + market.expiration_columns)},
-        strftime(trade_date, '%-m/%-d/%Y') || '-' || strftime(strip, '%-m/%-d/%Y') AS primary_key
+        strftime(trade_date, '%-m/%-d/%Y') || '-' || strftime(strip, '%-m/%-d/%Y') AS primary_key,
+        source_file
     FROM wide
     QUALIFY row_number() OVER (
-        PARTITION BY desk_id, trade_date, strip ORDER BY modified_at DESC, source_file DESC) = 1)"""
+        PARTITION BY desk_id, trade_date, strip ORDER BY modified_at DESC, source_file DESC) = 1),
+batch AS (SELECT * EXCLUDE (source_file) FROM traced)"""
 
 
+GAS_CURVES = f"WITH {new_curve_rows(GAS)} SELECT * FROM traced"
+
+POWER_CURVES = f"WITH {new_curve_rows(POWER)} SELECT * FROM traced"
+
 GAS_CURVE_BACKFILL = f"""
 WITH {new_curve_rows(GAS)}
 SELECT * FROM batch
@@ -57,7 +63,8 @@ SELECT desk_id, trade_date, count(*) FILTER (NOT is_stored) AS inserted,
     count(*) FILTER (is_stored AND NOT differs) AS unchanged,
     coalesce(stored_rows, 0) - updated - unchanged AS untouched,
     CAST(sum(erased) AS BIGINT) AS erased_prices
-FROM compared LEFT JOIN sizes USING (desk_id, trade_date) GROUP BY desk_id, trade_date, stored_rows"""
+FROM compared LEFT JOIN sizes USING (desk_id, trade_date)
+GROUP BY desk_id, trade_date, stored_rows"""
 
 LATEST_QUOTES = f"""
 WITH {LEG_QUOTES}
@@ -93,6 +100,11 @@ WHERE starts_with(source_file, 'icecleared_' || market)
 GROUP BY source_file, desk_id, leg, trade_date, strip
 HAVING problem = 'missing_key' OR row_count > 1"""
 
+FILLED_TRADE_DATES = f"""
+WITH {DATED_ROWS}
+SELECT source_file, desk_id, trade_date, count(*) AS blank_rows, min(row_index) AS first_row
+FROM dated_rows WHERE trade_date_text IS NULL GROUP BY ALL"""
+
 UNMAPPED_PRODUCTS = """
 SELECT *, (
     SELECT min(leg) FROM curve_legs l

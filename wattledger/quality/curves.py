@@ -24,11 +24,12 @@ def missing_trade_dates(curves: DataFrame) -> DataFrame:
     desk_days = curves.groupBy(*DESK_DATE).agg(
         *(F.bool_or(F.col("market") == market.name).alias(market.name) for market in MARKETS)
     )
-    by_date = Window.partitionBy("desk_id").orderBy("trade_date")
+    day = F.col("trade_date")
+    by_date = Window.partitionBy("desk_id").orderBy(day)
     markets = [
         F.struct(
             F.lit(market.name).alias("market"),
-            F.max(F.when(F.col(market.name), F.col("trade_date"))).over(by_date).alias("last_loaded"),
+            F.max(F.when(F.col(market.name), day)).over(by_date).alias("last_loaded"),
         )
         for market in MARKETS
     ]

@@ -12,7 +12,8 @@ def hour_coverage(prices: DataFrame) -> DataFrame:
     """Whether each location's local day has a price for all of its 23, 24 or 25 hours."""
     has_price = F.col("rt_lmp").isNotNull()
     # A day spans fewer than 64 hours, so each of its UTC hours has a bit of its own.
-    hour_bit = F.expr(f"shiftleft(1L, int(pmod(floor(unix_seconds(ts_utc) / {SECONDS_PER_HOUR}), 64)))")
+    utc_hour = f"floor(unix_seconds(ts_utc) / {SECONDS_PER_HOUR})"
+    hour_bit = F.expr(f"shiftleft(1L, int(pmod({utc_hour}, 64)))")
     priced_hours = F.bit_count(F.bit_or(F.when(has_price, hour_bit).otherwise(0)))
     return (
         prices.withColumn("local_date", F.to_date(to_local_time("ts_utc")))

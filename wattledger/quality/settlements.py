@@ -12,7 +12,7 @@ from wattledger.operators.curves import CONTRACT, CURVE_KEY, DESK_DATE
 from wattledger.operators.intervals import FILE_ORDER
 from wattledger.operators.keys import key_problems
 from wattledger.operators.latest import latest_delivery, latest_row
-from wattledger.operators.quotes import QUOTE_ORDER, file_market, leg_quotes, leg_rows
+from wattledger.operators.quotes import QUOTE_ORDER, file_market, leg_quotes, leg_rows, with_dates
 
 # 2^14 sketch buckets give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -28,6 +28,14 @@ def staging_key_problems(rows: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
+def filled_trade_dates(rows: DataFrame) -> DataFrame:
+    """Per file with blank trade dates: how many, and the date that they take, null without one."""
+    blank = with_dates(rows.where("trade_date_text IS NULL"), rows)
+    return blank.groupBy("source_file", "desk_id", "trade_date").agg(
+        F.count("*").alias("blank_rows"), F.min("row_index").alias("first_row")
+    )
+
+
 def unmapped_products(rows: DataFrame, legs: DataFrame) -> DataFrame:
     """The hubs and products that match no leg, with the leg that each may be a misspelling of."""
     pair = ["hub", "product"]

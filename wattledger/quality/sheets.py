@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +12,12 @@ from wattledger.config import TOTAL_LABEL
 from wattledger.functions.calendar import exists_on_clock, hours_in_day
 from wattledger.functions.measures import difference, total
 from wattledger.operators import intervals
+from wattledger.operators.effort import shuffled
 from wattledger.operators.intervals import FILE_ORDER, PLANT_DAY, PLANT_HOUR
 from wattledger.operators.prices import clock_hour_prices
+from wattledger.operators.runs import find_runs
 
+_DAY = dt.timedelta(days=1)
 _SECONDS_PER_DAY = 86400
 
 
@@ -116,13 +120,15 @@ def revenue_restatements(revenue_rows: DataFrame) -> DataFrame:
 
 def missing_report_days(report: DataFrame) -> DataFrame:
     """The runs of calendar days without a row between each plant's first and last report."""
-    following = F.lead("report_date").over(Window.partitionBy("plant_id").orderBy("report_date"))
-    return report.select(
+    days = report.withColumn("quarter", F.trunc("report_date", "quarter"))
+    present = find_runs(days, ["plant_id"], "report_date", max_gap=_DAY, block="quarter")
+    following = F.lead("run_start").over(Window.partitionBy("plant_id").orderBy("run_start"))
+    return present.select(
         "plant_id",
-        F.date_add("report_date", 1).alias("first_missing"),
+        F.date_add("run_end", 1).alias("first_missing"),
         F.date_sub(following, 1).alias("last_missing"),
-        (F.datediff(following, "report_date") - 1).cast("long").alias("missing_days"),
-    ).where("missing_days > 0")
+        (F.datediff(following, "run_end") - 1).cast("long").alias("missing_days"),
+    ).where("missing_days IS NOT NULL")
 
 
 def shadow_settlement(
@@ -140,7 +146,7 @@ def shadow_settlement(
     paid, expected = F.col("paid_revenue"), F.col("expected_revenue")
     return (
         intervals.hourly_totals(revenue, "amount")
-        .join(intervals.hourly_totals(generation, "metered_output"), list(PLANT_HOUR))
+        .join(shuffled(intervals.hourly_totals(generation, "metered_output")), list(PLANT_HOUR))
         .join(plants.select("plant_id", "node_code"), "plant_id")
         .join(clock_hour_prices(prices, "node"), ["node_code", "report_date", "clock_hour"])
         .groupBy(*PLANT_DAY)

@@ -30,6 +30,7 @@ from wattledger.operators.curves import (
     leg_prices,
     with_previous_price,
 )
+from wattledger.operators.effort import shuffled
 from wattledger.schemas import TOTAL
 
 # Million BTU of gas that an efficient combined-cycle plant burns per megawatt hour.
@@ -63,8 +64,8 @@ def spark_spreads(
 ) -> DataFrame:
     """A gas plant's forward margin, for each power block and gas supply point."""
     return (
-        gas.join(power, list(CURVE_KEY))
-        .select(*CURVE_KEY, "henry_hub", *supply_legs, _each_leg(power_legs, "power_leg", "power_price"))
+        gas.join(shuffled(power), list(CURVE_KEY))
+        .select("*", _each_leg(power_legs, "power_leg", "power_price"))
         .select("*", _each_leg(supply_legs, "gas_leg", "basis"))
         .withColumn("gas_price", (F.col("henry_hub") + F.col("basis")).cast(TOTAL))
         .where("power_price IS NOT NULL AND gas_price IS NOT NULL")
@@ -85,7 +86,7 @@ def around_the_clock(power: DataFrame) -> DataFrame:
         .withColumn("off_peak_hours", calendar.hours_in_month("strip") - F.col("peak_hours"))
         .selectExpr(*CURVE_KEY, "peak_hours", "off_peak_hours", f"inline(array({hubs}))")
         .where("on_peak IS NOT NULL OR off_peak IS NOT NULL")
-        .withColumn("peak_share", ratio("peak_hours", F.col("peak_hours") + F.col("off_peak_hours")))
+        .withColumn("peak_share", F.expr("peak_hours / (peak_hours + off_peak_hours)"))
         .select(
             *CURVE_KEY,
             "power_hub",
@@ -172,7 +173,7 @@ def front_month_series(gas: DataFrame) -> DataFrame:
     eve = gas.selectExpr("desk_id", "strip", "trade_date AS previous_date", "henry_hub")
     gap = F.when(F.col("rolled"), difference("henry_hub", "old_contract"))
     return (
-        fronts.join(eve, ["desk_id", "strip", "previous_date"], "left")
+        fronts.join(shuffled(eve), ["desk_id", "strip", "previous_date"], "left")
         .select(*CURVE_KEY, "price", "rolled", F.coalesce(gap, F.lit(0)).alias("roll_gap"))
         .withColumn("adjusted_price", (F.col("price") + total("roll_gap", later_rows)).cast(TOTAL))
     )

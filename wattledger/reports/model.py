@@ -11,6 +11,7 @@ from wattledger.config import MODEL_COLUMNS
 from wattledger.functions.calendar import month_start, months_apart, peak_share_of_month
 from wattledger.functions.measures import all_hours_price, mean, ratio_to_positive
 from wattledger.operators.curves import DESK_DATE, leg_prices
+from wattledger.operators.model import price_columns
 from wattledger.reports.curves import HEAT_RATE, MODEL_POWER_LEGS, MODEL_SUPPLY_LEGS
 
 FIRST_YEAR_MONTHS = 12
@@ -64,7 +65,7 @@ def key_data(snapshots: DataFrame, heat_rate: Decimal = HEAT_RATE) -> DataFrame:
         snapshots.where(F.col("slot") <= FIRST_YEAR_MONTHS)
         .groupBy(*refresh, "slot")
         .agg(
-            *(F.max(F.when(F.col("curve") == leg, F.col("price"))).alias(leg) for leg in MODEL_COLUMNS),
+            *price_columns(MODEL_COLUMNS),
             F.count_if(F.col("trade_date") < F.col("snapshot_date")).alias("stale"),
             F.count("price").alias("filled"),
         )

@@ -1,21 +1,19 @@
-"""How the plants performed.
-
-``report`` is the daily report. It has one row per plant and day, so a window over one plant is
-bounded by the calendar, however much input the plant sends.
-"""
+"""How the plants performed. ``report`` is the daily report, with one row per plant and day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.config import TOTAL_LABEL
 from wattledger.functions.calendar import month_start
 from wattledger.functions.measures import ratio, ratio_to_positive, total, weighted_mean
+from wattledger.operators.effort import shuffled
 from wattledger.operators.intervals import PLANT_DAY, hourly_totals
 from wattledger.operators.prices import NODE_AND_HUB, clock_hour_prices
 from wattledger.operators.quantiles import approximate_percentiles
 from wattledger.operators.runs import find_runs
+from wattledger.operators.trailing import with_trailing
 
 
 def month_to_date(report: DataFrame) -> DataFrame:
@@ -70,39 +68,49 @@ def fleet_rollup(report: DataFrame, plants: DataFrame) -> DataFrame:
 
 def trailing_performance(report: DataFrame, plants: DataFrame) -> DataFrame:
     """For every stored day, revenue, realized price and capacity factor over 30 calendar days."""
-    span = Window.partitionBy("plant_id").orderBy("day_number").rangeBetween(-29, 0)
+    days_back = 29
+
+    def measures(by_day: WindowSpec) -> dict[str, Column]:
+        span = by_day.rangeBetween(-days_back, 0)
+        return {
+            "metered_days": F.count("gen_mw").over(span),
+            "revenue_30d": total("gen_revenue", span),
+            "mw_30d": total("gen_mw", span),
+        }
+
     possible = F.col("capacity_mw").cast("double") * 24 * F.col("metered_days")
-    return (
-        report.withColumn("day_number", F.unix_date("report_date"))
-        .select(
-            *PLANT_DAY,
-            F.count("gen_mw").over(span).alias("metered_days"),
-            total("gen_revenue", span).alias("revenue_30d"),
-            total("gen_mw", span).alias("mw_30d"),
-        )
-        .join(plants.select("plant_id", "capacity_mw"), "plant_id", "left")
-        .withColumn("realized_30d", ratio("revenue_30d", "mw_30d"))
-        .withColumn("capacity_factor", ratio("mw_30d", possible))
-        .drop("capacity_mw")
+    sized = report.join(plants.select("plant_id", "capacity_mw"), "plant_id", "left")
+    return with_trailing(sized, ["plant_id"], "report_date", days_back, measures).select(
+        *PLANT_DAY,
+        "metered_days",
+        "revenue_30d",
+        "mw_30d",
+        ratio("revenue_30d", "mw_30d").alias("realized_30d"),
+        ratio("mw_30d", possible).alias("capacity_factor"),
     )
 
 
 def top_revenue_days(report: DataFrame, days: int = 5) -> DataFrame:
-    """Each plant's best days, and the share of all its revenue that each brought."""
+    """Each plant's best days, and the share of all its revenue that each brought.
+
+    Ranking and totalling are kept apart, so that both shrink their rows before the shuffle.
+    """
     best_first = Window.partitionBy("plant_id").orderBy(F.desc("gen_revenue"), "report_date")
-    all_days = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earnings = report.groupBy("plant_id").agg(total("gen_revenue").alias("earned"))
     return (
         report.where("gen_revenue IS NOT NULL")
+        .withColumn("day_rank", F.row_number().over(best_first))
+        .where(F.col("day_rank") <= days)
+        .join(shuffled(earnings), "plant_id")
         .select(
             "plant_id",
-            F.row_number().over(best_first).cast("long").alias("day_rank"),
+            F.col("day_rank").cast("long"),
             "report_date",
             "gen_revenue",
             "gen_mw",
             "lmp_max",
-            ratio_to_positive("gen_revenue", total("gen_revenue", all_days)).alias("revenue_share"),
+            ratio_to_positive("gen_revenue", "earned").alias("revenue_share"),
         )
-        .where(F.col("day_rank") <= days)
     )
 
 
@@ -136,7 +144,9 @@ def outage_episodes(generation: DataFrame, min_hours: int = 16) -> DataFrame:
         .groupBy(*PLANT_DAY, "interval_start")
         .agg(F.bool_and(F.col("metered_output") == 0).alias("is_idle"))
     )
-    runs = find_runs(readings, ["plant_id"], "interval_start", same=["is_idle"], block="report_date")
+    runs = find_runs(
+        readings, ["plant_id"], "interval_start", same=["is_idle"], block="report_date"
+    )
     next_run = F.lead("run_start").over(Window.partitionBy("plant_id").orderBy("run_start"))
     return (
         runs.withColumn("resumed_at", next_run)

@@ -7,10 +7,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.config import GAS, POWER
+from wattledger.config import POWER
 from wattledger.functions.calendar import months_apart
 from wattledger.functions.measures import fit_line, ratio
 from wattledger.operators.curves import CONTRACT, CURVE_KEY, leg_prices, with_previous_price
+from wattledger.operators.effort import shuffled
 from wattledger.operators.smoothing import with_exponential_average
 
 TRADING_DAYS_PER_YEAR = 252
@@ -38,20 +39,20 @@ def ewma_volatility(gas: DataFrame, decay: float = 0.94) -> DataFrame:
     """Every Henry Hub contract's annual volatility on each date, weighting recent moves most."""
     prices = gas.selectExpr(*CURVE_KEY, "'henry_hub' AS leg", "henry_hub AS price")
     returns = _log_returns(prices).withColumn("squared", F.pow("log_return", 2))
-    smoothed = with_exponential_average(returns, CONTRACT, "trade_date", "squared", decay, "variance")
+    smoothed = with_exponential_average(
+        returns, CONTRACT, "trade_date", "squared", decay, name="variance"
+    )
     volatility = F.sqrt(F.col("variance") * TRADING_DAYS_PER_YEAR)
     return smoothed.select(
         "desk_id", "strip", "trade_date", "log_return", volatility.alias("volatility")
     )
 
 
-def gas_power_correlation(gas: DataFrame, power: DataFrame) -> DataFrame:
+def gas_power_correlation(curves: DataFrame) -> DataFrame:
     """How each power curve's daily moves follow those of Henry Hub for the same delivery month."""
     history = Window.partitionBy(*CONTRACT).orderBy("trade_date")
-    priced_gas = gas.where("henry_hub IS NOT NULL").select(*CURVE_KEY, *GAS.legs)
-    both = power.join(priced_gas, list(CURVE_KEY)).withColumns(
-        {"market": F.lit(POWER.name), "gas_price": F.col("henry_hub")}
-    )
+    gas = curves.where("henry_hub IS NOT NULL").selectExpr(*CURVE_KEY, "henry_hub AS gas_price")
+    both = curves.where(F.col("market") == POWER.name).join(shuffled(gas), list(CURVE_KEY))
     line = fit_line("gas_move", "power_move")
     return (
         leg_prices(both.repartition("desk_id", "strip"))

@@ -10,10 +10,14 @@ from wattledger.functions import calendar
 from wattledger.functions.measures import all_hours_price, mean, ratio, ratio_to_positive
 from wattledger.operators.asof import asof_join
 from wattledger.operators.curves import CURVE_KEY, front_contracts, is_forward
+from wattledger.operators.effort import before_fan_out
 from wattledger.operators.intervals import PLANT_DAY
 from wattledger.operators.latest import at_greatest
 from wattledger.operators.prices import at_location, priced_hours
 
+# An hour's kind is its clock hour, counted on from here in the peak block.
+_FIRST_PEAK_KIND = 24
+
 
 def report_with_gas_price(report: DataFrame, plants: DataFrame, gas: DataFrame) -> DataFrame:
     """Each plant day beside its desk's front-month gas price as last settled by that day."""
@@ -99,31 +103,43 @@ def hourly_forward_curve(
 ) -> DataFrame:
     """Each desk's newest monthly curves spread over single hours by the historical daily shape.
 
-    The hours of each block still average to its forward price. A month's hours are shaped once
-    for all desks and travel as one array, which is exploded after the last shuffle.
+    The hours of each block still average to its forward price. A month is shaped once for all
+    desks and travels in compact form; its hours become rows only after the last shuffle.
     """
     months = _newest_curves(power, hub).where(F.dayofmonth("strip") == 1)
     shapes = _month_shapes(months.select("strip").distinct(), at_location(prices, location))
-    forward = F.when(F.col("is_peak"), F.col("on_peak")).otherwise(F.col("off_peak"))
+    is_peak = F.col("kind") >= _FIRST_PEAK_KIND
+    forward = F.when(is_peak, F.col("on_peak")).otherwise(F.col("off_peak"))
+    second = F.col("first_second") + F.col("elapsed") * calendar.SECONDS_PER_HOUR
+    shaped = months.join(shapes, "strip").withColumns(
+        {block: F.col(block).cast("double") for block in ("on_peak", "off_peak")}
+    )
     return (
-        months.join(shapes, "strip")
-        .select(*CURVE_KEY, "on_peak", "off_peak", F.inline("hours"))
-        .withColumn("price", forward + F.col("premium"))
-        .select("desk_id", "ts_utc", "trade_date", "strip", "is_peak", "price")
+        before_fan_out(shaped, "desk_id", "strip")
+        .select("*", F.posexplode("kinds").alias("elapsed", "kind"))
+        .select(
+            "desk_id",
+            F.timestamp_seconds(second).alias("ts_utc"),
+            "trade_date",
+            "strip",
+            is_peak.alias("is_peak"),
+            (forward + F.col("premiums")[F.col("kind")]).alias("price"),
+        )
     )
 
 
 def _month_shapes(strips: DataFrame, history: DataFrame) -> DataFrame:
-    """Per strip, its up to 745 ``hours``, each with its ``premium`` over the mean of its block."""
-    slot = {"is_peak": calendar.is_peak("local_time"), "clock_hour": F.hour("local_time")}
+    """Per strip: the ``kinds`` of its hours in order, and their ``premiums`` over their block."""
+    is_peak = F.col("kind") >= _FIRST_PEAK_KIND
     sums = (
         priced_hours(history)
-        .withColumns(slot)
-        .groupBy(*slot)
+        .groupBy(_hour_kind(F.col("local_time")).alias("kind"))
         .agg(F.sum("rt_lmp").alias("lmp"), F.count("*").alias("hours"))
     )
-    hour_means = sums.select(*slot, ratio("lmp", "hours").alias("hour_mean"))
-    block_means = sums.groupBy("is_peak").agg(ratio(F.sum("lmp"), F.sum("hours")).alias("block_mean"))
+    hour_means = sums.select("kind", ratio("lmp", "hours").alias("hour_mean"))
+    block_means = sums.groupBy(is_peak.alias("is_peak")).agg(
+        ratio(F.sum("lmp"), F.sum("hours")).alias("block_mean")
+    )
     starts = F.sequence(
         calendar.midnight_seconds(F.col("strip")),
         calendar.midnight_seconds(calendar.next_month_start("strip")) - 1,
@@ -132,17 +148,25 @@ def _month_shapes(strips: DataFrame, history: DataFrame) -> DataFrame:
     shape = F.coalesce("hour_mean", "block_mean", F.lit(0.0))
     return (
         strips.withColumn("second", F.explode(starts))
-        .withColumn("ts_utc", F.timestamp_seconds("second"))
-        .withColumn("local_time", calendar.to_local_time("ts_utc"))
-        .withColumns(slot)
-        .join(hour_means, list(slot), "left")
+        .withColumn("kind", _hour_kind(calendar.to_local_time(F.timestamp_seconds("second"))))
+        .withColumn("is_peak", is_peak)
+        .join(hour_means, "kind", "left")
         .join(block_means, "is_peak", "left")
         .withColumn("premium", shape - F.avg(shape).over(Window.partitionBy("strip", "is_peak")))
         .groupBy("strip")
-        .agg(F.collect_list(F.struct("ts_utc", "is_peak", "premium")).alias("hours"))
+        .agg(
+            F.min("second").alias("first_second"),
+            F.sort_array(F.collect_list(F.struct("second", "kind")))["kind"].alias("kinds"),
+            F.map_from_entries(F.collect_set(F.struct("kind", "premium"))).alias("premiums"),
+        )
     )
 
 
+def _hour_kind(local_time: Column) -> Column:
+    block_offset = F.when(calendar.is_peak(local_time), _FIRST_PEAK_KIND).otherwise(0)
+    return (block_offset + F.hour(local_time)).cast("byte")
+
+
 def _newest_curves(power: DataFrame, hub: PowerHub) -> DataFrame:
     """The forward strips that have both of the hub's prices on each desk's newest trade date."""
     return (

@@ -46,6 +46,17 @@ DAILY_REPORT = schema(
     basis=DOUBLE,
 )
 
+MODEL_SNAPSHOTS = schema(
+    desk_id=LONG,
+    snapshot_date=DATE,
+    curve=TEXT,
+    slot=LONG,
+    label=TEXT,
+    trade_date=DATE,
+    strip=DATE,
+    price=MEASURE,
+)
+
 _PLANT_SHEET_ROW = schema(
     source_file=TEXT, plant_id=LONG, modified_at=INSTANT, row_index=LONG, interval_text=TEXT
 )

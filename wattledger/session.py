@@ -20,7 +20,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
+    """The active session as it is, or a new one. Leave ``master`` out under ``spark-submit``."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("wattledger")
     if master:
         builder = builder.master(master)

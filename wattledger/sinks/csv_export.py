@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.operators.curves import DESK_DATE
-from wattledger.schemas import LONG, TEXT, schema
 from wattledger.storage import Workspace
 
 # RFC 4180 quoting, untrimmed text and full-precision instants: nothing changes on the way back.
@@ -36,8 +35,12 @@ def export_csv(space: Workspace, name: str, rows: DataFrame, order: Sequence[str
 
 
 def load_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read CSV files by position after their header. A value that does not fit is an error."""
-    return spark.read.schema(declared).options(**CSV_FORMAT, header=True, multiLine=True).csv(path)
+    """Read CSV files by position after their header. A value that does not fit is an error.
+
+    An empty field is null. Naming another null value keeps quoted empty text from becoming one.
+    """
+    reader = spark.read.schema(declared).options(**CSV_FORMAT, header=True, multiLine=True)
+    return reader.csv(path, nullValue="\0")
 
 
 def export_desk_curves(
@@ -73,17 +76,18 @@ def export_desk_curves(
 
 
 def read_desk_curves(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """What the files of ``export_desk_curves`` hold, with each row's ``line_number`` in its desk."""
+    """What the files of ``export_desk_curves`` hold, with each row's ``line_number`` per desk."""
     in_file = StructType([column for column in declared if column.name != "desk_id"])
-    files = spark.read.schema(schema(value=TEXT, desk_id=LONG, first_line=LONG)).text(
-        path, wholetext=True
-    )
-    lines = files.select(
-        "desk_id", "first_line", F.posexplode(F.split("value", r"\r?\n")).alias("position", "line")
+    folders = r"/desk_id=(-?\d+)/first_line=(\d+)/[^/]*\z"
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", folders, 1).cast("long").alias("desk_id"),
+        F.regexp_extract("_metadata.file_path", folders, 2).cast("long").alias("first_line"),
+        "value",
     )
     return (
-        lines.where("position > 0 AND line <> ''")
+        files.select("*", F.posexplode(F.split("value", r"\r?\n")).alias("position", "line"))
+        .where("position > 0 AND line <> ''")
         .withColumn("line_number", F.col("first_line") + F.col("position") - 1)
-        .withColumn("fields", F.from_csv("line", in_file.simpleString(), CSV_FORMAT))
+        .withColumn("fields", F.from_csv("line", in_file.toDDL(), CSV_FORMAT))
         .select("desk_id", "line_number", "fields.*")
     )

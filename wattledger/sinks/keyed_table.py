@@ -47,7 +47,7 @@ def conform(rows: DataFrame, declared: StructType) -> DataFrame:
 def replace_staging(
     space: Workspace, name: str, rows: DataFrame, declared: StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """Replace a typed staging table by ``rows``; raise ``KeyViolation`` on a null or repeated key."""
+    """Replace a typed staging table by ``rows``. A null or repeated key is a ``KeyViolation``."""
     path = space.path("staging", name)
     conform(rows, declared).write.mode("overwrite").parquet(path)
     staged = space.spark.read.schema(declared).parquet(path)
@@ -56,7 +56,7 @@ def replace_staging(
 
 
 class KeyedTable:
-    """A table with one row per key under ``tables/<name>``, readable by any Parquet reader.
+    """A durable table with one row per key, readable by any Parquet reader.
 
     Until its first write the table is its ``seed``, whose rows count as older than any delivery.
 
@@ -67,7 +67,7 @@ class KeyedTable:
 
     def __init__(self, space: Workspace, layout: Layout, seed: DataFrame | None = None) -> None:
         self.space, self.layout = space, layout
-        self.path = space.path("tables", layout.name)
+        self.path = space.table_path(layout.name)
         self._seed = seed
         self._journal = space.path("journal", layout.name)
         self._creating_marker = f"{self._journal}.creating"
@@ -91,7 +91,8 @@ class KeyedTable:
         if not self._is_created():
             return self.read()
         touched = rows.select(F.collect_set(self._partition)).first()[0]
-        return self._read_partitions(self.path).where(F.col(PARTITION).isin(touched)).drop(PARTITION)
+        stored = self._read_partitions(self.path)
+        return stored.where(F.col(PARTITION).isin(touched)).drop(PARTITION)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Put a batch into this table's staging table, checking its keys, and return it."""

@@ -36,7 +36,7 @@ def ledger_path(space: Workspace, name: str) -> str:
 
 
 def quarantine(space: Workspace, kind: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """List the ``rows`` that have a ``reason`` in ``ledgers/quarantined_<kind>``; return the rest."""
+    """List the ``rows`` with a ``reason`` in ``ledgers/quarantined_<kind>``; return the rest."""
     faulty = rows.where("reason IS NOT NULL").select(*keys, "reason")
     record(space, f"quarantined_{kind}", faulty.hint("rebalance"), keys)
     return rows.where("reason IS NULL").drop("reason")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.config import MODEL_DATE_CELL
+from wattledger.functions.parsing import snapshot_label
 from wattledger.operators.model import MODEL_CELL
-from wattledger.schemas import DATE, LONG, MEASURE, TEXT, schema
+from wattledger.schemas import DATE, LONG, MEASURE, MODEL_SNAPSHOTS, TEXT, schema
 from wattledger.sinks.keyed_table import KeyedTable, Layout, conform
 from wattledger.storage import Workspace
 
@@ -23,17 +26,6 @@ MODEL_INPUTS = Layout(
     partition="curve",
 )
 
-SNAPSHOTS = schema(
-    desk_id=LONG,
-    snapshot_date=DATE,
-    curve=TEXT,
-    slot=LONG,
-    label=TEXT,
-    trade_date=DATE,
-    strip=DATE,
-    price=MEASURE,
-)
-
 
 def publish(space: Workspace, cells: DataFrame) -> None:
     """Overwrite the given cells, even with null, and set the trade date of their desks.
@@ -61,10 +53,18 @@ def published_cells(space: Workspace) -> DataFrame:
     )
 
 
+def take_snapshot(space: Workspace, trade_date: dt.date) -> None:
+    """Make the models that now stand at ``trade_date`` that date's snapshot, even if none does."""
+    cells = published_cells(space).where(F.col("model_date") == trade_date)
+    labelled = cells.withColumn("label", snapshot_label("model_date"))
+    stored = labelled.select([name for name in MODEL_SNAPSHOTS.names if name != "snapshot_date"])
+    stored.write.mode("overwrite").parquet(f"{_history(space)}/snapshot_date={trade_date}")
+
+
 def write_snapshots(space: Workspace, snapshots: DataFrame) -> None:
     """Store the given dates' snapshots, replacing earlier ones of those dates and no others."""
     (
-        conform(snapshots, SNAPSHOTS)
+        conform(snapshots, MODEL_SNAPSHOTS)
         .hint("rebalance", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -74,8 +74,9 @@ def write_snapshots(space: Workspace, snapshots: DataFrame) -> None:
 
 
 def read_snapshots(space: Workspace) -> DataFrame:
-    return space.spark.read.schema(SNAPSHOTS).parquet(_history(space)).select(SNAPSHOTS.names)
+    history = space.spark.read.schema(MODEL_SNAPSHOTS).parquet(_history(space))
+    return history.select(MODEL_SNAPSHOTS.names)
 
 
 def _history(space: Workspace) -> str:
-    return space.path("tables", "model_history")
+    return space.table_path("model_history")

@@ -39,7 +39,7 @@ def scan_curve_csv(files: DataFrame, market: Market) -> DataFrame:
 
     values = []
     reason = F.when(F.col("line").isNull(), "not UTF-8 text").when(
-        F.col("fields.misshapen").isNotNull(), f"not {len(columns)} fields"
+        F.expr("line = '' OR fields.misshapen IS NOT NULL"), f"not {len(columns)} fields"
     )
     for column in columns:
         text = F.nullif(F.col("fields")[column.name], F.lit(""))

@@ -93,7 +93,7 @@ class Database:
     def _connect(self):
         jvm = self.spark._jvm
         if "driver" in self.options:
-            registry = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+            registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
             registry.register(self.options["driver"])
         return jvm.java.sql.DriverManager.getConnection(
             self.options["url"], self.options.get("user"), self.options.get("password")
@@ -115,10 +115,10 @@ def _embedded_url(space: Workspace) -> str:
     """Spark's bundled Derby, which needs no server but is visible to a single process only."""
     if not re.fullmatch(r"local(\[.*\])?", space.spark.sparkContext.master):
         raise RuntimeError(f"executors cannot share an embedded database: set {SETTINGS_PREFIX}url")
-    if not space.root.startswith("file:"):
-        raise RuntimeError(f"an embedded database needs a local folder: set {SETTINGS_PREFIX}url")
     # Derby would otherwise leave a log file in the working directory.
     space.spark._jvm.System.getProperties().putIfAbsent(
         "derby.stream.error.method", "java.io.Writer.nullWriter"
     )
-    return f"jdbc:derby:{space.path('database').removeprefix('file:')};create=true"
+    scheme, _, folder = space.path("database").partition(":")
+    # Derby cannot open a remote folder, so beside such a workspace it lives in memory.
+    return f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{folder};create=true"

@@ -43,16 +43,16 @@ class DropFolder:
         placed = spread(drop_files).withColumn("path", _stamped_path(F.lit(INPUTS)))
         files.save_files(self.space, placed)
 
-    def listing(self, folder: str = INPUTS) -> DataFrame:
+    def listing(self, scratch: Workspace, folder: str = INPUTS) -> DataFrame:
         """The desk, name, time, size and path of each file now in one of the three folders.
 
-        Materialize it before acting on it, so that every step sees the same files.
+        It is written down in ``scratch``, so that every later step sees the same files.
         """
         name = F.substring_index("path", "/", -1)
         desk = F.regexp_extract("path", r"/desk_id=(-?\d+)/", 1).try_cast("long")
         stamp = F.regexp_extract(name, _STAMPED_NAME, 2).try_cast("long")
         unstamped = F.try_url_decode(F.regexp_replace(name, _STAMPED_NAME, "$1$3"))
-        return (
+        return scratch.materialize(
             files.list_files(self.space, folder)
             .where(desk.isNotNull() | (F.col("path") == F.concat(F.lit(f"{folder}/"), name)))
             .select(

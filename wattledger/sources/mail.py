@@ -17,13 +17,9 @@ MESSAGE_ORDER = ("received_at", "message_id")
 _SUBFOLDERS = 1024
 
 
-def latest_messages(messages: DataFrame) -> DataFrame:
-    """The newest message of every mail folder.
-
-    The choice is made on the narrow header columns, so attachments are never sorted or compared.
-    """
-    newest = latest_row(messages.select(*MAIL_FOLDER, *MESSAGE_ORDER), MAIL_FOLDER, MESSAGE_ORDER)
-    return messages.join(newest.select("message_id"), "message_id", "left_semi")
+def latest_attachments(messages: DataFrame) -> DataFrame:
+    """The first attachment of every mail folder's newest message. No older one ever stands in."""
+    return latest_row(first_attachments(messages), MAIL_FOLDER, MESSAGE_ORDER)
 
 
 def addressed_to(messages: DataFrame, plants: DataFrame) -> DataFrame:
@@ -44,9 +40,10 @@ def first_attachments(messages: DataFrame) -> DataFrame:
 
 
 def save_attachments(space: Workspace, attachments: DataFrame) -> DataFrame:
-    """Save the attachments unchanged and return their rows with a ``path``, null without bytes.
+    """Save the attachments unchanged, and list each with ``size_bytes``, ``sha256`` and ``path``.
 
-    Senders reuse file names, so a file is named after its message and keeps only its extension.
+    Those are null where there is nothing to save. Senders reuse file names, so a file is named
+    after its message and keeps only its extension.
     """
     path = F.format_string(
         "attachments/%03x/message_%d%s",
@@ -54,6 +51,9 @@ def save_attachments(space: Workspace, attachments: DataFrame) -> DataFrame:
         "message_id",
         F.regexp_extract(F.coalesce("file_name", F.lit("")), r"\.[A-Za-z0-9]{1,8}\z", 0),
     )
-    placed = attachments.withColumn("path", F.when(F.col("file_bytes").isNotNull(), path))
-    files.save_files(space, placed.where("file_bytes IS NOT NULL"))
-    return placed
+    described = {
+        "size_bytes": F.length("file_bytes").cast("long"),
+        "sha256": F.sha2("file_bytes", 256),
+        "path": F.when(F.col("file_bytes").isNotNull(), path),
+    }
+    return files.save_and_list(space, attachments.withColumns(described))

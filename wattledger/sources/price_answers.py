@@ -41,6 +41,10 @@ def flatten_answers(responses: DataFrame) -> DataFrame:
     return typed_records(records.drop("record"))
 
 
+def is_valid_answer(body: Column) -> Column:
+    return _records(body).isNotNull()
+
+
 def _records(body: Column) -> Column:
     """The records of a valid answer, else null.
 

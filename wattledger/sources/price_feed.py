@@ -5,20 +5,20 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import http.client
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from time import sleep
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators.prices import current_prices
+from wattledger.operators.prices import PRICE_KEY, current_prices
 from wattledger.schemas import DATE, INSTANT, TABLES, TEXT, schema
-from wattledger.sources.price_answers import flatten_answers
+from wattledger.sources.price_answers import flatten_answers, is_valid_answer
 from wattledger.storage import Workspace
 
 SETTINGS_PREFIX = "spark.wattledger.prices."
@@ -48,6 +48,10 @@ class PriceFeed:
     locations_per_request: int = 20
     connections: int = 8
 
+    def __post_init__(self) -> None:
+        if self.end_date < self.start_date:
+            raise ValueError("the range of days to fetch ends before it starts")
+
     @classmethod
     def from_conf(cls, spark: SparkSession, **defaults: str) -> PriceFeed:
         """Read each field from the setting ``spark.wattledger.prices.<field>``."""
@@ -85,7 +89,7 @@ def http_get(url: str, headers: dict[str, str], attempts: int = 4, timeout: floa
             is_refusal = isinstance(fault, urllib.error.HTTPError) and fault.code < 500
             if attempt == attempts or (is_refusal and fault.code != http.client.TOO_MANY_REQUESTS):
                 raise PriceServiceError(f"request for {url} failed: {fault}") from fault
-        time.sleep(2**attempt)
+        sleep(2**attempt)
         attempt += 1
 
 
@@ -100,8 +104,9 @@ def fetch_answers(
 ) -> DataFrame:
     """The service's answers for the ``location_code`` rows, as a ``price_responses`` table.
 
-    At most ``feed.connections`` tasks ask at once. The requests are made whenever the result is
-    evaluated, so write it down before using it twice.
+    A failed or malformed answer is an error: it must not pass for days without prices. At most
+    ``feed.connections`` tasks ask at once. The requests are made whenever the result is evaluated,
+    so write it down before using it twice.
     """
 
     def ask(wanted: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,11 +122,16 @@ def fetch_answers(
     offsets = F.sequence(F.lit(0), F.datediff(last_day, first_day), F.lit(feed.days_per_request))
     start = F.date_add(first_day, "offset")
     end = F.least(F.date_add(start, feed.days_per_request - 1), last_day)
+    failure = F.raise_error(
+        F.concat_ws(" ", F.lit("malformed answer for"), "location_codes", "start_date", "end_date")
+    )
     return (
         locations.withColumn("offset", F.explode(offsets))
         .select("location_code", start.alias("start_date"), end.alias("end_date"))
         .repartition(feed.connections, "location_code", "start_date")
+        .sortWithinPartitions("start_date", "location_code")
         .mapInPandas(ask, _ANSWERS)
+        .where(F.when(is_valid_answer(F.col("response_body")), True).otherwise(failure))
         .withColumn("response_id", F.xxhash64("fetched_at", "start_date", "location_codes"))
         .select(TABLES["price_responses"].names)
     )
@@ -130,13 +140,6 @@ def fetch_answers(
 def fetch_prices(
     space: Workspace, locations: DataFrame, feed: PriceFeed, transport: Transport = http_get
 ) -> DataFrame:
-    """Fetch once into the workspace, and return one price per location and instant.
-
-    A failed or malformed answer fails the fetch: it must not pass for days without prices.
-    """
-    records = flatten_answers(fetch_answers(locations, feed, transport))
-    failure = F.raise_error(F.concat(F.lit("unusable price service answer: "), "reason"))
-    checked = records.where(F.when(F.col("reason").isNull(), True).otherwise(failure))
-    return current_prices(space.materialize(checked)).select(
-        "location_code", "ts_utc", "price_date", "rt_lmp"
-    )
+    """Fetch once, keeping the answers in the workspace; return one price per location and hour."""
+    answers = space.materialize(fetch_answers(locations, feed, transport))
+    return current_prices(flatten_answers(answers)).select(*PRICE_KEY, "price_date", "rt_lmp")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.config import GAS_LEGS, MARKETS, MODEL_COLUMNS, POWER_LEGS
 from wattledger.schemas import TABLES
+from wattledger.storage import exists
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,12 @@ class Tables:
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        reader = self.spark.read.schema(TABLES[name])
+        return reader.parquet(self.path(name), recursiveFileLookup=True)
+
+    def get(self, name: str) -> DataFrame | None:
+        """The table, or None if the folder does not have it."""
+        return self[name] if exists(self.spark, self.path(name)) else None
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -39,7 +45,7 @@ def parquet_stream(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def standard_legs(spark: SparkSession) -> DataFrame:
@@ -49,7 +55,8 @@ def standard_legs(spark: SparkSession) -> DataFrame:
 
 
 def model_columns(legs: DataFrame) -> dict[str, str]:
-    """The sheet column of each model curve: at most one entry per column of the curve tables."""
+    """The sheet column of each model curve, left to right: at most one entry per stored leg."""
     stored = [leg for market in MARKETS for leg in market.legs]
     in_model = legs.where(F.col("leg").isin(stored) & F.col("model_column").isNotNull())
-    return dict(in_model.select("leg", "model_column").collect())
+    found = in_model.select("leg", "model_column").collect()
+    return dict(sorted(found, key=lambda row: (len(row.model_column), row.model_column)))

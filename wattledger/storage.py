@@ -43,6 +43,10 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
+    def table_path(self, name: str) -> str:
+        """Where a durable table lies. ``tables`` is laid out like any other data folder."""
+        return self.path("tables", f"{name}.parquet")
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a new table here and return it, cut from its lineage."""
         path = self.path(uuid.uuid4().hex)

@@ -60,7 +60,7 @@ def upsert_mailed_reports(
         )
 
         def report(batch: DataFrame, _: int, scratch: Workspace) -> None:
-            attachments = mail.addressed_to(mail.first_attachments(spread(batch)), plants)
+            attachments = mail.first_attachments(spread(batch))
             rows = daily_report.mailed_rows(space, scratch, attachments, plants, node_days)
             table.upsert(table.stage(rows))
 

@@ -28,7 +28,12 @@ _LOCATION_BUCKET = "pmod(xxhash64(location_code), 16)"
 HOURLY_BASIS = Layout(
     name="hourly_basis",
     schema=schema(
-        plant_id=LONG, ts_utc=INSTANT, price_date=DATE, hub_lmp=MEASURE, node_lmp=MEASURE, basis=TOTAL
+        plant_id=LONG,
+        ts_utc=INSTANT,
+        price_date=DATE,
+        hub_lmp=MEASURE,
+        node_lmp=MEASURE,
+        basis=TOTAL,
     ),
     keys=("plant_id", "ts_utc"),
     partition=_UTC_WEEK,
@@ -74,14 +79,15 @@ def track_hourly_basis(space: Workspace, price_records: DataFrame, plants: DataF
     paired anew, so a revised hub price reaches all plants on that hub.
     """
     known, pairs = _price_table(space, HOURLY_BASIS), KeyedTable(space, HOURLY_BASIS)
-    sites = plants.select("plant_id", *prices.NODE_AND_HUB)
+    groups = prices.plant_groups(plants)
 
     def update(batch: DataFrame, _: int, scratch: Workspace) -> None:
         arrived = scratch.materialize(prices.current_prices(prices.typed_records(batch)))
         known.upsert(arrived)
         instants = arrived.select("ts_utc").distinct()
         revised = known.read_around(arrived).join(instants, "ts_utc", "left_semi")
-        pairs.upsert(prices.paired_prices(revised, sites))
+        paired = prices.paired_prices(revised, groups)
+        pairs.upsert(paired.withColumn("plant_id", F.explode("plant_ids")))
 
     drain(space, HOURLY_BASIS.name, price_records, update)
     return pairs.read()
@@ -98,12 +104,14 @@ def track_daily_ranges(space: Workspace, responses: DataFrame) -> DataFrame:
     day = list(LOCATION_DAY)
 
     def update(batch: DataFrame, _: int, scratch: Workspace) -> None:
-        arrived = scratch.materialize(prices.current_prices(answered_records(space, scratch, batch)))
+        records = answered_records(space, scratch, batch)
+        arrived = scratch.materialize(prices.current_prices(records))
         rivals = known.read_around(arrived).join(arrived, list(PRICE_KEY), "left_semi")
         touched = arrived.select(day).union(rivals.select(day)).distinct()
         first, last = touched.select(F.min("price_date"), F.max("price_date")).first()
         in_range = known.read().where(F.col("price_date").between(first, last))
-        current = prices.current_prices(in_range.join(touched, day, "left_semi").unionByName(arrived))
+        on_touched_days = in_range.join(touched, day, "left_semi")
+        current = prices.current_prices(on_touched_days.unionByName(arrived))
         days.upsert(
             touched.join(current, day, "left")
             .groupBy(day)

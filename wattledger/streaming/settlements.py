@@ -19,7 +19,7 @@ from wattledger.sinks.ledgers import ledger_path, read_ledger, record
 from wattledger.sources.drop_folder import ARCHIVE, QUARANTINE, DropFolder
 from wattledger.sources.tables import parquet_stream
 from wattledger.sources.workbooks import scan_settlement_workbooks
-from wattledger.storage import Workspace
+from wattledger.storage import Workspace, scratch_space
 from wattledger.streaming.runner import drain
 
 QUOTE_BOARD = Layout(
@@ -46,7 +46,7 @@ _INGESTED_FILES = (
 
 
 def ingest_drop_folders(space: Workspace) -> DataFrame:
-    """Read each waiting gas and power workbook once into ``tables/settlement_rows``.
+    """Read each waiting gas and power workbook once into the table ``settlement_rows``.
 
     Returns the ledger of all files read so far. A file is moved out of its drop folder only after
     its rows and its ledger entry are committed.
@@ -55,16 +55,13 @@ def ingest_drop_folders(space: Workspace) -> DataFrame:
     stream on the folder itself would miss empty files and corrections sent under a used name.
     """
     folder, file = DropFolder(space), list(SETTLEMENT_FILE)
-    waiting = folder.listing().where(file_market().isNotNull())
-    arrivals = record(space, "arrived_files", waiting, file)
 
     def ingest(batch: DataFrame, batch_id: int, scratch: Workspace) -> None:
-        scans = (folder.settlement_rows(spread(batch), market) for market in MARKETS)
+        scans = (folder.settlement_rows(batch, market) for market in MARKETS)
         scanned = scratch.materialize(reduce(DataFrame.unionByName, scans))
         rows = conform(scanned.where("reason IS NULL"), TABLES["settlement_rows"])
-        rows.write.mode("overwrite").parquet(
-            space.path("tables", "settlement_rows", f"batch_id={batch_id}")
-        )
+        own_part = f"{space.table_path('settlement_rows')}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(own_part)
         counts = scanned.groupBy(file).agg(
             F.count("row_index").alias("sheet_rows"), F.max("reason").alias("reason")
         )
@@ -78,12 +75,14 @@ def ingest_drop_folders(space: Workspace) -> DataFrame:
         )
         record(space, "ingested_files", entries, file)
 
-    stream = parquet_stream(space.spark, ledger_path(space, "arrived_files"), arrivals.schema)
-    drain(space, "drop_folder_ingest", stream, ingest)
-
-    ledger = read_ledger(space, "ingested_files", _INGESTED_FILES)
-    destination = F.when(F.col("readable"), ARCHIVE).otherwise(QUARANTINE)
-    folder.move(waiting.join(ledger.select(*file, destination.alias("destination")), file))
+    with scratch_space(space.spark) as run:
+        waiting = folder.listing(run).where(file_market().isNotNull())
+        record(space, "arrived_files", waiting, file)
+        arrivals = parquet_stream(space.spark, ledger_path(space, "arrived_files"), waiting.schema)
+        drain(space, "drop_folder_ingest", arrivals, ingest)
+        ledger = read_ledger(space, "ingested_files", _INGESTED_FILES)
+        destination = F.when(F.col("readable"), ARCHIVE).otherwise(QUARANTINE)
+        folder.move(waiting.join(ledger.select(*file, destination.alias("destination")), file))
     return ledger
 
 
