@@ -22,6 +22,7 @@ from wattledger.sources.drop_folder import DropFolder
 from wattledger.sources.price_answers import flatten_answers
 from wattledger.sources.tables import Tables, model_columns, standard_legs
 from wattledger.sources.workbooks import Sheet, scan_settlement_workbooks, scan_workbooks
+from wattledger.streaming.runner import drain
 
 SHEET = Sheet("Data", {"label": "Label"}, {"amount": "Amount"}, keeps_time=True)
 
@@ -186,3 +187,12 @@ def test_the_built_in_legs_equal_the_sample_configuration(spark, sample_dir):
     configured = Tables(spark, sample_dir)["curve_legs"]
     assert values(standard_legs(spark)) == values(configured)
     assert model_columns(configured) == MODEL_COLUMNS
+
+
+def test_a_table_may_be_partitioned_by_any_columns(spark, space, tmp_path):
+    report = table(spark, "daily_store", [{"plant_id": 1, "report_date": "2023-01-02"}])
+    tables, batches = Tables(spark, str(tmp_path)), []
+    writer = report.selectExpr("*", "7 AS load").write.partitionBy("load", "report_date")
+    writer.parquet(tables.path("daily_store"))
+    drain(space, "all", tables.stream("daily_store"), lambda rows, *_: batches.append(values(rows)))
+    assert batches == [values(tables["daily_store"])] == [values(report)]

@@ -54,8 +54,9 @@ def rebuild_snapshots(
     space: Workspace, curves: DataFrame, model_columns: Mapping[str, str] = MODEL_COLUMNS
 ) -> DataFrame:
     """Write the snapshot of every stored trade date, and return the history."""
-    history = model.snapshot_history(model.model_inputs(curves, model_columns))
-    model_store.write_snapshots(space, history)
+    with scratch_space(space.spark) as scratch:
+        inputs = scratch.materialize(model.model_inputs(curves, model_columns).drop("cell"))
+        model_store.write_snapshots(space, model.snapshot_history(inputs))
     return model_store.read_snapshots(space)
 
 

@@ -11,6 +11,7 @@ from wattledger.operators.effort import shuffled
 from wattledger.operators.intervals import PLANT_DAY
 from wattledger.operators.prices import PRICE_KEY, priced_hours
 from wattledger.operators.trailing import with_trailing
+from wattledger.schemas import TOTAL
 from wattledger.storage import Workspace
 
 # Spikes cannot be foreseen from past prices. For learning, a price is cut off at this distance
@@ -36,6 +37,11 @@ def forecast_prices(space: Workspace, prices: DataFrame, min_days: int = 5) -> D
     )
     hours = space.materialize(_with_ordinary_price(hours))
     usual = F.coalesce("usual_at_hour", "usual_level")
+
+    def shift(price: str, norm: Column) -> Column:
+        departure = F.coalesce(F.col(price) - norm, F.lit(0)).cast("double")
+        return _limited(departure, F.lit(0.0), 2 * ORDINARY_PRICE_REACH)
+
     examples = (
         _with_earlier_days_at_hour(hours)
         .join(_earlier_days(hours), ["location_code", "day"])
@@ -45,10 +51,10 @@ def forecast_prices(space: Workspace, prices: DataFrame, min_days: int = 5) -> D
                 "usual": usual,
                 "segment": F.floor(F.col("hour") / 6).cast("string"),
                 "held_out": F.col("is_last_day") & (F.col("day_number") >= min_days),
-                "label": F.col("ordinary") - usual,
-                "day_shift": F.col("last_level") - F.col("usual_level"),
-                "close_shift": F.col("last_close") - F.col("usual_close"),
-                "hour_shift": F.coalesce(F.col("last_at_hour.ordinary") - usual, F.lit(0.0)),
+                "label": shift("ordinary", usual),
+                "day_shift": shift("last_level", F.col("usual_level")),
+                "close_shift": shift("last_close", F.col("usual_close")),
+                "hour_shift": shift("last_at_hour.ordinary", usual),
             }
         )
     )
@@ -138,9 +144,10 @@ def _held_out_spans(days: DataFrame, held_out_days: int, min_days: int) -> DataF
 
 
 def _with_ordinary_price(hours: DataFrame) -> DataFrame:
+    """The price without its spike, as a decimal so that its means are the same in every run."""
     price = F.col("rt_lmp").cast("double")
     median = F.percentile(price, 0.5).over(Window.partitionBy("location_code", "day"))
-    return hours.withColumn("ordinary", _limited(price, median, ORDINARY_PRICE_REACH))
+    return hours.withColumn("ordinary", _limited(price, median, ORDINARY_PRICE_REACH).cast(TOTAL))
 
 
 def _with_earlier_days_at_hour(hours: DataFrame) -> DataFrame:
@@ -160,7 +167,7 @@ def _earlier_days(hours: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("location_code").orderBy("day")
     two_weeks = by_day.rowsBetween(-_USUAL_PRICE_DAYS, -1)
     days = hours.groupBy("location_code", "day").agg(
-        ratio(F.sum(F.col("ordinary").cast("decimal(28,7)")), F.count("*")).alias("level"),
+        F.avg("ordinary").alias("level"),
         F.max_by("ordinary", "ts_utc").alias("close"),
         F.max_by("rt_lmp", "ts_utc").alias("price"),
     )

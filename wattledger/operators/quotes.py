@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.config import MARKETS, OFF_PEAK_PRODUCT, OFF_PEAK_SUFFIX, PEAK_PRODUCT, Market
 from wattledger.functions.measures import difference
 from wattledger.functions.parsing import parse_date
-from wattledger.operators.effort import spread, with_parsed
+from wattledger.operators.effort import SMALLEST_SPLIT_BYTES, spread, with_parsed
 
 # Desks receive files of the same name, and a corrected file comes under its old name.
 SETTLEMENT_FILE = ("desk_id", "source_file", "modified_at")
@@ -54,7 +54,8 @@ def with_dates(rows: DataFrame, whole_files: DataFrame) -> DataFrame:
 def leg_rows(rows: DataFrame, legs: DataFrame) -> DataFrame:
     """The dated rows whose hub and product exactly match a leg, with its ``leg`` and ``market``."""
     pair = ["hub", "product"]
-    return with_dates(spread(rows).join(legs.select(*pair, "leg", "market"), pair), rows)
+    matched = spread(rows, SMALLEST_SPLIT_BYTES).join(legs.select(*pair, "leg", "market"), pair)
+    return with_dates(matched, rows)
 
 
 def leg_quotes(rows: DataFrame, legs: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def peak_offpeak_pairs(rows: DataFrame) -> DataFrame:
     is_on_peak = product == PEAK_PRODUCT
     is_off_peak = (product == OFF_PEAK_PRODUCT) & hub.endswith(OFF_PEAK_SUFFIX)
     base_hub = F.when(is_on_peak, hub).otherwise(F.left(hub, F.length(hub) - len(OFF_PEAK_SUFFIX)))
-    blocks = spread(rows).where(hub.isNotNull() & (is_on_peak | is_off_peak))
+    blocks = spread(rows, SMALLEST_SPLIT_BYTES).where(hub.isNotNull() & (is_on_peak | is_off_peak))
 
     def latest_price(is_block: Column) -> Column:
         return F.max(F.when(is_block, F.struct(*QUOTE_ORDER, "price")))["price"]

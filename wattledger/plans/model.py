@@ -65,7 +65,8 @@ def model_input_sheet(
 
 def model_key_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's first-year prices, margin and data quality after every refresh."""
-    return reports.key_data(operators.snapshot_history(model_inputs_history(spark, data_dir)))
+    inputs = model_inputs_history(spark, data_dir)
+    return reports.key_data(Workspace.fresh(spark, "key_data"), inputs)
 
 
 def model_curve_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ from wattledger.streaming import plants as streams
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report rows that the backlog gives, each with its workbook. Nothing is written."""
-    data = Inputs(spark, data_dir)
-    days = backlog_days(data["revenue_rows"], data["generation_rows"])
+    """The report rows that the backlog gives, each with its workbook. No table changes."""
+    data, scratch = Inputs(spark, data_dir), Workspace.fresh(spark, "report_rows")
+    days = scratch.materialize(backlog_days(data["revenue_rows"], data["generation_rows"]))
     rows = backlog_report(days, data.prices, data["plants"])
     return rows.select(*DAILY_REPORT.names, "source_file")
 

@@ -25,12 +25,12 @@ AUDIT_MOMENT = dt.datetime(2023, 1, 10, tzinfo=dt.timezone.utc)
 
 
 def gas_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide gas rows that the backlog gives, each with its file. Nothing is written."""
+    """The wide gas rows that the backlog gives, each with its file. No table changes."""
     return _new_rows(Inputs(spark, data_dir), GAS)
 
 
 def power_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide power rows that the backlog gives, each with its file. Nothing is written."""
+    """The wide power rows that the backlog gives, each with its file. No table changes."""
     return _new_rows(Inputs(spark, data_dir), POWER)
 
 
@@ -140,7 +140,7 @@ def curves_as_known(
 
 
 def gas_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading the gas backlog would insert, change and erase. Nothing is written."""
+    """What loading the gas backlog would insert, change and erase. No table changes."""
     data = Inputs(spark, data_dir)
     return checks.preview_upsert(_new_rows(data, GAS), data["gas_store"], GAS)
 
@@ -157,7 +157,8 @@ def settlement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_rows(data: Inputs, market: Market) -> DataFrame:
-    rows = accepted_curves(curves_per_file(*data.settlement_backlog, market))
+    scratch = Workspace.fresh(data.spark, "curve_rows")
+    rows = accepted_curves(scratch.materialize(curves_per_file(*data.settlement_backlog, market)))
     return rows.select(*curve_schema(market).names, "source_file")
 
 

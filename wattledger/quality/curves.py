@@ -18,8 +18,8 @@ from wattledger.operators.runs import find_runs
 def missing_trade_dates(curves: DataFrame) -> DataFrame:
     """The trading days within a desk's span on which it has no rows in a market.
 
-    Any desk's trade date is a trading day. Only the gaps between a desk's dates are expanded and
-    looked up, rather than every desk being paired with every day.
+    Any desk's trade date is a trading day, so the calendar bounds their list. Only the gaps between
+    a desk's dates are expanded and looked up, rather than every desk being paired with every day.
     """
     desk_days = curves.groupBy(*DESK_DATE).agg(
         *(F.bool_or(F.col("market") == market.name).alias(market.name) for market in MARKETS)
@@ -40,7 +40,7 @@ def missing_trade_dates(curves: DataFrame) -> DataFrame:
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "trade_date"))))
         .withColumn("trade_date", F.date_add("trade_date", "offset"))
         .where("trade_date IS DISTINCT FROM last_loaded")
-        .join(curves.select("trade_date").distinct(), "trade_date", "left_semi")
+        .join(F.broadcast(curves.select("trade_date").distinct()), "trade_date", "left_semi")
         .select("desk_id", "market", "trade_date", "last_loaded")
     )
 

@@ -11,8 +11,9 @@ from wattledger.config import MODEL_COLUMNS
 from wattledger.functions.calendar import month_start, months_apart, peak_share_of_month
 from wattledger.functions.measures import all_hours_price, mean, ratio_to_positive
 from wattledger.operators.curves import DESK_DATE, leg_prices
-from wattledger.operators.model import price_columns
+from wattledger.operators.model import price_columns, snapshot_history
 from wattledger.reports.curves import HEAT_RATE, MODEL_POWER_LEGS, MODEL_SUPPLY_LEGS
+from wattledger.storage import Workspace
 
 FIRST_YEAR_MONTHS = 12
 
@@ -51,8 +52,8 @@ def curve_digest(curves: DataFrame) -> DataFrame:
     )
 
 
-def key_data(snapshots: DataFrame, heat_rate: Decimal = HEAT_RATE) -> DataFrame:
-    """One line per desk and refresh on the first year of the model, from ``snapshot_history``.
+def key_data(space: Workspace, inputs: DataFrame, heat_rate: Decimal = HEAT_RATE) -> DataFrame:
+    """One line per desk and refresh on the first year of the model, from ``model_inputs``.
 
     It reads the cells as the model does, by slot and stale ones included: the front-month and
     first-year prices of all-hours power and of gas at the cheaper supply point, the spark spread
@@ -61,8 +62,9 @@ def key_data(snapshots: DataFrame, heat_rate: Decimal = HEAT_RATE) -> DataFrame:
     """
     refresh = ("desk_id", "snapshot_date")
     month = F.add_months(month_start("snapshot_date"), F.col("slot").cast("int"))
+    first_year = space.materialize(inputs.where(F.col("slot") <= FIRST_YEAR_MONTHS).drop("cell"))
     months = (
-        snapshots.where(F.col("slot") <= FIRST_YEAR_MONTHS)
+        snapshot_history(first_year)
         .groupBy(*refresh, "slot")
         .agg(
             *price_columns(MODEL_COLUMNS),

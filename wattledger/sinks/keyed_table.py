@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.operators.keys import require_primary_key, upsert_rows
 from wattledger.schemas import TEXT, schema
-from wattledger.storage import Workspace, exists, in_progress
+from wattledger.storage import Workspace, exists, in_progress, touch
 
 PARTITION = "part"
 
@@ -37,6 +37,11 @@ def weekly(date: str) -> str:
     return f"trunc({date}, 'week')"
 
 
+def utc_weekly(instant: str) -> str:
+    """``weekly`` for an instant, whatever the session's time zone."""
+    return weekly(f"date_from_unix_date(int(unix_seconds({instant}) div 86400))")
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Exactly the declared columns, in order and cast to their types."""
     return rows.selectExpr(
@@ -70,9 +75,12 @@ class KeyedTable:
         self.path = space.table_path(layout.name)
         self._seed = seed
         self._journal = space.path("journal", layout.name)
+        self._own_marker = f"{self.path}/_KEYED"
         self._creating_marker = f"{self._journal}.creating"
         self._swapping_marker = f"{self._journal}.swapping"
         self._partition = F.expr(layout.partition).cast(TEXT)
+        if self._is_created() and not exists(space.spark, self._own_marker):
+            raise ValueError(f"{self.path} was not made by a job: keep it elsewhere, as a seed")
         if exists(space.spark, self._swapping_marker):
             self._swap_in_journal()
 
@@ -121,6 +129,7 @@ class KeyedTable:
         else:
             with in_progress(self.space.spark, self._creating_marker):
                 _write_partitions(balanced, self.path, "static")
+                touch(self.space.spark, self._own_marker)
 
     def _swap_in_journal(self) -> None:
         with in_progress(self.space.spark, self._swapping_marker):

@@ -19,6 +19,8 @@ def record(space: Workspace, name: str, rows: DataFrame, keys: Sequence[str]) ->
     if exists(space.spark, path):
         known = read_ledger(space, name, rows.schema)
         rows = rows.join(known, list(keys), "left_anti").select(rows.columns)
+        if rows.isEmpty():
+            return known
     rows.write.mode("append").parquet(path)
     return read_ledger(space, name, rows.schema)
 

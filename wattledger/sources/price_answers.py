@@ -21,14 +21,11 @@ def flatten_answers(responses: DataFrame) -> DataFrame:
     ``lmp`` array gives no records, not even those before the damage, only a ``reason``.
     """
     body = F.col("response_body")
-    parsed = responses.select(
-        "response_id", "fetched_at", _fault(body).alias("fault"), _records(body).alias("records")
-    )
-    elements = parsed.select(
-        "response_id",
-        "fetched_at",
-        F.when(F.col("records").isNull(), F.col("fault")).alias("reason"),
-        F.posexplode_outer("records").alias("record_index", "record"),
+    each_record = F.posexplode_outer("records").alias("record_index", "record")
+    elements = (
+        responses.withColumn("records", _records(body))
+        .withColumn("reason", F.when(F.col("records").isNull(), _fault(body)))
+        .select("response_id", "fetched_at", "reason", each_record)
     )
     records = elements.where("record_index IS NOT NULL OR reason IS NOT NULL").withColumns(
         {

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.config import GAS_LEGS, MARKETS, MODEL_COLUMNS, POWER_LEGS
 from wattledger.schemas import TABLES
-from wattledger.storage import exists
+from wattledger.storage import exists, is_file
 
 
 @dataclass(frozen=True)
@@ -21,8 +21,8 @@ class Tables:
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(TABLES[name])
-        return reader.parquet(self.path(name), recursiveFileLookup=True)
+        declared = TABLES[name]
+        return self.spark.read.schema(declared).parquet(self.path(name)).select(declared.names)
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None if the folder does not have it."""
@@ -33,9 +33,11 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that it has and that are added to it."""
-        # A stream takes a folder or a pattern, and only a pattern can match a single file too.
-        pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return parquet_stream(self.spark, pattern, TABLES[name], files_per_batch)
+        path = self.path(name)
+        if is_file(self.spark, path):
+            # A stream takes no single file, but it does take a pattern that matches one.
+            path = f"{self.data_dir}/{{{name}.parquet}}"
+        return parquet_stream(self.spark, path, TABLES[name], files_per_batch)
 
 
 def parquet_stream(
@@ -45,7 +47,7 @@ def parquet_stream(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return reader.parquet(path).select(schema.names)
 
 
 def standard_legs(spark: SparkSession) -> DataFrame:

@@ -78,17 +78,27 @@ def scratch_space(spark: SparkSession, parent: str | None = None) -> Iterator[Wo
 @contextmanager
 def in_progress(spark: SparkSession, marker: str) -> Iterator[None]:
     """Hold an empty marker file during the block; a marker left behind shows it was cut short."""
-    filesystem, path = _locate(spark, marker)
-    filesystem.create(path, True).close()
+    touch(spark, marker)
     yield
+    filesystem, path = _locate(spark, marker)
     filesystem.delete(path, False)
 
 
+def touch(spark: SparkSession, marker: str) -> None:
+    filesystem, path = _locate(spark, marker)
+    filesystem.create(path, True).close()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _locate(spark, location)
     return filesystem.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _locate(spark, location)
+    return filesystem.isFile(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,26 +5,24 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.measures import mean
 from wattledger.jobs.daily_report import answered_records
 from wattledger.operators import prices
 from wattledger.operators.keys import upsert_rows
+from wattledger.operators.latest import latest_row
 from wattledger.operators.prices import LOCATION_DAY, PRICE_KEY, PRICE_ORDER
 from wattledger.operators.runs import find_runs
 from wattledger.schemas import DATE, DOUBLE, INSTANT, LONG, MEASURE, TEXT, TOTAL, schema
-from wattledger.sinks.keyed_table import KeyedTable, Layout, weekly
+from wattledger.sinks.keyed_table import KeyedTable, Layout, utc_weekly, weekly
 from wattledger.storage import Workspace
 from wattledger.streaming.runner import drain
 
 SPIKE_THRESHOLD = Decimal(150)
 ALERT_PAUSE = dt.timedelta(hours=3)
 
-_UTC_WEEK = weekly("date_from_unix_date(int(unix_seconds(ts_utc) div 86400))")
-_LOCATION_BUCKET = "pmod(xxhash64(location_code), 16)"
-
 HOURLY_BASIS = Layout(
     name="hourly_basis",
     schema=schema(
@@ -36,7 +34,7 @@ HOURLY_BASIS = Layout(
         basis=TOTAL,
     ),
     keys=("plant_id", "ts_utc"),
-    partition=_UTC_WEEK,
+    partition=utc_weekly("ts_utc"),
 )
 
 DAILY_RANGES = Layout(
@@ -58,7 +56,7 @@ SPIKES = Layout(
     name="price_spikes",
     schema=schema(location_code=TEXT, ts_utc=INSTANT, max_lmp=MEASURE),
     keys=PRICE_KEY,
-    partition=_LOCATION_BUCKET,
+    partition=utc_weekly("ts_utc"),
     version=("max_lmp",),
 )
 
@@ -68,7 +66,7 @@ ALERTS = Layout(
         location_code=TEXT, first_ts=INSTANT, last_ts=INSTANT, spike_hours=LONG, max_lmp=MEASURE
     ),
     keys=("location_code", "first_ts"),
-    partition=_LOCATION_BUCKET,
+    partition=utc_weekly("first_ts"),
 )
 
 
@@ -135,27 +133,61 @@ def track_spike_alerts(
     """Group the prices of at least ``threshold`` in a stream into alerts, and return them.
 
     An alert ends after a pause of three hours, and revisions do not withdraw it. A late spike can
-    join two alerts, so those of a location with news are rebuilt from its stored spikes.
+    join two alerts, so those within reach of a batch are rebuilt from the stored spikes. One that
+    has become part of another stays behind with no ``spike_hours``, and is hidden.
     """
     spikes, alerts = KeyedTable(space, SPIKES), KeyedTable(space, ALERTS)
 
+    def standing() -> DataFrame:
+        return alerts.read().where("spike_hours > 0")
+
     def update(batch: DataFrame, _: int, scratch: Workspace) -> None:
         high = prices.typed_records(batch.where(F.col("rt_lmp") >= threshold))
         arrived = scratch.materialize(
             high.dropna(subset=PRICE_KEY).groupBy(*PRICE_KEY).agg(F.max("rt_lmp").alias("max_lmp"))
         )
+        news = arrived.selectExpr("location_code", "ts_utc AS first_ts", "ts_utc AS last_ts")
+        near = _near(standing(), "first_ts", "last_ts", news, ALERT_PAUSE)
+        known = _near(spikes.read(), "ts_utc", "ts_utc", near, dt.timedelta(0))
+        rebuilt = _alerts(latest_row(known.unionByName(arrived), PRICE_KEY, ["max_lmp"]))
+        withdrawn = near.withColumn("spike_hours", F.lit(0))
+        changes = scratch.materialize(upsert_rows(withdrawn, rebuilt, ALERTS.keys))
         spikes.upsert(arrived)
-        locations = arrived.select("location_code").distinct()
-        rebuilt = _alerts(spikes.read_around(arrived).join(locations, "location_code", "left_semi"))
-        alerts.rewrite(arrived, lambda stored: upsert_rows(stored, rebuilt, ["location_code"]))
+        alerts.upsert(changes)
 
     drain(space, ALERTS.name, price_records, update)
-    return alerts.read()
+    return standing()
+
+
+def _near(
+    rows: DataFrame, start: str, end: str, spans: DataFrame, margin: dt.timedelta
+) -> DataFrame:
+    """The ``rows`` that come within ``margin`` of the time covered by their location's ``spans``.
+
+    The overall limits are also applied as plain filters, which lets the scan skip other weeks.
+    """
+    micros = margin // dt.timedelta(microseconds=1)
+    limits = [
+        (F.unix_micros(F.min("first_ts")) - micros).alias("since"),
+        (F.unix_micros(F.max("last_ts")) + micros).alias("until"),
+    ]
+
+    def overlaps(since: Column, until: Column) -> Column:
+        since, until = (F.timestamp_micros(limit.cast(LONG)) for limit in (since, until))
+        return (F.col(end) >= since) & (F.col(start) <= until)
+
+    overall = map(F.lit, spans.select(limits).first())
+    return (
+        rows.where(overlaps(*overall))
+        .join(spans.groupBy("location_code").agg(*limits), "location_code")
+        .where(overlaps(F.col("since"), F.col("until")))
+        .select(rows.columns)
+    )
 
 
 def _alerts(spikes: DataFrame) -> DataFrame:
     runs = find_runs(
-        spikes.withColumn("week", F.expr(_UTC_WEEK)),
+        spikes.withColumn("week", F.expr(utc_weekly("ts_utc"))),
         ["location_code"],
         "ts_utc",
         max_gap=ALERT_PAUSE - dt.timedelta.resolution,
@@ -171,5 +203,5 @@ def _price_table(space: Workspace, served: Layout) -> KeyedTable:
     columns = schema(
         location_code=TEXT, ts_utc=INSTANT, fetched_at=INSTANT, rt_lmp=MEASURE, price_date=DATE
     )
-    layout = Layout(f"{served.name}_prices", columns, PRICE_KEY, _UTC_WEEK, PRICE_ORDER)
+    layout = Layout(f"{served.name}_prices", columns, PRICE_KEY, utc_weekly("ts_utc"), PRICE_ORDER)
     return KeyedTable(space, layout)
