@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support.ahead import computed_ahead
 from tests.support.compare import assert_same, fetch
 from wattledger.plans import (
     curves,
@@ -92,8 +93,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compute(query, data_dir):
+        return query(spark, folders[data_dir]).toArrow()
+
+    with computed_ahead(request, compute) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_gives_the_rows_of_its_sql(spark, duck, data_dir, query):
+def test_query_gives_the_rows_of_its_sql(request, results, duck, query):
     expected = fetch(duck, STATEMENTS[query])
     assert len(expected) > 0
-    assert_same(query(spark, data_dir), expected)
+    assert_same(results[request.node.name].result(), expected)

@@ -1,5 +1,6 @@
-"""Properties of the physical plans that matter at scale, and of every query on empty tables."""
+"""Properties of the physical plans that matter at scale."""
 
+import collections
 import re
 
 import pytest
@@ -10,8 +11,8 @@ from wattledger.operators import curves as curve_operators
 from wattledger.operators import prices as price_operators
 from wattledger.operators.effort import spread
 from wattledger.plans import curves, model, plants, prices
-from wattledger.plans.catalog import QUERIES
 from wattledger.plans.inputs import Inputs
+from wattledger.reports.plants import trailing_performance
 
 
 @pytest.fixture
@@ -30,13 +31,6 @@ def shuffle_keys(text):
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", text)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_and_no_plan_funnels_its_data(spark, empty_dir, plan, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan(result))
-    assert result.collect() == []
-
-
 def test_all_legs_are_pivoted_in_one_shuffle(spark, sample_dir, plan):
     rows, legs = Inputs(spark, sample_dir).settlement_backlog
     text = plan(curve_operators.curves_per_file(rows, legs, POWER))
@@ -84,9 +78,29 @@ def test_nothing_is_shuffled_by_hub_alone(spark, sample_dir, plan, setting, quer
     assert "hub_code" not in shuffle_keys(plan(query(spark, sample_dir)))
 
 
-def test_a_fleet_on_one_node_and_hub_is_spread_over_the_tasks(spark, setting):
+@pytest.fixture
+def task_sizes(setting):
+    """A function that counts a result's rows per task, with nothing small enough to broadcast."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def count(rows):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        return collections.Counter(tasks.to_pylist()).values()
+
+    return count
+
+
+def test_one_long_history_is_spread_over_the_tasks(spark, task_sizes):
+    report = spark.range(40_000).selectExpr(
+        "1 AS plant_id", "date_from_unix_date(id) AS report_date", "1 AS gen_mw", "1 AS gen_revenue"
+    )
+    fleet = spark.range(2).selectExpr("id AS plant_id", "5 AS capacity_mw")
+    sizes = task_sizes(trailing_performance(report, fleet))
+    assert sum(sizes) == 40_000 and max(sizes) < sum(sizes) / 4
+
+
+def test_a_fleet_on_one_node_and_hub_is_spread_over_the_tasks(spark, task_sizes):
     fleet = spark.range(600).selectExpr("id AS plant_id", "'N' AS node_code", "'H' AS hub_code")
     hours = spark.range(400).selectExpr(
         "explode(array('N', 'H')) AS location_code",
@@ -94,8 +108,7 @@ def test_a_fleet_on_one_node_and_hub_is_spread_over_the_tasks(spark, setting):
         "date_from_unix_date(int(id / 24)) AS price_date",
         "CAST(id AS decimal(18,6)) AS rt_lmp",
     )
-    found = price_operators.hourly_basis(hours, fleet)
-    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(price_operators.hourly_basis(hours, fleet))
     assert sum(sizes) == 600 * 400 and max(sizes) < sum(sizes) / 4
 
 

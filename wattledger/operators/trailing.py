@@ -29,6 +29,8 @@ def with_trailing(
     return (
         rows.withColumn("epoch_day", F.unix_date(day))
         .withColumn("block", F.explode(blocks))
+        # Left to itself, the window would settle for an earlier partitioning by the keys alone.
+        .repartition(*keys, "block")
         .withColumns(dict(measures(Window.partitionBy(*keys, "block").orderBy("epoch_day"))))
         .where(F.col("block") == own_block)
         .drop("epoch_day", "block")

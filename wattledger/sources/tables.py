@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,7 +54,8 @@ def parquet_stream(
 def standard_legs(spark: SparkSession) -> DataFrame:
     """The built-in leg configuration, in the form of the ``curve_legs`` table."""
     legs = [(*leg, MODEL_COLUMNS.get(leg.leg)) for leg in GAS_LEGS + POWER_LEGS]
-    return spark.createDataFrame(legs, TABLES["curve_legs"]).hint("broadcast")
+    # From Arrow the rows become part of the plan, and need no Python worker whenever they are used.
+    return spark.createDataFrame(pa.table(list(zip(*legs)), names=TABLES["curve_legs"].names))
 
 
 def model_columns(legs: DataFrame) -> dict[str, str]:
