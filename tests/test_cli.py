@@ -58,6 +58,13 @@ def test_each_job_writes_its_table(spark, awkward_dir, tmp_path, command, writte
     assert bool(rows) == written.startswith("tables")
 
 
+def test_a_job_says_what_it_set_aside(spark, tmp_path, capsys):
+    (tmp_path / "inputs").mkdir()
+    (tmp_path / "inputs" / "icecleared_gas_today.xlsx").touch()
+    main(["run", "load_curves", "--market", "gas", "--workspace", str(tmp_path)])
+    assert "gas_files set aside so far: 1, such as: missing or empty" in capsys.readouterr().out
+
+
 def test_a_query_takes_its_parameters_as_options(spark, awkward_dir, capsys):
     main(["query", "model_input_sheet", "--data", awkward_dir, "--trade-date", "2022-12-29"])
     assert "2022-12-29" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from tests.support.compare import values
 from tests.support.rows import plant, table
 from wattledger.operators.asof import asof_join
 from wattledger.operators.keys import KeyViolation, require_primary_key, upsert_rows
-from wattledger.operators.latest import at_greatest, latest_delivery, latest_row
+from wattledger.operators.latest import latest_delivery, latest_row, on_latest_date
 from wattledger.operators.prices import plant_groups
 from wattledger.operators.quantiles import exact_percentiles
 from wattledger.operators.runs import find_runs
@@ -43,7 +43,7 @@ def test_nulls_lose_and_the_winner_stays_whole(spark):
     winners = [(1, 5, "b", None), (2, None, "a", 7)]
     assert values(latest_row(rows, ["key"], ["time", "name"])) == winners
     assert values(latest_delivery(rows, ["key"], ["time", "name"])) == [*winners, winners[1]]
-    assert values(at_greatest(rows, ["key"], "time"), "name") == [("a",), ("b",)]
+    assert values(on_latest_date(rows, ["key"], "time"), "name") == [("a",), ("b",)]
 
 
 @a_few_times

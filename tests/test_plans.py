@@ -64,6 +64,12 @@ def test_leg_reports_shuffle_only_the_wide_rows(spark, sample_dir, plan, query,
     assert shuffle_keys(plan(query(spark, sample_dir))) == [keys]
 
 
+def test_the_model_history_shuffles_the_curves_once(spark, sample_dir, plan, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    of_curves, of_expiries = shuffle_keys(plan(model.model_inputs_history(spark, sample_dir)))
+    assert of_curves == "desk_id, trade_month" and of_expiries.startswith("desk_id, ")
+
+
 def test_one_trade_date_and_five_curves_are_all_that_is_read(spark, sample_dir, plan):
     text = plan(model.model_input_sheet(spark, sample_dir))
     assert text.count("EqualTo(trade_date,2022-12-16)") == 2

@@ -18,6 +18,7 @@ from wattledger.plans.catalog import QUERIES
 from wattledger.plans.inputs import Inputs
 from wattledger.session import build_session
 from wattledger.sinks.keyed_table import KeyedTable
+from wattledger.sinks.ledgers import quarantine_kinds, read_quarantine
 from wattledger.sources import price_feed
 from wattledger.sources.database import Database
 from wattledger.sources.tables import model_columns
@@ -170,6 +171,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         space = Workspace.at(spark, given.workspace)
         data_dir = Workspace.at(spark, given.data or space.path("tables")).root
         given.call(Jobs(space, Inputs(spark, data_dir)), **options)
+        _show_quarantine(space)
     elif given.output:
         result = given.call(spark, given.data, **options)
         result.write.options(header=True, escape='"').save(given.output, given.format)
@@ -177,6 +179,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given.call(spark, given.data, **options).show(truncate=False)
 
 
+def _show_quarantine(space: Workspace) -> None:
+    """A job succeeds despite bad input, so say how much of it waits to be looked at."""
+    for kind in quarantine_kinds(space):
+        count, reason = read_quarantine(space, kind).selectExpr("count(*)", "min(reason)").first()
+        if count:
+            print(f"{kind} set aside so far: {count}, such as: {reason}")
+
+
 def _add_commands(
     parent: argparse.ArgumentParser, functions: Mapping[str, Callable]
 ) -> list[argparse.ArgumentParser]:

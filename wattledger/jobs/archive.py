@@ -17,7 +17,7 @@ from wattledger.storage import Workspace, scratch_space
 
 
 def clear_drop_folders(space: Workspace, legs: DataFrame) -> DataFrame:
-    """Judge the waiting files as the loads do, move them, and return the account.
+    """Inspect the waiting files as the loads do, move them, and return the account.
 
     This follows separately run gas and power loads, with no delivery in between. Where files keep
     arriving use ``run_curves_to_model``, which archives exactly the files that it loaded.

@@ -11,7 +11,7 @@ from wattledger.config import GAS, MARKETS, POWER, Market
 from wattledger.functions.calendar import next_month_start
 from wattledger.functions.parsing import composite_key, parse_date
 from wattledger.operators.intervals import FILE_ORDER
-from wattledger.operators.latest import at_greatest, latest_row
+from wattledger.operators.latest import latest_row, on_latest_date
 from wattledger.operators.quotes import SETTLEMENT_FILE, is_file_of, leg_rows
 
 DESK_DATE = ("desk_id", "trade_date")
@@ -105,15 +105,18 @@ def is_forward() -> Column:
     return F.col("strip") >= next_month_start("trade_date")
 
 
-def forward_slots(curves: DataFrame) -> DataFrame:
-    """The forward rows of ``both_markets``, numbered by strip as ``slot`` within a trade date."""
-    by_strip = Window.partitionBy(*DESK_DATE, "market").orderBy("strip")
+def forward_slots(curves: DataFrame, *partitioned_by: str) -> DataFrame:
+    """The forward rows of ``both_markets``, numbered by strip as ``slot`` within a trade date.
+
+    Naming coarser columns that the rows are already partitioned by saves a shuffle.
+    """
+    by_strip = Window.partitionBy(*DESK_DATE, "market", *partitioned_by).orderBy("strip")
     return curves.where(is_forward()).withColumn("slot", F.row_number().over(by_strip).cast("long"))
 
 
 def latest_forward_curves(curves: DataFrame) -> DataFrame:
     """Every leg's forward curve at the newest trade date of its desk and market."""
-    newest = at_greatest(curves, ["desk_id", "market"], "trade_date")
+    newest = on_latest_date(curves, ["desk_id", "market"], "trade_date")
     return unpivot_legs(forward_slots(newest)).select(
         "desk_id", "leg", "slot", "trade_date", "strip", "price"
     )

@@ -30,7 +30,14 @@ def latest_delivery(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return ranked.where("delivery_rank = 1").drop("delivery_rank")
 
 
-def at_greatest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per key, all rows with the greatest ``column``, however many they are."""
-    greatest = rows.groupBy(*keys).agg(F.max(column).alias(column))
-    return rows.join(greatest, [*keys, column], "left_semi")
+def on_latest_date(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """Per key, all rows of its latest ``date``, however many they are.
+
+    Keys mostly share that date. The list of such dates, which the calendar bounds, is broadcast to
+    drop nearly all of the history before it would be shuffled.
+    """
+    # The join implies this filter. Stating it lets both uses of the aggregate share one scan.
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    latest = keyed.groupBy(*keys).agg(F.max(date).alias(date))
+    candidates = rows.join(F.broadcast(latest.select(date).distinct()), date, "left_semi")
+    return candidates.join(latest, [*keys, date], "left_semi")

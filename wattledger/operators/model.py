@@ -23,7 +23,7 @@ MODEL_CELL = ("desk_id", "curve", "slot")
 def with_expiry(rows: DataFrame, curves: DataFrame) -> DataFrame:
     """Add the Henry Hub ``expiry`` that governs each row's desk and trade date.
 
-    It is the latest of the desk's stored expirations in the trade date's month; ``candidates``
+    It is the latest of the desk's stored expirations in the ``trade_month``; ``candidates``
     counts them. ``rolled`` is true strictly after it, and null when there is none.
     """
     expiration = F.col("henry_hub_expiration")
@@ -36,7 +36,6 @@ def with_expiry(rows: DataFrame, curves: DataFrame) -> DataFrame:
         rows.withColumn("trade_month", month_start("trade_date"))
         .join(expiries, ["desk_id", "trade_month"], "left")
         .withColumn("rolled", F.col("trade_date") > F.col("expiry"))
-        .drop("trade_month")
     )
 
 
@@ -70,7 +69,8 @@ def model_inputs(
     expiry the first Henry Hub cell is left out and the others stay where they are. A date without
     an expiry gives nothing.
     """
-    slots = with_expiry(forward_slots(_on(curves, trade_date)), curves).where("expiry IS NOT NULL")
+    decided = with_expiry(_on(curves, trade_date), curves).where("expiry IS NOT NULL")
+    slots = forward_slots(decided, "trade_month")
     has_expired = F.col("rolled") & (F.col("leg") == GAS.expiring_leg) & (F.col("slot") == 1)
     letters = [F.when(F.col("leg") == leg, letter) for leg, letter in model_columns.items()]
     sheet_row = (F.col("slot") + MODEL_HEADER_ROWS).cast("string")

@@ -56,7 +56,7 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def desk_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices that are far from what the desks together hold."""
-    return checks.desk_outliers(Inputs(spark, data_dir).curves)
+    return checks.desk_outliers(Workspace.fresh(spark, "outliers"), Inputs(spark, data_dir).curves)
 
 
 def curve_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def approx_contract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each incoming settlement price is an error, judged by the stored history."""
+    """How likely each incoming settlement price is an error, going by the stored history."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "anomaly_scores")
     return score_settlements(space, *data.settlement_backlog, data.curves)
 

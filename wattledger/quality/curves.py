@@ -13,6 +13,7 @@ from wattledger.operators.curves import CONTRACT, DESK_DATE, is_forward, leg_pri
 from wattledger.operators.model import with_expiry
 from wattledger.operators.quantiles import exact_percentiles
 from wattledger.operators.runs import find_runs
+from wattledger.storage import Workspace
 
 
 def missing_trade_dates(curves: DataFrame) -> DataFrame:
@@ -86,13 +87,15 @@ def stale_runs(curves: DataFrame, min_length: int = 5) -> DataFrame:
 
 
 def desk_outliers(
+    space: Workspace,
     curves: DataFrame,
     allowance: Decimal = Decimal("0.05"),
     relative_allowance: Decimal = Decimal("0.25"),
 ) -> DataFrame:
     """The prices further than both allowances from the median of all desks for their contract.
 
-    Only the contracts whose lowest or highest price is that far out are joined back.
+    Only the contracts whose lowest or highest price is that far out are joined back. They are
+    written down first: knowing their true size, Spark need not shuffle the prices to meet a few.
     """
     settlement = ["leg", "trade_date", "strip"]
     median = F.col("median")
@@ -102,9 +105,10 @@ def desk_outliers(
 
     percents = {"lowest": 0, "median": 50, "highest": 100}
     medians = exact_percentiles(leg_prices(curves), settlement, "price", percents)
+    disputed = space.materialize(medians.where(is_far("lowest") | is_far("highest")))
     return (
         leg_prices(curves)
-        .join(medians.where(is_far("lowest") | is_far("highest")), settlement)
+        .join(disputed, settlement)
         .where(is_far("price"))
         .select(
             "desk_id",

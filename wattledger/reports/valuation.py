@@ -12,7 +12,7 @@ from wattledger.operators.asof import asof_join
 from wattledger.operators.curves import CURVE_KEY, front_contracts, is_forward
 from wattledger.operators.effort import before_fan_out
 from wattledger.operators.intervals import PLANT_DAY
-from wattledger.operators.latest import at_greatest
+from wattledger.operators.latest import on_latest_date
 from wattledger.operators.prices import at_location, priced_hours
 
 # An hour's kind is its clock hour, counted on from here in the peak block.
@@ -170,7 +170,7 @@ def _hour_kind(local_time: Column) -> Column:
 def _newest_curves(power: DataFrame, hub: PowerHub) -> DataFrame:
     """The forward strips that have both of the hub's prices on each desk's newest trade date."""
     return (
-        at_greatest(power, ["desk_id"], "trade_date")
+        on_latest_date(power, ["desk_id"], "trade_date")
         .selectExpr(*CURVE_KEY, f"{hub.on_peak} AS on_peak", f"{hub.off_peak} AS off_peak")
         .where(is_forward() & F.col("on_peak").isNotNull() & F.col("off_peak").isNotNull())
     )

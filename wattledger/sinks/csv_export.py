@@ -28,7 +28,7 @@ LINES_PER_FILE = 100_000
 
 def export_csv(space: Workspace, name: str, rows: DataFrame, order: Sequence[str]) -> str:
     """Replace ``exports/<name>`` by part files that are sorted one after the other."""
-    path = space.path("exports", name)
+    path = space.replaceable("exports", name)
     writer = rows.orderBy(*order).write.mode("overwrite")
     writer.options(**CSV_FORMAT, header=True).csv(path)
     return path
@@ -59,7 +59,7 @@ def export_desk_curves(
         .select(*DESK_DATE, (F.sum("count").over(earlier_dates) - F.col("count")).alias("offset"))
     )
     within_date = F.row_number().over(Window.partitionBy(*DESK_DATE).orderBy("strip"))
-    path = space.path("exports", name)
+    path = space.replaceable("exports", name)
     (
         curves.join(offsets, list(DESK_DATE))
         .withColumn("offset", F.col("offset") + within_date - 1)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.operators.keys import require_primary_key, upsert_rows
 from wattledger.schemas import TEXT, schema
-from wattledger.storage import Workspace, exists, in_progress, touch
+from wattledger.storage import OWNER_MARKER, Workspace, exists, in_progress, require_own, touch
 
 PARTITION = "part"
 
@@ -53,7 +53,7 @@ def replace_staging(
     space: Workspace, name: str, rows: DataFrame, declared: StructType, keys: Sequence[str]
 ) -> DataFrame:
     """Replace a typed staging table by ``rows``. A null or repeated key is a ``KeyViolation``."""
-    path = space.path("staging", name)
+    path = space.replaceable("staging", name)
     conform(rows, declared).write.mode("overwrite").parquet(path)
     staged = space.spark.read.schema(declared).parquet(path)
     require_primary_key(staged, keys)
@@ -74,13 +74,12 @@ class KeyedTable:
         self.space, self.layout = space, layout
         self.path = space.table_path(layout.name)
         self._seed = seed
-        self._journal = space.path("journal", layout.name)
-        self._own_marker = f"{self.path}/_KEYED"
+        self._journal = space.replaceable("journal", layout.name)
         self._creating_marker = f"{self._journal}.creating"
         self._swapping_marker = f"{self._journal}.swapping"
         self._partition = F.expr(layout.partition).cast(TEXT)
-        if self._is_created() and not exists(space.spark, self._own_marker):
-            raise ValueError(f"{self.path} was not made by a job: keep it elsewhere, as a seed")
+        if self._is_created():
+            require_own(space.spark, self.path)
         if exists(space.spark, self._swapping_marker):
             self._swap_in_journal()
 
@@ -129,7 +128,7 @@ class KeyedTable:
         else:
             with in_progress(self.space.spark, self._creating_marker):
                 _write_partitions(balanced, self.path, "static")
-                touch(self.space.spark, self._own_marker)
+                touch(self.space.spark, f"{self.path}/{OWNER_MARKER}")
 
     def _swap_in_journal(self) -> None:
         with in_progress(self.space.spark, self._swapping_marker):

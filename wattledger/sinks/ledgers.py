@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wattledger.storage import Workspace, exists
+from wattledger.storage import Workspace, exists, names_in
+
+_QUARANTINED = "quarantined_"
 
 
 def record(space: Workspace, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,10 +42,16 @@ def ledger_path(space: Workspace, name: str) -> str:
 def quarantine(space: Workspace, kind: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the ``rows`` with a ``reason`` in ``ledgers/quarantined_<kind>``; return the rest."""
     faulty = rows.where("reason IS NOT NULL").select(*keys, "reason")
-    record(space, f"quarantined_{kind}", faulty.hint("rebalance"), keys)
+    record(space, _QUARANTINED + kind, faulty.hint("rebalance"), keys)
     return rows.where("reason IS NULL").drop("reason")
 
 
 def read_quarantine(space: Workspace, kind: str) -> DataFrame:
     """The inputs of one kind that the runs so far have set aside, each with its ``reason``."""
-    return space.spark.read.parquet(ledger_path(space, f"quarantined_{kind}"))
+    return space.spark.read.parquet(ledger_path(space, _QUARANTINED + kind))
+
+
+def quarantine_kinds(space: Workspace) -> list[str]:
+    """The kinds of input for which ``read_quarantine`` has a list."""
+    names = names_in(space.spark, space.path("ledgers"))
+    return [name.removeprefix(_QUARANTINED) for name in names if name.startswith(_QUARANTINED)]

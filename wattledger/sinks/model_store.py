@@ -12,7 +12,7 @@ from wattledger.functions.parsing import snapshot_label
 from wattledger.operators.model import MODEL_CELL
 from wattledger.schemas import DATE, LONG, MEASURE, MODEL_SNAPSHOTS, TEXT, schema
 from wattledger.sinks.keyed_table import KeyedTable, Layout, conform
-from wattledger.storage import Workspace
+from wattledger.storage import Workspace, claim
 
 # The model's trade date is one more input cell, so it changes together with the prices.
 DATE_INPUT = "trade_date"
@@ -79,4 +79,4 @@ def read_snapshots(space: Workspace) -> DataFrame:
 
 
 def _history(space: Workspace) -> str:
-    return space.table_path("model_history")
+    return claim(space.spark, space.table_path("model_history"))

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# An empty file of this name marks a folder as made by a job. Spark's readers pass over it.
+OWNER_MARKER = "_WATTLEDGER"
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -47,6 +50,10 @@ class Workspace:
         """Where a durable table lies. ``tables`` is laid out like any other data folder."""
         return self.path("tables", f"{name}.parquet")
 
+    def replaceable(self, kind: str, name: str) -> str:
+        """The path of an output that every run replaces, in a folder that only jobs write to."""
+        return f"{claim(self.spark, self.path(kind))}/{name}"
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a new table here and return it, cut from its lineage."""
         path = self.path(uuid.uuid4().hex)
@@ -84,6 +91,20 @@ def in_progress(spark: SparkSession, marker: str) -> Iterator[None]:
     filesystem.delete(path, False)
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Return a folder in which jobs may replace things, taking it over if it is new or empty."""
+    marker = f"{folder}/{OWNER_MARKER}"
+    if not exists(spark, marker) and not names_in(spark, folder):
+        touch(spark, marker)
+    require_own(spark, folder)
+    return folder
+
+
+def require_own(spark: SparkSession, folder: str) -> None:
+    if not exists(spark, f"{folder}/{OWNER_MARKER}"):
+        raise ValueError(f"{folder} was not made by a job, so no job will change it")
+
+
 def touch(spark: SparkSession, marker: str) -> None:
     filesystem, path = _locate(spark, marker)
     filesystem.create(path, True).close()
@@ -99,6 +120,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that has few entries; none if it does not exist."""
+    filesystem, path = _locate(spark, folder)
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -19,7 +19,7 @@ from wattledger.sinks.ledgers import ledger_path, read_ledger, record
 from wattledger.sources.drop_folder import ARCHIVE, QUARANTINE, DropFolder
 from wattledger.sources.tables import parquet_stream
 from wattledger.sources.workbooks import scan_settlement_workbooks
-from wattledger.storage import Workspace, scratch_space
+from wattledger.storage import Workspace, claim, scratch_space
 from wattledger.streaming.runner import drain
 
 QUOTE_BOARD = Layout(
@@ -55,13 +55,13 @@ def ingest_drop_folders(space: Workspace) -> DataFrame:
     stream on the folder itself would miss empty files and corrections sent under a used name.
     """
     folder, file = DropFolder(space), list(SETTLEMENT_FILE)
+    rows_table = claim(space.spark, space.table_path("settlement_rows"))
 
     def ingest(batch: DataFrame, batch_id: int, scratch: Workspace) -> None:
         scans = (folder.settlement_rows(batch, market) for market in MARKETS)
         scanned = scratch.materialize(reduce(DataFrame.unionByName, scans))
         rows = conform(scanned.where("reason IS NULL"), TABLES["settlement_rows"])
-        own_part = f"{space.table_path('settlement_rows')}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(own_part)
+        rows.write.mode("overwrite").parquet(f"{rows_table}/batch_id={batch_id}")
         counts = scanned.groupBy(file).agg(
             F.count("row_index").alias("sheet_rows"), F.max("reason").alias("reason")
         )
