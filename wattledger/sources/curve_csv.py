@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wattledger.config import Market
 from wattledger.functions.parsing import parse_date, parse_decimal
+from wattledger.operators.effort import with_parsed
 from wattledger.operators.keys import key_problems
 from wattledger.operators.quotes import SETTLEMENT_FILE
 from wattledger.schemas import DATE, MEASURE, TEXT, curve_schema, schema
 
-_READERS = {DATE: parse_date, MEASURE: parse_decimal, TEXT: lambda text: text}
+_READERS = {DATE: parse_date, MEASURE: parse_decimal, TEXT: lambda text: F.nullif(text, F.lit(""))}
 
 
 def is_curve_csv(market: Market) -> Column:
@@ -37,16 +38,16 @@ def scan_curve_csv(files: DataFrame, market: Market) -> DataFrame:
         "fields", F.from_csv("line", as_text.simpleString(), options)
     )
 
-    values = []
+    values = {}
     reason = F.when(F.col("line").isNull(), "not UTF-8 text").when(
         F.expr("line = '' OR fields.misshapen IS NOT NULL"), f"not {len(columns)} fields"
     )
     for column in columns:
-        text = F.nullif(F.col("fields")[column.name], F.lit(""))
-        value = _READERS[column.dataType](text)
-        values.append(value.alias(column.name))
-        reason = reason.when(text.isNotNull() & value.isNull(), f"unreadable {column.name}")
-    return fields.select(*SETTLEMENT_FILE, "line_index", *values, reason.alias("reason"))
+        text = F.col("fields")[column.name]
+        values[column.name] = _READERS[column.dataType](text)
+        reason = reason.when((text != "") & F.isnull(column.name), f"unreadable {column.name}")
+    typed = with_parsed(fields, **values)
+    return typed.select(*SETTLEMENT_FILE, "line_index", *values, reason.alias("reason"))
 
 
 def rejected_csv_files(lines: DataFrame) -> DataFrame:
