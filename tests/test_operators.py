@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import values
 from tests.support.rows import plant, table
 from wattledger.operators.asof import asof_join
+from wattledger.operators.fleet import plant_groups
 from wattledger.operators.keys import KeyViolation, require_primary_key, upsert_rows
 from wattledger.operators.latest import latest_delivery, latest_row, on_latest_date
-from wattledger.operators.prices import plant_groups
 from wattledger.operators.quantiles import exact_percentiles
 from wattledger.operators.runs import find_runs
 from wattledger.operators.smoothing import with_exponential_average
@@ -135,6 +135,6 @@ def test_bad_keys_are_named(spark, second, problem):
 
 def test_a_node_with_many_plants_is_split(spark):
     plants = table(spark, "plants", [*map(plant, range(3000)), plant(-1, node_code="QUIET")])
-    groups = [ids for (ids,) in values(plant_groups(plants), "plant_ids")]
+    groups = [ids for (ids,) in values(plant_groups(plants, ["node_code"]), "plant_ids")]
     assert sorted(itertools.chain(*groups)) == list(range(-1, 3000))
     assert max(map(len, groups)) < 400

@@ -6,10 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import values
 from wattledger.config import POWER
 from wattledger.operators import curves as curve_operators
 from wattledger.operators import prices as price_operators
 from wattledger.operators.effort import spread
+from wattledger.operators.fleet import for_each_plant
 from wattledger.plans import curves, model, plants, prices
 from wattledger.plans.inputs import Inputs
 from wattledger.reports.plants import trailing_performance
@@ -118,6 +120,15 @@ def test_a_fleet_on_one_node_and_hub_is_spread_over_the_tasks(spark, task_sizes)
     assert sum(sizes) == 600 * 400 and max(sizes) < sum(sizes) / 4
 
 
+def test_a_crowded_desk_is_joined_whole_but_in_many_tasks(spark, task_sizes):
+    fleet = spark.range(20_000).selectExpr("id AS plant_id", "least(id, 3) AS desk_id")
+    shared = spark.range(1, 6).selectExpr("id AS desk_id", "explode(array(7, 8)) AS month")
+    found = for_each_plant(shared, fleet, ["desk_id"])
+    assert values(found) == values(fleet.join(shared, "desk_id"))
+    sizes = task_sizes(found)
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_only_small_scans_are_spread(spark):
     large = spark.range(10**12)
     assert spread(large) is large

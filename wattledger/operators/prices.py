@@ -13,6 +13,7 @@ from wattledger.functions.calendar import to_local_time
 from wattledger.functions.measures import difference, mean
 from wattledger.functions.parsing import parse_date, parse_instant
 from wattledger.operators.effort import shuffled, with_parsed
+from wattledger.operators.fleet import plant_groups
 from wattledger.operators.latest import latest_row
 
 PRICE_KEY = ("location_code", "ts_utc")
@@ -22,8 +23,6 @@ NODE_AND_HUB = ("node_code", "hub_code")
 # Of two records for one location and instant, the one that is greater in these columns stands.
 PRICE_ORDER = ("fetched_at", "rt_lmp", "price_date")
 
-_PLANTS_PER_GROUP = 256
-
 
 def typed_records(price_records: DataFrame) -> DataFrame:
     """Replace the date and instant text by ``price_date`` and ``ts_utc``, null if unreadable."""
@@ -72,22 +71,6 @@ def node_hub_pairs(plants: DataFrame) -> DataFrame:
     return plants.select(*NODE_AND_HUB).distinct()
 
 
-def plant_groups(plants: DataFrame) -> DataFrame:
-    """The ``plant_ids`` of each node and hub pair, salted into groups of a few hundred at most.
-
-    Hourly results are worked out per group and only then repeated per plant. By that time they are
-    spread by instant, so a node with very many plants does not multiply within one task.
-    """
-    groups = F.ceil(F.count("*") / _PLANTS_PER_GROUP)
-    sizes = plants.groupBy(*NODE_AND_HUB).agg(groups.alias("groups"))
-    return (
-        plants.join(sizes, list(NODE_AND_HUB))
-        .groupBy(*NODE_AND_HUB, F.pmod(F.xxhash64("plant_id"), "groups").alias("salt"))
-        .agg(F.collect_list("plant_id").alias("plant_ids"))
-        .drop("salt")
-    )
-
-
 def paired_prices(prices: DataFrame, sites: DataFrame) -> DataFrame:
     """Each row of ``sites`` at every instant at which its node and its hub have a record.
 
@@ -120,7 +103,7 @@ def hourly_basis(prices: DataFrame, plants: DataFrame) -> DataFrame:
     """
     node_days = prices.select(F.col("location_code").alias("node_code"), "price_date").distinct()
     return (
-        plant_groups(plants)
+        plant_groups(plants, NODE_AND_HUB)
         .join(node_days, "node_code")
         .join(_hub_prices(prices), ["hub_code", "price_date"])
         .join(_node_prices(prices), ["node_code", "ts_utc"], "left")

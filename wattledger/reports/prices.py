@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.calendar import is_peak, month_start, to_local_time
 from wattledger.functions.measures import fit_line, mean, ratio
+from wattledger.operators.fleet import for_each_plant
 from wattledger.operators.prices import NODE_AND_HUB, node_hub_pairs, paired_prices, priced_hours
 from wattledger.operators.quantiles import approximate_percentiles
 from wattledger.operators.runs import find_runs
@@ -69,7 +70,7 @@ def basis_by_hour(prices: DataFrame, plants: DataFrame) -> DataFrame:
             F.min("basis").alias("worst_basis"),
         )
     )
-    return _per_plant(profiles, plants)
+    return for_each_plant(profiles, _sites(plants), NODE_AND_HUB).drop(*NODE_AND_HUB)
 
 
 def hedge_ratios(prices: DataFrame, plants: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def hedge_ratios(prices: DataFrame, plants: DataFrame) -> DataFrame:
             F.pow(line.correlation, 2).alias("r_squared"),
         )
     )
-    return _per_plant(fits, plants)
+    return _sites(plants).join(fits, list(NODE_AND_HUB)).drop(*NODE_AND_HUB)
 
 
 def price_quantiles(prices: DataFrame) -> DataFrame:
@@ -99,6 +100,5 @@ def _both_priced(prices: DataFrame, plants: DataFrame) -> DataFrame:
     return paired_prices(prices, node_hub_pairs(plants)).where("basis IS NOT NULL")
 
 
-def _per_plant(per_pair: DataFrame, plants: DataFrame) -> DataFrame:
-    sites = plants.select("plant_id", *NODE_AND_HUB)
-    return sites.join(per_pair, list(NODE_AND_HUB)).drop(*NODE_AND_HUB)
+def _sites(plants: DataFrame) -> DataFrame:
+    return plants.select("plant_id", *NODE_AND_HUB)

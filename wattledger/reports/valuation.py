@@ -11,6 +11,7 @@ from wattledger.functions.measures import all_hours_price, mean, ratio, ratio_to
 from wattledger.operators.asof import asof_join
 from wattledger.operators.curves import CURVE_KEY, front_contracts, is_forward
 from wattledger.operators.effort import before_fan_out
+from wattledger.operators.fleet import for_each_plant
 from wattledger.operators.intervals import PLANT_DAY
 from wattledger.operators.latest import on_latest_date
 from wattledger.operators.prices import at_location, priced_hours
@@ -49,10 +50,9 @@ def revenue_outlook(
     months = _newest_curves(power, hub).withColumns(
         {"hub_price": hub_price, "days": calendar.days_in_month("strip")}
     )
+    producers = plants.where(F.col("hub_code") == location).join(usual_days, "plant_id")
     return (
-        plants.where(F.col("hub_code") == location)
-        .join(usual_days, "plant_id")
-        .join(months, "desk_id")
+        for_each_plant(months, producers, ["desk_id"])
         .select(
             "plant_id",
             "strip",

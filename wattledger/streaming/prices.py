@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.measures import mean
 from wattledger.jobs.daily_report import answered_records
 from wattledger.operators import prices
+from wattledger.operators.fleet import plant_groups
 from wattledger.operators.keys import upsert_rows
 from wattledger.operators.latest import latest_row
 from wattledger.operators.prices import LOCATION_DAY, PRICE_KEY, PRICE_ORDER
@@ -77,7 +78,7 @@ def track_hourly_basis(space: Workspace, price_records: DataFrame, plants: DataF
     paired anew, so a revised hub price reaches all plants on that hub.
     """
     known, pairs = _price_table(space, HOURLY_BASIS), KeyedTable(space, HOURLY_BASIS)
-    groups = prices.plant_groups(plants)
+    groups = plant_groups(plants, prices.NODE_AND_HUB)
 
     def update(batch: DataFrame, _: int, scratch: Workspace) -> None:
         arrived = scratch.materialize(prices.current_prices(prices.typed_records(batch)))
