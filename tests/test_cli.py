@@ -5,8 +5,8 @@ import json
 import pytest
 
 from tests.support.compare import values
-from tests.support.rows import quote
-from tests.support.workbooks import settlement_workbook
+from tests.support.rows import answer, message, plant, price, quote, write_tables
+from tests.support.workbooks import plant_workbook, settlement_workbook
 from wattledger.cli import main
 from wattledger.plans.catalog import QUERIES
 
@@ -58,6 +58,24 @@ def test_each_job_writes_its_table(spark, awkward_dir, tmp_path, command, writte
     assert bool(rows) == written.startswith("tables")
 
 
+def test_the_daily_job_fetches_from_the_configured_address(spark, tmp_path, setting):
+    # The service is a file named like its one request. The credentials are made up.
+    request = "lmp?start_date=2023-01-02&end_date=2023-01-02&location_id=HUB"
+    body = answer(1, price("HUB", "2023-01-02 12:00", 42))["response_body"]
+    for name in ("lmp", request):
+        (tmp_path / name).write_text(body)
+    feed = {"url": (tmp_path / "lmp").as_uri(), "user": "key", "password": "*"}
+    for name, value in (feed | dict.fromkeys(["start_date", "end_date"], "2023-01-02")).items():
+        setting(f"spark.wattledger.prices.{name}", value)
+    mailed = message(1, "2023-01-03", plant_workbook([("2023-01-02 06:00:00", 5)], []))
+    data = write_tables(tmp_path, {"plants": [plant(node_code="HUB")], "mail_messages": [mailed]})
+
+    main(["run", "daily_report", "--fetch-prices", "--workspace", f"{data}/work", "--data", data])
+
+    report = spark.read.parquet(f"{data}/work/tables/daily_store.parquet")
+    assert values(report, "gen_revenue", "lmp_max") == [(5, 42)]
+
+
 def test_a_job_says_what_it_set_aside(spark, tmp_path, capsys):
     (tmp_path / "inputs").mkdir()
     (tmp_path / "inputs" / "icecleared_gas_today.xlsx").touch()

@@ -105,7 +105,8 @@ def test_files_dropped_by_hand_keep_their_name_and_time(space):
     ]
 
 
-def test_delivered_files_come_back_exactly_whatever_their_name(spark, space):
+def test_delivered_files_come_back_exactly_whatever_their_name(spark, space, monkeypatch):
+    monkeypatch.setattr("wattledger.files._BYTES_PER_BATCH", 4)
     names = ["", ".", "..", "../../x", "a\nb.c.gz", "_x:y", "ñ +%2F", "a@0000000000000001.b"]
     moments = ["1969-12-31 23:59:59.999999", "2023-01-02 03:04:05.000006"]
     rows = [drop_file(name, moment, name.encode(), -3) for name in names for moment in moments]

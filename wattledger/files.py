@@ -34,6 +34,7 @@ def list_files(space: Workspace, folder: str) -> DataFrame:
     location, arrow_schema = space.root, to_arrow_schema(LISTING)
 
     def open_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass files on, and replace each folder, which has no size, by its entries."""
         filesystem, root = resolve(location)
         for batch in batches:
             is_file = batch["size_bytes"].is_valid()
@@ -66,6 +67,7 @@ def with_bytes(space: Workspace, listing: DataFrame) -> DataFrame:
     """Add the content of the file at each row's ``path`` as ``file_bytes``; null without a path.
 
     A listing is tiny beside the files in it, so the number of tasks follows their ``size_bytes``.
+    It is read once more to add those up, and should be a written table.
     """
     location = space.root
     load = listing.select(F.sum(F.col("size_bytes") + _COST_OF_OPENING)).first()[0] or 0
