@@ -16,10 +16,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import valid_text
+from wattledger.llm.arrays import structs
+from wattledger.llm.batches import text_function, valid_text
+from wattledger.llm.steps import with_fields
 from wattledger.llm.vocabularies import per_worker, read_vocabulary
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_CHARACTERS = 1 << 15
 
 # The pattern whose matches the rank files encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +33,7 @@ _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 
 
 def encode(
-    docs: DataFrame, rank_file: str | None = None, piece_characters: int = 1 << 15
+    docs: DataFrame, rank_file: str | None = None, piece_characters: int = PIECE_CHARACTERS
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text`` of every row.
 
@@ -66,6 +69,25 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     return encoded.withColumn("decoded", decode_ids("token_ids"))
 
 
+def round_trip(
+    docs: DataFrame, rank_file: str | None = None, piece_characters: int = PIECE_CHARACTERS
+) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker for each task instead of two."""
+    encoder = per_worker(docs.sparkSession, read_vocabulary(rank_file, RANK_FILE), _Encoder)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        coder = encoder()
+        ids = [coder.ids(text or "", piece_characters) for text in texts.to_pylist()]
+        return structs(
+            token_ids=pa.array(ids, pa.binary()),
+            n_tokens=pa.array([len(packed) // 4 for packed in ids]),
+            decoded=pa.array(map(coder.raw_bytes, ids), pa.binary()),
+        )
+
+    columns = "token_ids binary, n_tokens long, decoded binary"
+    return with_fields(docs, text_function(there_and_back, columns)("text"))
+
+
 def safe_pieces(text: str, limit: int) -> Iterator[tuple[str, bool]]:
     """Cut a text between matches of the pattern; the flag marks a piece that is a single match.
 

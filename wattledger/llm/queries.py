@@ -2,20 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm import byte_bpe
+from wattledger.llm import byte_bpe, language_id, lm_scoring
+from wattledger.llm.capture_index import capture_histories
+from wattledger.llm.decontamination import find_leaks
+from wattledger.llm.near_duplicates import near_duplicate_classes
+from wattledger.llm.neighbours import nearest_neighbours
+from wattledger.llm.repeated_passages import remove_repeated_passages
+from wattledger.llm.sharding import assign_shards
+from wattledger.llm.steps import use_small_batches
 from wattledger.llm.token_counts import count_tokens
+from wattledger.llm.warc import write_archives
+from wattledger.storage import Workspace
+
+SHARDS = 40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item that it quotes or rewords, with the evidence."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its spans, by a model that has not seen a quarter of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    model = language_id.fit_languages(docs.where("NOT held_out"))
+    identified = language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return identified.drop("text")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return byte_bpe.decode(byte_bpe.encode(docs)).select(
         "doc_id",
         "n_tokens",
@@ -24,7 +56,54 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as read back from new WARC archives, with its place in their index."""
+    folder = Workspace.fresh(spark, "archives").root
+    captures = capture_histories(write_archives(read_table(spark, data_dir, "pages"), folder))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return captures.select(*record, "url_key", "position", "capture_number")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 40 shards of near-equal bytes, equal texts kept together."""
+    placement = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    return placement.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and what was cut from it."""
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs.select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under a model that has not seen a tenth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=10)
+    model = lm_scoring.fit_language_model(docs.where(~held_out))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a context of 1024."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"))
-    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs).drop("text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document falls into one of some folds, by its id. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import valid_text
@@ -16,12 +16,22 @@ from wattledger.storage import Workspace
 
 BROADCAST_BYTES = 16 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _NARROW_ROWS_PER_FILE = 2_000_000
 _NUMBERS_PER_BLOCK = 1 << 15
 _SUMMED_TOGETHER = 256
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    A worker holds several forms of a batch at once, which at Spark's default is hundreds of MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(8 << 20))
+
+
 def save(space: Workspace, rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files behind them and read them back.
 
@@ -39,10 +49,18 @@ def save(space: Workspace, rows: DataFrame, at_most: int | None = None) -> DataF
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
-    """Mark a saved table for broadcast if it measures small enough; else joins shuffle it."""
-    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if measured <= BROADCAST_BYTES else table
+def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a table of numbers for broadcast if it is small enough; otherwise joins shuffle it.
+
+    It is counted unless ``rows`` gives a bound. Pass a saved table: Spark splits the hot keys of a
+    shuffled join only if neither side comes straight from an aggregate.
+    """
+    rows = table.count() if rows is None else rows
+    return F.broadcast(table) if rows * 8 * (len(table.columns) + 1) <= BROADCAST_BYTES else table
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def unused_name() -> str:
