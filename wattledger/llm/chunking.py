@@ -1,9 +1,9 @@
 """Content-defined chunks of words, cut by a gear rolling hash.
 
-A cut depends only on the few words around it, so an insertion shifts no cut beyond them, and a
-repeated passage falls into the same chunks wherever it stands. Cuts are made where the hash is a
-local minimum rather than where it matches a mask. Chunk sizes then vary far less, so that even a
-short passage holds a whole chunk.
+A cut depends only on the words around it, so an insertion shifts no cut beyond them, and a repeated
+passage falls into the same chunks wherever it stands. Cuts are made where the hash is least in a
+window, rather than where it matches a mask, which could leave a passage without any cut. The hash
+forgets after 8 words at most, so every passage of 8 words and two windows holds a whole chunk.
 """
 
 from __future__ import annotations
@@ -12,16 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wattledger.llm.arrays import GOLDEN, expand, mix
+from wattledger.llm.arrays import GOLDEN, expand, mix, offsets_of
 from wattledger.llm.words import Words
 
-# A cut has the least hash within this many words, so chunks have 5 words or more, 9 on average.
-HORIZON = 4
-LONGEST_CHUNK = 20
+# No chunk is longer than a window, and on average one is half as long.
+WINDOW_WORDS = 20
+SHORTEST_CHUNK = 6
 
 _GEAR_BITS = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
-_POSITION_FACTORS = mix(np.arange(1, LONGEST_CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
+_POSITION_FACTORS = mix(np.arange(1, WINDOW_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 class Chunks:
     """Chunk ``i`` is the words ``starts[i]:ends[i]``. Text ``t`` has ``bounds[t]:bounds[t + 1]``.
 
-    Leftovers of ``HORIZON`` words or fewer are not chunks: they would match by chance.
+    A chunk that would be short enough to match by chance reaches into the next one.
     """
 
     starts: np.ndarray
@@ -47,26 +47,26 @@ class Chunks:
 
     @classmethod
     def of(cls, words: Words) -> Chunks:
-        opens = np.append(True, _is_local_minimum(words))
-        opens[words.bounds] = True
-        positions = expand(np.diff(np.flatnonzero(opens)))[1] % LONGEST_CHUNK
-        edges = np.flatnonzero(np.append(positions, 0) == 0)
-        digests = mix(np.add.reduceat(words.hashes * _POSITION_FACTORS[positions], edges[:-1]))
-        kept = np.flatnonzero(np.diff(edges) > HORIZON)
-        bounds = np.searchsorted(edges[kept], words.bounds)
-        return cls(edges[kept], edges[kept + 1], digests[kept].view(np.int64), bounds)
-
-
-def _is_local_minimum(words: Words) -> np.ndarray:
-    """Whether the hash at the end of each word is below those of the nearby words of its text."""
+        opens = np.zeros(len(words.hashes) + 1, bool)
+        opens[words.bounds] = opens[_window_minima(words) + 1] = True
+        cuts = np.flatnonzero(opens)
+        starts, ends = cuts[:-1], np.maximum(cuts[1:], cuts[:-1] + SHORTEST_CHUNK)
+        fits = ends <= words.bounds[np.searchsorted(words.bounds, starts, "right")]
+        starts, ends = starts[fits], ends[fits]
+        chunks, positions = expand(ends - starts)
+        terms = words.hashes[starts[chunks] + positions] * _POSITION_FACTORS[positions]
+        digests = mix(np.add.reduceat(terms, offsets_of(ends - starts)[:-1]))
+        return cls(starts, ends, digests.view(np.int64), np.searchsorted(starts, words.bounds))
+
+
+def _window_minima(words: Words) -> np.ndarray:
+    """For each window of words within a text, the last word at whose end the hash is least."""
     rolled, owners = np.append(np.uint16(0), gear_hashes(words.folded)), words.owners
     opening = words.offsets[owners]
     shifts = np.minimum(words.ends - opening, _GEAR_BITS)
     # The hash starts anew in each text, so take out what is left in it of the text before.
-    hashes = rolled[words.ends] - (rolled[opening] << shifts).astype(np.uint16)
-    least = np.ones(len(hashes), bool)
-    for step in range(1, HORIZON + 1):
-        apart = owners[step:] != owners[:-step]
-        least[step:] &= apart | (hashes[step:] < hashes[:-step])
-        least[:-step] &= apart | (hashes[:-step] < hashes[step:])
-    return least
+    hashes = (rolled[words.ends] - (rolled[opening] << shifts)) & ((1 << _GEAR_BITS) - 1)
+    least, covered = (hashes << 32) - np.arange(len(hashes)), 1
+    while step := min(covered, WINDOW_WORDS - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return -least[owners[: len(least)] == owners[WINDOW_WORDS - 1 :]] & 0xFFFFFFFF

@@ -20,8 +20,8 @@ from wattledger.llm.steps import broadcast_if_small, id_and_text, save, unused_n
 from wattledger.llm.words import Words, as_written
 from wattledger.storage import Workspace, scratch_space
 
-# Cuts fall into step well within this many words of a passage's end.
-_CONTEXT_WORDS = 48
+# Cuts are in step with the source's within this many words of a passage's ends.
+_CONTEXT_WORDS = 32
 
 _CONTEXTS = "array<struct<digest: long, before: binary, after: binary>>"
 _REMOVAL = "text string, words long, spans array<struct<start: long, end: long>>"
@@ -31,8 +31,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from ``text`` each stretch of at least ``min_words`` words that earlier documents have.
 
     Adds ``removed_words`` and ``removed_spans``, the byte ranges cut from the original text. Words
-    must match exactly. A passage stays in the document with the smallest ``doc_id``, however often
-    it occurs there; a later copy of a whole text becomes empty.
+    and spacing must match, and then no passage of 48 words or more is missed. A passage stays in
+    the document with the smallest ``doc_id``, however often it occurs there; a later copy of a
+    whole text becomes empty.
 
     Null, empty and shorter texts stay as they are, as do rows with a null ``doc_id``. Rows that
     repeat a ``doc_id`` are one document and take nothing from each other. Every row gives one row,
