@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,22 +48,27 @@ def _records(body: Column) -> Column:
     """The records of a valid answer, else null.
 
     One element that is no object would void the whole typed array. Only then are the elements
-    read one by one.
+    read one by one, each with its JSON type, so that text never passes for the object it spells.
     """
-    one_by_one = F.transform(_lmp(body, "string"), lambda text: F.from_json(text, RECORD_SCHEMA))
+    one_by_one = F.transform(
+        _lmp(body, "variant"), lambda element: F.from_json(F.to_json(element), RECORD_SCHEMA)
+    )
     return F.coalesce(_lmp(body, RECORD_SCHEMA), one_by_one)
 
 
 def _lmp(body: Column, element_schema: str) -> Column:
     """The ``lmp`` array of a body that is one JSON object from end to end.
 
-    Spark's parser stops at the end of the first value and keeps what it read before an error. The
-    body is therefore wrapped, and counts only if the parser reaches the field that follows it.
+    Spark's parser stops at the end of the first value and keeps what it read around an error. So
+    the body is put into an array, before a marker that no sender can know. It counts only if that
+    array is well-formed and holds exactly one value and then the marker.
     """
-    wrapped = F.concat(F.lit('[{"answer":'), body, F.lit(',"whole":true}]'))
-    wrapper_schema = f"array<struct<answer: struct<lmp: array<{element_schema}>>, whole: boolean>>"
-    whole = F.filter(F.from_json(wrapped, wrapper_schema, _STRICT_JSON), lambda one: one["whole"])
-    return F.get(whole, 0)["answer"]["lmp"]
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"end_of_answer":"{marker}"}}]'))
+    value_schema = f"struct<lmp: array<{element_schema}>, end_of_answer: string>"
+    parsed = F.array(F.from_json(wrapped, f"array<{value_schema}>", _STRICT_JSON))
+    whole = F.filter(parsed, lambda values: F.get(values, 1)["end_of_answer"] == marker)
+    return F.when(F.json_array_length(wrapped) == 2, F.get(F.get(whole, 0), 0)["lmp"])
 
 
 def _fault(body: Column) -> Column:
