@@ -64,7 +64,7 @@ def model_input_sheet(
 
 
 def model_key_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's first-year prices, margin and data quality after every refresh."""
+    """Each model's prices, margin and data quality after every refresh."""
     inputs = model_inputs_history(spark, data_dir)
     return reports.key_data(Workspace.fresh(spark, "key_data"), inputs)
 

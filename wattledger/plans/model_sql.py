@@ -69,15 +69,17 @@ MODEL_SNAPSHOT_HISTORY = f"WITH {_SNAPSHOTS} SELECT * FROM snapshots"
 
 MODEL_KEY_DATA_REPORT = f"""
 WITH {_SNAPSHOTS},
-slots AS (
-    SELECT desk_id, snapshot_date, slot,
-        CAST({month("snapshot_date")} + to_months(CAST(slot AS INTEGER)) AS DATE) AS delivery,
+newest AS (
+    SELECT * FROM snapshots WHERE strip > last_day(snapshot_date)
+    QUALIFY trade_date = max(trade_date) OVER (PARTITION BY desk_id, snapshot_date, curve, strip)),
+months AS (
+    SELECT desk_id, snapshot_date, strip, {month("strip")} AS delivery,
+        date_diff('month', snapshot_date, strip) <= 12 AS is_near,
         max(price) FILTER (curve = 'ad_hub_on_peak') AS on_peak,
         max(price) FILTER (curve = 'ad_hub_off_peak') AS off_peak,
         CAST(max(price) FILTER (curve = 'henry_hub')
-            + min(price) FILTER (curve IN ('eastern_gas_south', 'tgp_z4_200l')) AS DOUBLE) AS fuel,
-        count(*) FILTER (trade_date <> snapshot_date) AS stale, count(price) AS filled
-    FROM snapshots WHERE slot <= 12 GROUP BY desk_id, snapshot_date, slot),
+            + min(price) FILTER (curve IN ('eastern_gas_south', 'tgp_z4_200l')) AS DOUBLE) AS fuel
+    FROM newest GROUP BY desk_id, snapshot_date, strip),
 margins AS (
     SELECT *, day(last_day(delivery)) AS month_days,
         16 * len([n FOR n IN range(month_days) IF isodow(delivery + CAST(n AS INTEGER)) <= 5])
@@ -85,15 +87,28 @@ margins AS (
         (on_peak * peak_hours + off_peak * (24 * month_days - peak_hours)) / (24 * month_days)
             AS sale,
         sale - 7 * fuel AS margin
-    FROM slots),
+    FROM months),
+figures AS (
+    SELECT desk_id, snapshot_date AS trade_date,
+        min(strip) FILTER (margin IS NOT NULL) AS front_strip,
+        arg_min(sale, strip) FILTER (margin IS NOT NULL) AS front_power_price,
+        arg_min(fuel, strip) FILTER (margin IS NOT NULL) AS front_gas_price,
+        avg(sale) FILTER (is_near) AS year_power_price, avg(fuel) FILTER (is_near) AS year_gas_price,
+        avg(sale) AS curve_power_price, avg(fuel) AS curve_gas_price,
+        count(margin) AS spread_months, avg(margin) AS spark_spread,
+        {quotient("sum(sale + 0 * fuel)", "greatest(sum(fuel + 0 * sale), 0)")} AS implied_heat_rate
+    FROM margins GROUP BY desk_id, snapshot_date),
+counts AS (
+    SELECT desk_id, snapshot_date AS trade_date, count(*) AS cells,
+        count(*) FILTER (s.trade_date <> snapshot_date) AS stale_cells,
+        count(*) - count(price) AS blank_cells,
+        count(DISTINCT slot) FILTER (strip <> first_strip) AS misaligned_slots
+    FROM (SELECT *, min(strip) OVER (PARTITION BY desk_id, snapshot_date, slot) AS first_strip
+        FROM snapshots) s
+    GROUP BY desk_id, snapshot_date),
 lines AS (
-    SELECT desk_id, snapshot_date AS trade_date, max(sale) FILTER (slot = 1) AS front_power_price,
-        max(fuel) FILTER (slot = 1) AS front_gas_price, avg(sale) AS year_power_price,
-        avg(fuel) AS year_gas_price, count(margin) AS spread_months, avg(margin) AS spark_spread,
-        {quotient("sum(sale + 0 * fuel)", "greatest(sum(fuel + 0 * sale), 0)")}
-            AS implied_heat_rate,
-        CAST(sum(stale) AS BIGINT) AS stale_cells, CAST(60 - sum(filled) AS BIGINT) AS blank_cells
-    FROM margins GROUP BY desk_id, snapshot_date)
+    SELECT * REPLACE (coalesce(spread_months, 0) AS spread_months)
+    FROM counts LEFT JOIN figures USING (desk_id, trade_date))
 SELECT t.*, p.trade_date AS previous_date, t.spark_spread - p.spark_spread AS spread_change
 FROM lines t ASOF LEFT JOIN lines p ON p.desk_id = t.desk_id AND t.trade_date > p.trade_date"""
 

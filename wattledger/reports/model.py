@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.config import MODEL_COLUMNS
-from wattledger.functions.calendar import month_start, months_apart, peak_share_of_month
+from wattledger.functions.calendar import months_apart, peak_share_of_month
 from wattledger.functions.measures import all_hours_price, mean, ratio_to_positive
 from wattledger.operators.curves import DESK_DATE, leg_prices
-from wattledger.operators.model import price_columns, snapshot_history
+from wattledger.operators.model import snapshot_history
 from wattledger.reports.curves import HEAT_RATE, MODEL_POWER_LEGS, MODEL_SUPPLY_LEGS
 from wattledger.storage import Workspace
 
 FIRST_YEAR_MONTHS = 12
 
+_REFRESH = ("desk_id", "snapshot_date")
+
 
 def curve_digest(curves: DataFrame) -> DataFrame:
     """Each model curve's front month and next twelve months, and its move since the last date.
@@ -53,49 +55,69 @@ def curve_digest(curves: DataFrame) -> DataFrame:
 
 
 def key_data(space: Workspace, inputs: DataFrame, heat_rate: Decimal = HEAT_RATE) -> DataFrame:
-    """One line per desk and refresh on the first year of the model, from ``model_inputs``.
+    """One line per desk and refresh on its whole model, from ``model_inputs``.
+
+    It gives the price of all-hours power and of gas at the cheaper supply point: for the
+    ``front_strip``, which is the first coming month that has both, for the next twelve months and
+    for the whole curve. The spark spread and implied heat rate cover all months that have both.
+    Prices are paired by delivery month, each from its curve's most recently written cell.
 
-    It reads the cells as the model does, by slot and stale ones included: the front-month and
-    first-year prices of all-hours power and of gas at the cheaper supply point, the spark spread
-    and implied heat rate over the months that have both, and the spread's change since the last
-    refresh. ``stale_cells`` and ``blank_cells`` say how far the line can be trusted.
+    The counts say how far the line can be trusted. A slot is misaligned if its cells are for
+    different months, which a model that reads across a row would combine.
     """
-    refresh = ("desk_id", "snapshot_date")
-    month = F.add_months(month_start("snapshot_date"), F.col("slot").cast("int"))
-    first_year = space.materialize(inputs.where(F.col("slot") <= FIRST_YEAR_MONTHS).drop("cell"))
+    cells = snapshot_history(space.materialize(inputs.drop("cell"))).repartition(*_REFRESH)
+    lines = _cell_counts(cells).join(_price_figures(cells, heat_rate), list(_REFRESH), "left")
+    by_date = Window.partitionBy("desk_id").orderBy("trade_date")
+    return (
+        lines.fillna({"spread_months": 0})
+        .withColumnRenamed("snapshot_date", "trade_date")
+        .withColumn("previous_date", F.lag("trade_date").over(by_date))
+        .withColumn("spread_change", F.col("spark_spread") - F.lag("spark_spread").over(by_date))
+    )
+
+
+def _cell_counts(cells: DataFrame) -> DataFrame:
+    slots = cells.groupBy(*_REFRESH, "slot").agg(
+        F.count("*").alias("cells"),
+        F.count_if(F.col("trade_date") < F.col("snapshot_date")).alias("stale_cells"),
+        F.count_if(F.isnull("price")).alias("blank_cells"),
+        (F.min("strip") < F.max("strip")).cast("int").alias("misaligned_slots"),
+    )
+    counts = slots.drop(*_REFRESH, "slot").columns
+    return slots.groupBy(*_REFRESH).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _price_figures(cells: DataFrame, heat_rate: Decimal) -> DataFrame:
+    ahead = months_apart("snapshot_date", "strip")
+    newest = [
+        F.max_by("price", F.when(F.col("curve") == name, F.col("trade_date"))).alias(name)
+        for name in MODEL_COLUMNS
+    ]
     months = (
-        snapshot_history(first_year)
-        .groupBy(*refresh, "slot")
-        .agg(
-            *price_columns(MODEL_COLUMNS),
-            F.count_if(F.col("trade_date") < F.col("snapshot_date")).alias("stale"),
-            F.count("price").alias("filled"),
-        )
-        .withColumn("power", all_hours_price(*MODEL_POWER_LEGS, peak_share_of_month(month)))
+        cells.groupBy(*_REFRESH, "strip")
+        .agg(*newest)
+        .where(ahead >= 1)
+        .withColumn("power", all_hours_price(*MODEL_POWER_LEGS, peak_share_of_month("strip")))
         .withColumn("gas", (F.col("henry_hub") + F.least(*MODEL_SUPPLY_LEGS)).cast("double"))
         .withColumn("spread", F.col("power") - F.col("gas") * heat_rate)
     )
 
-    def front(name: str) -> Column:
-        return F.max(F.when(F.col("slot") == 1, F.col(name)))
-
     def with_spread(name: str) -> Column:
-        return F.avg(F.when(F.col("spread").isNotNull(), F.col(name)))
+        return F.when(F.col("spread").isNotNull(), F.col(name))
 
-    by_date = Window.partitionBy("desk_id").orderBy("trade_date")
-    return (
-        months.groupBy("desk_id", F.col("snapshot_date").alias("trade_date"))
-        .agg(
-            front("power").alias("front_power_price"),
-            front("gas").alias("front_gas_price"),
-            F.avg("power").alias("year_power_price"),
-            F.avg("gas").alias("year_gas_price"),
-            F.count("spread").alias("spread_months"),
-            F.avg("spread").alias("spark_spread"),
-            ratio_to_positive(with_spread("power"), with_spread("gas")).alias("implied_heat_rate"),
-            F.sum("stale").alias("stale_cells"),
-            (FIRST_YEAR_MONTHS * len(MODEL_COLUMNS) - F.sum("filled")).alias("blank_cells"),
-        )
-        .withColumn("previous_date", F.lag("trade_date").over(by_date))
-        .withColumn("spread_change", F.col("spark_spread") - F.lag("spark_spread").over(by_date))
+    def in_first_year(name: str) -> Column:
+        return F.when(ahead <= FIRST_YEAR_MONTHS, F.col(name))
+
+    implied = ratio_to_positive(F.avg(with_spread("power")), F.avg(with_spread("gas")))
+    return months.groupBy(*_REFRESH).agg(
+        F.min(with_spread("strip")).alias("front_strip"),
+        F.min_by("power", with_spread("strip")).alias("front_power_price"),
+        F.min_by("gas", with_spread("strip")).alias("front_gas_price"),
+        F.avg(in_first_year("power")).alias("year_power_price"),
+        F.avg(in_first_year("gas")).alias("year_gas_price"),
+        F.avg("power").alias("curve_power_price"),
+        F.avg("gas").alias("curve_gas_price"),
+        F.count("spread").alias("spread_months"),
+        F.avg("spread").alias("spark_spread"),
+        implied.alias("implied_heat_rate"),
     )
