@@ -96,6 +96,35 @@ def test_gas_csv_load(spark, duck, data_dir):
     assert_rows(settlements.gas_csv_load(spark, data_dir), expected)
 
 
+def test_gas_csv_upsert(spark, duck, data_dir):
+    expected = {row[:3]: (*row, None) for row in values(fetch(duck, "FROM gas_store"))}
+    named = "FROM drop_files WHERE source_file GLOB 'gas_data*.csv' ORDER BY modified_at, source_file"
+    for file in fetch(duck, named).to_pylist():
+        lines = plain.read_gas_csv(file["file_bytes"])
+        if all(a and b and key == f"{a:%-m/%-d/%Y}-{b:%-m/%-d/%Y}" for key, a, b, *_ in lines):
+            rows = [(file["desk_id"], *fields, key, file["source_file"]) for key, *fields in lines]
+            expected |= {row[:3]: row for row in rows}
+    assert_rows(settlements.gas_csv_upsert(spark, data_dir), set(expected.values()))
+
+
+def test_database_curve_upsert(spark, duck, data_dir):
+    plain.use_waiting_workbooks_as_backlog(duck)
+    found = settlements.database_curve_upsert(spark, data_dir).toArrow()
+    duck.register("found", found)
+    statements = settlements_sql.GAS_CURVE_BACKFILL, settlements_sql.POWER_CURVE_BACKFILL
+    for market, statement in zip(("gas", "power"), statements):
+        expected, own = fetch(duck, statement), f"FROM found WHERE market = '{market}'"
+        assert_same(fetch(duck, own).select(expected.column_names), expected)
+        inserted = fetch(duck, f"{own} AND change_kind = 'inserted'")
+        assert len(inserted) == len(expected) - len(fetch(duck, f"FROM {market}_store"))
+
+
+def test_mail_to_report_run(spark, duck, data_dir):
+    plain.use_mail_as_backlog(duck, newest_only=True)
+    plain.replace_view(duck, "daily_store", fetch(duck, plants_sql.DAILY_REPORT_BACKFILL))
+    assert_same(plants.mail_to_report_run(spark, data_dir), fetch(duck, plants_sql.REPORT_LINES))
+
+
 def assert_rows(found, expected):
     rows = values(found)
     assert set(rows) == expected

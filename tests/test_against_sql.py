@@ -38,6 +38,8 @@ STATEMENTS = {
     plants.outage_episodes: plants_sql.OUTAGE_EPISODES,
     plants.report_with_gas_price: plants_sql.REPORT_WITH_GAS_PRICE,
     plants.forward_revenue_outlook: plants_sql.FORWARD_REVENUE_OUTLOOK,
+    plants.forward_revenue_at_risk: plants_sql.FORWARD_REVENUE_AT_RISK,
+    plants.report_upsert_preview: plants_sql.REPORT_UPSERT_PREVIEW,
     prices.price_response_flatten: prices_sql.PRICE_RESPONSE_FLATTEN,
     prices.hourly_basis: prices_sql.HOURLY_BASIS,
     prices.prices_with_daily_range: prices_sql.PRICES_WITH_DAILY_RANGE,

@@ -2,12 +2,14 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import values
-from tests.support.rows import answer, message, plant, price, quote, write_tables
+from tests.support.compare import assert_same, connect, fetch, values
+from tests.support.rows import answer, land, message, plant, price, quote, write_tables
 from tests.support.workbooks import plant_workbook, settlement_workbook
 from wattledger.cli import main
+from wattledger.plans import settlements_sql
 from wattledger.plans.catalog import QUERIES
 
 
@@ -20,6 +22,7 @@ def test_from_a_dropped_workbook_to_a_report_with_no_other_setup(spark, tmp_path
     (tmp_path / "inputs" / "icecleared_gas_today.xlsx").write_bytes(settlement_workbook(rows))
     here, date = ["--workspace", str(tmp_path)], ["--trade-date", "2022-12-16"]
 
+    main(["run", "curves_to_database", *here])
     main(["run", "curves_to_model", *date, *here])
     main(["run", "sync_database", *here])
     main(["run", "refresh_model", "--from-database", *date, *here])
@@ -37,11 +40,12 @@ def test_from_a_dropped_workbook_to_a_report_with_no_other_setup(spark, tmp_path
 @pytest.mark.parametrize(
     "command, written",
     [
-        ("daily_report", "tables/daily_store.parquet"),
+        ("daily_report --to-database", "tables/daily_store.parquet"),
         ("backfill_report", "tables/daily_store.parquet"),
         ("load_curves --market gas", "tables/gas_store.parquet"),
         ("backfill_curves --market power", "tables/power_store.parquet"),
         ("stage_csv --market gas", "staging/gas_csv_files"),
+        ("upsert_csv --market gas", "tables/gas_store.parquet"),
         ("stream_drop_folders", "ledgers/arrived_files"),
         ("stream_curves --market gas", "tables/gas_store.parquet"),
         ("stream_quotes", "tables/latest_quotes.parquet"),
@@ -58,6 +62,25 @@ def test_each_job_writes_its_table(spark, awkward_dir, tmp_path, command, writte
     assert bool(rows) == written.startswith("tables")
 
 
+def test_a_stream_drains_in_bounded_batches_and_keeps_a_files_rows_together(
+    spark, awkward_dir, tmp_path, setting
+):
+    setting("spark.wattledger.stream.files_per_batch", "1")
+    rows = pq.read_table(f"{awkward_dir}/settlement_rows.parquet")
+    for part in range(3):
+        land(tmp_path, "settlement_rows", rows.take(list(range(part, len(rows), 3))))
+    (tmp_path / "power_store.parquet").symlink_to(f"{awkward_dir}/power_store.parquet")
+    work = tmp_path / "work"
+
+    main(["run", "stream_curves", "--market=power", f"--workspace={work}", f"--data={tmp_path}"])
+
+    assert len(list(work.glob("checkpoints/*/commits/[0-9]"))) == 3
+    with connect(awkward_dir) as duck:
+        expected = fetch(duck, settlements_sql.POWER_CURVE_BACKFILL)
+    stored = spark.read.parquet(f"{work}/tables/power_store.parquet")
+    assert_same(stored.select(expected.column_names), expected)
+
+
 def test_the_daily_job_fetches_from_the_configured_address(spark, tmp_path, setting):
     # The service is a file named like its one request. The credentials are made up.
     request = "lmp?start_date=2023-01-02&end_date=2023-01-02&location_id=HUB"
@@ -70,7 +93,7 @@ def test_the_daily_job_fetches_from_the_configured_address(spark, tmp_path, sett
     mailed = message(1, "2023-01-03", plant_workbook([("2023-01-02 06:00:00", 5)], []))
     data = write_tables(tmp_path, {"plants": [plant(node_code="HUB")], "mail_messages": [mailed]})
 
-    main(["run", "daily_report", "--fetch-prices", "--workspace", f"{data}/work", "--data", data])
+    main(["run", "mail_to_report", "--fetch-prices", "--workspace", f"{data}/work", "--data", data])
 
     report = spark.read.parquet(f"{data}/work/tables/daily_store.parquet")
     assert values(report, "gen_revenue", "lmp_max") == [(5, 42)]

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.compare import values
 from tests.support.faults import Stop, stopping
-from tests.support.rows import day, drop_file, quote, settlement_file, table
+from tests.support.rows import day, drop_file, local, quote, settlement_file, table
 from tests.support.workbooks import settlement_workbook
 from wattledger import files
 from wattledger.config import GAS, POWER, Market
@@ -146,3 +146,47 @@ def test_csv_staging_quarantines_and_leaves_nothing_of_an_earlier_load(spark, sp
     assert load("four") == []
     reasons = values(read_quarantine(space, "gas_csv_files"), "reason")
     assert reasons == [("unreadable henry_hub in line 2",)]
+
+
+def test_no_name_is_too_long_to_be_loaded_archived_and_reported(spark, space):
+    by_hand, delivered = "icecleared_gas".ljust(255, "x"), "icecleared_power" + "ñ/\0" * 328
+    ignored, folder = "notes".ljust(242, "_"), DropFolder(space)
+    contents = {delivered: settlement_workbook(POWER_QUOTES), ignored: b"unread"}
+    rows = [drop_file(name, "2022-12-16", content) for name, content in contents.items()]
+    folder.deliver(table(spark, "drop_files", rows))
+    local(space.path(INPUTS, "desk_id=1", by_hand)).write_bytes(settlement_workbook(CORRECTED_GAS))
+
+    def run():
+        return run_curves_to_model(space, standard_legs(spark), day("2022-12-16"))
+
+    stop_after_moving(by_hand, run)
+    assert values(run(), "cell", "price") == CELLS
+    expected = [(by_hand, ARCHIVE), (delivered, ARCHIVE), (ignored, INPUTS)]
+    assert [place[:2] for place in places(folder)] == expected
+    account = spark.read.parquet(space.path("ledgers", "file_outcomes"))
+    assert values(account, "source_file", "destination") == expected
+
+
+def test_an_export_can_be_edited_loaded_and_upserted(spark, space):
+    stored = [
+        {"desk_id": 1, "trade_date": "2022-12-15", "strip": f"2023-{month:02}-01", "henry_hub": 5}
+        | {"primary_key": f"12/15/2022-{month}/1/2023"}
+        for month in (10, 2)
+    ]
+    seed = table(spark, "gas_store", stored)
+    gas = CurveTable(space, GAS, seed)
+    assert values(curve_load.upsert_curve_csv(gas).drop("source_file")) == values(seed)
+    export = local(space.path("exports", "gas_data", "desk_id=1", "gas_data.csv"))
+    header, february, october = export.read_text().splitlines()
+    assert header.split(",") == seed.columns[1:]
+    assert february == "2022-12-15,2023-02-01,5.000000,,,,,,,12/15/2022-2/1/2023"
+
+    inputs = local(space.path(INPUTS, "desk_id=1"))
+    inputs.mkdir(parents=True)
+    (inputs / export.name).write_text(f"{header}\n{february.replace('5.000000', '6.5')}\n")
+    (inputs / "gas_data_typo.csv").write_text(f"{header}\n{october.replace('-10/', '-11/')}\n")
+    loaded = curve_load.upsert_curve_csv(gas)
+    assert values(loaded, "henry_hub", "source_file") == [(5, None), (6.5, "gas_data.csv")]
+    assert "6.500000" in export.read_text()
+    reasons = values(read_quarantine(space, "gas_csv_files"), "reason")
+    assert reasons == [("primary_key of other dates in line 2",)]

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import values
-from tests.support.rows import day, table
+from tests.support.rows import day, drop_file, quote, table
+from tests.support.workbooks import settlement_workbook
+from wattledger.config import GAS, POWER
 from wattledger.jobs import database_sync
 from wattledger.operators.keys import KeyViolation
-from wattledger.schemas import DATE, MEASURE, schema
+from wattledger.schemas import DATE, MEASURE, curve_schema, schema
 from wattledger.sinks.database import merge_statement, replace_table, upsert_table
 from wattledger.sources.database import Database
+from wattledger.sources.drop_folder import DropFolder
+from wattledger.sources.tables import standard_legs
 
 COLUMNS = schema(day=DATE, price=MEASURE)
 STORED = [(day("1900-01-01"), Decimal("-999999999999.999999")), (day("2023-03-26"), Decimal(2))]
@@ -71,9 +75,29 @@ def test_report_rows_say_what_happened_to_them(spark, space):
         return table(spark, "daily_store", rows)
 
     database = Database.from_conf(space)
-    found = database_sync.upsert_report(space, database, report(2, 3), seed=report(1, 2))
     expected = [(1, 0.1, "kept"), (2, 0.1, "replaced"), (3, 0.1, "inserted")]
-    assert values(found, "plant_id", "basis", "change_kind") == expected
+    for _ in range(2):
+        found = database_sync.upsert_report(space, database, report(2, 3), seed=report(1, 2))
+        assert values(found, "plant_id", "basis", "change_kind") == expected
+    unseeded = database_sync.upsert_report(space, database, report(3, 4)).where("plant_id > 2")
+    assert values(unseeded, "plant_id", "change_kind") == [(3, "replaced"), (4, "inserted")]
+
+
+def test_a_curve_load_stages_only_its_own_batch_and_can_be_repeated(spark, space):
+    stored = [
+        {"desk_id": 1, "trade_date": "2022-12-16", "strip": f"2023-0{month}-01", "algonquin": 1}
+        for month in (1, 2)
+    ]
+    seeds = {GAS: table(spark, "gas_store", stored), POWER: table(spark, "power_store", [])}
+    quotes = [quote("henry_hub", "12/16/2022", f"{month}/1/2023", month) for month in (2, 3)]
+    file = drop_file("icecleared_gas", "2022-12-16", settlement_workbook(quotes))
+    DropFolder(space).deliver(table(spark, "drop_files", [file]))
+    database = Database.from_conf(space)
+    expected = [(None, 1, "kept"), (2, None, "replaced"), (3, None, "inserted")]
+    for _ in range(2):
+        found = database_sync.upsert_waiting_workbooks(space, database, standard_legs(spark), seeds)
+        assert values(found, "henry_hub", "algonquin", "change_kind") == expected
+        assert database.read("gas_store_staging", curve_schema(GAS), "trade_date").count() == 2
 
 
 def test_the_connection_comes_from_the_session(space, setting):

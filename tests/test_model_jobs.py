@@ -9,6 +9,7 @@ from tests.support.rows import day, local, table
 from wattledger.jobs import model_refresh
 from wattledger.operators.curves import both_markets
 from wattledger.operators.model import model_inputs
+from wattledger.reports.model import key_data
 from wattledger.sinks import model_store
 from wattledger.sinks.ledgers import read_quarantine
 from wattledger.storage import Workspace
@@ -80,3 +81,38 @@ def test_the_export_has_the_layout_of_the_sheet(space, curves):
         "1,4,2022-12-27,90.000000,,27.000000,,",
         "1,5,2022-12-27,,,27.000000,,",
     ]
+
+
+def test_refreshing_an_old_date_again_puts_no_later_price_into_its_snapshot(space, curves):
+    thinned = curves.where((F.col("trade_date") != EXPIRY) | (F.col("strip") == "2023-01-01"))
+    for date in (*DATES, EXPIRY):
+        model_refresh.refresh_model(space, thinned, date)
+    rebuilt = model_refresh.rebuild_snapshots(Workspace.fresh(space.spark, "rebuilt"), thinned)
+    assert_same(model_store.read_snapshots(space), rebuilt)
+    assert rebuilt.where("trade_date > snapshot_date").isEmpty()
+
+
+def test_publishing_one_desk_leaves_the_files_of_other_buckets_alone(space, curves):
+    one_desk = model_inputs(curves, trade_date=BEFORE)
+    model_store.publish(space, one_desk.withColumn("desk_id", F.expr("explode(sequence(1L, 9L))")))
+    files = list(local(space.table_path("model_inputs")).glob("*/*.parquet"))
+    model_store.publish(space, one_desk)
+    assert len(files) > 5 and sum(not file.exists() for file in files) == 1
+
+
+def test_key_data_pairs_prices_by_month_and_sees_every_slot(spark, space):
+    strips = [day(f"{2023 + month // 12}-{month % 12 + 1:02}-01") for month in range(13)]
+    gas = [
+        {"desk_id": 1, "trade_date": date, "strip": strip, "henry_hub": number}
+        | {"tgp_z4_200l": 1, "henry_hub_expiration": EXPIRY}
+        for date, length in ((BEFORE, 13), (EXPIRY, 12))
+        for number, strip in enumerate(strips[:length], start=1)
+    ]
+    blocks = {"ad_hub_on_peak": 50, "ad_hub_off_peak": 50}
+    power = [{"desk_id": 1, "trade_date": EXPIRY, "strip": strips[2], **blocks}]
+    curves = both_markets(table(spark, "gas_store", gas), table(spark, "power_store", power))
+    line = key_data(space, model_inputs(curves)).where(F.col("trade_date") == EXPIRY).first()
+    assert (line.front_strip, line.front_gas_price, line.spread_months) == (strips[2], 4, 1)
+    assert line.spark_spread == pytest.approx(50 - 7 * 4)
+    assert (line.year_gas_price, line.curve_gas_price) == (7.5, 8)
+    assert (line.cells, line.stale_cells, line.blank_cells, line.misaligned_slots) == (41, 3, 13, 1)

@@ -10,11 +10,11 @@ from tests.support.compare import values
 from wattledger.config import POWER
 from wattledger.operators import curves as curve_operators
 from wattledger.operators import prices as price_operators
-from wattledger.operators.effort import spread
 from wattledger.operators.fleet import for_each_plant
-from wattledger.plans import curves, model, plants, prices
+from wattledger.plans import curves, model, plants, prices, settlements
 from wattledger.plans.inputs import Inputs
 from wattledger.reports.plants import trailing_performance
+from wattledger.sources import mail
 
 
 @pytest.fixture
@@ -37,7 +37,31 @@ def test_all_legs_are_pivoted_in_one_shuffle(spark, sample_dir, plan):
     rows, legs = Inputs(spark, sample_dir).settlement_backlog
     text = plan(curve_operators.curves_per_file(rows, legs, POWER))
     assert sum("strip" in keys for keys in shuffle_keys(text)) == 1
-    assert "StringStartsWith(source_file,icecleared_power)" in text
+    assert text.count("StringStartsWith(source_file,icecleared_power)") == 1
+    assert len(re.findall("FileScan.*settlement_rows", text)) == 1
+
+
+@pytest.mark.parametrize("query", [settlements.peak_offpeak_pairs, settlements.curves_as_known])
+def test_quote_audits_scan_the_settlement_rows_twice(spark, sample_dir, plan, query):
+    assert len(re.findall("FileScan.*settlement_rows", plan(query(spark, sample_dir)))) == 2
+
+
+@pytest.mark.parametrize(
+    "query, store",
+    [(settlements.gas_upsert_preview, "gas_store"), (plants.report_upsert_preview, "daily_store")],
+)
+def test_a_preview_thins_the_store_before_it_is_shuffled(spark, sample_dir, plan, query, store):
+    above_the_scan = plan(query(spark, sample_dir)).split(f"{store}.parquet")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.rsplit("Exchange hash")[-1])
+
+
+def test_no_attachment_is_sorted_or_shuffled_to_find_the_newest(spark, sample_dir, plan, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data = Inputs(spark, sample_dir)
+    text = plan(mail.latest_attachments(data["mail_messages"], data["plants"]))
+    fetching, choosing = text.split("BroadcastExchange", 1)
+    assert "file_bytes" in fetching and not re.search("Sort|Exchange", fetching)
+    assert "file_bytes" not in choosing and "attachments" not in choosing
 
 
 def test_prices_are_parsed_once_and_reduced_before_the_shuffle(spark, sample_dir, plan):
@@ -75,6 +99,8 @@ def test_the_model_history_shuffles_the_curves_once(spark, sample_dir, plan, set
 def test_one_trade_date_and_five_curves_are_all_that_is_read(spark, sample_dir, plan):
     text = plan(model.model_input_sheet(spark, sample_dir))
     assert text.count("EqualTo(trade_date,2022-12-16)") == 2
+    assert "GreaterThanOrEqual(henry_hub_expiration,2022-12-01)" in text
+    assert "LessThanOrEqual(henry_hub_expiration,2022-12-31)" in text
     assert "algonquin" not in text and "zone_g" not in text
 
 
@@ -127,10 +153,3 @@ def test_a_crowded_desk_is_joined_whole_but_in_many_tasks(spark, task_sizes):
     assert values(found) == values(fleet.join(shared, "desk_id"))
     sizes = task_sizes(found)
     assert max(sizes) < sum(sizes) / 4
-
-
-def test_only_small_scans_are_spread(spark):
-    large = spark.range(10**12)
-    assert spread(large) is large
-    small = spread(spark.range(0, 100, 1, 1))
-    assert small.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -1,7 +1,9 @@
 """Reading workbooks, drop folders, mail, CSV and JSON. The damaged inputs are made up."""
 
 import datetime as dt
+import json
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -16,6 +18,7 @@ from tests.support.workbooks import (
     workbook,
 )
 from wattledger.config import GAS, MODEL_COLUMNS, POWER
+from wattledger.sinks.ledgers import read_quarantine
 from wattledger.sources import mail
 from wattledger.sources.curve_csv import rejected_csv_files, scan_curve_csv
 from wattledger.sources.drop_folder import DropFolder
@@ -105,6 +108,21 @@ def test_files_dropped_by_hand_keep_their_name_and_time(space):
     ]
 
 
+def test_shards_are_listed_in_bounded_batches_and_strays_are_reported(space, monkeypatch):
+    monkeypatch.setattr("wattledger.files._ENTRIES_PER_BATCH", 2)
+    inputs = local(space.path("inputs"))
+    listed = [f"desk_id=7/shard=a/{number}" for number in range(5)] + ["shard=b/5"]
+    strays = ["desk_id=7/old/d", "desk_id=7/x/y/z", "desk_id=x/e", "old/c", os.fsdecode(b"\xff")]
+    for name in listed + strays:
+        (inputs / name).parent.mkdir(parents=True, exist_ok=True)
+        (inputs / name).touch()
+    found = values(DropFolder(space).listing(space), "source_file", "desk_id")
+    assert found == [(str(number), 7 if number < 5 else 0) for number in range(6)]
+    reported = ["desk_id=7/old/d", "desk_id=7/x/y", "desk_id=x/e", "old/c", "\ufffd"]
+    misplaced = values(read_quarantine(space, "misplaced_files"), "path")
+    assert misplaced == [(f"inputs/{path}",) for path in reported]
+
+
 def test_delivered_files_come_back_exactly_whatever_their_name(spark, space, monkeypatch):
     monkeypatch.setattr("wattledger.files._BYTES_PER_BATCH", 4)
     names = ["", ".", "..", "../../x", "a\nb.c.gz", "_x:y", "ñ +%2F", "a@0000000000000001.b"]
@@ -125,7 +143,9 @@ def test_no_matching_file_gives_no_rows_with_the_same_schema(spark, space):
     assert nothing.schema == something.schema
 
 
-def test_the_newest_message_counts_even_without_an_attachment(spark, space):
+@pytest.mark.parametrize("at_once", [1, 100])
+def test_the_newest_message_counts_even_without_an_attachment(spark, space, monkeypatch, at_once):
+    monkeypatch.setattr(mail, "_IDS_PER_BROADCAST", at_once)
     messages = [
         message(9, None, b"undated"),
         message(1, "2023-01-02", b"tied"),
@@ -150,18 +170,42 @@ def answers(spark, bodies):
 def test_a_damaged_answer_gives_no_records_at_all(spark):
     start = '{"lmp": [{"rt_lmp": 1}'
     endings = ["", "]", "],}", "]} x", "]}}", "]}{}", ', {"rt_lmp": NaN}]}', '], "more": ']
+    endings += [']},"status":"ok"', "]},{}", "]}]", "]},{}]", ']},{"more":[1']
     bodies = [start + ending for ending in endings]
     bodies += [None, "", "null", "[]", f"[{start}]}}]", "{'lmp': []}", '{"LMP": []}', '{"lmp": {}}']
+    bodies += [f'{{"error":1}}}},{{"answer":{start}]}}']
     found = values(answers(spark, bodies), "response_id", "record_index", "rt_lmp", "reason")
     assert [row[:3] for row in found] == [(number, None, None) for number in range(len(bodies))]
     assert all(reason for *_, reason in found)
 
 
+def test_an_answer_is_valid_exactly_when_a_strict_json_reader_takes_it(spark):
+    def is_valid(body):
+        try:
+            return isinstance(json.loads(body, parse_constant=int)["lmp"], list)
+        except (ValueError, LookupError, TypeError):
+            return False
+
+    sound = '{"a": [1, {"b": "c"}], "lmp": [{"location": "A", "rt_lmp": -1.5e1}, {}, {}], "z": null}'
+    pieces = [*"{}[],:\"'\\ \n\t0.-+ex/", "", "", "null", "NaN", "{}", "]}", '"x":', ",{"]
+    draw, bodies = random.Random(0), []
+    for _ in range(4000):
+        body = sound
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randint(0, len(body))
+            body = body[:at] + draw.choice(pieces) + body[at + draw.randint(0, 2) :]
+        bodies.append(body)
+    refused = values(answers(spark, bodies).where("reason IS NOT NULL"), "response_id")
+    invalid = {body for body in bodies if not is_valid(body)}
+    assert {bodies[number] for (number,) in refused} == invalid
+    assert 0 < len(refused) < 3800
+
+
 def test_an_odd_field_or_element_reads_as_null(spark):
     elements = '{"rt_lmp": 5e-7, "location": " A"}, {"location": 5, "rt_lmp": "1"}'
     elements += ', {"rt_lmp": true}'
     expected = [(0, " A", Decimal("0.000001")), (1, None, None), (2, None, None), (3, None, None)]
-    for last in ("null", "7", '{"rt_lmp": 1e30, "date": {"a": [1]}}'):
+    for last in ("null", "7", json.dumps('{"rt_lmp": 3}'), '{"rt_lmp": 1e30, "date": {"a": [1]}}'):
         found = answers(spark, ['{"lmp": []}', f'{{"lmp": [{elements}, {last}]}}'])
         assert values(found, "record_index", "location_code", "rt_lmp") == expected
 
@@ -176,8 +220,10 @@ def test_a_csv_file_is_refused_for_its_first_fault(spark):
         line + b'""': "missing_key in line 2",
         line + b'k\n' + line + b'"k"': "repeated_key in line 3",
         line + b"\xff": "not UTF-8 text",
+        line + b'"k': "unclosed or stray quote in line 2",
+        line + b'"k"x': "unclosed or stray quote in line 2",
     }
-    rows = [drop_file(str(at), "2023-01-02", b"any\n" + body) for at, body in enumerate(bodies)]
+    rows = [drop_file(str(at), "2023-01-02", b'"\xff\n' + body) for at, body in enumerate(bodies)]
     lines = scan_curve_csv(table(spark, "drop_files", rows), GAS)
     expected = [(str(at), reason) for at, reason in enumerate(bodies.values()) if reason]
     assert values(rejected_csv_files(lines), "source_file", "reason") == expected

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from wattledger.config import GAS, MARKETS, POWER, Market
 from wattledger.jobs import curve_load, daily_report, database_sync, model_refresh
 from wattledger.jobs.curves_to_model import run_curves_to_model
+from wattledger.jobs.plant_reports import run_mail_to_report
 from wattledger.operators.curves import both_markets
 from wattledger.plans.catalog import QUERIES
 from wattledger.plans.inputs import Inputs
@@ -48,16 +49,16 @@ class Jobs:
     def __init__(self, space: Workspace, data: Inputs) -> None:
         self._space, self._data = space, data
 
-    def daily_report(self, fetch_prices: bool = False) -> None:
-        """Load each plant's newest mailed workbook, with recorded or freshly fetched prices."""
-        plants = self._data["plants"]
-        if fetch_prices:
-            feed = price_feed.PriceFeed.from_conf(self._space.spark)
-            answers = price_feed.fetch_answers(price_feed.fleet_locations(plants), feed)
-        else:
-            answers = self._data["price_responses"]
-        messages, seed = self._data["mail_messages"], self._seed("daily_store")
-        daily_report.report_from_mail(self._space, messages, answers, plants, seed)
+    def daily_report(self, fetch_prices: bool = False, to_database: bool = False) -> None:
+        """Load each plant's newest mailed workbook, and if asked send its rows to the database."""
+        daily_report.report_from_mail(self._space, *self._mail_inputs(fetch_prices))
+        if to_database:
+            batch = KeyedTable(self._space, daily_report.REPORT_TABLE).staged()
+            database_sync.store_report(Database.from_conf(self._space), batch)
+
+    def mail_to_report(self, fetch_prices: bool = False) -> None:
+        """Load each plant's newest mailed workbook, then rewrite its spreadsheet report."""
+        run_mail_to_report(self._space, *self._mail_inputs(fetch_prices))
 
     def backfill_report(self) -> None:
         """Load the backlog of revenue and generation rows into the daily report."""
@@ -81,6 +82,16 @@ class Jobs:
         """Load the hand-edited curve CSV files in the drop folders into a staging table."""
         curve_load.stage_curve_csv(self._space, market)
 
+    def upsert_csv(self, market: Market) -> None:
+        """Upsert the hand-edited curve CSV files, and export the table to be edited again."""
+        curve_load.upsert_curve_csv(self._curves(market))
+
+    def curves_to_database(self) -> None:
+        """Merge the waiting gas and power workbooks into the configured database."""
+        seeds = {market: self._curves(market).read() for market in MARKETS}
+        database = Database.from_conf(self._space)
+        database_sync.upsert_waiting_workbooks(self._space, database, self._data.legs, seeds)
+
     def refresh_model(self, trade_date: dt.date, from_database: bool = False) -> None:
         """Publish one trade date to the models, from the workspace's curves or the database's."""
         if from_database:
@@ -94,7 +105,7 @@ class Jobs:
         model_refresh.export_sheets(self._space, model_columns(self._data.legs))
 
     def sync_database(self) -> None:
-        """Upsert the daily report and both curve tables into the configured database."""
+        """Copy the whole report and both curve tables to the database, to fill or repair it."""
         database = Database.from_conf(self._space)
         report = KeyedTable(self._space, daily_report.REPORT_TABLE, self._seed("daily_store"))
         database_sync.store_report(database, report.read())
@@ -107,13 +118,13 @@ class Jobs:
 
     def stream_curves(self, market: Market) -> None:
         """Upsert the new files of settlement_rows into one market's curve table."""
-        rows = self._data.stream("settlement_rows")
-        settlement_streams.upsert_settlement_rows(self._curves(market), rows, self._data.legs)
+        data, rows = self._data, self._data.stream("settlement_rows")
+        settlement_streams.upsert_settlement_rows(self._curves(market), rows, data.legs, data)
 
     def stream_quotes(self) -> None:
         """Bring the board of newest quotes up to date with settlement_rows."""
         rows = self._data.stream("settlement_rows")
-        settlement_streams.track_latest_quotes(self._space, rows, self._data.legs)
+        settlement_streams.track_latest_quotes(self._space, rows, self._data.legs, self._data)
 
     def stream_reports(self) -> None:
         """Upsert every new message of mail_messages into the daily report."""
@@ -139,6 +150,16 @@ class Jobs:
         """Bring the price spike alerts up to date with price_records."""
         price_streams.track_spike_alerts(self._space, self._data.stream("price_records"), threshold)
 
+    def _mail_inputs(self, fetch_prices: bool) -> tuple[DataFrame | None, ...]:
+        """The messages, the recorded or freshly fetched answers, the plants and the report's seed."""
+        plants = self._data["plants"]
+        if fetch_prices:
+            feed = price_feed.PriceFeed.from_conf(self._space.spark)
+            answers = price_feed.fetch_answers(price_feed.fleet_locations(plants), feed)
+        else:
+            answers = self._data["price_responses"]
+        return self._data["mail_messages"], answers, plants, self._seed("daily_store")
+
     def _curves(self, market: Market) -> curve_load.CurveTable:
         return curve_load.CurveTable(self._space, market, self._seed(market.table))
 

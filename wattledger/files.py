@@ -7,6 +7,9 @@ Every ``path`` is relative to the workspace, and every task can safely be run tw
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+import os
 import posixpath
 import re
 import uuid
@@ -23,44 +26,43 @@ from wattledger.storage import Workspace
 
 LISTING = schema(path=TEXT, size_bytes=LONG, written_at=INSTANT)
 
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 _BYTES_PER_TASK = 128 << 20
 _COST_OF_OPENING = 64 << 10
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def list_files(space: Workspace, folder: str) -> DataFrame:
-    """The files in ``folder`` and its direct subfolders, except names that start with a dot."""
+def list_files(space: Workspace, folder: str, levels: int) -> DataFrame:
+    """The entries of ``folder``, ``levels`` deep, except names that start with a dot.
+
+    The folders of a level are opened in parallel. What cannot be read as a file has no size: a
+    folder that lies deeper still, or an entry whose name is not UTF-8.
+    """
     location, arrow_schema = space.root, to_arrow_schema(LISTING)
 
     def open_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pass files on, and replace each folder, which has no size, by its entries."""
+        """Replace each folder, which has no time, by its entries, and pass the rest on."""
         filesystem, root = resolve(location)
         for batch in batches:
-            is_file = batch["size_bytes"].is_valid()
-            yield batch.filter(is_file).cast(arrow_schema)
-            for path in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
-                inside = pafs.FileSelector(f"{root}/{path}", allow_not_found=True)
-                entries = [
-                    {
-                        "path": f"{path}/{entry.base_name}",
-                        "size_bytes": entry.size if entry.is_file else None,
-                        "written_at": entry.mtime,
-                    }
-                    for entry in filesystem.get_file_info(inside)
-                    if not entry.base_name.startswith(".")
-                ]
-                yield pa.RecordBatch.from_pylist(entries, arrow_schema)
+            yield batch.filter(batch["written_at"].is_valid()).cast(arrow_schema)
+            for path in batch["path"].filter(batch["written_at"].is_null()).to_pylist():
+                entries = (
+                    (f"{path}/{name}", size, moment)
+                    for name, size, moment in _entries(filesystem, f"{root}/{path}")
+                    if not name.startswith(".")
+                )
+                for some in itertools.batched(entries, _ENTRIES_PER_BATCH):
+                    yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
     top = space.spark.sql(
         "SELECT ? AS path, bigint(NULL) AS size_bytes, timestamp(NULL) AS written_at", [folder]
     )
-    return (
-        top.mapInArrow(open_folders, LISTING)
-        .repartition(space.spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(open_folders, LISTING)
-        .where("size_bytes IS NOT NULL")
-    )
+    listing = top.mapInArrow(open_folders, LISTING)
+    for _ in range(levels - 1):
+        dealt = listing.repartition(space.spark.sparkContext.defaultParallelism, "path")
+        listing = dealt.mapInArrow(open_folders, LISTING)
+    return listing
 
 
 def with_bytes(space: Workspace, listing: DataFrame) -> DataFrame:
@@ -116,6 +118,22 @@ def resolve(location: str) -> tuple[pafs.FileSystem, str]:
     return filesystem, bucket.rstrip("/") + path
 
 
+def _entries(filesystem: pafs.FileSystem, folder: str) -> Iterator[tuple]:
+    """The name, size and time of what a folder holds. A mounted folder is read as a stream."""
+    if not isinstance(filesystem, pafs.LocalFileSystem):
+        for entry in filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
+            yield entry.base_name, *((entry.size, entry.mtime) if entry.is_file else (None, None))
+    elif os.path.isdir(folder):
+        for entry in os.scandir(folder.encode()):
+            name = entry.name.decode(errors="replace")
+            if name.encode() != entry.name or not (entry.is_file() or entry.is_dir()):
+                yield name, None, dt.datetime.now(dt.UTC)
+            elif entry.is_dir():
+                yield name, None, None
+            else:
+                yield name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+
+
 def _apply(space: Workspace, rows: DataFrame, action: Callable, argument: str) -> DataFrame:
     """``rows`` without ``argument``; evaluating them runs ``action`` on each that has a path."""
     location = space.root

@@ -28,9 +28,11 @@ def refresh_model(
     model_columns: Mapping[str, str] = MODEL_COLUMNS,
 ) -> DataFrame:
     """Publish one trade date, keep a snapshot of the refreshed models, and return the new cells."""
-    quarantine(space, "model_dates", model.refused_dates(curves, trade_date), DESK_DATE)
-    inputs = model.model_inputs(curves, model_columns, trade_date)
-    cells = KeyedTable(space, model_store.MODEL_INPUTS).stage(inputs)
+    with scratch_space(space.spark) as scratch:
+        expiries = scratch.materialize(model.expiry_lookup(curves, trade_date))
+        quarantine(space, "model_dates", model.refused_dates(expiries), DESK_DATE)
+        inputs = model.model_inputs(curves, model_columns, trade_date, expiries)
+        cells = KeyedTable(space, model_store.MODEL_INPUTS).stage(inputs)
     model_store.publish(space, cells)
     model_store.take_snapshot(space, trade_date)
     return cells
@@ -43,7 +45,7 @@ def replay_history(
 
     Returns every published cell, stale ones included.
     """
-    quarantine(space, "model_dates", model.refused_dates(curves), DESK_DATE)
+    quarantine(space, "model_dates", model.refused_dates(model.expiry_lookup(curves)), DESK_DATE)
     with scratch_space(space.spark) as scratch:
         cells = scratch.materialize(model.last_writes(model.model_inputs(curves, model_columns)))
         model_store.publish(space, cells)

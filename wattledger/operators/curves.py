@@ -12,7 +12,7 @@ from wattledger.functions.calendar import next_month_start
 from wattledger.functions.parsing import composite_key, parse_date
 from wattledger.operators.intervals import FILE_ORDER
 from wattledger.operators.latest import latest_row, on_latest_date
-from wattledger.operators.quotes import SETTLEMENT_FILE, is_file_of, leg_rows
+from wattledger.operators.quotes import SETTLEMENT_FILE, is_file_of, with_trade_date
 
 DESK_DATE = ("desk_id", "trade_date")
 CURVE_KEY = (*DESK_DATE, "strip")
@@ -25,24 +25,38 @@ def curves_per_file(rows: DataFrame, legs: DataFrame, market: Market) -> DataFra
     One aggregate does the work of a chain of full outer joins, one per leg. Picking a price in an
     aggregate would hide a repeated contract, so faults are counted alongside and named in
     ``reason``, which is null for a sound row.
+
+    The rows are read once and pivoted by the text of their dates. Those are parsed and filled on
+    the far fewer wide rows, and different spellings of a date then merge within their file.
     """
-    own_legs = legs.where(F.col("market") == market.name)
-    kept = leg_rows(rows.where(is_file_of(market)), own_legs)
-    is_leg = {leg: F.col("leg") == leg for leg in market.legs}
-    values = [F.max(F.when(is_leg[leg], F.col("price"))).alias(leg) for leg in market.legs]
-    most_repeats = F.array_max(F.array(*(F.count_if(match) for match in is_leg.values())))
+    pair, leg = ["hub", "product"], F.col("leg")
+    own_legs = legs.where(F.col("market") == market.name).select(*pair, "leg")
+    kept = rows.where(is_file_of(market)).join(own_legs, pair, "left")
+    values = {name: F.max(F.when(leg == name, F.col("price"))) for name in market.legs}
+    counts = {f"{name}_rows": F.count_if(leg == name) for name in market.legs}
     reason = (
         F.when(F.col("trade_date").isNull(), "unreadable trade date")
         .when(F.col("strip").isNull(), "unreadable strip")
-        .when(most_repeats > 1, "repeated contract")
+        .when(F.array_max(F.array(*map(F.sum, counts))) > 1, "repeated contract")
     )
     for name in market.expiration_columns:
-        text = F.when(is_leg[market.expiring_leg], F.col("expiration_text"))
+        text = F.when(leg == market.expiring_leg, F.col("expiration_text"))
         kept = kept.withColumn(name, parse_date(text))
-        values.append(F.max(name).alias(name))
-        reason = reason.when(F.count(text) > F.count(name), "unreadable expiration date")
-    return kept.groupBy(*SETTLEMENT_FILE, "trade_date", "strip").agg(
-        *values, reason.alias("reason")
+        values[name], counts[f"{name}_faults"] = F.max(name), F.count(text) - F.count(name)
+        reason = reason.when(F.sum(f"{name}_faults") > 0, "unreadable expiration date")
+    # Rows of no leg stay, as one group, because a blank trade date may stand for theirs.
+    kept = kept.withColumns(
+        {"is_kept": leg.isNotNull(), "strip_text": F.when(leg.isNotNull(), F.col("strip_text"))}
+    )
+    by_spelling = kept.groupBy(*SETTLEMENT_FILE, "trade_date_text", "strip_text", "is_kept").agg(
+        F.min("row_index").alias("first_row"),
+        *(measure.alias(name) for name, measure in (values | counts).items()),
+    )
+    return (
+        with_trade_date(by_spelling)
+        .where("is_kept")
+        .groupBy(*SETTLEMENT_FILE, "trade_date", parse_date(F.col("strip_text")).alias("strip"))
+        .agg(*(F.max(name).alias(name) for name in values), reason.alias("reason"))
     )
 
 

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark cuts a Parquet file only between row groups, and by default not below a smallest split.
-ROW_GROUP_BYTES = 128 << 20
-SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new ``columns`` so that each is evaluated once per row.
@@ -20,17 +16,6 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def spread(scan: DataFrame, piece_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has too few pieces to occupy half of them.
-
-    One compressed row group can hold minutes of decoding. A large scan is returned unshuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_narrow = size // piece_bytes < cores / 2 and len(scan.inputFiles()) <= cores / 2
-    return scan.repartition(cores) if is_narrow else scan
-
-
 def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply. Going by size, Spark would merge their tasks."""
     spark = rows.sparkSession

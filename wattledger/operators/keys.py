@@ -35,6 +35,25 @@ def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
         raise KeyViolation(f"{offender.problem}: {values}")
 
 
+def touched_by(stored: DataFrame, batch: DataFrame, entity: str, date: str) -> DataFrame:
+    """The stored rows whose ``entity`` and ``date`` occur together in the batch.
+
+    The batch's dates, which the calendar bounds, are broadcast to drop most history unshuffled.
+    """
+    on_its_dates = stored.join(F.broadcast(batch.select(date).distinct()), date, "left_semi")
+    return on_its_dates.join(batch.select(entity, date).distinct(), [entity, date], "left_semi")
+
+
+def with_change_kind(
+    merged: DataFrame, batch: DataFrame, before: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Add whether upserting ``batch`` into ``before`` has inserted, replaced or kept each row."""
+    stored_keys = before.select(*keys, F.lit("replaced").alias("change_kind"))
+    changes = batch.select(*keys).join(stored_keys, list(keys), "left")
+    kinds = merged.join(changes.fillna({"change_kind": "inserted"}), list(keys), "left")
+    return kinds.fillna({"change_kind": "kept"})
+
+
 def upsert_rows(
     stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:

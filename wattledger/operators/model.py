@@ -42,7 +42,7 @@ def with_expiry(rows: DataFrame, curves: DataFrame) -> DataFrame:
 def expiry_lookup(curves: DataFrame, trade_date: dt.date | None = None) -> DataFrame:
     """For each desk and stored trade date, or just one: its expiry and first forward strip."""
     dates = _on(curves, trade_date).select(*DESK_DATE).distinct()
-    return with_expiry(dates, curves).select(
+    return with_expiry(dates, _expiring_around(curves, trade_date)).select(
         *DESK_DATE,
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         "expiry",
@@ -51,9 +51,9 @@ def expiry_lookup(curves: DataFrame, trade_date: dt.date | None = None) -> DataF
     )
 
 
-def refused_dates(curves: DataFrame, trade_date: dt.date | None = None) -> DataFrame:
-    """The desks and trade dates for which the roll cannot be decided, with a ``reason``."""
-    undecided = expiry_lookup(curves, trade_date).where("expiry IS NULL")
+def refused_dates(expiries: DataFrame) -> DataFrame:
+    """The desks and dates of ``expiry_lookup`` whose roll cannot be decided, with a ``reason``."""
+    undecided = expiries.where("expiry IS NULL")
     reason = F.lit("no Henry Hub expiry in the month of the trade date")
     return undecided.select(*DESK_DATE, reason.alias("reason"))
 
@@ -62,15 +62,20 @@ def model_inputs(
     curves: DataFrame,
     model_columns: Mapping[str, str] = MODEL_COLUMNS,
     trade_date: dt.date | None = None,
+    expiries: DataFrame | None = None,
 ) -> DataFrame:
     """The cells that one trade date, or every stored one, gives to each desk's model.
 
     The n-th forward strip goes to the n-th row of its curve's column, even without a price. After
     expiry the first Henry Hub cell is left out and the others stay where they are. A date without
-    an expiry gives nothing.
+    an expiry gives nothing. A caller that has the ``expiry_lookup`` passes it as ``expiries``.
     """
-    decided = with_expiry(_on(curves, trade_date), curves).where("expiry IS NOT NULL")
-    slots = forward_slots(decided, "trade_month")
+    rows = _on(curves, trade_date)
+    if expiries is None:
+        decided = with_expiry(rows, _expiring_around(curves, trade_date))
+        slots = forward_slots(decided.where("expiry IS NOT NULL"), "trade_month")
+    else:
+        slots = forward_slots(rows.join(expiries.where("expiry IS NOT NULL"), list(DESK_DATE)))
     has_expired = F.col("rolled") & (F.col("leg") == GAS.expiring_leg) & (F.col("slot") == 1)
     letters = [F.when(F.col("leg") == leg, letter) for leg, letter in model_columns.items()]
     sheet_row = (F.col("slot") + MODEL_HEADER_ROWS).cast("string")
@@ -133,3 +138,11 @@ def snapshot_history(inputs: DataFrame) -> DataFrame:
 
 def _on(curves: DataFrame, trade_date: dt.date | None) -> DataFrame:
     return curves if trade_date is None else curves.where(F.col("trade_date") == trade_date)
+
+
+def _expiring_around(curves: DataFrame, trade_date: dt.date | None) -> DataFrame:
+    """For a single trade date, only the contracts that expire in its month need to be read."""
+    if trade_date is None:
+        return curves
+    day = F.lit(trade_date)
+    return curves.where(F.col("henry_hub_expiration").between(month_start(day), F.last_day(day)))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.config import MARKETS, OFF_PEAK_PRODUCT, OFF_PEAK_SUFFIX, PEAK_PRODUCT, Market
 from wattledger.functions.measures import difference
 from wattledger.functions.parsing import parse_date
-from wattledger.operators.effort import SMALLEST_SPLIT_BYTES, spread, with_parsed
+from wattledger.operators.effort import with_parsed
 
 # Desks receive files of the same name, and a corrected file comes under its old name.
 SETTLEMENT_FILE = ("desk_id", "source_file", "modified_at")
@@ -26,36 +28,45 @@ def file_market() -> Column:
     return F.coalesce(*(F.when(is_file_of(market), market.name) for market in MARKETS))
 
 
-def first_trade_dates(rows: DataFrame) -> DataFrame:
-    """The first readable trade date of each file that has one."""
-    spellings = rows.groupBy(*SETTLEMENT_FILE, "trade_date_text").agg(
-        F.min("row_index").alias("row_index")
-    )
-    trade_date = parse_date(F.col("trade_date_text"))
-    readable_at = F.when(trade_date.isNotNull(), F.col("row_index"))
-    return spellings.groupBy(*SETTLEMENT_FILE).agg(
-        F.min_by(trade_date, readable_at).alias("trade_date")
+def with_trade_date(groups: DataFrame) -> DataFrame:
+    """Add ``trade_date`` to groups of a file's rows that share a ``trade_date_text``.
+
+    Unreadable text gives null. A blank stands for the file's first readable date by ``first_row``.
+    """
+    text = F.col("trade_date_text")
+    readable_at = F.when(F.col("stated").isNotNull(), F.col("first_row"))
+    first = F.min_by("stated", readable_at).over(Window.partitionBy(*SETTLEMENT_FILE))
+    return (
+        groups.withColumn("stated", parse_date(text))
+        .withColumn("trade_date", F.when(text.isNull(), first).otherwise(F.col("stated")))
+        .drop("stated", "first_row")
     )
 
 
-def with_dates(rows: DataFrame, whole_files: DataFrame) -> DataFrame:
-    """Add ``trade_date`` and ``strip`` to a selection of the rows of ``whole_files``.
+def blank_date_rows(rows: DataFrame) -> DataFrame:
+    """The rows of whole files that have no trade date, with the ``trade_date`` that they take.
 
-    Unreadable text gives null. A blank trade date stands for the first readable one of its file.
-    Only the few blank rows are joined to find it; the rest are not shuffled.
+    Only they are shuffled as they are. The others shrink to one row per file and spelling.
     """
+    spelling, is_blank = [*SETTLEMENT_FILE, "trade_date_text"], F.isnull("trade_date_text")
+    details = [F.when(is_blank, F.col(name)).alias(name) for name in rows.drop(*spelling).columns]
+    groups = rows.groupBy(*spelling, *details).agg(F.min("row_index").alias("first_row"))
+    return with_trade_date(groups).where(is_blank)
+
+
+def with_dates(rows: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``trade_date`` and ``strip`` to what ``select`` keeps of the rows of whole files."""
     text, strip = F.col("trade_date_text"), parse_date(F.col("strip_text"))
-    stated = with_parsed(rows.where(text.isNotNull()), trade_date=parse_date(text), strip=strip)
-    blank = with_parsed(rows.where(text.isNull()), strip=strip)
-    filled = blank.join(first_trade_dates(whole_files), list(SETTLEMENT_FILE), "left")
-    return stated.unionByName(filled)
+    stated = select(rows.where(text.isNotNull()))
+    return with_parsed(stated, trade_date=parse_date(text), strip=strip).unionByName(
+        with_parsed(select(blank_date_rows(rows)), strip=strip)
+    )
 
 
 def leg_rows(rows: DataFrame, legs: DataFrame) -> DataFrame:
     """The dated rows whose hub and product exactly match a leg, with its ``leg`` and ``market``."""
     pair = ["hub", "product"]
-    matched = spread(rows, SMALLEST_SPLIT_BYTES).join(legs.select(*pair, "leg", "market"), pair)
-    return with_dates(matched, rows)
+    return with_dates(rows, lambda some: some.join(legs.select(*pair, "leg", "market"), pair))
 
 
 def leg_quotes(rows: DataFrame, legs: DataFrame) -> DataFrame:
@@ -73,13 +84,13 @@ def peak_offpeak_pairs(rows: DataFrame) -> DataFrame:
     is_on_peak = product == PEAK_PRODUCT
     is_off_peak = (product == OFF_PEAK_PRODUCT) & hub.endswith(OFF_PEAK_SUFFIX)
     base_hub = F.when(is_on_peak, hub).otherwise(F.left(hub, F.length(hub) - len(OFF_PEAK_SUFFIX)))
-    blocks = spread(rows, SMALLEST_SPLIT_BYTES).where(hub.isNotNull() & (is_on_peak | is_off_peak))
+    is_block = hub.isNotNull() & (is_on_peak | is_off_peak)
 
-    def latest_price(is_block: Column) -> Column:
-        return F.max(F.when(is_block, F.struct(*QUOTE_ORDER, "price")))["price"]
+    def latest_price(is_wanted: Column) -> Column:
+        return F.max(F.when(is_wanted, F.struct(*QUOTE_ORDER, "price")))["price"]
 
     return (
-        _quotes(with_dates(blocks, rows))
+        _quotes(with_dates(rows, lambda some: some.where(is_block)))
         .groupBy("desk_id", base_hub.alias("base_hub"), "trade_date", "strip")
         .agg(latest_price(is_on_peak).alias("on_peak"), latest_price(~is_on_peak).alias("off_peak"))
         .withColumn("peak_premium", difference("on_peak", "off_peak"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import daily_report as jobs
 from wattledger.jobs import database_sync
+from wattledger.jobs.plant_reports import run_mail_to_report
 from wattledger.learning.clusters import cluster_plants
 from wattledger.learning.forecasts import forecast_generation
 from wattledger.operators.daily import backlog_days, backlog_report
-from wattledger.operators.effort import spread
+from wattledger.operators.effort import before_fan_out
 from wattledger.operators.intervals import with_daily_peak
 from wattledger.plans.inputs import Inputs
 from wattledger.quality import sheets as checks
+from wattledger.quality.report import preview_report_upsert
 from wattledger.reports import plants as reports
 from wattledger.reports import valuation
 from wattledger.schemas import DAILY_REPORT
@@ -40,6 +44,20 @@ def daily_report_from_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mail_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every plant's spreadsheet report, after loading its newest mailed workbook."""
+    data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "plant_reports")
+    return run_mail_to_report(
+        space, data["mail_messages"], data["price_responses"], data["plants"], data["daily_store"]
+    )
+
+
+def report_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the backlog would insert, change and erase in the report. No table changes."""
+    batch = Workspace.fresh(spark, "report_preview").materialize(daily_report(spark, data_dir))
+    return preview_report_upsert(batch, Inputs(spark, data_dir)["daily_store"])
+
+
 def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after loading the backlog of overlapping workbooks."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "daily_report")
@@ -77,9 +95,10 @@ def latest_mail_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both sheets of every mailed workbook; unreadable attachments are listed."""
-    attachments = mail.first_attachments(spread(Inputs(spark, data_dir)["mail_messages"]))
+    attachments = mail.first_attachments(Inputs(spark, data_dir)["mail_messages"])
     space = Workspace.fresh(spark, "mail")
-    scan = scan_workbooks(attachments.select("message_id", "file_bytes"), PLANT_SHEETS)
+    workbooks = before_fan_out(attachments.select("message_id", "file_bytes"), "message_id")
+    scan = scan_workbooks(workbooks, PLANT_SHEETS)
     return quarantine(space, "messages", space.materialize(scan), ["message_id"])
 
 
@@ -172,6 +191,15 @@ def forward_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.revenue_outlook(data["daily_store"], data["plants"], data["power_store"])
 
 
+def forward_revenue_at_risk(
+    spark: SparkSession, data_dir: str, tail_share: Decimal = valuation.TAIL_SHARE
+) -> DataFrame:
+    """How much of each desk's expected forward revenue one bad settlement could cost."""
+    data = Inputs(spark, data_dir)
+    tables = data["daily_store"], data["plants"], data["power_store"]
+    return valuation.revenue_at_risk(*tables, tail_share)
+
+
 def plant_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four peer groups of plants by the shape of their average day."""
     return cluster_plants(Workspace.fresh(spark, "clusters"), Inputs(spark, data_dir).generation)

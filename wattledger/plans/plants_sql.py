@@ -67,6 +67,45 @@ SELECT *, 'inserted' AS change_kind FROM batch ANTI JOIN daily_store USING (plan
 UNION ALL SELECT *, 'replaced' FROM batch SEMI JOIN daily_store USING (plant_id, report_date)
 UNION ALL SELECT *, 'kept' FROM daily_store ANTI JOIN batch USING (plant_id, report_date)"""
 
+_EXACT_MEASURES = ("gen_revenue", "gen_mw", "gen_mw_max", "lmp_min", "lmp_max")
+_ROUNDED_MEASURES = ("lmp_realized", "basis")
+_DIFFERS = " OR ".join(
+    [f"b.{name} IS DISTINCT FROM s.{name}" for name in _EXACT_MEASURES]
+    + [f"(b.{name} IS NULL) <> (s.{name} IS NULL)" for name in _ROUNDED_MEASURES]
+    + [f"coalesce(abs(b.{name} - s.{name}), 0) > 1e-6" for name in _ROUNDED_MEASURES]
+)
+_ERASED = " + ".join(
+    f"count(s.{name}) FILTER (b.{name} IS NULL)" for name in _EXACT_MEASURES + _ROUNDED_MEASURES
+)
+
+REPORT_UPSERT_PREVIEW = f"""
+WITH {_NEW_REPORT_ROWS},
+rest AS (
+    SELECT plant_id, {month("report_date")} AS report_month, count(*) AS days
+    FROM daily_store ANTI JOIN batch USING (plant_id, report_date) GROUP BY ALL),
+compared AS (
+    SELECT plant_id, {month("report_date")} AS report_month,
+        count(*) - count(s.plant_id) AS inserted,
+        count(s.plant_id) FILTER ({_DIFFERS}) AS updated, count(s.plant_id) AS matched,
+        {_ERASED} AS erased_values,
+        sum(coalesce(b.gen_revenue, 0)) - sum(coalesce(s.gen_revenue, 0)) AS revenue_change
+    FROM batch b LEFT JOIN daily_store s USING (plant_id, report_date) GROUP BY 1, 2)
+SELECT plant_id, report_month, inserted, updated, matched - updated AS unchanged,
+    coalesce(days, 0) AS untouched, erased_values, revenue_change
+FROM compared LEFT JOIN rest USING (plant_id, report_month)"""
+
+REPORT_LINES = f"""
+WITH days AS (SELECT {month("report_date")} AS report_month, * FROM daily_store)
+SELECT plant_id, report_month,
+    row_number() OVER (PARTITION BY plant_id, report_month ORDER BY report_date) AS line_number,
+    * EXCLUDE (plant_id, report_month)
+FROM days
+UNION ALL
+SELECT plant_id, report_month, count(*) + 1, NULL, coalesce(sum(gen_revenue), 0),
+    coalesce(sum(gen_mw), 0), max(gen_mw_max), min(lmp_min),
+    {quotient("coalesce(sum(gen_revenue), 0)", "sum(gen_mw)")}, max(lmp_max), avg(basis)
+FROM days GROUP BY plant_id, report_month"""
+
 MONTHLY_REVENUE = f"""
 WITH {REVENUE}
 SELECT plant_id, {month("report_date")} AS report_month,
@@ -251,3 +290,30 @@ SELECT plant_id, strip, trade_date, daily_mw * day(last_day(strip)) AS expected_
     expected_mw * expected_price AS expected_revenue
 FROM plants JOIN usual USING (plant_id) JOIN newest USING (desk_id) JOIN strip_hours USING (strip)
 WHERE hub_code = 'HB_HOUSTON'"""
+
+FORWARD_REVENUE_AT_RISK = f"""
+WITH {NEWEST_HOUSTON}, {STRIP_HOURS},
+positions AS (SELECT o.*, desk_id FROM ({FORWARD_REVENUE_OUTLOOK}) o JOIN plants USING (plant_id)),
+blends AS (
+    SELECT desk_id, trade_date, strip,
+        (houston_hub_on_peak_rt * peak_hours + houston_hub_off_peak_rt * off_peak_hours)
+            / (peak_hours + off_peak_hours) AS blend
+    FROM power_store JOIN strip_hours USING (strip)),
+dates AS (SELECT DISTINCT desk_id, trade_date FROM power_store),
+steps AS (
+    SELECT t.desk_id, t.trade_date AS today, max(p.trade_date) AS earlier
+    FROM dates t JOIN dates p ON p.desk_id = t.desk_id AND p.trade_date < t.trade_date GROUP BY ALL),
+losses AS (
+    SELECT s.desk_id, today, sum(expected_mw * coalesce(a.blend - b.blend, 0)) AS loss
+    FROM steps s JOIN positions p USING (desk_id)
+    LEFT JOIN blends a ON (a.desk_id, a.strip, a.trade_date) = (s.desk_id, p.strip, earlier)
+    LEFT JOIN blends b ON (b.desk_id, b.strip, b.trade_date) = (s.desk_id, p.strip, today)
+    GROUP BY ALL),
+tails AS (
+    SELECT desk_id, count(*) AS scenarios,
+        list(loss ORDER BY loss DESC)[:(count(*) + 19) // 20] AS worst
+    FROM losses GROUP BY desk_id)
+SELECT desk_id, count(DISTINCT plant_id) AS plant_count, scenarios,
+    sum(expected_revenue) AS expected_revenue, worst[-1] AS value_at_risk,
+    list_avg(worst) AS expected_shortfall
+FROM positions JOIN tails USING (desk_id) GROUP BY desk_id, scenarios, worst"""

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.config import GAS, POWER, Market
-from wattledger.jobs import curve_load
+from wattledger.config import GAS, MARKETS, POWER, Market
+from wattledger.jobs import curve_load, database_sync
 from wattledger.jobs.archive import clear_drop_folders
 from wattledger.jobs.curve_load import CurveTable
 from wattledger.learning.anomalies import score_settlements
@@ -17,6 +17,7 @@ from wattledger.plans.inputs import Inputs
 from wattledger.quality import settlements as checks
 from wattledger.schemas import TABLES, curve_schema
 from wattledger.sinks.ledgers import quarantine
+from wattledger.sources.database import Database
 from wattledger.sources.drop_folder import DropFolder
 from wattledger.storage import Workspace
 from wattledger.streaming import settlements as streams
@@ -66,13 +67,13 @@ def stream_power_curve_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power curves after streaming the backlog of settlement files into them."""
     data = Inputs(spark, data_dir)
     rows = data.stream("settlement_rows")
-    return streams.upsert_settlement_rows(_table(data, POWER), rows, data.legs)
+    return streams.upsert_settlement_rows(_table(data, POWER), rows, data.legs, data)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every contract's newest price, after streaming the settlement files."""
     data, space = Inputs(spark, data_dir), Workspace.fresh(spark, "quote_board")
-    return streams.track_latest_quotes(space, data.stream("settlement_rows"), data.legs)
+    return streams.track_latest_quotes(space, data.stream("settlement_rows"), data.legs, data)
 
 
 def stream_drop_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,22 @@ def gas_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _key_first(staged.drop("modified_at"), "source_file", "primary_key")
 
 
+def gas_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gas curves after taking in the hand-edited CSV files, exported to be edited again."""
+    data = Inputs(spark, data_dir)
+    return curve_load.upsert_curve_csv(_table(data, GAS, data.with_drop_folders("csv_upsert")))
+
+
+def database_curve_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database's curves after merging the waiting workbooks, with what happened to each row."""
+    data = Inputs(spark, data_dir)
+    space = data.with_drop_folders("database_curves")
+    seeds = {market: data[market.table] for market in MARKETS}
+    rows = database_sync.upsert_waiting_workbooks(space, Database.from_conf(space), data.legs, seeds)
+    last = ("primary_key", "change_kind")
+    return rows.select(*rows.drop(*last).columns, *last)
+
+
 def drop_folder_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every file when the drop folders were cleared."""
     data = Inputs(spark, data_dir)

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from wattledger.config import Market
 from wattledger.operators.curves import CONTRACT, CURVE_KEY, DESK_DATE
 from wattledger.operators.intervals import FILE_ORDER
-from wattledger.operators.keys import key_problems
+from wattledger.operators.keys import key_problems, touched_by
 from wattledger.operators.latest import latest_delivery, latest_row
-from wattledger.operators.quotes import QUOTE_ORDER, file_market, leg_quotes, leg_rows, with_dates
+from wattledger.operators.quotes import (
+    QUOTE_ORDER,
+    blank_date_rows,
+    file_market,
+    leg_quotes,
+    leg_rows,
+)
 
 # 2^14 sketch buckets give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -30,8 +36,7 @@ def staging_key_problems(rows: DataFrame, legs: DataFrame) -> DataFrame:
 
 def filled_trade_dates(rows: DataFrame) -> DataFrame:
     """Per file with blank trade dates: how many, and the date that they take, null without one."""
-    blank = with_dates(rows.where("trade_date_text IS NULL"), rows)
-    return blank.groupBy("source_file", "desk_id", "trade_date").agg(
+    return blank_date_rows(rows).groupBy("source_file", "desk_id", "trade_date").agg(
         F.count("*").alias("blank_rows"), F.min("row_index").alias("first_row")
     )
 
@@ -104,9 +109,10 @@ def preview_upsert(batch: DataFrame, store: DataFrame, market: Market) -> DataFr
     old, new = F.col("old"), F.col("new")
     in_both = old.isNotNull() & new.isNotNull()
     erased = sum((old[leg].isNotNull() & new[leg].isNull()).cast("long") for leg in market.legs)
+    touched = touched_by(store, batch, "desk_id", "trade_date")
     return (
         batch.select(*CURVE_KEY, values.alias("new"))
-        .join(store.select(*CURVE_KEY, values.alias("old")), list(CURVE_KEY), "full")
+        .join(touched.select(*CURVE_KEY, values.alias("old")), list(CURVE_KEY), "full")
         .groupBy(*DESK_DATE)
         .agg(
             F.count_if(old.isNull()).alias("inserted"),
@@ -115,7 +121,6 @@ def preview_upsert(batch: DataFrame, store: DataFrame, market: Market) -> DataFr
             F.count_if(new.isNull()).alias("untouched"),
             F.sum(F.when(in_both, erased).otherwise(0)).alias("erased_prices"),
         )
-        .where("inserted + updated + unchanged > 0")
     )
 
 

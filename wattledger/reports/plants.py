@@ -14,6 +14,24 @@ from wattledger.operators.prices import NODE_AND_HUB, clock_hour_prices
 from wattledger.operators.quantiles import approximate_percentiles
 from wattledger.operators.runs import find_runs
 from wattledger.operators.trailing import with_trailing
+from wattledger.schemas import DAILY_REPORT, DATE, LONG, TOTAL, schema
+
+# Each measure of the daily report, with the column of ``month_to_date`` that sums it up.
+REPORT_MEASURES = {
+    "gen_revenue": "mtd_revenue",
+    "gen_mw": "mtd_mw",
+    "gen_mw_max": "mtd_mw_max",
+    "lmp_min": "mtd_lmp_min",
+    "lmp_realized": "mtd_realized",
+    "lmp_max": "mtd_lmp_max",
+    "basis": "mtd_basis",
+}
+
+REPORT_LINES = schema(
+    schema(plant_id=LONG, report_month=DATE, line_number=LONG, report_date=DATE),
+    schema(gen_revenue=TOTAL, gen_mw=TOTAL),
+    DAILY_REPORT[4:],
+)
 
 
 def month_to_date(report: DataFrame) -> DataFrame:
@@ -33,6 +51,21 @@ def month_to_date(report: DataFrame) -> DataFrame:
     )
 
 
+def report_lines(report: DataFrame) -> DataFrame:
+    """The lines of each plant's monthly sheets: its days in order, then the month so far, undated."""
+    sheet = ["plant_id", "report_month"]
+    in_order = Window.partitionBy(*sheet).orderBy("report_date")
+    days = report.withColumn("report_month", month_start("report_date"))
+    closing = {"line_number": F.col("days_reported") + 1, **REPORT_MEASURES}
+    totals = (
+        month_to_date(report)
+        .groupBy("plant_id", month_start("report_date").alias("report_month"))
+        .agg(*(F.max_by(value, "report_date").alias(name) for name, value in closing.items()))
+    )
+    lines = days.withColumn("line_number", F.row_number().over(in_order))
+    return lines.unionByName(totals, allowMissingColumns=True).select(REPORT_LINES.names)
+
+
 def fleet_rollup(report: DataFrame, plants: DataFrame) -> DataFrame:
     """Monthly totals by hub and technology, with subtotals per hub and per month.
 

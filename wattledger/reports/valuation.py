@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.config import HOUSTON_CURVES, HOUSTON_LOCATION, PowerHub
 from wattledger.functions import calendar
 from wattledger.functions.measures import all_hours_price, mean, ratio, ratio_to_positive
 from wattledger.operators.asof import asof_join
-from wattledger.operators.curves import CURVE_KEY, front_contracts, is_forward
+from wattledger.operators.curves import CURVE_KEY, DESK_DATE, front_contracts, is_forward
 from wattledger.operators.effort import before_fan_out
 from wattledger.operators.fleet import for_each_plant
 from wattledger.operators.intervals import PLANT_DAY
 from wattledger.operators.latest import on_latest_date
 from wattledger.operators.prices import at_location, priced_hours
 
+TAIL_SHARE = Decimal("0.05")
+
 # An hour's kind is its clock hour, counted on from here in the peak block.
 _FIRST_PEAK_KIND = 24
 
@@ -41,6 +45,66 @@ def revenue_outlook(
     hub: PowerHub = HOUSTON_CURVES,
 ) -> DataFrame:
     """The usual output of each plant on a traded hub, valued along its desk's newest curve."""
+    return _positions(report, plants, power, location, hub).drop("desk_id")
+
+
+def revenue_at_risk(
+    report: DataFrame,
+    plants: DataFrame,
+    power: DataFrame,
+    tail_share: Decimal = TAIL_SHARE,
+    location: str = HOUSTON_LOCATION,
+    hub: PowerHub = HOUSTON_CURVES,
+) -> DataFrame:
+    """What each desk's ``revenue_outlook`` would lose in the worst of its stored curve moves.
+
+    Each trade date but the first is a scenario against the one before, in which a strip that lacks
+    a price on either date does not move. ``value_at_risk`` is the least loss among the worst
+    ``tail_share`` of them, rounded up to whole scenarios, and ``expected_shortfall`` their mean.
+    """
+    positions = _positions(report, plants, power, location, hub)
+    exposures = positions.groupBy("desk_id", "strip").agg(F.sum("expected_mw").alias("exposure"))
+    desks = positions.groupBy("desk_id").agg(
+        F.count_distinct("plant_id").alias("plant_count"),
+        F.sum("expected_revenue").alias("expected_revenue"),
+    )
+    of_desk = Window.partitionBy("desk_id")
+    tails = (
+        _scenario_losses(exposures, power, hub)
+        .withColumn("scenarios", F.count("*").over(of_desk))
+        .withColumn("place", F.row_number().over(of_desk.orderBy(F.desc("loss"))))
+        .where(F.col("place") <= F.ceil(F.col("scenarios") * tail_share))
+        .groupBy("desk_id", "scenarios")
+        .agg(F.min("loss").alias("value_at_risk"), F.avg("loss").alias("expected_shortfall"))
+    )
+    return desks.join(tails, "desk_id").select(
+        "desk_id", "plant_count", "scenarios", "expected_revenue", *tails.columns[2:]
+    )
+
+
+def _scenario_losses(exposures: DataFrame, power: DataFrame, hub: PowerHub) -> DataFrame:
+    by_date = Window.partitionBy("desk_id").orderBy("trade_date")
+    scenarios = (
+        power.select(*DESK_DATE)
+        .distinct()
+        .withColumn("previous_date", F.lag("trade_date").over(by_date))
+        .where("previous_date IS NOT NULL")
+    )
+    history = Window.partitionBy("desk_id", "strip").orderBy("trade_date")
+    falls = {leg: F.lag(leg).over(history) - F.col(leg) for leg in (hub.on_peak, hub.off_peak)}
+    fall = all_hours_price(*falls, calendar.peak_share_of_month("strip"))
+    losses = (
+        power.join(exposures, ["desk_id", "strip"])
+        .withColumns({"previous_date": F.lag("trade_date").over(history), **falls})
+        .groupBy(scenarios.columns)
+        .agg(F.sum(F.col("exposure") * fall).alias("loss"))
+    )
+    return scenarios.join(losses, scenarios.columns, "left").fillna({"loss": 0.0})
+
+
+def _positions(
+    report: DataFrame, plants: DataFrame, power: DataFrame, location: str, hub: PowerHub
+) -> DataFrame:
     usual_days = (
         report.groupBy("plant_id")
         .agg(mean("gen_mw").alias("daily_mw"), F.coalesce(F.avg("basis"), F.lit(0)).alias("basis"))
@@ -54,6 +118,7 @@ def revenue_outlook(
     return (
         for_each_plant(months, producers, ["desk_id"])
         .select(
+            "desk_id",
             "plant_id",
             "strip",
             "trade_date",

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattledger import files
+from wattledger.config import Market
 from wattledger.operators.curves import DESK_DATE
-from wattledger.storage import Workspace
+from wattledger.schemas import curve_schema
+from wattledger.storage import Workspace, claim
 
 # RFC 4180 quoting, untrimmed text and full-precision instants: nothing changes on the way back.
 CSV_FORMAT = {
@@ -52,19 +55,9 @@ def export_desk_curves(
     than ``lines_per_file``. Lines are numbered from per-date counts, so a large desk is sorted and
     written by many tasks.
     """
-    earlier_dates = Window.partitionBy("desk_id").orderBy("trade_date")
-    offsets = (
-        curves.groupBy(*DESK_DATE)
-        .count()
-        .select(*DESK_DATE, (F.sum("count").over(earlier_dates) - F.col("count")).alias("offset"))
-    )
-    within_date = F.row_number().over(Window.partitionBy(*DESK_DATE).orderBy("strip"))
     path = space.replaceable("exports", name)
     (
-        curves.join(offsets, list(DESK_DATE))
-        .withColumn("offset", F.col("offset") + within_date - 1)
-        .withColumn("first_line", F.col("offset") - F.col("offset") % lines_per_file + 1)
-        .select(*curves.columns, "first_line")
+        _with_first_line(curves, lines_per_file)
         .repartition("desk_id", "first_line")
         .sortWithinPartitions("desk_id", "first_line", "trade_date", "strip")
         .write.mode("overwrite")
@@ -75,19 +68,62 @@ def export_desk_curves(
     return path
 
 
+def export_editable_curves(
+    space: Workspace, market: Market, curves: DataFrame, lines_per_file: int = LINES_PER_FILE
+) -> None:
+    """Write each desk's curves in the layout and under the name in which the CSV load takes them.
+
+    That is ``exports/gas_data/desk_id=<n>/gas_data.csv`` for gas. A longer history continues in
+    ``gas_data_<first line>.csv``, and each of the files can be edited and loaded alone.
+    """
+    claim(space.spark, space.path("exports"))
+    name, stored = f"{market.name}_data", curve_schema(market).names
+    sequel = F.when(F.col("first_line") > 1, F.format_string("_%d", "first_line")).otherwise("")
+    path = F.format_string(f"exports/{name}/desk_id=%d/{name}%s.csv", "desk_id", sequel)
+    placed = _with_first_line(curves.select(stored), lines_per_file).withColumn("path", path)
+    write_csv_files(space, placed, stored[1:], order=["trade_date", "strip"])
+
+
+def write_csv_files(
+    space: Workspace, rows: DataFrame, columns: Sequence[str], order: Sequence[str]
+) -> None:
+    """Write a sorted file for each ``path`` of ``rows``, which must bound the lines of each."""
+    line = F.to_csv(F.struct(*columns), CSV_FORMAT).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct(*order, line)))["line"]
+    text = F.concat_ws("\n", F.lit(",".join(columns)), lines, F.lit(""))
+    files.save_files(space, rows.groupBy("path").agg(text.cast("binary").alias("file_bytes")))
+
+
 def read_desk_curves(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """What the files of ``export_desk_curves`` hold, with each row's ``line_number`` per desk."""
     in_file = StructType([column for column in declared if column.name != "desk_id"])
     folders = r"/desk_id=(-?\d+)/first_line=(\d+)/[^/]*\z"
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    contents = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.regexp_extract("_metadata.file_path", folders, 1).cast("long").alias("desk_id"),
         F.regexp_extract("_metadata.file_path", folders, 2).cast("long").alias("first_line"),
         "value",
     )
     return (
-        files.select("*", F.posexplode(F.split("value", r"\r?\n")).alias("position", "line"))
+        contents.select("*", F.posexplode(F.split("value", r"\r?\n")).alias("position", "line"))
         .where("position > 0 AND line <> ''")
         .withColumn("line_number", F.col("first_line") + F.col("position") - 1)
         .withColumn("fields", F.from_csv("line", in_file.toDDL(), CSV_FORMAT))
         .select("desk_id", "line_number", "fields.*")
     )
+
+
+def _with_first_line(curves: DataFrame, lines_per_file: int) -> DataFrame:
+    """Add the number, within its desk, of the first line of the file that each row goes to."""
+    earlier_dates = Window.partitionBy("desk_id").orderBy("trade_date")
+    offsets = (
+        curves.groupBy(*DESK_DATE)
+        .count()
+        .select(*DESK_DATE, (F.sum("count").over(earlier_dates) - F.col("count")).alias("offset"))
+    )
+    within_date = F.row_number().over(Window.partitionBy(*DESK_DATE).orderBy("strip"))
+    return (
+        curves.join(offsets, list(DESK_DATE))
+        .withColumn("offset", F.col("offset") + within_date - 1)
+        .withColumn("first_line", F.col("offset") - F.col("offset") % lines_per_file + 1)
+        .select(*curves.columns, "first_line")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,16 @@ from pyspark.sql.types import StructType
 
 from wattledger.operators.keys import require_primary_key, upsert_rows
 from wattledger.schemas import TEXT, schema
-from wattledger.storage import OWNER_MARKER, Workspace, exists, in_progress, require_own, touch
+from wattledger.storage import (
+    OWNER_MARKER,
+    Workspace,
+    exists,
+    in_progress,
+    names_in,
+    rename,
+    require_own,
+    touch,
+)
 
 PARTITION = "part"
 
@@ -37,6 +47,11 @@ def weekly(date: str) -> str:
     return f"trunc({date}, 'week')"
 
 
+def bucketed(key: str, buckets: int = 32) -> str:
+    """Partition by a hash of a key, so that a load of a few of its values rewrites few rows."""
+    return f"pmod(xxhash64({key}), {buckets})"
+
+
 def utc_weekly(instant: str) -> str:
     """``weekly`` for an instant, whatever the session's time zone."""
     return weekly(f"date_from_unix_date(int(unix_seconds({instant}) div 86400))")
@@ -65,9 +80,9 @@ class KeyedTable:
 
     Until its first write the table is its ``seed``, whose rows count as older than any delivery.
 
-    A change rewrites only the partitions that it touches. Spark swaps partitions one by one, so a
-    stop midway could lose some. Their new content is therefore first written to a journal, and
-    opening the table finishes a swap that was cut short.
+    A change writes the partitions that it touches once, into a journal, and renames them into
+    place. Opening the table finishes renames that were cut short, which takes a file system that
+    renames a folder in one step. The partitions that gave way are kept under ``superseded``.
     """
 
     def __init__(self, space: Workspace, layout: Layout, seed: DataFrame | None = None) -> None:
@@ -86,7 +101,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as it is now. Read it anew after every change."""
         if self._is_created():
-            return self._read_partitions(self.path).drop(PARTITION)
+            return self._read_partitions().drop(PARTITION)
         blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.layout.schema]
         empty = self.space.spark.range(1).select(blank).limit(0)
         if self._seed is None:
@@ -98,7 +113,7 @@ class KeyedTable:
         if not self._is_created():
             return self.read()
         touched = rows.select(F.collect_set(self._partition)).first()[0]
-        stored = self._read_partitions(self.path)
+        stored = self._read_partitions()
         return stored.where(F.col(PARTITION).isin(touched)).drop(PARTITION)
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -106,6 +121,11 @@ class KeyedTable:
         layout = self.layout
         return replace_staging(self.space, layout.name, rows, layout.schema, layout.keys)
 
+    def staged(self) -> DataFrame:
+        """The batch that was staged last."""
+        path = self.space.path("staging", self.layout.name)
+        return self.space.spark.read.schema(self.layout.schema).parquet(path)
+
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, which have distinct keys, or let them replace whole stored rows.
 
@@ -123,26 +143,33 @@ class KeyedTable:
         changed = conform(change(self.read_around(around)), self.layout.schema)
         balanced = changed.withColumn(PARTITION, self._partition).hint("rebalance", PARTITION)
         if self._is_created():
-            _write_partitions(balanced, self._journal, "static")
+            _write_partitions(balanced, self._journal)
             self._swap_in_journal()
         else:
             with in_progress(self.space.spark, self._creating_marker):
-                _write_partitions(balanced, self.path, "static")
+                _write_partitions(balanced, self.path)
                 touch(self.space.spark, f"{self.path}/{OWNER_MARKER}")
 
     def _swap_in_journal(self) -> None:
-        with in_progress(self.space.spark, self._swapping_marker):
-            _write_partitions(self._read_partitions(self._journal), self.path, "dynamic")
+        spark, moment = self.space.spark, f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
+        retired = self.space.path("superseded", self.layout.name, moment)
+        stored = set(names_in(spark, self.path))
+        with in_progress(spark, self._swapping_marker):
+            for name in names_in(spark, self._journal):
+                if name.startswith(f"{PARTITION}="):
+                    if name in stored:
+                        rename(spark, f"{self.path}/{name}", f"{retired}/{name}")
+                    rename(spark, f"{self._journal}/{name}", f"{self.path}/{name}")
 
     def _is_created(self) -> bool:
         spark = self.space.spark
         return exists(spark, self.path) and not exists(spark, self._creating_marker)
 
-    def _read_partitions(self, path: str) -> DataFrame:
+    def _read_partitions(self) -> DataFrame:
         stored = schema(self.layout.schema, **{PARTITION: TEXT})
-        return self.space.spark.read.schema(stored).parquet(path)
+        return self.space.spark.read.schema(stored).parquet(self.path)
 
 
-def _write_partitions(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+def _write_partitions(rows: DataFrame, path: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(PARTITION).parquet(path)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wattledger.config import MODEL_DATE_CELL
 from wattledger.functions.parsing import snapshot_label
+from wattledger.operators.latest import latest_row
 from wattledger.operators.model import MODEL_CELL
 from wattledger.schemas import DATE, LONG, MEASURE, MODEL_SNAPSHOTS, TEXT, schema
-from wattledger.sinks.keyed_table import KeyedTable, Layout, conform
+from wattledger.sinks.keyed_table import KeyedTable, Layout, bucketed, conform
 from wattledger.storage import Workspace, claim
 
 # The model's trade date is one more input cell, so it changes together with the prices.
@@ -23,7 +24,7 @@ MODEL_INPUTS = Layout(
         desk_id=LONG, curve=TEXT, slot=LONG, trade_date=DATE, strip=DATE, price=MEASURE, cell=TEXT
     ),
     keys=MODEL_CELL,
-    partition="curve",
+    partition=bucketed("desk_id"),
 )
 
 
@@ -54,11 +55,21 @@ def published_cells(space: Workspace) -> DataFrame:
 
 
 def take_snapshot(space: Workspace, trade_date: dt.date) -> None:
-    """Make the models that now stand at ``trade_date`` that date's snapshot, even if none does."""
-    cells = published_cells(space).where(F.col("model_date") == trade_date)
-    labelled = cells.withColumn("label", snapshot_label("model_date"))
-    stored = labelled.select([name for name in MODEL_SNAPSHOTS.names if name != "snapshot_date"])
-    stored.write.mode("overwrite").parquet(f"{_history(space)}/snapshot_date={trade_date}")
+    """Make the models that now stand at ``trade_date`` that date's snapshot, even if none does.
+
+    When an old date is refreshed again, a model may hold cells that a later date wrote. A snapshot
+    never does: it takes those from the newest earlier snapshot that has them, or leaves them out.
+    """
+    columns = [*MODEL_CELL, "trade_date", "strip", "price"]
+    cells = published_cells(space).where(F.col("model_date") == trade_date).select(columns)
+    is_later = F.col("trade_date") > trade_date
+    if not KeyedTable(space, MODEL_INPUTS).read().where(is_later).isEmpty():
+        earlier = read_snapshots(space).where(F.col("snapshot_date") < trade_date)
+        overwritten = earlier.join(cells.where(is_later), list(MODEL_CELL), "left_semi")
+        restored = latest_row(overwritten, MODEL_CELL, ["snapshot_date"]).select(columns)
+        cells = cells.where(~is_later).union(restored)
+    labelled = cells.withColumn("label", snapshot_label(F.lit(trade_date)))
+    labelled.write.mode("overwrite").parquet(f"{_history(space)}/snapshot_date={trade_date}")
 
 
 def write_snapshots(space: Workspace, snapshots: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.config import Market
-from wattledger.functions.parsing import parse_date, parse_decimal
+from wattledger.functions.parsing import composite_key, parse_date, parse_decimal
 from wattledger.operators.effort import with_parsed
 from wattledger.operators.keys import key_problems
 from wattledger.operators.quotes import SETTLEMENT_FILE
@@ -14,6 +14,9 @@ from wattledger.schemas import DATE, MEASURE, TEXT, curve_schema, schema
 
 _READERS = {DATE: parse_date, MEASURE: parse_decimal, TEXT: lambda text: F.nullif(text, F.lit(""))}
 
+# A field is in double quotes from end to end, with inner ones doubled, or does not start with one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+
 
 def is_curve_csv(market: Market) -> Column:
     """Whether a file is named ``<market>_data*.csv``."""
@@ -25,12 +28,16 @@ def scan_curve_csv(files: DataFrame, market: Market) -> DataFrame:
     """One typed row per data line of ``files``, with a ``reason`` on the lines that do not fit.
 
     The first line is skipped whatever it says, fields bind by position, and empty ones are null.
+    A record is one line, so a quote must close before its line ends.
     """
     columns = [column for column in curve_schema(market) if column.name != "desk_id"]
     as_text = schema(**{column.name: TEXT for column in columns}, misshapen=TEXT)
     options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 
-    content = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast(TEXT)), r"\r?\n\z", "")
+    # In Latin-1 every byte is a character, so this empties the first line whatever its encoding.
+    body = F.regexp_replace(F.decode("file_bytes", "ISO-8859-1"), r"\A[^\n]*", "")
+    text = F.try_validate_utf8(F.encode(body, "ISO-8859-1").cast(TEXT))
+    content = F.regexp_replace(text, r"\r?\n\z", "")
     lines = files.select(
         *SETTLEMENT_FILE, F.posexplode_outer(F.split(content, r"\r?\n")).alias("line_index", "line")
     )
@@ -39,8 +46,10 @@ def scan_curve_csv(files: DataFrame, market: Market) -> DataFrame:
     )
 
     values = {}
-    reason = F.when(F.col("line").isNull(), "not UTF-8 text").when(
-        F.expr("line = '' OR fields.misshapen IS NOT NULL"), f"not {len(columns)} fields"
+    reason = (
+        F.when(F.col("line").isNull(), "not UTF-8 text")
+        .when(~F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "unclosed or stray quote")
+        .when(F.expr("line = '' OR fields.misshapen IS NOT NULL"), f"not {len(columns)} fields")
     )
     for column in columns:
         text = F.col("fields")[column.name]
@@ -50,6 +59,15 @@ def scan_curve_csv(files: DataFrame, market: Market) -> DataFrame:
     return typed.select(*SETTLEMENT_FILE, "line_index", *values, reason.alias("reason"))
 
 
+def with_contract_checks(lines: DataFrame) -> DataFrame:
+    """Also give a ``reason`` to lines that name no contract, or another one than their key does."""
+    key = composite_key("trade_date", "strip")
+    fault = F.when(key.isNull(), "missing trade_date or strip").when(
+        F.col("primary_key") != key, "primary_key of other dates"
+    )
+    return lines.withColumn("reason", F.coalesce("reason", fault))
+
+
 def rejected_csv_files(lines: DataFrame) -> DataFrame:
     """The files with a faulty line or a null or repeated key, with their first fault."""
     faulty = lines.where("reason IS NOT NULL").select(*SETTLEMENT_FILE, "line_index", "reason")

@@ -1,11 +1,13 @@
 """The desks' drop folders, in which settlement files wait to be loaded.
 
 Files wait in ``inputs/desk_id=<n>/`` of a workspace; with a single desk they may lie directly in
-``inputs/``. Afterwards they go to ``already_scrubbed/`` or ``quarantine/``.
+``inputs/``. A crowded folder can be divided into ``shard=<anything>/`` subfolders, which are listed
+in parallel. Afterwards files go to ``already_scrubbed/`` or ``quarantine/``.
 
 Copying a file loses its modification time on most stores, and corrections reuse names. So a file
 that this module places carries its time in its name, as in ``prices@1671224400000000.xlsx``, and
-is read back under its original name and time.
+is read back under its original name and time. Where that would be too long for a file system, a
+digest stands for the name, and ``ledgers/long_file_names`` keeps it in full.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from wattledger import files
 from wattledger.config import Market
-from wattledger.operators.effort import spread
 from wattledger.operators.quotes import SETTLEMENT_FILE, is_file_of
+from wattledger.sinks.ledgers import ledger_path, quarantine, read_ledger, record
 from wattledger.sources.workbooks import scan_settlement_workbooks
-from wattledger.storage import Workspace
+from wattledger.storage import Workspace, exists
 
 INPUTS = "inputs"
 ARCHIVE = "already_scrubbed"
@@ -29,7 +31,10 @@ SINGLE_DESK = 0
 
 _EXTENSION = r"((?:\.[^.]*)?)"
 _STAMPED_NAME = rf"(?s)\A(.*)@([-\d]\d{{15,17}}){_EXTENSION}\z"
-_UNSAFE_IN_NAMES = "%+/\\:"
+_UNSAFE_IN_NAMES = "%+/\\:\0"
+_PLACE = r"(?s)\A[^/]+/(?:desk_id=(-?\d+)/)?(?:shard=[^/]*/)?[^/]+\z"
+_LONGEST_NAME_BYTES = 255
+_LONG_NAMES = "long_file_names"
 
 
 @dataclass(frozen=True)
@@ -40,28 +45,34 @@ class DropFolder:
 
     def deliver(self, drop_files: DataFrame) -> None:
         """Place the files of a ``drop_files`` table in their desks' folders."""
-        placed = spread(drop_files).withColumn("path", _stamped_path(F.lit(INPUTS)))
-        files.save_files(self.space, placed)
+        self._keep_long_names(drop_files)
+        files.save_files(self.space, drop_files.withColumn("path", _stamped_path(F.lit(INPUTS))))
 
     def listing(self, scratch: Workspace, folder: str = INPUTS) -> DataFrame:
         """The desk, name, time, size and path of each file now in one of the three folders.
 
-        It is written down in ``scratch``, so that every later step sees the same files.
+        It is written down in ``scratch``, so that every later step sees the same files. Whatever
+        lies elsewhere in the folder is left alone, and listed as ``misplaced_files``.
         """
+        found = scratch.materialize(files.list_files(self.space, folder, levels=3))
+        number = F.regexp_extract("path", _PLACE, 1)
+        desk = F.when(number == "", SINGLE_DESK).otherwise(number.try_cast("long"))
+        reason = F.when(F.isnull("size_bytes"), "nested too deep, or not a readable file").when(
+            ~F.col("path").rlike(_PLACE) | desk.isNull(), "not in the folder of a desk"
+        )
+        if not found.where(reason.isNotNull()).isEmpty():
+            quarantine(self.space, "misplaced_files", found.withColumn("reason", reason), ["path"])
+
         name = F.substring_index("path", "/", -1)
-        desk = F.regexp_extract("path", r"/desk_id=(-?\d+)/", 1).try_cast("long")
         stamp = F.regexp_extract(name, _STAMPED_NAME, 2).try_cast("long")
-        unstamped = F.try_url_decode(F.regexp_replace(name, _STAMPED_NAME, "$1$3"))
-        return scratch.materialize(
-            files.list_files(self.space, folder)
-            .where(desk.isNotNull() | (F.col("path") == F.concat(F.lit(f"{folder}/"), name)))
-            .select(
-                F.coalesce(desk, F.lit(SINGLE_DESK)).alias("desk_id"),
-                F.coalesce(F.when(stamp.isNotNull(), unstamped), name).alias("source_file"),
-                F.coalesce(F.timestamp_micros(stamp), "written_at").alias("modified_at"),
-                "size_bytes",
-                "path",
-            )
+        unstamped = F.when(stamp.isNotNull(), F.regexp_replace(name, _STAMPED_NAME, "$1$3"))
+        placed = found.where(reason.isNull()).withColumn("stored_name", unstamped)
+        return self._with_full_names(placed).select(
+            desk.alias("desk_id"),
+            F.coalesce("full_name", F.try_url_decode("stored_name"), name).alias("source_file"),
+            F.coalesce(F.timestamp_micros(stamp), "written_at").alias("modified_at"),
+            "size_bytes",
+            "path",
         )
 
     def read(self, listing: DataFrame) -> DataFrame:
@@ -75,20 +86,44 @@ class DropFolder:
     def move(self, listing: DataFrame) -> None:
         """Move listed files to the folder named in their ``destination`` column."""
         leaving = listing.where(F.col("destination") != INPUTS)
+        self._keep_long_names(leaving)
         moves = leaving.withColumn("new_path", _stamped_path(F.col("destination")))
         files.move_files(self.space, moves)
 
+    def _keep_long_names(self, placed: DataFrame) -> None:
+        """Write down the names that are about to give way to digests, before any file has one."""
+        too_long = placed.where(F.octet_length(_stamped_name()) > _LONGEST_NAME_BYTES)
+        if not too_long.isEmpty():
+            names = too_long.select(_digest_name(), "source_file").toDF("stored_name", "full_name")
+            record(self.space, _LONG_NAMES, names.distinct(), ["stored_name"])
+
+    def _with_full_names(self, placed: DataFrame) -> DataFrame:
+        if not exists(self.space.spark, ledger_path(self.space, _LONG_NAMES)):
+            return placed.withColumn("full_name", F.lit(None))
+        names = read_ledger(self.space, _LONG_NAMES, "stored_name string, full_name string")
+        return placed.join(names, "stored_name", "left")
+
 
 def _stamped_path(folder: Column) -> Column:
+    short = F.format_string("%s@%016d", _digest_name(), F.unix_micros("modified_at"))
+    readable = _stamped_name()
+    name = F.when(F.octet_length(readable) > _LONGEST_NAME_BYTES, short).otherwise(readable)
+    return F.format_string("%s/desk_id=%d/%s", folder, "desk_id", name)
+
+
+def _digest_name() -> Column:
+    """No escaped name starts with two percent signs, so a digest is never taken for one."""
+    return F.concat(F.lit("%%"), F.sha2("source_file", 256))
+
+
+def _stamped_name() -> Column:
     name = F.col("source_file")
     for character in _UNSAFE_IN_NAMES:
         name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
     name = F.regexp_replace(name, r"\A\.", "%2E")
     stem_and_extension = rf"(?s)\A(.*?){_EXTENSION}\z"
     return F.format_string(
-        "%s/desk_id=%d/%s@%016d%s",
-        folder,
-        "desk_id",
+        "%s@%016d%s",
         F.regexp_extract(name, stem_and_extension, 1),
         F.unix_micros("modified_at"),
         F.regexp_extract(name, stem_and_extension, 2),

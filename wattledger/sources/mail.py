@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,25 @@ MAIL_FOLDER = ("mailbox", "folder")
 MESSAGE_ORDER = ("received_at", "message_id")
 
 _SUBFOLDERS = 1024
+_IDS_PER_BROADCAST = 4_000_000
+
 
+def latest_attachments(messages: DataFrame, plants: DataFrame | None = None) -> DataFrame:
+    """The first attachment of the newest message in every mail folder, or in those of ``plants``.
 
-def latest_attachments(messages: DataFrame) -> DataFrame:
-    """The first attachment of every mail folder's newest message. No older one ever stands in."""
-    return latest_row(first_attachments(messages), MAIL_FOLDER, MESSAGE_ORDER)
+    No older message ever stands in. The winners are chosen without reading an attachment. Their ids
+    are then broadcast to the scan, in as many parts as their count requires, so no attachment is
+    ever sorted or shuffled.
+    """
+    newest = latest_row(messages.select(*MAIL_FOLDER, *MESSAGE_ORDER), MAIL_FOLDER, MESSAGE_ORDER)
+    winners = (newest if plants is None else addressed_to(newest, plants)).select("message_id")
+    parts = winners.count() // _IDS_PER_BROADCAST + 1
+    part = F.pmod(F.xxhash64("message_id"), F.lit(parts))
+    fetched = (
+        messages.join(F.broadcast(winners.where(part == number)), "message_id", "left_semi")
+        for number in range(parts)
+    )
+    return first_attachments(reduce(DataFrame.union, fetched))
 
 
 def addressed_to(messages: DataFrame, plants: DataFrame) -> DataFrame:

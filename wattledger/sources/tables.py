@@ -13,6 +13,9 @@ from wattledger.config import GAS_LEGS, MARKETS, MODEL_COLUMNS, POWER_LEGS
 from wattledger.schemas import TABLES
 from wattledger.storage import exists, is_file
 
+BATCH_SETTING = "spark.wattledger.stream.files_per_batch"
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -44,10 +47,13 @@ class Tables:
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream Parquet files, however old. By default Spark passes over those a week behind."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream Parquet files, however old, in batches of a bounded number of them.
+
+    By default Spark passes over files that are a week behind, and takes all others as one batch,
+    of which a failure would keep nothing.
+    """
+    limit = files_per_batch or int(spark.conf.get(BATCH_SETTING, str(FILES_PER_BATCH)))
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxFilesPerTrigger=limit)
     return reader.parquet(path).select(schema.names)
 
 

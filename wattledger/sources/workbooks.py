@@ -17,6 +17,9 @@ from wattledger.operators.quotes import is_file_of
 from wattledger.schemas import LONG, MEASURE, TEXT, schema
 from wattledger.sources import xlsx
 
+# No sheet can have this name.
+EVERY_SHEET = "*"
+
 
 class UnreadableWorkbook(Exception):
     """A file is no complete workbook, or lacks a sheet or header that is needed."""
@@ -27,8 +30,8 @@ class Sheet:
     """The declared schema of a sheet whose first row holds headers, in any order and among others.
 
     ``texts`` and ``numbers`` map column names to headers; the ``optional`` columns may be absent.
-    Without a ``name`` the first sheet is meant. A date cell in a text column is written as ISO
-    text, with its time to the nearest second if ``keeps_time``.
+    Without a ``name`` the first sheet is meant, and with ``EVERY_SHEET`` all. A date cell in a text
+    column is written as ISO text, with its time to the nearest second if ``keeps_time``.
     """
 
     name: str | None
@@ -103,13 +106,18 @@ def _read_workbook(content: bytes | None, sheets: Sequence[Sheet]) -> list[tuple
         raise UnreadableWorkbook("missing or empty file")
     try:
         book = xlsx.Workbook(content)
-        return [row for sheet in sheets for row in _read_sheet(book, sheet)]
+        first = next(iter(book.sheets), "")
+        return [
+            row
+            for sheet in sheets
+            for name in (book.sheets if sheet.name == EVERY_SHEET else [sheet.name or first])
+            for row in _read_sheet(book, name, sheet)
+        ]
     except xlsx.DAMAGE as fault:
         raise UnreadableWorkbook(f"not a complete .xlsx workbook: {fault}") from fault
 
 
-def _read_sheet(book: xlsx.Workbook, sheet: Sheet) -> Iterator[tuple]:
-    name = sheet.name or next(iter(book.sheets), "")
+def _read_sheet(book: xlsx.Workbook, name: str, sheet: Sheet) -> Iterator[tuple]:
     if name not in book.sheets:
         raise UnreadableWorkbook(f"no sheet '{name}'")
     rows = book.rows(name)

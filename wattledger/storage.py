@@ -110,6 +110,14 @@ def touch(spark: SparkSession, marker: str) -> None:
     filesystem.create(path, True).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _locate(spark, location)
     return filesystem.exists(path)

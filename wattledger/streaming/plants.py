@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.calendar import month_start
 from wattledger.functions.measures import total
 from wattledger.jobs import daily_report
-from wattledger.operators.effort import spread
+from wattledger.operators.effort import before_fan_out
 from wattledger.operators.intervals import FILE_ORDER, PLANT_DAY, readable_intervals
 from wattledger.operators.latest import latest_delivery
 from wattledger.schemas import DATE, INSTANT, LONG, TEXT, TOTAL, schema
@@ -60,7 +60,7 @@ def upsert_mailed_reports(
         )
 
         def report(batch: DataFrame, _: int, scratch: Workspace) -> None:
-            attachments = mail.first_attachments(spread(batch))
+            attachments = before_fan_out(mail.first_attachments(batch), "message_id")
             rows = daily_report.mailed_rows(space, scratch, attachments, plants, node_days)
             table.upsert(table.stage(rows))
 

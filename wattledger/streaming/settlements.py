@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from wattledger.config import MARKETS
 from wattledger.jobs.curve_load import CurveBatch, CurveTable
 from wattledger.operators.curves import CONTRACT
-from wattledger.operators.effort import spread
+from wattledger.operators.effort import before_fan_out
 from wattledger.operators.latest import latest_row
 from wattledger.operators.quotes import QUOTE_ORDER, SETTLEMENT_FILE, file_market, leg_quotes
 from wattledger.schemas import DATE, INSTANT, LONG, MEASURE, TABLES, TEXT, schema
-from wattledger.sinks.keyed_table import KeyedTable, Layout, conform
+from wattledger.sinks.keyed_table import KeyedTable, Layout, bucketed, conform
 from wattledger.sinks.ledgers import ledger_path, read_ledger, record
 from wattledger.sources.drop_folder import ARCHIVE, QUARANTINE, DropFolder
-from wattledger.sources.tables import parquet_stream
+from wattledger.sources.tables import Tables, parquet_stream
 from wattledger.sources.workbooks import scan_settlement_workbooks
 from wattledger.storage import Workspace, claim, scratch_space
 from wattledger.streaming.runner import drain
@@ -35,7 +35,7 @@ QUOTE_BOARD = Layout(
         row_index=LONG,
     ),
     keys=CONTRACT,
-    partition="leg",
+    partition=bucketed("desk_id"),
     version=("trade_date", *QUOTE_ORDER),
 )
 
@@ -90,33 +90,56 @@ def upsert_workbooks(table: CurveTable, drop_files: DataFrame, legs: DataFrame)
     """Keep a curve table current from a stream of workbooks, and return it."""
 
     def load(batch: DataFrame, _: int, scratch: Workspace) -> None:
-        scan = scan_settlement_workbooks(spread(batch), table.market)
+        scan = scan_settlement_workbooks(before_fan_out(batch, *SETTLEMENT_FILE), table.market)
         table.apply(CurveBatch.of_workbooks(scratch, scan, legs, table.market))
 
     drain(table.space, f"{table.market.name}_workbooks", drop_files, load)
     return table.read()
 
 
-def upsert_settlement_rows(table: CurveTable, rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """Keep a curve table current from a stream in which each file's rows arrive together."""
+def upsert_settlement_rows(
+    table: CurveTable, rows: DataFrame, legs: DataFrame, source: Tables | None = None
+) -> DataFrame:
+    """Keep a curve table current from a stream of settlement rows, and return it.
+
+    Each file's rows must arrive together, unless ``source`` names the folder that is streamed.
+    """
 
     def load(batch: DataFrame, _: int, scratch: Workspace) -> None:
-        table.apply(CurveBatch.of_rows(scratch, batch, legs, table.market))
+        table.apply(CurveBatch.of_rows(scratch, _whole_files(batch, source), legs, table.market))
 
     drain(table.space, f"{table.market.name}_settlement_rows", rows, load)
     return table.read()
 
 
-def track_latest_quotes(space: Workspace, rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """Keep the newest price of every contract from a stream of whole files, and return the board.
+def track_latest_quotes(
+    space: Workspace, rows: DataFrame, legs: DataFrame, source: Tables | None = None
+) -> DataFrame:
+    """Keep the newest price of every contract from a stream of settlement rows; return the board.
 
     The trade date outranks the delivery, so a late correction of an old day displaces nothing.
+    Each file's rows must arrive together, unless ``source`` names the folder that is streamed.
     """
     board = KeyedTable(space, QUOTE_BOARD)
 
     def update(batch: DataFrame, _: int, scratch: Workspace) -> None:
-        priced = conform(leg_quotes(batch, legs).where("price IS NOT NULL"), QUOTE_BOARD.schema)
+        quotes = leg_quotes(_whole_files(batch, source), legs)
+        priced = conform(quotes.where("price IS NOT NULL"), QUOTE_BOARD.schema)
         board.upsert(scratch.materialize(latest_row(priced, CONTRACT, QUOTE_BOARD.version)))
 
     drain(space, QUOTE_BOARD.name, rows, update)
     return board.read().drop("modified_at", "row_index")
+
+
+def _whole_files(batch: DataFrame, source: Tables | None) -> DataFrame:
+    """All rows of the settlement files that a batch has any of, since a file is judged as a whole.
+
+    A file that spans several batches is so loaded with each of them, which changes nothing.
+    """
+    if source is None:
+        return batch
+    arrived = batch.select(*SETTLEMENT_FILE)
+    span = arrived.select(F.unix_micros(F.min("modified_at")), F.unix_micros(F.max("modified_at")))
+    first, last = (F.timestamp_micros(F.lit(limit).cast(LONG)) for limit in span.first())
+    meanwhile = source["settlement_rows"].where(F.col("modified_at").between(first, last))
+    return meanwhile.join(arrived.distinct(), list(SETTLEMENT_FILE), "left_semi")
