@@ -98,7 +98,8 @@ def test_gas_csv_load(spark, duck, data_dir):
 
 def test_gas_csv_upsert(spark, duck, data_dir):
     expected = {row[:3]: (*row, None) for row in values(fetch(duck, "FROM gas_store"))}
-    named = "FROM drop_files WHERE source_file GLOB 'gas_data*.csv' ORDER BY modified_at, source_file"
+    named = """FROM drop_files WHERE source_file GLOB 'gas_data*.csv'
+        ORDER BY modified_at, source_file"""
     for file in fetch(duck, named).to_pylist():
         lines = plain.read_gas_csv(file["file_bytes"])
         if all(a and b and key == f"{a:%-m/%-d/%Y}-{b:%-m/%-d/%Y}" for key, a, b, *_ in lines):

@@ -1,24 +1,52 @@
-"""Every query runs on empty tables, gives no rows, and has a plan that funnels no data."""
+"""Every query runs on empty tables, has its promised columns, and funnels no data in any plan."""
 
 import re
+import threading
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.ahead import computed_ahead
 from wattledger.plans.catalog import QUERIES
 
+LISTED = Path(__file__).parent / "support" / "result_columns.txt"
+COLUMNS = dict(line.split(": ") for line in LISTED.read_text().splitlines())
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, empty_dir):
-    with computed_ahead(request, lambda name: QUERIES[name](spark, empty_dir)) as futures:
-        yield futures
+    """Each query's result, with the plans of that and of everything that it wrote on the way."""
+    running, start_writing = threading.local(), DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        getattr(running, "plans", []).append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    def compute(name):
+        running.plans = []
+        result = QUERIES[name](spark, empty_dir)
+        return result, [*running.plans, physical_plan(result)]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        with computed_ahead(request, compute) as futures:
+            yield futures
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(request, results, capsys, name):
-    result = results[request.node.name].result()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert "Physical Plan" in plan
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan)
+def test_query(request, results, name):
+    result, plans = results[request.node.name].result()
+    assert len(plans) > 1 or not name.endswith(("load", "backfill", "run"))
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
     assert result.collect() == []
+    if name in COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+
+
+def test_all_listed_columns_belong_to_a_query():
+    assert set(COLUMNS) <= set(QUERIES)

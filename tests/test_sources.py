@@ -186,7 +186,8 @@ def test_an_answer_is_valid_exactly_when_a_strict_json_reader_takes_it(spark):
         except (ValueError, LookupError, TypeError):
             return False
 
-    sound = '{"a": [1, {"b": "c"}], "lmp": [{"location": "A", "rt_lmp": -1.5e1}, {}, {}], "z": null}'
+    sound = '{"a": [1, {"b": "c"}], "lmp": [{"location": "A", "rt_lmp": -1.5e1}, {}, {}]'
+    sound += ', "z": null}'
     pieces = [*"{}[],:\"'\\ \n\t0.-+ex/", "", "", "null", "NaN", "{}", "]}", '"x":', ",{"]
     draw, bodies = random.Random(0), []
     for _ in range(4000):

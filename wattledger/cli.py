@@ -151,7 +151,7 @@ class Jobs:
         price_streams.track_spike_alerts(self._space, self._data.stream("price_records"), threshold)
 
     def _mail_inputs(self, fetch_prices: bool) -> tuple[DataFrame | None, ...]:
-        """The messages, the recorded or freshly fetched answers, the plants and the report's seed."""
+        """The messages, the recorded or freshly fetched answers, the plants and the seed."""
         plants = self._data["plants"]
         if fetch_prices:
             feed = price_feed.PriceFeed.from_conf(self._space.spark)

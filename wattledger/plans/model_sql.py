@@ -93,7 +93,8 @@ figures AS (
         min(strip) FILTER (margin IS NOT NULL) AS front_strip,
         arg_min(sale, strip) FILTER (margin IS NOT NULL) AS front_power_price,
         arg_min(fuel, strip) FILTER (margin IS NOT NULL) AS front_gas_price,
-        avg(sale) FILTER (is_near) AS year_power_price, avg(fuel) FILTER (is_near) AS year_gas_price,
+        avg(sale) FILTER (is_near) AS year_power_price,
+        avg(fuel) FILTER (is_near) AS year_gas_price,
         avg(sale) AS curve_power_price, avg(fuel) AS curve_gas_price,
         count(margin) AS spread_months, avg(margin) AS spark_spread,
         {quotient("sum(sale + 0 * fuel)", "greatest(sum(fuel + 0 * sale), 0)")} AS implied_heat_rate

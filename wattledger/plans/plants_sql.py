@@ -302,7 +302,8 @@ blends AS (
 dates AS (SELECT DISTINCT desk_id, trade_date FROM power_store),
 steps AS (
     SELECT t.desk_id, t.trade_date AS today, max(p.trade_date) AS earlier
-    FROM dates t JOIN dates p ON p.desk_id = t.desk_id AND p.trade_date < t.trade_date GROUP BY ALL),
+    FROM dates t JOIN dates p ON p.desk_id = t.desk_id AND p.trade_date < t.trade_date
+    GROUP BY ALL),
 losses AS (
     SELECT s.desk_id, today, sum(expected_mw * coalesce(a.blend - b.blend, 0)) AS loss
     FROM steps s JOIN positions p USING (desk_id)

@@ -112,7 +112,8 @@ def database_curve_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     space = data.with_drop_folders("database_curves")
     seeds = {market: data[market.table] for market in MARKETS}
-    rows = database_sync.upsert_waiting_workbooks(space, Database.from_conf(space), data.legs, seeds)
+    database = Database.from_conf(space)
+    rows = database_sync.upsert_waiting_workbooks(space, database, data.legs, seeds)
     last = ("primary_key", "change_kind")
     return rows.select(*rows.drop(*last).columns, *last)
 

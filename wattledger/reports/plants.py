@@ -52,7 +52,7 @@ def month_to_date(report: DataFrame) -> DataFrame:
 
 
 def report_lines(report: DataFrame) -> DataFrame:
-    """The lines of each plant's monthly sheets: its days in order, then the month so far, undated."""
+    """Each plant's monthly sheets: the days in order, then the month so far without a date."""
     sheet = ["plant_id", "report_month"]
     in_order = Window.partitionBy(*sheet).orderBy("report_date")
     days = report.withColumn("report_month", month_start("report_date"))

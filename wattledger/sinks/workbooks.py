@@ -30,7 +30,8 @@ def write_workbooks(space: Workspace, lines: DataFrame, columns: Sequence[str])
     """
     kinds = dict(lines.dtypes)
     header = _row(F.lit(1), [(F.lit(name), True) for name in columns])
-    row = _row(F.col("line_number") + 1, [(F.col(name), kinds[name] == "string") for name in columns])
+    cells = [(F.col(name), kinds[name] == "string") for name in columns]
+    row = _row(F.col("line_number") + 1, cells)
     rows = F.sort_array(F.collect_list(F.struct("line_number", row.alias("xml"))))["xml"]
     workbooks = (
         lines.groupBy("path", "sheet_name")
@@ -71,7 +72,8 @@ def _package(sheets: Sequence[dict[str, str]]) -> bytes:
     for number, sheet in enumerate(sheets, start=1):
         part, rows = f"worksheets/sheet{number}.xml", f"<sheetData>{sheet['rows']}</sheetData>"
         parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}">{rows}</worksheet>'
-        tabs += f'<sheet name={quoteattr(sheet["sheet_name"])} sheetId="{number}" r:id="r{number}"/>'
+        title = quoteattr(sheet["sheet_name"])
+        tabs += f'<sheet name={title} sheetId="{number}" r:id="r{number}"/>'
         links += _link(number, "worksheet", part)
         types += _override(part, "worksheet")
     linking = f'<Relationships xmlns="{_PACKAGE}/relationships">{{}}</Relationships>'
