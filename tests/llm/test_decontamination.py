@@ -75,7 +75,7 @@ def test_quoted_and_reworded_items_are_found_and_nothing_else(spark, rules, reca
 def test_a_loose_paraphrase_leaks_only_together_with_the_answer(spark):
     question = "Which long river flows through the old capital of the northern kingdom of Tarn?"
     loose = "Name the river that flows through the former capital in the kingdom of Tarn."
-    texts = [f"{prose(1, 90)} {loose} {ending}" for ending in ("It is the grey Oss.", "Nobody knows.")]
+    texts = [f"{prose(1, 90)} {loose} {end}" for end in ("It is the grey Oss.", "Nobody knows.")]
     benchmark = frame(spark, [(7, question, "The Grey Oss")], f"{ITEMS}, answer string")
     found = find_leaks(documents(spark, [*texts, "the grey oss"]), benchmark)
     assert values(found.drop("cosine")) == [(0, 7, 9 / 14, True)]

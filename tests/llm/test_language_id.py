@@ -45,7 +45,8 @@ def test_the_model_learns_that_languages_come_in_runs(model):
 def test_unseen_documents_get_their_language(spark, model):
     langs = [*SYLLABLES] * 30
     texts = [prose(f"unseen {at}", 3 + at, lang).title() for at, lang in enumerate(langs)]
-    found = values(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    identified = identify_languages(documents(spark, texts), model)
+    found = values(identified, "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in found] == langs
     assert all(0.9 < score <= 1 for *_, score in found)
 

@@ -29,7 +29,8 @@ def test_recall_against_brute_force_with_exact_scores(spark, clustered):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(4000, 48))
     if clustered:
-        points = 50 + points * draw.uniform(0.5, 2, (4000, 1)) + 3 * points[draw.integers(30, size=4000)]
+        centres = 50 + 3 * points[draw.integers(30, size=4000)]
+        points = centres + points * draw.uniform(0.5, 2, (4000, 1))
     vectors = frame(spark, list(enumerate(points.tolist())), VECTORS)
     search = Search(tuning_queries=30, block_numbers=400_000)
     found = values(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), search))
@@ -43,7 +44,7 @@ def test_recall_against_brute_force_with_exact_scores(spark, clustered):
 
 
 def test_unusable_rows_take_no_part_and_a_short_table_gives_all_others(spark):
-    usable = [(0, [1.0, 0]), (3, [1, 2.0]), (2, [1, -2.0]), (2, [1, -2.0]), (1, [-9.0, 0]), (3, [1, 7.0])]
+    usable = [(0, [1.0, 0]), (3, [1, 2.0]), *[(2, [1, -2.0])] * 2, (1, [-9.0, 0]), (3, [1, 7.0])]
     unusable = [None, [], [0.0, 0], [1.0, None], [np.nan, 1], [-np.inf, 1], [1.0, 2, 3]]
     rows = [*usable, (None, [1.0, 0]), *enumerate(unusable, start=10)]
     vectors = with_clashes(frame(spark, rows, VECTORS))

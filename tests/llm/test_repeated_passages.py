@@ -58,8 +58,8 @@ def test_exactly_the_long_passages_of_earlier_documents_go(spark):
     draw = random.Random(0)
     passages = [prose(f"passage {at}", draw.choice([30, 49, 50, 51, 200])) for at in range(120)]
     texts = [
-        f"{prose(at, draw.randrange(30))} a{at} {draw.choice(passages)}\nb{at} {prose(-at, 20, 'ди')}"
-        f" c{at} {passages[at % 3]}"
+        f"{prose(at, draw.randrange(30))} a{at} {draw.choice(passages)}\n"
+        f"b{at} {prose(-at, 20, 'ди')} c{at} {passages[at % 3]}"
         for at in range(300)
     ]
     found = values(remove_repeated_passages(documents(spark, texts)))

@@ -2,8 +2,7 @@
 
 import random
 import zlib
-
-from pyspark.sql import functions as F
+from collections import Counter
 
 from tests.llm.corpora import ODD_ROWS, documents, frame, odd_documents, prose
 from tests.support.compare import values
@@ -11,11 +10,16 @@ from wattledger.llm import sharding
 from wattledger.llm.sharding import assign_shards, write_shards
 
 
+def assert_numbered(placed):
+    for _, slots in placed.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def assert_even_and_numbered(placed, shards):
     loads = placed.groupby("shard")["size"].sum()
     assert loads.index.tolist() == list(range(shards))
     assert loads.max() - loads.min() <= 2 * placed["size"].max()
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    assert_numbered(placed)
 
 
 def test_copies_stay_together_unless_they_overflow_a_shard_and_no_python_runs(spark, monkeypatch):
@@ -55,8 +59,8 @@ def test_odd_rows_are_all_placed_alike_whatever_the_partitioning(spark, setting,
         (doc_id, 16, None) if content is None else (doc_id, len(content) + 16, zlib.crc32(content))
         for doc_id, content in contents
     ]
-    assert sorted(values(placed, "doc_id", "size", "text_crc32"), key=str) == sorted(expected, key=str)
-    assert placed.groupBy("shard").agg(F.max("slot") + 1 - F.count("*")).drop("shard").distinct().collect() == [(0,)]
+    assert Counter(values(placed, "doc_id", "size", "text_crc32")) == Counter(expected)
+    assert_numbered(placed.toArrow().to_pandas())
     setting("spark.sql.shuffle.partitions", "3")
     assert values(assign_shards(docs.repartition(2), 3)) == values(placed)
 

@@ -41,8 +41,9 @@ def encoding():
 def test_cuts_never_change_the_matches_of_the_pattern(rows, limit):
     for _, text in rows[len(ODD_ROWS) :]:
         pieces = byte_bpe.safe_pieces(text, limit)
-        found = [[part] if one else regex.findall(byte_bpe.SPLIT_PATTERN, part) for part, one in pieces]
-        assert sum(found, []) == regex.findall(byte_bpe.SPLIT_PATTERN, text)
+        matches = regex.compile(byte_bpe.SPLIT_PATTERN).findall
+        found = [[piece] if is_single else matches(piece) for piece, is_single in pieces]
+        assert sum(found, []) == matches(text)
 
 
 @pytest.mark.parametrize(
@@ -56,7 +57,8 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, rows, encoding, codi
     for row in found:
         ids = encoding.encode_ordinary(row.text or "")
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids
-        assert (row.n_tokens, row.decoded, row.score) == (len(ids), (row.text or "").encode(), "extra")
+        assert (row.n_tokens, row.decoded) == (len(ids), (row.text or "").encode())
+        assert row.score == "extra"
 
 
 def test_a_run_of_millions_of_blanks_comes_back(spark):
@@ -67,7 +69,8 @@ def test_a_run_of_millions_of_blanks_comes_back(spark):
 def test_decoding_gives_raw_bytes_and_null_for_what_is_no_ids(spark, encoding):
     half = np.uint32(encoding.encode_ordinary("🙂")[:1]).tobytes()
     packed = list(enumerate([half, b"", None, b"\1\0", b"\xff" * 4]))
-    found = values(byte_bpe.decode(frame(spark, packed, "at int, token_ids binary")), "at", "decoded")
+    rows = frame(spark, packed, "at int, token_ids binary")
+    found = values(byte_bpe.decode(rows), "at", "decoded")
     assert [decoded for _, decoded in found] == [b"\xf0\x9f", b"", None, None, None]
 
 
@@ -79,7 +82,8 @@ def test_counts_are_the_librarys_whatever_the_tiers_hold(spark, rows, tiers):
     for row in found:
         text = row.text or ""
         count = len(tokenizer.encode(text, add_special_tokens=False))
-        assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), count, count > 20)
+        assert (row.n_tokens, row.over_limit) == (count, count > 20)
+        assert row.n_bytes == len(text.encode())
 
 
 def test_counting_refuses_a_tokenizer_that_splits_otherwise(spark):

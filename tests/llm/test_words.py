@@ -17,7 +17,8 @@ TEXTS = st.lists(st.none() | st.text("aAbß \n\x00.Éİ7漢　𐐀🙂", max_siz
 def plain_words(text, folding):
     def fold(character):
         folded = folding(character)
-        return folded if folded == " " or len(folded.encode()) == len(character.encode()) else character
+        fits = folded == " " or len(folded.encode()) == len(character.encode())
+        return folded if fits else character
 
     return [word for word in "".join(map(fold, text or "")).split(" ") if word]
 

@@ -40,7 +40,7 @@ def capture_histories(manifest: DataFrame, captures_per_shard: int = 200_000) ->
 
     ``position`` counts from 0 in the order of ``url_key``, time and ``page_id`` (null first), and
     ``capture_number`` from 1 within a key. The other columns describe the record and say where it
-    lies, so that it can be read alone. Repeated captures each have a row, and no archives give none.
+    lies, so that it can be read alone. Repeated captures each have a row; no archives give none.
     """
     spark = manifest.sparkSession
     with scratch_space(spark) as scratch:
@@ -173,7 +173,7 @@ def _merge_shard(parts: pa.Table) -> pa.Table:
     keys = [line.partition(" ")[0] for line in lines]
     turns = [turn for _, same in itertools.groupby(keys) for turn, _ in enumerate(same, start=1)]
     shard, places = pa.repeat(parts["shard"][0], len(lines)), pa.array(range(len(lines)))
-    return pa.table({"shard": shard, "place": places, "url_key": keys, "turn": turns, "line": lines})
+    return pa.table(dict(shard=shard, place=places, url_key=keys, turn=turns, line=lines))
 
 
 def _shard_starts(merged: DataFrame) -> DataFrame:

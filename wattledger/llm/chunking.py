@@ -25,7 +25,7 @@ _POSITION_FACTORS = mix(np.arange(1, WINDOW_WORDS + 1, dtype=np.uint64)) | np.ui
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """``hash = (hash << 1) + GEAR[byte]`` after every byte, by doubling the bytes that it covers."""
+    """``hash = (hash << 1) + GEAR[byte]`` after every byte, by doubling the bytes it covers."""
     hashes, covered = _GEAR.take(data), 1
     while covered < _GEAR_BITS:
         hashes[covered:] += hashes[:-covered] << covered

@@ -17,7 +17,7 @@ def smallest_connected(scratch: Workspace, links: DataFrame) -> DataFrame:
     links never multiply, and no task sees a whole component.
     """
     one, other = links.columns
-    ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    ordered = links.select(F.greatest(one, other), F.least(one, other)).toDF("node", "parent")
     edges = save(scratch, ordered.where("node <> parent"))
     bound, unsettled = edges.count(), True
     while bound and unsettled:

@@ -52,7 +52,8 @@ class Features:
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each word's score for each label."""
-        scores = np.add.reduceat(weights.take(self.grams, axis=0), offsets_of(self.gram_counts)[:-1])
+        starts = offsets_of(self.gram_counts)[:-1]
+        scores = np.add.reduceat(weights.take(self.grams, axis=0), starts)
         for features in self.fixed:
             scores += weights.take(features, axis=0)
         return scores
@@ -60,7 +61,8 @@ class Features:
     def gradient(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features in use, and for each the sum of its words' ``residuals``."""
         features = np.concatenate([self.grams, *self.fixed])
-        spread = np.concatenate([residuals.repeat(self.gram_counts, 0), *[residuals] * len(self.fixed)])
+        per_gram = residuals.repeat(self.gram_counts, axis=0)
+        spread = np.concatenate([per_gram, *[residuals] * len(self.fixed)])
         places, numbers = distinct(features)
         return features[places], np.stack([np.bincount(numbers, label) for label in spread.T], 1)
 

@@ -66,7 +66,7 @@ class CrossPolytopes:
         closeness = self._closeness(vector[None])[..., 0].transpose(1, 2, 0)
         axes = np.argsort(-closeness, axis=2, kind="stable")
         ranked = np.take_along_axis(closeness, axes, axis=2)
-        # The i-th axis of one rotation with the j-th of the other has i * j pairs at least as close.
+        # The i-th axis of one rotation with the j-th of the other has i * j pairs as close.
         first, second = expand(np.minimum(count // np.arange(1, self.axes + 1), self.axes))
         costs = -(ranked[0][:, first] + ranked[1][:, second])
         best = np.argpartition(costs, count - 1, axis=1)[:, :count]

@@ -80,7 +80,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Retrieval = Retriev
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: Retrieval = Retrieval()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, rules: Retrieval = Retrieval()
+) -> DataFrame:
     """The rows, unchanged, in whose text ``find_leaks`` finds nothing."""
     leaking = broadcast_if_small(_matches(docs, benchmark, rules).select("row_key"))
     own_key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
@@ -97,7 +99,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Retrieval) -> DataFra
     items = benchmark.select(
         F.col("item_id").cast("long"), valid_text().alias("text"), answer.alias("answer")
     ).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text", "answer")))).first()[0]
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0]
     blocks = (size or 0) // rules.block_bytes + 1
     found = []
     for block in range(blocks):
@@ -110,7 +112,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Retrieval) -> DataFra
 
 
 def _term_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Key ``2i`` is word ``i``, and key ``2i + 1`` its pair with the next word of its text, or 0."""
+    """Key ``2i`` is word ``i``; key ``2i + 1`` is its pair with the text's next word, or 0."""
     keys = np.zeros((len(hashes), 2), np.uint64)
     keys[:, 0] = hashes
     keys[:-1, 1] = mix(hashes[:-1] * GOLDEN + hashes[1:])
@@ -253,7 +255,8 @@ class _LatentIndex:
             cosines = latent @ self.targets[first : first + _COMPARED_TOGETHER].T
             close = np.flatnonzero(cosines >= self.rules.min_cosine)
             for start in range(0, len(close), _COMPARED_TOGETHER):
-                rows, pieces = np.divmod(close[start : start + _COMPARED_TOGETHER], cosines.shape[1])
+                some = close[start : start + _COMPARED_TOGETHER]
+                rows, pieces = np.unravel_index(some, cosines.shape)
                 yield rows, first + pieces, cosines[rows, pieces]
 
     def _check(

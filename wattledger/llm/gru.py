@@ -69,7 +69,8 @@ class Gru:
             state = _step(arriving, state[: stop - start], weights.from_state)[0]
             window.append(state)
             if stop - done >= _SCORED_TOGETHER or stop == len(symbols):
-                scores[done:stop] = self._output(weights, np.concatenate(window), targets[done:stop])[0]
+                states = np.concatenate(window)
+                scores[done:stop], _ = self._output(weights, states, targets[done:stop])
                 window, done = [], stop
         return packing.unpack(scores)
 
@@ -169,7 +170,7 @@ class Trainer:
         self._steps = 0
 
     def learn(self, symbols: np.ndarray) -> None:
-        """Read every symbol of some documents, as parallel lanes whose states outlast the windows."""
+        """Read every symbol of some documents, in lanes whose states outlast the windows."""
         lanes = min(self._lanes, len(symbols) // (4 * self._window) + 1)
         shape = (lanes, -(-len(symbols) // lanes))
         inputs, targets = (np.resize(one, shape).T.copy() for one in (np.roll(symbols, 1), symbols))
@@ -189,7 +190,7 @@ class Trainer:
 
 
 def _step(gates: np.ndarray, state: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, and what the candidate recalled. Turns the gates' inputs into their values."""
+    """The next state, and what the candidate recalled. The gates' inputs become their values."""
     recalled, switches, candidate = state @ weights, gates[:2], gates[2]
     switches += recalled[:2]
     switches *= 0.5

@@ -124,11 +124,12 @@ def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
         scored = with_fields(id_and_text(docs), scoring("text")).drop("text")
         scored = save(scratch, scored.withColumn("row", F.monotonically_increasing_id()))
         # Words beyond the head were scored as unseen. Those that have a count gain by it.
+        gain = F.log10(1 + F.col("count") / SMOOTHING)
         gains = (
             scored.select("row", F.explode("rare").alias("token"))
             .join(model.counts, "token")
             .groupBy("row")
-            .agg(F.count("*").alias("seen"), F.expr(f"sum(log10(1 + count / {SMOOTHING}D)) AS gain"))
+            .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
         )
         whole = scored.drop("rare").join(gains, "row", "left").fillna(0, ["seen", "gain"])
         base = F.col("log_counts") + F.col("gain") - F.col("n_tokens") * F.log10(F.lit(total_mass))
@@ -194,7 +195,8 @@ def _vocabulary(counts: DataFrame, training: Training) -> Vocabulary:
     masses = tokens + SMOOTHING * (kinds + 1)
     np.subtract.at(masses, _endings(keys[1:shortlist]), head_counts[1:shortlist] + SMOOTHING)
     totals = int(tokens.sum()) + ends, int(kinds.sum()) + bool(ends)
-    return Vocabulary(KeyIndex(keys), head_counts, shortlist, np.maximum(masses, SMOOTHING), *totals)
+    masses = np.maximum(masses, SMOOTHING)
+    return Vocabulary(KeyIndex(keys), head_counts, shortlist, masses, *totals)
 
 
 def _averaged_epoch(texts: DataFrame, network: Gru, vocabulary: Vocabulary, rate: float) -> Gru:
@@ -203,7 +205,8 @@ def _averaged_epoch(texts: DataFrame, network: Gru, vocabulary: Vocabulary, rate
         for batch in text_slices(batches, _SLICE_BYTES):
             trainer.learn(symbols := vocabulary.symbols(tokenize(batch["text"])[0]))
             tokens += len(symbols)
-        return (trainer.model.flat - network.flat) * (tokens / vocabulary.tokens) if tokens else None
+        share = tokens / vocabulary.tokens
+        return (trainer.model.flat - network.flat) * share if tokens else None
 
     change = sum_over_partitions(texts, weighted_change, len(network.flat))
     return replace(network, flat=network.flat + change)
@@ -219,11 +222,11 @@ def _partial_scores(texts: pa.Array, network: Gru, vocabulary: Vocabulary) -> pa
     within_ending = log_counts - np.log10(vocabulary.ending_masses)[_endings(keys)]
     scores = network.log_probabilities(symbols, lengths) / np.log(10)
     scores += within_ending * (symbols >= vocabulary.shortlist)
-    starts = offsets_of(lengths)[:-1]
+    starts, rare = offsets_of(lengths)[:-1], ranks < 0
     return structs(
         n_tokens=lengths,
         n_known=np.add.reduceat(counts > 0, starts, dtype=np.int64),
         log_counts=np.add.reduceat(log_counts, starts),
         score=np.add.reduceat(scores, starts),
-        rare=lists(np.add.reduceat(ranks < 0, starts, dtype=np.int64), keys[ranks < 0].view(np.int64)),
+        rare=lists(np.add.reduceat(rare, starts, dtype=np.int64), keys[rare].view(np.int64)),
     )

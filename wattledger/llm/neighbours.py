@@ -45,13 +45,15 @@ class Search:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``rows`` of ``vec_id``, ``embedding`` and ``buckets``, and the ``hashing`` behind them."""
+    """The ``rows`` of ``vec_id``, ``embedding`` and ``buckets``, and their ``hashing``."""
 
     rows: DataFrame
     hashing: CrossPolytopes
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Each query's nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the Euclidean distance in double
@@ -90,7 +92,7 @@ def build_index(space: Workspace, vectors: DataFrame, tables: int) -> VectorInde
 
     @F.arrow_udf("array<long>")
     def buckets(embeddings: pa.Array) -> pa.Array:
-        slices = (embeddings[start : start + at_once] for start in range(0, len(embeddings), at_once))
+        slices = (embeddings.slice(start, at_once) for start in range(0, len(embeddings), at_once))
         keys = np.concatenate([hashing.keys(_matrix(some)) for some in slices])
         return lists(np.full(len(embeddings), tables), keys.ravel())
 

@@ -67,9 +67,8 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 40 shards of near-equal bytes, equal texts kept together."""
     placement = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
-    return placement.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placement.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

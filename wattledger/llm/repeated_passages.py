@@ -79,8 +79,11 @@ def _with_removal(docs: DataFrame, name: str, min_words: int) -> DataFrame:
 def _copied_chunks(scratch: Workspace, docs: DataFrame) -> DataFrame:
     """Per document, the digests that it copies, and the sources' words around its runs of them."""
     listed = docs.select("doc_id", text_function(_digests, "array<long>")("text").alias("digests"))
-    chunks = save(scratch, listed).select("doc_id", F.posexplode("digests").alias("place", "digest"))
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+    each_chunk = F.posexplode("digests").alias("place", "digest")
+    chunks = save(scratch, listed).select("doc_id", each_chunk)
+    holders = chunks.groupBy("digest").agg(
+        F.min("doc_id").alias("source"), F.max("doc_id").alias("last")
+    )
     sources = save(scratch, holders.where("source < last").drop("last"))
     copies = save(
         scratch,

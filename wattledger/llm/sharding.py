@@ -73,14 +73,16 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
 
 def _edges(links: DataFrame) -> DataFrame:
     weight = "coalesce(double(weight), 1D)" if "weight" in links.columns else "1D"
-    return links.where("source <> target").selectExpr(
-        "stack(2, bigint(source), bigint(target), bigint(target), bigint(source)) AS (doc_id, other)",
+    ends = {name: F.col(name).cast("long") for name in ("source", "target")}
+    proper = links.withColumns(ends).where("source <> target")
+    return proper.selectExpr(
+        "stack(2, source, target, target, source) AS (doc_id, other)",
         f"{weight} AS weight",
     )
 
 
 class _Partitioning:
-    """The steps for ``count`` rows of ``total`` bytes. Labels are ``doc_id``, ``size``, ``shard``."""
+    """The steps for ``count`` rows of ``total`` bytes. A label is a node with its ``shard``."""
 
     def __init__(self, scratch: Workspace, shards: int, count: int, total: int):
         self.scratch, self.shards, self.count, self.total = scratch, shards, count, total
@@ -99,7 +101,9 @@ class _Partitioning:
     def copy_links(self, rows: DataFrame) -> DataFrame:
         """A star around the first of each group of equal texts. Each group weighs the same."""
         text = ["size", "text_crc32", "text_hash"]
-        groups = rows.groupBy(text).agg(F.min("doc_id").alias("target"), F.count("*").alias("copies"))
+        groups = rows.groupBy(text).agg(
+            F.min("doc_id").alias("target"), F.count("*").alias("copies")
+        )
         return rows.join(self.lookup(self.keep(groups.where("copies > 1"))), text).selectExpr(
             "doc_id AS source", "target", "1 / (copies - 1) AS weight"
         )
@@ -119,7 +123,7 @@ class _Partitioning:
             if idle == 2:
                 break
             if not idle:
-                moves = wishes.join(self.lookup(granted), granted.columns).select("doc_id", "target")
+                moves = wishes.join(self.lookup(granted), granted.columns)[["doc_id", "target"]]
                 moved = labels.join(self.lookup(moves), "doc_id", "left")
                 moved = moved.withColumn("shard", F.coalesce("target", "shard"))
                 labels = self.keep(moved.drop("target"))
@@ -170,7 +174,7 @@ class _Partitioning:
         )
 
     def _wishes(self, labels: DataFrame, edges: DataFrame, iteration: int) -> DataFrame:
-        """The documents whose turn it is and that have more links into a ``target`` than at home."""
+        """The documents in turn that have more links into a ``target`` shard than at home."""
         movers = self.lookup(labels.where(F.col("turn") == iteration % 2).drop("turn"))
         neighbours = self.lookup(labels.selectExpr("doc_id AS other", "shard AS target"))
         pulls = (
@@ -201,13 +205,14 @@ class _Partitioning:
         returning = F.sum("size").over(both_ways) - F.sum("size").over(one_way)
         exchanged = F.sum("size").over(one_way.orderBy(*best_first)) <= returning
         extra = F.sum(F.when(~F.col("exchanged"), F.col("size")))
+        queue = Window.partitionBy("target").orderBy(*best_first)
         room = F.lit([self.capacity - load for load in loads])[F.col("target")]
         return (
             wishes.groupBy(lot)
             .agg(F.sum("size").alias("size"))
             .withColumn("exchanged", exchanged)
             .where(F.col("exchanged") | (F.col("size") <= room))
-            .withColumn("fits", extra.over(Window.partitionBy("target").orderBy(*best_first)) <= room)
+            .withColumn("fits", extra.over(queue) <= room)
             .where("exchanged OR fits")
             .select(lot)
         )

@@ -80,7 +80,7 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row into a new ``folder``; return the manifest of its files.
 
-    ``pages`` has ``page_id``, ``url``, ``html`` and optionally the timestamp ``fetched_at``, without
+    ``pages`` has ``page_id``, ``url``, ``html`` and optionally a timestamp ``fetched_at``, without
     which a capture is dated 1970-01-01. Of pages with equal payloads of at least
     ``min_revisit_bytes``, the largest ``page_id`` is a response and the others revisit it.
 
@@ -96,7 +96,7 @@ def write_archives(
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.nullif(valid_text("url"), F.lit("")), F.lit(NO_URL)).alias("url"),
-        F.concat(F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")).alias("date"),
+        F.regexp_replace(moment.cast("string"), " (.*)", "T$1Z").alias("date"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
 
@@ -127,12 +127,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def archive_paths(manifest: DataFrame) -> DataFrame:
     """The manifest's paths, dealt out to as many tasks as the size of the files calls for."""
     files, size = manifest.agg(F.count("*"), F.sum("size_bytes")).first()
-    tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
+    cores = manifest.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (size or 0) // _BYTES_PER_TASK)
     return manifest.select("path").repartition(max(min(tasks, files), 1))
 
 
 def read_pages(manifest: DataFrame) -> DataFrame:
-    """The ``page_id``, ``url`` and ``payload`` of every capture, revisits taking their response's."""
+    """The ``page_id``, ``url`` and ``payload`` of every capture, revisits with their original's."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
