@@ -49,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text, a null being empty."""
+    """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text, null being empty."""
     use_small_batches(spark)
     decoded = round_trip(docs)
     original = F.coalesce(valid_text(), F.lit("")).cast("binary")
