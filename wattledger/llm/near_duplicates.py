@@ -7,10 +7,12 @@ yet none is expanded into all its pairs:
 1. Exact copies collapse into one representative before banding.
 2. Every member of a bucket is verified against its first member, which settles nearly all.
 3. Where a bucket still spans several classes, the members outside its largest class take turns as
-   pivots, more in every pass, until every pair is connected, verified or ruled out by a bound.
+   pivots, more in every pass, until every pair is connected, verified or ruled out.
 
-The bound: if a document has weight ``u`` in shingles that no other candidate has, let its odds be
-``u / (1 - u)``. The similarity of two documents is at most ``1 / (1 + both their odds)``.
+Two tests rule a pair out inside the join, before it becomes a row. If a document has weight ``u`` in
+shingles that no other candidate has, let its odds be ``u / (1 - u)``: the similarity of two
+documents is at most ``1 / (1 + both their odds)``. And a long signature estimates the similarity so
+closely that it mistakes a pair at the threshold less often than banding misses one.
 """
 
 from __future__ import annotations
@@ -26,13 +28,22 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import distinct, lists
 from wattledger.llm.batches import text_function, text_slices, valid_text
 from wattledger.llm.components import smallest_connected
-from wattledger.llm.prob_minhash import Shingles, band_keys, probability_jaccard, signatures
+from wattledger.llm.prob_minhash import (
+    Shingles,
+    band_keys,
+    probability_jaccard,
+    signatures,
+    two_bits_each,
+)
 from wattledger.llm.steps import broadcast_if_small, id_and_text, save, uniform, unused_name
 from wattledger.storage import Workspace, scratch_space
 
 _PIVOT_GROWTH = 64
 _TILE_SIDE = 64
 _ROUNDING = 1e-9
+_LONG_REGISTERS = 2048
+_LONG_SLICE_BYTES = 1 << 15
+_STANDARD_ERRORS = 4.5
 
 
 @dataclass(frozen=True)
@@ -189,7 +200,7 @@ class _Search:
         if mixed.isEmpty():
             return None
         members = members.join(mixed, "bucket", "left_semi")
-        odds = self._lookup(self._private_odds(self._lookup(members.select("doc_id").distinct())))
+        odds = self._lookup(self._private_odds(members))
         members = members.join(odds, "doc_id", "left").fillna({"odds": 0.0})
         members = members.where(F.col("odds") <= self.most_odds)
         buckets = (
@@ -215,19 +226,41 @@ class _Search:
         return save(self.scratch, hopeful, self.bound)
 
     def pivot_pairs(self, members: DataFrame) -> DataFrame:
-        """Each pivot with the members of other classes that the bound does not rule out."""
-        pivots = members.where("is_pivot").selectExpr(
-            "bucket", "block", "doc_id AS pivot", "class_id AS pivot_class", "odds AS pivot_odds"
+        """Each pivot with the members of other classes that neither test rules out."""
+        members = members.join(self._long_signatures(members), "doc_id")
+        own = [f"{name} AS pivot_{name}" for name in ("class_id", "odds", "signature")]
+        pivots = members.where("is_pivot").selectExpr("bucket", "block", "doc_id AS pivot", *own)
+        differing = F.expr(
+            f"""aggregate(zip_with(signature, pivot_signature, (a, b) -> a ^ b), 0,
+                (total, bits) -> total + bit_count((bits | bits >> 1) & {int("01" * 32, 2)}))"""
         )
+        # Registers that hold different shingles still agree in two bits one time in four.
+        expected = _LONG_REGISTERS * (share := 0.75 * (1 - self.similarity.threshold))
         return (
             members.drop("block")
-            .join(broadcast_if_small(pivots), "bucket")
-            .where(F.col("class_id") != F.col("pivot_class"))
+            .join(pivots, "bucket")
+            .where("class_id <> pivot_class_id")
             .where(F.col("odds") + F.col("pivot_odds") <= self.most_odds)
+            .where(differing <= expected + _STANDARD_ERRORS * (expected * (1 - share)) ** 0.5)
             .select("doc_id", "pivot", _tile(F.col("block")))
         )
 
-    def _private_odds(self, ids: DataFrame) -> DataFrame:
+    def _long_signatures(self, members: DataFrame) -> DataFrame:
+        width = self.similarity.shingle_words
+
+        def long_signature(texts: pa.Array) -> pa.Array:
+            packed = two_bits_each(signatures(Shingles.of(texts, width), _LONG_REGISTERS))
+            return lists(np.full(len(texts), packed.shape[1]), packed.ravel())
+
+        signature = text_function(long_signature, "array<long>", _LONG_SLICE_BYTES)("text")
+        signed = self._texts_of(members).select("doc_id", signature.alias("signature"))
+        return save(self.scratch, signed)
+
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        ids = self._lookup(members.select("doc_id").distinct())
+        return self.texts.join(ids, "doc_id", "left_semi")
+
+    def _private_odds(self, members: DataFrame) -> DataFrame:
         width = self.similarity.shingle_words
 
         def shingle_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +270,7 @@ class _Search:
                 yield pa.record_batch({"doc_id": owners, "shingle": keys, "weight": found.weights})
 
         return (
-            self.texts.join(ids, "doc_id", "left_semi")
+            self._texts_of(members)
             .mapInArrow(shingle_rows, "doc_id long, shingle long, weight double")
             .groupBy("shingle")
             .agg(*map(F.expr, ("count(*) AS holders", "min(doc_id) AS doc_id", "min(weight) AS own")))

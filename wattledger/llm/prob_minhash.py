@@ -82,6 +82,12 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return numbered.reshape(len(signature), bands, -1).sum(axis=2).view(np.int64)
 
 
+def two_bits_each(signature: np.ndarray) -> np.ndarray:
+    """Signatures shrunk to two bits of each register, 32 registers to a number."""
+    fields = signature.reshape(len(signature), -1, 32) & np.uint64(3)
+    return (fields << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2).view(np.int64)
+
+
 def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
     """The exact similarity of two texts, from their weights on the shingles that they share.
 
