@@ -9,8 +9,8 @@ yet none is expanded into all its pairs:
 3. Where a bucket still spans several classes, the members outside its largest class take turns as
    pivots, more in every pass, until every pair is connected, verified or ruled out.
 
-Two tests rule a pair out inside the join, before it becomes a row. If a document has weight ``u`` in
-shingles that no other candidate has, let its odds be ``u / (1 - u)``: the similarity of two
+Two tests rule a pair out inside the join, before it becomes a row. If a document has weight ``u``
+in shingles that no other candidate has, let its odds be ``u / (1 - u)``: the similarity of two
 documents is at most ``1 / (1 + both their odds)``. And a long signature estimates the similarity so
 closely that it mistakes a pair at the threshold less often than banding misses one.
 """
@@ -98,7 +98,8 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``doc_id`` and ``class_id`` of every document that is not the first of its class."""
     spark, docs = docs.sparkSession, id_and_text(docs).where("doc_id IS NOT NULL")
     with scratch_space(spark) as scratch:
-        sketches = save(scratch, _sketches(docs, similarity))
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+        sketches = save(scratch, docs.select("doc_id", digest, _bands(similarity)))
         total = sketches.count()
         originals = _with_first(scratch, sketches, "digest", total, "left")
         is_copy = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False))
@@ -120,18 +121,14 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return broadcast_if_small(save(Workspace.fresh(spark, "near_duplicates"), classes))
 
 
-def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _bands(similarity: Similarity) -> Column:
     def band_list(texts: pa.Array) -> pa.Array:
         shingles = Shingles.of(texts, similarity.shingle_words)
         signature = signatures(shingles, similarity.bands * similarity.band_registers)
         keys = band_keys(signature, similarity.bands)
         return lists(np.full(len(texts), similarity.bands), keys.ravel())
 
-    return docs.select(
-        "doc_id",
-        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
-        text_function(band_list, "array<long>")("text").alias("bands"),
-    )
+    return text_function(band_list, "array<long>")("text").alias("bands")
 
 
 def _with_first(scratch: Workspace, rows: DataFrame, key: str, bound: int, how: str) -> DataFrame:
@@ -187,7 +184,8 @@ class _Search:
         def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 links = [link for tile in batch["docs"] for link in _links(tile.values, similarity)]
-                yield pa.record_batch(list(np.int64(links).reshape(-1, 2).T), names=["one", "other"])
+                one, other = np.int64(links).reshape(-1, 2).T
+                yield pa.record_batch({"one": one, "other": other})
 
         return tiles.select("docs").mapInArrow(verify, "one long, other long")
 
@@ -226,9 +224,12 @@ class _Search:
         return save(self.scratch, hopeful, self.bound)
 
     def pivot_pairs(self, members: DataFrame) -> DataFrame:
-        """Each pivot with the members of other classes that neither test rules out."""
+        """Each pivot with the members of other classes that neither test rules out.
+
+        Similar documents share many buckets, and a pair is left to the least of them.
+        """
         members = members.join(self._long_signatures(members), "doc_id")
-        own = [f"{name} AS pivot_{name}" for name in ("class_id", "odds", "signature")]
+        own = [f"{name} AS pivot_{name}" for name in ("class_id", "odds", "bands", "signature")]
         pivots = members.where("is_pivot").selectExpr("bucket", "block", "doc_id AS pivot", *own)
         differing = F.expr(
             f"""aggregate(zip_with(signature, pivot_signature, (a, b) -> a ^ b), 0,
@@ -239,8 +240,9 @@ class _Search:
         return (
             members.drop("block")
             .join(pivots, "bucket")
-            .where("class_id <> pivot_class_id")
+            .where("class_id <> pivot_class_id AND (doc_id > pivot OR NOT is_pivot)")
             .where(F.col("odds") + F.col("pivot_odds") <= self.most_odds)
+            .where("bucket = array_min(array_intersect(bands, pivot_bands))")
             .where(differing <= expected + _STANDARD_ERRORS * (expected * (1 - share)) ** 0.5)
             .select("doc_id", "pivot", _tile(F.col("block")))
         )
@@ -253,8 +255,8 @@ class _Search:
             return lists(np.full(len(texts), packed.shape[1]), packed.ravel())
 
         signature = text_function(long_signature, "array<long>", _LONG_SLICE_BYTES)("text")
-        signed = self._texts_of(members).select("doc_id", signature.alias("signature"))
-        return save(self.scratch, signed)
+        columns = "doc_id", _bands(self.similarity), signature.alias("signature")
+        return save(self.scratch, self._texts_of(members).select(*columns))
 
     def _texts_of(self, members: DataFrame) -> DataFrame:
         ids = self._lookup(members.select("doc_id").distinct())
@@ -273,7 +275,11 @@ class _Search:
             self._texts_of(members)
             .mapInArrow(shingle_rows, "doc_id long, shingle long, weight double")
             .groupBy("shingle")
-            .agg(*map(F.expr, ("count(*) AS holders", "min(doc_id) AS doc_id", "min(weight) AS own")))
+            .agg(
+                F.count("*").alias("holders"),
+                F.min("doc_id").alias("doc_id"),
+                F.min("weight").alias("own"),
+            )
             .where("holders = 1")
             .groupBy("doc_id")
             .agg(F.expr(f"sum(own) / greatest(1 - sum(own), {_ROUNDING}) AS odds"))
@@ -302,7 +308,8 @@ def _links(tile: pa.StructArray, similarity: Similarity) -> Iterator[tuple[int,
         ours = np.bincount(shingles.owners, in_pivot, len(ids))
         theirs = np.bincount(shingles.owners, shingles.weights * (in_pivot > 0), len(ids))
         may_reach = (ours > 0) & (ours * theirs >= least * (ours + theirs - ours * theirs))
-        for other in np.flatnonzero(np.isin(ids, partners) & (blank if blank[pivot] else may_reach)):
+        hopeful = np.isin(ids, partners) & (blank if blank[pivot] else may_reach)
+        for other in np.flatnonzero(hopeful):
             if groups[other] == groups[pivot]:
                 continue
             x, y = in_pivot[entries[other]], shingles.weights[entries[other]]
