@@ -78,6 +78,15 @@ def test_histories_are_in_global_order_even_where_one_url_spans_many_shards(spar
     assert values(capture_histories(manifest, captures_per_shard=200), *columns) == expected
 
 
+def test_a_payload_that_most_pages_share_is_stored_once(spark, tmp_path, as_if_large):
+    pages = spark.range(60).selectExpr("id AS page_id", "'x' AS url", "string(id > 1) AS html")
+    manifest = warc.write_archives(pages, str(tmp_path))
+    records = [record for path, *_ in values(manifest) for record in warc.read_captures(path)]
+    assert {one.number("page-id") for one in records if one.kind == "response"} == {1, 59}
+    expected = pages.selectExpr("page_id", "url", "binary(html)")
+    assert values(warc.read_pages(manifest)) == values(expected)
+
+
 def test_an_archive_that_was_cut_short_is_an_error():
     with pytest.raises(ValueError, match="ends inside"):
         list(warc._gzip_members(io.BytesIO((gzip.compress(b"record") * 2)[:-3])))

@@ -71,8 +71,12 @@ def test_components_of_a_long_path_and_of_random_links(spark, space):
     assert values(smallest_connected(space, frame(spark, links, "a long, b long"))) == expected
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, band_registers=1)])
-def test_classes_equal_brute_force_also_where_buckets_are_crowded(spark, monkeypatch, similarity):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_classes_equal_brute_force(request, spark, monkeypatch, crowded):
+    similarity = Similarity(bands=8, band_registers=1) if crowded else Similarity()
+    if crowded:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(near_duplicates, "_MEMBERS_PER_PART", 16)
     monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 8)
     monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 12)
     draw, drifting = random.Random(0), [words("drift", 80)]

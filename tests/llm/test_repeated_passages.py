@@ -54,7 +54,7 @@ def test_chunks_do_not_depend_on_the_other_texts_of_the_batch():
     assert digests(*texts) == [digests(text)[0] for text in texts]
 
 
-def test_exactly_the_long_passages_of_earlier_documents_go(spark):
+def test_exactly_the_long_passages_of_earlier_documents_go(spark, as_if_large):
     draw = random.Random(0)
     passages = [prose(f"passage {at}", draw.choice([30, 49, 50, 51, 200])) for at in range(120)]
     texts = [

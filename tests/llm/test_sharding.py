@@ -40,7 +40,7 @@ def test_copies_stay_together_unless_they_overflow_a_shard_and_no_python_runs(sp
     assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow", "RDD"))
 
 
-def test_communities_gather_although_every_shard_is_full(spark):
+def test_communities_gather_although_every_shard_is_full(spark, as_if_large):
     draw = random.Random(0)
     links = [(at, at // 10 * 10 + draw.randrange(10)) for at in range(1200) for _ in range(3)]
     docs = documents(spark, [f"{at:050}" for at in range(1200)])

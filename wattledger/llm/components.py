@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.steps import broadcast_if_small, save
+from wattledger.llm.joins import broadcast_if_small, lookup_join
+from wattledger.llm.steps import save
 from wattledger.storage import Workspace
 
 
@@ -22,8 +23,9 @@ def smallest_connected(scratch: Workspace, links: DataFrame) -> DataFrame:
     bound, unsettled = edges.count(), True
     while bound and unsettled:
         least = save(scratch, edges.groupBy("node").agg(F.min("parent").alias("least")), bound)
-        least = broadcast_if_small(least, bound)
-        ends = edges.join(least, "node").join(least.toDF("parent", "above"), "parent", "left")
+        ends = edges.join(broadcast_if_small(least, bound), "node")
+        children = edges.groupBy("parent").count()
+        ends = lookup_join(ends, least.toDF("parent", "above"), children, "node", "left", bound)
         above = F.coalesce("above", "parent")
         below = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
         moved = ends.where(below != above).select(

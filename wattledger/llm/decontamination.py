@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import GOLDEN, KeyIndex, expand, mix
 from wattledger.llm.batches import text_slices, valid_text
 from wattledger.llm.benchmark_items import Pieces, common_subsequence_lengths, has_common_run
+from wattledger.llm.joins import broadcast_if_small
 from wattledger.llm.latent import SparseMatrix, random_start, randomised_svd
-from wattledger.llm.steps import broadcast_if_small, id_and_text, save, sum_over_partitions
+from wattledger.llm.steps import id_and_text, save, sum_over_partitions
 from wattledger.llm.words import Words, letters_and_digits
 from wattledger.storage import Workspace
 

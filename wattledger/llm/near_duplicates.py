@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import distinct, lists
 from wattledger.llm.batches import text_function, text_slices, valid_text
 from wattledger.llm.components import smallest_connected
+from wattledger.llm.joins import broadcast_if_small, lookup_join
 from wattledger.llm.prob_minhash import (
     Shingles,
     band_keys,
@@ -35,10 +36,11 @@ from wattledger.llm.prob_minhash import (
     signatures,
     two_bits_each,
 )
-from wattledger.llm.steps import broadcast_if_small, id_and_text, save, uniform, unused_name
+from wattledger.llm.steps import id_and_text, save, uniform, unused_name
 from wattledger.storage import Workspace, scratch_space
 
 _PIVOT_GROWTH = 64
+_MEMBERS_PER_PART = 512
 _TILE_SIDE = 64
 _ROUNDING = 1e-9
 _LONG_REGISTERS = 2048
@@ -134,7 +136,8 @@ def _bands(similarity: Similarity) -> Column:
 def _with_first(scratch: Workspace, rows: DataFrame, key: str, bound: int, how: str) -> DataFrame:
     """Join rows to the ``first`` document and ``size`` of their key, if several rows have it."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return rows.join(broadcast_if_small(save(scratch, groups.where("size > 1"), bound)), key, how)
+    shared = save(scratch, groups.where("size > 1"), bound)
+    return lookup_join(rows, shared, shared.select(key, "size"), "doc_id", how)
 
 
 def _tile(pivot_block: Column) -> Column:
@@ -193,11 +196,13 @@ class _Search:
         """The members that may still have a link to find, about ``count`` per bucket as pivots."""
         members = waiting.select("bucket", "doc_id").join(classes, "doc_id", "left")
         members = members.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        spans = members.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) AS mixed"))
-        mixed = self._lookup(spans.where("mixed").select("bucket"))
+        spans = members.groupBy("bucket").agg(
+            F.expr("min(class_id) < max(class_id) AS mixed"), F.count("*").alias("size")
+        )
+        mixed = save(self.scratch, spans.where("mixed").drop("mixed"), self.bound)
         if mixed.isEmpty():
             return None
-        members = members.join(mixed, "bucket", "left_semi")
+        members = lookup_join(members, mixed, mixed, "doc_id", "left_semi")
         odds = self._lookup(self._private_odds(members))
         members = members.join(odds, "doc_id", "left").fillna({"odds": 0.0})
         members = members.where(F.col("odds") <= self.most_odds)
@@ -213,10 +218,11 @@ class _Search:
                 F.min("centre")["doc_id"].alias("centre"),
             )
         )
+        buckets = save(self.scratch, buckets.where("outsiders > 0"), self.bound)
         turn = uniform("doc_id", F.lit(count)) * F.col("outsiders")
         has_turn = (F.col("class_id") != F.col("largest")) & (turn < count)
         hopeful = (
-            members.join(self._lookup(buckets.where("outsiders > 0")), "bucket")
+            lookup_join(members, buckets, buckets.select("bucket", "size"), "doc_id")
             .where(F.col("odds") + F.col("least_odds") <= self.most_odds)
             .withColumn("is_pivot", has_turn | (F.col("doc_id") == F.col("centre")))
             .withColumn("block", F.floor(F.least(turn, F.lit(count - 1)) / _TILE_SIDE))
@@ -226,11 +232,17 @@ class _Search:
     def pivot_pairs(self, members: DataFrame) -> DataFrame:
         """Each pivot with the members of other classes that neither test rules out.
 
-        Similar documents share many buckets, and a pair is left to the least of them.
+        A crowded bucket is split into parts, each of which meets all its pivots. Similar documents
+        share many buckets, and a pair is left to the least of them.
         """
         members = members.join(self._long_signatures(members), "doc_id")
+        parts = F.ceil(F.col("size") / _MEMBERS_PER_PART)
         own = [f"{name} AS pivot_{name}" for name in ("class_id", "odds", "bands", "signature")]
-        pivots = members.where("is_pivot").selectExpr("bucket", "block", "doc_id AS pivot", *own)
+        pivots = (
+            members.where("is_pivot")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .selectExpr("bucket", "part", "block", "doc_id AS pivot", *own)
+        )
         differing = F.expr(
             f"""aggregate(zip_with(signature, pivot_signature, (a, b) -> a ^ b), 0,
                 (total, bits) -> total + bit_count((bits | bits >> 1) & {int("01" * 32, 2)}))"""
@@ -239,7 +251,8 @@ class _Search:
         expected = _LONG_REGISTERS * (share := 0.75 * (1 - self.similarity.threshold))
         return (
             members.drop("block")
-            .join(pivots, "bucket")
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+            .join(pivots, ["bucket", "part"])
             .where("class_id <> pivot_class_id AND (doc_id > pivot OR NOT is_pivot)")
             .where(F.col("odds") + F.col("pivot_odds") <= self.most_odds)
             .where("bucket = array_min(array_intersect(bands, pivot_bands))")

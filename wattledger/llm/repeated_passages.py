@@ -2,8 +2,8 @@
 
 Each chunk belongs to the smallest ``doc_id`` with its digest, and is a copy in all others. A run of
 copied chunks is widened word by word for as long as it agrees with the words around its source,
-which recovers the partial chunks at both ends of a passage. Digests meet in an aggregate, so a
-passage that a third of the corpus shares costs one row per task.
+which recovers the partial chunks at both ends of a passage. Digests meet in an aggregate, and
+those of a passage that much of the corpus shares are salted in the joins that follow.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import lists, structs
 from wattledger.llm.batches import text_function
 from wattledger.llm.chunking import Chunks
-from wattledger.llm.steps import broadcast_if_small, id_and_text, save, unused_name
+from wattledger.llm.joins import lookup_join, salted_join
+from wattledger.llm.steps import id_and_text, save, unused_name
 from wattledger.llm.words import Words, as_written
 from wattledger.storage import Workspace, scratch_space
 
@@ -83,12 +84,13 @@ def _copied_chunks(scratch: Workspace, docs: DataFrame) -> DataFrame:
     each_chunk = F.posexplode("digests").alias("place", "digest")
     chunks = save(scratch, listed).select("doc_id", each_chunk)
     holders = chunks.groupBy("digest").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("last")
+        F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("size")
     )
     sources = save(scratch, holders.where("source < last").drop("last"))
+    sizes = sources.select("digest", "size")
     copies = save(
         scratch,
-        chunks.join(broadcast_if_small(sources), "digest")
+        lookup_join(chunks, sources.drop("size"), sizes, "doc_id")
         .where("doc_id > source")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("place", "digest", "source"))).alias("chunks")),
@@ -104,7 +106,7 @@ def _copied_chunks(scratch: Workspace, docs: DataFrame) -> DataFrame:
     around = text_function(_contexts, _CONTEXTS)("text", "wanted").alias("around")
     contexts = save(scratch, docs.join(wanted, "doc_id").select(around).select(F.inline("around")))
     per_document = (
-        run_ends.join(contexts, "digest")
+        salted_join(run_ends, contexts, sizes, "doc_id")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("digest", "before", "after")).alias("contexts"))
     )

@@ -16,7 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.steps import broadcast_if_small, id_and_text, save, uniform, unused_name
+from wattledger.llm.joins import broadcast_if_small, lookup_join
+from wattledger.llm.steps import id_and_text, save, uniform, unused_name
 from wattledger.storage import Workspace, scratch_space
 
 ROW_OVERHEAD_BYTES = 16
@@ -104,15 +105,17 @@ class _Partitioning:
         groups = rows.groupBy(text).agg(
             F.min("doc_id").alias("target"), F.count("*").alias("copies")
         )
-        return rows.join(self.lookup(self.keep(groups.where("copies > 1"))), text).selectExpr(
-            "doc_id AS source", "target", "1 / (copies - 1) AS weight"
-        )
+        shared = self.keep(groups.where("copies > 1"))
+        members = lookup_join(rows, shared, shared.drop("target"), "doc_id", at_most=self.count)
+        return members.selectExpr("doc_id AS source", "target", "1 / (copies - 1) AS weight")
 
     def propagate(self, nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
         """Labels for the linked documents, as many as fit within the shards' capacity."""
         # Two neighbours that moved at once would pass each other. So those with the smallest id
         # among their neighbours, which are never adjacent, take turns with the rest.
-        turns = edges.groupBy("doc_id").agg(F.expr("int(doc_id < min(other)) AS turn"))
+        turns = edges.groupBy("doc_id").agg(
+            F.expr("int(doc_id < min(other)) AS turn"), F.count("*").alias("degree")
+        )
         start = F.pmod(F.xxhash64("doc_id"), F.lit(self.shards)).cast("int")
         labels = self.keep(nodes.join(turns, "doc_id").withColumn("shard", start))
         idle = 0
@@ -127,7 +130,7 @@ class _Partitioning:
                 moved = labels.join(self.lookup(moves), "doc_id", "left")
                 moved = moved.withColumn("shard", F.coalesce("target", "shard"))
                 labels = self.keep(moved.drop("target"))
-        labels = labels.drop("turn")
+        labels = labels.drop("turn", "degree")
         if max(self.loads(labels)) <= self.capacity:
             return labels
         queued = self.with_running_total(labels, ["shard"], F.col("size"), "ahead")
@@ -175,12 +178,13 @@ class _Partitioning:
 
     def _wishes(self, labels: DataFrame, edges: DataFrame, iteration: int) -> DataFrame:
         """The documents in turn that have more links into a ``target`` shard than at home."""
-        movers = self.lookup(labels.where(F.col("turn") == iteration % 2).drop("turn"))
-        neighbours = self.lookup(labels.selectExpr("doc_id AS other", "shard AS target"))
+        movers = labels.where(F.col("turn") == iteration % 2).drop("turn")
+        neighbours = labels.selectExpr("doc_id AS other", "shard AS target", "degree")
+        for side, end, far_end in ((movers, "doc_id", "other"), (neighbours, "other", "doc_id")):
+            degrees = side.select(end, "degree")
+            edges = lookup_join(edges, side.drop("degree"), degrees, far_end, at_most=self.count)
         pulls = (
-            edges.join(movers, "doc_id")
-            .join(neighbours, "other")
-            .groupBy("doc_id", "size", "shard", "target")
+            edges.groupBy("doc_id", "size", "shard", "target")
             .agg(F.sum("weight").cast("float").alias("pull"))
             .withColumn("tie", F.xxhash64("doc_id", "target"))
         )

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from wattledger.llm.batches import valid_text
 from wattledger.storage import Workspace
 
-BROADCAST_BYTES = 16 << 20
-
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _NARROW_ROWS_PER_FILE = 2_000_000
@@ -49,16 +47,6 @@ def save(space: Workspace, rows: DataFrame, at_most: int | None = None) -> DataF
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a table of numbers for broadcast if it is small enough; otherwise joins shuffle it.
-
-    It is counted unless ``rows`` gives a bound. Pass a saved table: Spark splits the hot keys of a
-    shuffled join only if neither side comes straight from an aggregate.
-    """
-    rows = table.count() if rows is None else rows
-    return F.broadcast(table) if rows * 8 * (len(table.columns) + 1) <= BROADCAST_BYTES else table
-
-
 def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

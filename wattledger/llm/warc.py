@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wattledger.files import resolve
 from wattledger.llm.batches import valid_text
+from wattledger.llm.joins import salted_join
 from wattledger.llm.steps import save
 from wattledger.storage import Workspace, scratch_space
 
@@ -151,9 +152,10 @@ def read_pages(manifest: DataFrame) -> DataFrame:
     records = save(space, archive_paths(manifest).mapInArrow(read, _RECORDS))
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload")
-    revisited = responses.join(revisits.select("payload_digest").distinct(), "payload_digest")
+    sizes = revisits.groupBy("payload_digest").count()
+    revisited = responses.join(sizes, "payload_digest", "left_semi")
     payloads = save(space, revisited.select("payload_digest", "payload").distinct())
-    restored = revisits.join(payloads, "payload_digest", "left")
+    restored = salted_join(revisits, payloads, sizes, "page_id", "left")
     return responses.unionByName(restored).select("page_id", "url", "payload")
 
 
@@ -178,7 +180,8 @@ def _revisits(scratch: Workspace, captures: DataFrame) -> DataFrame:
     groups = listed.groupBy("digest").agg(
         F.max(F.struct("page_id", "url", "date")).alias("original"), F.count("*").alias("copies")
     )
-    repeats = listed.join(save(scratch, groups.where("copies > 1")), "digest")
+    shared = save(scratch, groups.where("copies > 1"))
+    repeats = salted_join(listed, shared, shared.select("digest", "copies"), "page_id")
     revisits = repeats.where("page_id IS DISTINCT FROM original.page_id").selectExpr(
         "page_id AS revisit_id", "digest AS revisit_digest", "original"
     )
