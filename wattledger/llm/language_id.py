@@ -160,12 +160,16 @@ def _lexicon(hashes: np.ndarray, labels: np.ndarray, languages: int) -> Lexicon:
 
 
 def _spliced(labels: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of code-switched sequences: the places of their words, and their lengths."""
+    """Batches of code-switched sequences: the places of their words, and their lengths.
+
+    A language occurs as often as the sample has words of it. If a rare, wrong label weighed as much
+    as the others, it would take over part of the language that its texts are really in.
+    """
     random = np.random.default_rng(0)
     by_language, sizes = np.argsort(labels, kind="stable"), np.bincount(labels)
     firsts = np.cumsum(sizes) - sizes
     for _ in range(steps):
-        languages = random.integers(len(sizes), size=_SEQUENCES_PER_STEP * _RUNS_PER_SEQUENCE)
+        languages = random.choice(labels, _SEQUENCES_PER_STEP * _RUNS_PER_SEQUENCE)
         lengths = random.geometric(1 / _MEAN_RUN_WORDS, len(languages))
         runs, positions = expand(lengths)
         within = (random.integers(sizes[languages])[runs] + positions) % sizes[languages[runs]]
