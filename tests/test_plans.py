@@ -112,6 +112,14 @@ def test_nothing_is_shuffled_by_hub_alone(spark, sample_dir, plan, setting, quer
     assert "hub_code" not in shuffle_keys(plan(query(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    "query", [plants.meter_gaps, plants.shadow_settlement, plants.monthly_capture_price]
+)
+def test_no_intervals_are_shuffled_by_plant_alone(spark, sample_dir, plan, setting, query):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "plant_id" not in shuffle_keys(plan(query(spark, sample_dir)))
+
+
 @pytest.fixture
 def task_sizes(setting):
     """A function that counts a result's rows per task, with nothing small enough to broadcast."""

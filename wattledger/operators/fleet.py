@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _PLANTS_PER_SALT = 256
+_SALTS_PER_PLANT = 16
 
 
 def for_each_plant(shared: DataFrame, plants: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,6 +33,14 @@ def plant_groups(plants: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.drop("salt")
 
 
+def with_plant(rows: DataFrame, plants: DataFrame, *attributes: str) -> DataFrame:
+    """Add ``attributes`` to the rows of known plants. A plant's days are dealt to several tasks."""
+    each_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_PLANT - 1))).alias("salt")
+    salted = rows.withColumn("salt", F.pmod(F.unix_date("report_date"), F.lit(_SALTS_PER_PLANT)))
+    copies = plants.select("plant_id", *attributes, each_salt)
+    return salted.join(copies, ["plant_id", "salt"]).drop("salt")
+
+
 def _salt_counts(plants: DataFrame, keys: Sequence[str]) -> DataFrame:
     return plants.groupBy(*keys).agg(F.ceil(F.count("*") / _PLANTS_PER_SALT).alias("salts"))
 

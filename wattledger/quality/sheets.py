@@ -13,6 +13,7 @@ from wattledger.functions.calendar import exists_on_clock, hours_in_day
 from wattledger.functions.measures import difference, total
 from wattledger.operators import intervals
 from wattledger.operators.effort import shuffled
+from wattledger.operators.fleet import with_plant
 from wattledger.operators.intervals import FILE_ORDER, PLANT_DAY, PLANT_HOUR
 from wattledger.operators.prices import clock_hour_prices
 from wattledger.operators.runs import find_runs
@@ -80,7 +81,7 @@ def meter_gaps(generation: DataFrame, plants: DataFrame) -> DataFrame:
     return (
         generation.groupBy(*PLANT_DAY)
         .agg(metered.alias("metered"))
-        .join(plants.select("plant_id", "interval_minutes"), "plant_id")
+        .transform(with_plant, plants, "interval_minutes")
         .withColumn("expected", expected)
         .select(
             *PLANT_DAY,
@@ -147,7 +148,7 @@ def shadow_settlement(
     return (
         intervals.hourly_totals(revenue, "amount")
         .join(shuffled(intervals.hourly_totals(generation, "metered_output")), list(PLANT_HOUR))
-        .join(plants.select("plant_id", "node_code"), "plant_id")
+        .transform(with_plant, plants, "node_code")
         .join(clock_hour_prices(prices, "node"), ["node_code", "report_date", "clock_hour"])
         .groupBy(*PLANT_DAY)
         .agg(

@@ -9,6 +9,7 @@ from wattledger.config import TOTAL_LABEL
 from wattledger.functions.calendar import month_start
 from wattledger.functions.measures import ratio, ratio_to_positive, total, weighted_mean
 from wattledger.operators.effort import shuffled
+from wattledger.operators.fleet import with_plant
 from wattledger.operators.intervals import PLANT_DAY, hourly_totals
 from wattledger.operators.prices import NODE_AND_HUB, clock_hour_prices
 from wattledger.operators.quantiles import approximate_percentiles
@@ -156,7 +157,7 @@ def capture_prices(generation: DataFrame, prices: DataFrame, plants: DataFrame)
     hour = ["report_date", "clock_hour"]
     return (
         hourly_totals(generation, "metered_output")
-        .join(plants.select("plant_id", *NODE_AND_HUB), "plant_id")
+        .transform(with_plant, plants, *NODE_AND_HUB)
         .join(clock_hour_prices(prices, "node"), ["node_code", *hour])
         .join(clock_hour_prices(prices, "hub"), ["hub_code", *hour])
         .groupBy("plant_id", month_start("report_date").alias("report_month"))
