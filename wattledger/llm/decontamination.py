@@ -35,6 +35,7 @@ STRIDE_WORDS = 24
 
 _MAX_COLUMNS = 1 << 14
 _NEVER_TOO_COMMON = 50
+_SHARE_OF_NOISE = 0.01
 _ANSWER_REACH = 64
 _COMPARED_TOGETHER = 1024
 _LEAKS = (
@@ -56,7 +57,7 @@ class Retrieval:
     """
 
     rank: int = 256
-    passes: int = 2
+    passes: int = 1
     common_share: float = 0.01
     min_cosine: float = 0.3
     copy_share: float = 0.7
@@ -226,7 +227,7 @@ class _LatentIndex:
 
         # A first power iteration on the items alone costs no scan.
         noise = random_start(weighting.width, rules.rank)
-        items.add_gram_times(noise, start := noise / np.float32(weighting.width))
+        items.add_gram_times(noise, start := noise * _SHARE_OF_NOISE)
         _, basis = randomised_svd(gram_times, start, rules.rank, rules.passes)
         # Scaled so that a passage equal to an item scores 1, however little of it the space keeps.
         targets = items.times(basis)

@@ -13,6 +13,7 @@ import numpy as np
 from wattledger.llm.arrays import Packing
 
 _OVERSAMPLING = 8
+_NEGLIGIBLE = 1e-7
 _ROWS_PER_STEP = 128
 
 
@@ -61,13 +62,28 @@ def randomised_svd(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of a matrix A, and its right singular vectors as columns.
 
-    ``gram_times(X)`` is A'AX, one pass over the rows. All passes but the last turn the random
-    ``start`` towards the leading subspace; the last projects A on it, which leaves a small problem.
+    ``gram_times(X)`` is A'AX, one pass over the rows. Each pass turns the random ``start`` towards
+    the leading subspace. The last one also gives the Nyström approximation of A'A, a small problem,
+    so no further pass is needed to project A.
     """
     image = start
     for _ in range(passes):
-        basis = np.ascontiguousarray(np.linalg.qr(image).Q, np.float32)
+        basis = _thin_svd(image)[1]
         image = gram_times(basis)
-    squares, rotation = np.linalg.eigh((basis.T @ image).astype(np.float64))
-    squares, rotation = squares[::-1][:rank], rotation[:, ::-1][:, :rank]
-    return np.sqrt(np.maximum(squares, 0)), basis @ rotation.astype(np.float32)
+    singular, vectors = _thin_svd(image @ _inverse_root(basis, image)[1])
+    return singular[:rank], np.ascontiguousarray(vectors[:, :rank])
+
+
+def _thin_svd(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values and left singular vectors of a tall matrix, with no working copy."""
+    roots, transform = _inverse_root(tall, tall)
+    return roots, tall @ transform
+
+
+def _inverse_root(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the symmetric ``left'right``: its eigenvalues' roots, and its eigenvectors over those."""
+    blocks = (slice(start, start + _ROWS_PER_STEP) for start in range(0, len(left), _ROWS_PER_STEP))
+    values, axes = np.linalg.eigh(sum(np.float64(left[rows].T) @ right[rows] for rows in blocks))
+    largest_first = np.flatnonzero(values > _NEGLIGIBLE * values[-1])[::-1]
+    roots = np.sqrt(values[largest_first])
+    return roots, np.float32(axes[:, largest_first] / roots)
