@@ -47,8 +47,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return byte_bpe.decode(byte_bpe.encode(docs)).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
