@@ -32,10 +32,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from ``text`` each stretch of at least ``min_words`` words that earlier documents have.
 
     Adds ``removed_words`` and ``removed_spans``, the byte ranges cut from the original text. Words
-    and spacing must match, and then no passage of 48 words or more is missed. Shorter repeats that
-    adjoin, such as a run of boilerplate lines, count as one stretch. A passage stays in the
-    document with the smallest ``doc_id``, however often it occurs there. A later copy of a whole
-    text becomes empty.
+    and spacing must match. Shorter repeats that adjoin, such as a run of boilerplate lines, count
+    as one stretch. A passage stays in the document with the smallest ``doc_id``, however often it
+    occurs there, and a later copy of a whole text becomes empty. A stretch is measured against that
+    first holder, so a few words can remain where it has less of a passage than a later one.
 
     Null, empty and shorter texts stay as they are, as do rows with a null ``doc_id``. Rows that
     repeat a ``doc_id`` are one document and take nothing from each other. Every row gives one row,
