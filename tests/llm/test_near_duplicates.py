@@ -77,7 +77,7 @@ def test_classes_equal_brute_force(request, spark, monkeypatch, crowded):
     if crowded:
         request.getfixturevalue("as_if_large")
     monkeypatch.setattr(near_duplicates, "_MEMBERS_PER_PART", 16)
-    monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 8)
+    monkeypatch.setattr(near_duplicates, "_TILE_SIDE_BYTES", 4000)
     monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 12)
     draw, drifting = random.Random(0), [words("drift", 80)]
     for _ in range(10):

@@ -42,6 +42,7 @@ from wattledger.storage import Workspace, scratch_space
 _PIVOT_GROWTH = 64
 _MEMBERS_PER_PART = 512
 _TILE_SIDE = 64
+_TILE_SIDE_BYTES = 1 << 20
 _ROUNDING = 1e-9
 _LONG_REGISTERS = 2048
 _LONG_SLICE_BYTES = 1 << 15
@@ -101,11 +102,11 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark, docs = docs.sparkSession, id_and_text(docs).where("doc_id IS NOT NULL")
     with scratch_space(spark) as scratch:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-        sketches = save(scratch, docs.select("doc_id", digest, _bands(similarity)))
+        sketches = save(scratch, docs.select("doc_id", digest, _tile_side(), _bands(similarity)))
         total = sketches.count()
         originals = _with_first(scratch, sketches, "digest", total, "left")
         is_copy = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False))
-        bands = originals.where(~is_copy).select("doc_id", F.explode("bands").alias("bucket"))
+        bands = originals.where(~is_copy).selectExpr("doc_id", "side", "explode(bands) AS bucket")
         bound = total * similarity.bands
         members = save(scratch, _with_first(scratch, bands, "bucket", bound, "inner"), bound)
         search = _Search.among(scratch, docs, members, similarity)
@@ -140,10 +141,16 @@ def _with_first(scratch: Workspace, rows: DataFrame, key: str, bound: int, how:
     return lookup_join(rows, shared, shared.select(key, "size"), "doc_id", how)
 
 
+def _tile_side() -> Column:
+    """How many texts as long as this one may lie along a side of a tile, as a power of two."""
+    fitting = F.floor(F.log2(_TILE_SIDE_BYTES / (F.octet_length("text") + 1.0)))
+    return F.greatest(F.least(2**fitting, F.lit(_TILE_SIDE)), F.lit(1)).cast("int").alias("side")
+
+
 def _tile(pivot_block: Column) -> Column:
-    """Splits a bucket's pairs so that a tile has the texts of few members and few pivots."""
-    member_block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / _TILE_SIDE))
-    return F.struct("bucket", member_block.alias("row"), pivot_block.alias("column")).alias("tile")
+    """Splits a bucket's pairs so that a tile has few members and pivots, and few bytes of each."""
+    row = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / F.col("side"))).alias("row")
+    return F.struct("bucket", "side", row, pivot_block.alias("column")).alias("tile")
 
 
 @dataclass(frozen=True)
@@ -194,7 +201,7 @@ class _Search:
 
     def choose_pivots(self, waiting: DataFrame, classes: DataFrame, count: int) -> DataFrame | None:
         """The members that may still have a link to find, about ``count`` per bucket as pivots."""
-        members = waiting.select("bucket", "doc_id").join(classes, "doc_id", "left")
+        members = waiting.select("bucket", "doc_id", "side").join(classes, "doc_id", "left")
         members = members.withColumn("class_id", F.coalesce("class_id", "doc_id"))
         spans = members.groupBy("bucket").agg(
             F.expr("min(class_id) < max(class_id) AS mixed"), F.count("*").alias("size")
@@ -225,7 +232,7 @@ class _Search:
             lookup_join(members, buckets, buckets.select("bucket", "size"), "doc_id")
             .where(F.col("odds") + F.col("least_odds") <= self.most_odds)
             .withColumn("is_pivot", has_turn | (F.col("doc_id") == F.col("centre")))
-            .withColumn("block", F.floor(F.least(turn, F.lit(count - 1)) / _TILE_SIDE))
+            .withColumn("block", F.floor(F.least(turn, F.lit(count - 1)) / F.col("side")))
         )
         return save(self.scratch, hopeful, self.bound)
 
