@@ -12,7 +12,7 @@ from wattledger import files
 from wattledger.config import Market
 from wattledger.operators.curves import DESK_DATE
 from wattledger.schemas import curve_schema
-from wattledger.storage import Workspace, claim
+from wattledger.storage import Workspace, claim, scratch_space
 
 # RFC 4180 quoting, untrimmed text and full-precision instants: nothing changes on the way back.
 CSV_FORMAT = {
@@ -30,10 +30,15 @@ LINES_PER_FILE = 100_000
 
 
 def export_csv(space: Workspace, name: str, rows: DataFrame, order: Sequence[str]) -> str:
-    """Replace ``exports/<name>`` by part files that are sorted one after the other."""
+    """Replace ``exports/<name>`` by part files that are sorted one after the other.
+
+    A range sort reads its input twice, first for a sample, so ``rows`` are saved before it. If they
+    cannot be computed, the last export stays.
+    """
     path = space.replaceable("exports", name)
-    writer = rows.orderBy(*order).write.mode("overwrite")
-    writer.options(**CSV_FORMAT, header=True).csv(path)
+    with scratch_space(space.spark) as scratch:
+        writer = scratch.materialize(rows).orderBy(*order).write.mode("overwrite")
+        writer.options(**CSV_FORMAT, header=True).csv(path)
     return path
 
 
