@@ -1,7 +1,7 @@
 """A globally ordered index of the captures in WARC archives, by an external merge.
 
-Each archive gives a run of index lines, sorted in its task and stored in small blocks. A sample of
-the blocks' first lines splits the key space into shards of bounded size, also within the history of
+Each archive gives a run of index lines, sorted in its task and stored in small blocks. Some of
+the blocks' first lines split the key space into shards of bounded size, also within the history of
 one much-captured URL. Each shard then merges its part of every run through a loser tree, without
 sorting a line again.
 """
@@ -31,7 +31,7 @@ _DETAILS = (
 )
 _LINES_PER_RUN = 250_000
 _LINES_PER_BLOCK = 32
-_SAMPLES_PER_SHARD = 32
+_SHARDS_PER_RANGE = 32
 _DEFAULT_PORTS = {"http": 80, "https": 443}
 
 
@@ -144,13 +144,25 @@ def _sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _splitters(blocks: DataFrame, captures_per_shard: int) -> list[str]:
-    """The first line of every shard but the first, from a few sampled lines per shard."""
-    count = blocks.count()
+    """The first line of every shard but the first.
+
+    A few drawn lines cut the blocks' first lines into ranges. Tasks order each range and pick lines
+    at even steps, so shards are even and little more than one line for each leaves the executors.
+    """
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, -(-count * _LINES_PER_BLOCK // captures_per_shard))
-    drawn = blocks.where(uniform("run", "block") * count < shards * _SAMPLES_PER_SHARD)
-    sample = sorted(line for (line,) in drawn.select(F.col("lines")[0]).collect())
-    return sorted({sample[shard * len(sample) // shards] for shard in range(1, shards) if sample})
+    step = max(min(captures_per_shard // _LINES_PER_BLOCK, -(-blocks.count() // cores)), 1)
+    first_line = F.col("lines")[0].alias("line")
+    drawn = blocks.where(uniform("run", "block") * step * _SHARDS_PER_RANGE < 1)
+    borders = sorted(line for (line,) in drawn.select(first_line).collect())
+
+    @F.arrow_udf("int")
+    def range_of(lines: pa.Array) -> pa.Array:
+        return pa.array([bisect.bisect(borders, line) for line in lines.to_pylist()], pa.int32())
+
+    ranged = blocks.select(first_line).withColumn("range", range_of("line"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("line")) - 1
+    picked = ranged.withColumn("place", place).where(F.col("place") % step == 0)
+    return sorted(line for (line,) in picked.select("line").collect())[1:]
 
 
 def _split_blocks(batch: pa.RecordBatch, splitters: list[str]) -> pa.RecordBatch:
