@@ -43,6 +43,14 @@ def test_recall_against_brute_force_with_exact_scores(spark, clustered):
     assert hits >= 0.9 * len(found)
 
 
+def test_every_row_can_be_a_query_and_finds_its_own_cluster(spark):
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(2000, 32)).repeat(4, axis=0) + 0.01 * draw.normal(size=(8000, 32))
+    vectors = frame(spark, list(enumerate(points.tolist())), VECTORS)
+    found = values(nearest_neighbours(vectors, vectors, Search(neighbours=3)), "query_id", "vec_id")
+    assert found == sorted((query, query ^ step) for query in range(8000) for step in (1, 2, 3))
+
+
 def test_unusable_rows_take_no_part_and_a_short_table_gives_all_others(spark):
     usable = [(0, [1.0, 0]), (3, [1, 2.0]), *[(2, [1, -2.0])] * 2, (1, [-9.0, 0]), (3, [1, 7.0])]
     unusable = [None, [], [0.0, 0], [1.0, None], [np.nan, 1], [-np.inf, 1], [1.0, 2, 3]]

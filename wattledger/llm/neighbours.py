@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import expand, lists
+from wattledger.llm.batches import slice_bounds
 from wattledger.llm.cross_polytope import CrossPolytopes
 from wattledger.llm.steps import save, uniform
 from wattledger.storage import Workspace, scratch_space
@@ -104,7 +105,7 @@ def tune_probes(index: VectorIndex, queries: DataFrame, search: Search) -> int:
     sample = queries.orderBy(uniform("vec_id"), "embedding").limit(search.tuning_queries).toArrow()
     if not len(sample):
         return 1
-    truth = _ranked(_candidates(index, sample, None, search.neighbours), search)
+    truth = _ranked(_candidates(index, sample, search.neighbours), search)
     truth = index.rows.select("vec_id", "buckets").join(F.broadcast(truth), "vec_id")
     wanted = truth.groupBy("query_id", "vec_id").agg(F.min("buckets").alias("buckets")).toPandas()
     vectors = dict(zip(sample["vec_id"].to_pylist(), _matrix(sample["embedding"].combine_chunks())))
@@ -138,12 +139,25 @@ def _search(
     per_query = len(index.hashing.centre) + index.hashing.tables * (probes or 0)
     blocks = queries.count() * per_query // search.block_numbers + 1
     folder = scratch.path(f"candidates-{probes}")
+    if probes:
+        queries = queries.withColumn("probed", _probed(index.hashing, probes))
     for block in range(blocks):
         some = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        _candidates(index, some, probes, search.neighbours).write.mode("append").parquet(folder)
+        _candidates(index, some, search.neighbours).write.mode("append").parquet(folder)
     return save(scratch, _ranked(scratch.spark.read.schema(_CANDIDATES).parquet(folder), search))
 
 
+def _probed(hashing: CrossPolytopes, probes: int) -> Column:
+    """The buckets that a query visits, in all tables."""
+
+    @F.arrow_udf("array<long>")
+    def probed(embeddings: pa.Array) -> pa.Array:
+        buckets = np.stack([hashing.probes(vector, probes) for vector in _matrix(embeddings)])
+        return lists(np.full(len(buckets), buckets.shape[1]), buckets.ravel())
+
+    return probed("embedding")
+
+
 def _ranked(candidates: DataFrame, search: Search) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
@@ -154,14 +168,14 @@ def _ranked(candidates: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _candidates(index: VectorIndex, queries: pa.Table, probes: int | None, count: int) -> DataFrame:
-    """Each partition's ``count`` nearest rows among those that each query of a block probes."""
+def _candidates(index: VectorIndex, queries: pa.Table, count: int) -> DataFrame:
+    """Per partition and query, the ``count`` nearest rows in its ``probed`` buckets, or in all."""
     if not len(queries):
         return index.rows.sparkSession.createDataFrame([], _CANDIDATES)
     vectors = _matrix(queries["embedding"].combine_chunks())
     visits = None
-    if probes:
-        probed = np.stack([index.hashing.probes(vector, probes) for vector in vectors])
+    if "probed" in queries.column_names:
+        probed = queries["probed"].combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
         visits = np.sort(probed * len(vectors) + np.arange(len(vectors))[:, None], axis=None)
     block = _QueryBlock(queries["vec_id"].to_numpy(), vectors, visits, count)
     return index.rows.mapInArrow(block.nearest, _CANDIDATES)
@@ -177,35 +191,53 @@ class _QueryBlock:
     count: int
 
     def nearest(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best, reach = None, np.full(len(self.ids), np.inf)
-        at_once = max(_PAIRS_PER_SLICE // len(self.ids), 1)
+        held, unranked, reach = [], 0, np.full(len(self.ids), np.inf)
         for batch in batches:
-            for start in range(0, len(batch), at_once):
-                found = self._measured(batch.slice(start, at_once))
-                close = found[found["score"] <= reach[found["query"]]]
-                best = pd.concat([best, close]).sort_values(["score", "vec_id"])
-                best = best.drop_duplicates(["query", "vec_id"])
-                places = best.groupby("query").cumcount().to_numpy()
-                last = best[places == self.count - 1]
-                best, reach[last["query"]] = best[places < self.count], last["score"]
-        if best is not None:
+            ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
+            for pairs in self._meetings(batch):
+                rows, queries = np.divmod(pairs, len(self.ids))
+                scores = self._distances(vectors, rows, queries)
+                close = (scores <= reach[queries]) & (ids[rows] != self.ids[queries])
+                if close.any():
+                    found = {"query": queries, "vec_id": ids[rows], "score": scores}
+                    held.append(pd.DataFrame(found)[close])
+                    unranked += len(held[-1])
+                # Ranking sorts all that is held, so it waits until as much again has been found.
+                if unranked >= self.count * len(self.ids):
+                    held, unranked = [best := self._best(held)], 0
+                    last = best[best["place"] == self.count - 1]
+                    reach[last["query"]] = last["score"]
+        if held:
+            best = self._best(held)
             columns = [self.ids[best["query"]], best["vec_id"].to_numpy(), best["score"].to_numpy()]
             yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
 
-    def _measured(self, batch: pa.RecordBatch) -> pd.DataFrame:
-        """The exact distance between each row and each query that probes one of its buckets."""
-        ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
-        meets = np.full((len(ids), len(self.ids)), self.visits is None)
-        if self.visits is not None:
-            buckets = batch["buckets"].flatten().to_numpy() * len(self.ids)
-            firsts, stops = np.searchsorted(self.visits, [buckets, buckets + len(self.ids)])
-            entries, steps = expand(stops - firsts)
-            visitors = self.visits[firsts[entries] + steps] - buckets[entries]
-            meets[entries // (len(buckets) // len(ids)), visitors] = True
-        rows, queries = np.nonzero(meets & (ids[:, None] != self.ids))
+    def _meetings(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """In slices, ``row * number of queries + query`` wherever a query probes a row's bucket."""
+        width = len(self.ids)
+        if self.visits is None:
+            for start in range(0, pairs := len(batch) * width, _PAIRS_PER_SLICE):
+                yield np.arange(start, min(start + _PAIRS_PER_SLICE, pairs))
+            return
+        buckets = batch["buckets"].flatten().to_numpy().reshape(len(batch), -1) * width
+        firsts, stops = np.searchsorted(self.visits, [buckets, buckets + width])
+        visitors = stops - firsts
+        for start, stop in slice_bounds(visitors.sum(axis=1), _PAIRS_PER_SLICE):
+            entries, steps = expand(visitors[start:stop].ravel())
+            queries = self.visits[firsts[start:stop].ravel()[entries] + steps] % width
+            yield pd.unique((start + entries // buckets.shape[1]) * width + queries)
+
+    def _distances(self, vectors: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
         scores, at_once = np.empty(len(rows)), max(_NUMBERS_PER_SLICE // 4 // vectors.shape[1], 1)
         for start in range(0, len(rows), at_once):
             some = slice(start, start + at_once)
             gaps = vectors.take(rows[some], axis=0) - self.vectors.take(queries[some], axis=0)
             scores[some] = np.sqrt((gaps * gaps).sum(axis=1))
-        return pd.DataFrame({"query": queries, "vec_id": ids[rows], "score": scores})
+        return scores
+
+    def _best(self, found: list[pd.DataFrame]) -> pd.DataFrame:
+        """Each query's ``count`` nearest ids, with their ``place`` from 0."""
+        best = pd.concat(found, ignore_index=True).sort_values(["score", "vec_id"])
+        best = best.drop_duplicates(["query", "vec_id"])
+        best = best.assign(place=best.groupby("query").cumcount())
+        return best[best["place"] < self.count]
