@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, words
 from tests.support.compare import values
 from wattledger.llm import chunking
 from wattledger.llm.chunking import Chunks, gear_hashes
@@ -72,6 +73,25 @@ def test_exactly_the_long_passages_of_earlier_documents_go(spark, as_if_large):
         assert content.decode() == text and removed == len(original.split()) - len(text.split())
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_a_passage_goes_whole_though_its_first_holders_have_only_excerpts(
+    spark, as_if_large, setting, batch_rows
+):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    parts = []
+    for number in range(44):
+        passage = words(f"passage {number}", 55)
+        excerpt = passage[number % 11 :][:45]
+        parts += [excerpt, excerpt[-20:], [*excerpt, "then", *passage], passage, passage]
+    texts = [
+        f"{prose(at, at % 30)} a{at} {' '.join(part)} b{at} {prose(at, at % 23, 'ди')}"
+        for at, part in enumerate(parts)
+    ]
+    found = values(remove_repeated_passages(documents(spark, texts)))
+    assert [row[2] for row in found] == [0, 0, 0, 55, 55] * 44
+    assert [text.split() for _, text, *_ in found] == list(plain_removal(texts))
+
+
 def test_odd_rows_stay_as_they_are_but_for_a_later_copy(spark):
     docs = odd_documents(spark)
     found = remove_repeated_passages(docs).select("doc_id", "text", "removed_words").collect()

@@ -1,22 +1,26 @@
 """Removing passages that an earlier document already has, by content-defined chunks.
 
 Each chunk belongs to the smallest ``doc_id`` with its digest, and is a copy in all others. A run of
-copied chunks is widened word by word for as long as it agrees with the words around its source,
-which recovers the partial chunks at both ends of a passage. Digests meet in an aggregate, and
-those of a passage that much of the corpus shares are salted in the joins that follow.
+copied chunks is widened word by word for as long as any earlier document has the same words beside
+one of them, which recovers the partial chunks at both ends of a passage. Digests meet in an
+aggregate, and those of a passage that much of the corpus shares are salted in the joins that
+follow. The words beside them meet in a range sort, which deals such a passage out to many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import lists, structs
+from wattledger.llm.arrays import GOLDEN, expand, lists, mix, structs
 from wattledger.llm.batches import text_function
 from wattledger.llm.chunking import Chunks
-from wattledger.llm.joins import lookup_join, salted_join
+from wattledger.llm.joins import lookup_join
 from wattledger.llm.steps import id_and_text, save, unused_name
 from wattledger.llm.words import Words, as_written
 from wattledger.storage import Workspace, scratch_space
@@ -24,7 +28,11 @@ from wattledger.storage import Workspace, scratch_space
 # Cuts are in step with the source's within this many words of a passage's ends.
 _CONTEXT_WORDS = 32
 
-_CONTEXTS = "array<struct<digest: long, before: binary, after: binary>>"
+# One side of a chunk: its key, and short hashes of the words there, nearest first. The key is the
+# chunk's digest for the words after it, and the digest's complement for those before.
+_CONTEXT = np.dtype([("key", np.int64), ("words", np.uint32, _CONTEXT_WORDS)])
+
+_CHUNKS = "array<struct<digest: long, start: int, end: int>>"
 _REMOVAL = "text string, words long, spans array<struct<start: long, end: long>>"
 
 
@@ -34,8 +42,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Adds ``removed_words`` and ``removed_spans``, the byte ranges cut from the original text. Words
     and spacing must match. Shorter repeats that adjoin, such as a run of boilerplate lines, count
     as one stretch. A passage stays in the document with the smallest ``doc_id``, however often it
-    occurs there, and a later copy of a whole text becomes empty. A stretch is measured against that
-    first holder, so a few words can remain where it has less of a passage than a later one.
+    occurs there, and a later copy of a whole text becomes empty. Each end of a stretch reaches as
+    far as the earlier document that agrees with it longest.
 
     Null, empty and shorter texts stay as they are, as do rows with a null ``doc_id``. Rows that
     repeat a ``doc_id`` are one document and take nothing from each other. Every row gives one row,
@@ -79,69 +87,123 @@ def _with_removal(docs: DataFrame, name: str, min_words: int) -> DataFrame:
 
 
 def _copied_chunks(scratch: Workspace, docs: DataFrame) -> DataFrame:
-    """Per document, the digests that it copies, and the sources' words around its runs of them."""
-    listed = docs.select("doc_id", text_function(_digests, "array<long>")("text").alias("digests"))
-    each_chunk = F.posexplode("digests").alias("place", "digest")
-    chunks = save(scratch, listed).select("doc_id", each_chunk)
+    """Per document: the digests it copies, the keys of the sides to widen, and where those stop."""
+    listed = docs.select("doc_id", text_function(_chunks, _CHUNKS)("text").alias("chunks"))
+    chunks = (
+        save(scratch, listed.withColumn("row", F.xxhash64("chunks.digest")))
+        .select("doc_id", "row", F.posexplode("chunks").alias("place", "chunk"))
+        .select("doc_id", "row", "place", "chunk.*")
+    )
     holders = chunks.groupBy("digest").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("size")
     )
     sources = save(scratch, holders.where("source < last").drop("last"))
     sizes = sources.select("digest", "size")
-    copies = save(
+    shared = save(scratch, lookup_join(chunks, sources.drop("size"), sizes, "doc_id"))
+    is_copy = F.col("doc_id") > F.col("source")
+    ends = save(scratch, _near_run_ends(shared.where(is_copy)))
+    before = F.collect_set(F.when(F.col("before"), F.bitwise_not("digest")))
+    after = F.collect_set(F.when(F.col("after"), F.col("digest")))
+    digests = F.collect_set(F.when(is_copy, F.col("digest")))
+    held = save(
         scratch,
-        lookup_join(chunks, sources.drop("size"), sizes, "doc_id")
-        .where("doc_id > source")
+        lookup_join(shared, ends, sizes, "doc_id", "left")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "digest", "source"))).alias("chunks")),
-    )
-    run_ends = copies.selectExpr(
-        "doc_id",
-        """inline(filter(chunks, (chunk, i) ->
-            get(chunks, i + 1).place - get(chunks, i - 1).place IS DISTINCT FROM 2))""",
-    )
-    wanted = run_ends.groupBy(F.col("source").alias("doc_id")).agg(
-        F.collect_set("digest").alias("wanted")
+        .agg(digests.alias("digests"), F.concat(before, after).alias("sides")),
     )
-    around = text_function(_contexts, _CONTEXTS)("text", "wanted").alias("around")
-    contexts = save(scratch, docs.join(wanted, "doc_id").select(around).select(F.inline("around")))
-    per_document = (
-        salted_join(run_ends, contexts, sizes, "doc_id")
+    around = text_function(_listed_contexts, "array<binary>")("text", "sides").alias("around")
+    beside = docs.join(held.where("size(sides) > 0"), "doc_id").select("doc_id", around)
+    contexts = save(scratch, beside.select("doc_id", F.explode("around").alias("context")))
+    stops = (
+        contexts.orderBy("context", "doc_id")
+        .mapInArrow(_first_holders, "prefix long, doc_id long")
+        .groupBy("prefix")
+        .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("digest", "before", "after")).alias("contexts"))
+        .agg(F.collect_list("prefix").alias("stops"))
     )
-    return copies.join(per_document, "doc_id").selectExpr(
-        "doc_id", "struct(chunks.digest AS digests, contexts) AS copied"
+    copies = held.where("size(digests) > 0").join(stops, "doc_id", "left")
+    return copies.select("doc_id", F.struct("digests", "sides", "stops").alias("copied"))
+
+
+def _near_run_ends(copies: DataFrame) -> DataFrame:
+    """The digests whose context ``before`` or ``after`` reaches out of a run of copied chunks.
+
+    The outermost chunk would not do, since the holder that agrees longest may be cut otherwise.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("doc_id", "row").orderBy("place"))
+    run = Window.partitionBy("doc_id", "row", "run")
+    sides = copies.withColumn("run", F.col("place") - rank).select(
+        "digest",
+        (F.col("start") - F.min("start").over(run) < _CONTEXT_WORDS).alias("before"),
+        (F.max("end").over(run) - F.col("end") < _CONTEXT_WORDS).alias("after"),
     )
+    anywhere = [F.max(side).alias(side) for side in ("before", "after")]
+    return sides.where(F.col("before") | F.col("after")).groupBy("digest").agg(*anywhere)
+
 
+def _chunks(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts, as_written)
+    chunks = Chunks.of(words)
+    counts = np.diff(chunks.bounds)
+    starts, ends = np.int32([chunks.starts, chunks.ends] - words.bounds[:-1].repeat(counts))
+    return lists(counts, structs(digest=chunks.digests, start=starts, end=ends))
 
-def _digests(texts: pa.Array) -> pa.Array:
-    chunks = Chunks.of(Words.of(texts, as_written))
-    return lists(np.diff(chunks.bounds), chunks.digests)
 
+def _is_listed(keys: np.ndarray, texts: np.ndarray, listed: pa.ListArray) -> np.ndarray:
+    """Whether each key is in the list of its text."""
+    owners, _ = expand(pc.list_value_length(listed).fill_null(0).to_numpy())
+    known = listed.flatten().to_numpy().view(np.uint64) + owners.view(np.uint64) * GOLDEN
+    asked = keys.view(np.uint64) + texts.view(np.uint64) * GOLDEN
+    return np.asarray(pc.is_in(asked.ravel(), pa.array(known)), bool).reshape(asked.shape)
 
-def _surroundings(words: Words, text: int, start: int, end: int) -> list[np.ndarray]:
-    """Short hashes of the words before and after a chunk, nearest first."""
-    before = words.hashes[max(start - _CONTEXT_WORDS, words.bounds[text]) : start][::-1]
-    after = words.hashes[end : min(end + _CONTEXT_WORDS, words.bounds[text + 1])]
-    return [before.astype(np.uint32), after.astype(np.uint32)]
 
+def _contexts(words: Words, chunks: Chunks, sides: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Every occurrence of each text's ``sides``: its text, its context and the places of its words.
 
-def _contexts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The surroundings of the first occurrence of each wanted chunk."""
+    Beyond the text's ends, words are 0 and places -1.
+    """
+    owners, _ = expand(np.diff(chunks.bounds))
+    keys = np.stack([~chunks.digests, chunks.digests], axis=1)
+    found, after = np.nonzero(_is_listed(keys, owners[:, None], sides))
+    texts, nearest = owners[found], np.where(after, chunks.ends[found], chunks.starts[found] - 1)
+    places = nearest[:, None] + (2 * after[:, None] - 1) * np.arange(_CONTEXT_WORDS)
+    places[(places < words.bounds[texts, None]) | (places >= words.bounds[texts + 1, None])] = -1
+    contexts = np.empty(len(found), _CONTEXT)
+    contexts["key"], contexts["words"] = keys[found, after], words.hashes[places] * (places >= 0)
+    return texts, contexts, places
+
+
+def _listed_contexts(texts: pa.Array, sides: pa.ListArray) -> pa.Array:
     words = Words.of(texts, as_written)
-    chunks = Chunks.of(words)
-    counts, digests, sides = np.zeros(len(texts), np.int64), [], []
-    for text, missing in enumerate(map(set, wanted.to_pylist())):
-        first, stop = chunks.bounds[text : text + 2]
-        for chunk, digest in enumerate(chunks.digests[first:stop].tolist(), first):
-            if digest in missing:
-                missing.remove(digest)
-                counts[text] += 1
-                digests.append(digest)
-                sides += _surroundings(words, text, chunks.starts[chunk], chunks.ends[chunk])
-    before, after = (pa.array(map(bytes, sides[side::2]), pa.binary()) for side in range(2))
-    return lists(counts, structs(digest=np.int64(digests), before=before, after=after))
+    owners, contexts, _ = _contexts(words, Chunks.of(words), sides)
+    packed = pa.array(contexts.view(f"V{_CONTEXT.itemsize}").tolist(), pa.binary())
+    return lists(np.bincount(owners, minlength=len(texts)), packed)
+
+
+def _prefixes(contexts: np.ndarray) -> np.ndarray:
+    """For each context, a hash of its key with its first word, with its first two, and so on."""
+    terms = mix(contexts["words"] + np.arange(1, _CONTEXT_WORDS + 1, dtype=np.uint64) * GOLDEN)
+    return terms.cumsum(axis=1).view(np.int64) + contexts["key"][:, None]
+
+
+def _first_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted contexts, the shortest prefix of each that no earlier document in its batch has.
+
+    Only the prefixes of a batch's first and last row can occur in other batches. Their holders may
+    yet lose them, so all of these are given, and the prefixes that are one word longer.
+    """
+    for batch in filter(len, batches):
+        contexts = np.frombuffer(b"".join(batch["context"].to_pylist()), _CONTEXT)
+        prefixes = np.ascontiguousarray(_prefixes(contexts).T)
+        ids = np.tile(batch["doc_id"].to_numpy(), (_CONTEXT_WORDS, 1))
+        opens = np.ones(prefixes.shape, bool)
+        opens[:, 1:] = prefixes[:, 1:] != prefixes[:, :-1]
+        least = np.minimum.reduceat(ids.ravel(), np.flatnonzero(opens))
+        first = ids == least[opens.cumsum() - 1].reshape(ids.shape)
+        unsettled = (prefixes == prefixes[:, :1]) | (prefixes == prefixes[:, -1:])
+        first[1:] &= ~first[:-1] | unsettled[:-1]
+        yield pa.record_batch({"prefix": prefixes[first], "doc_id": ids[first]})
 
 
 def _cut(texts: pa.Array, copied: pa.StructArray, min_words: int) -> pa.Array:
@@ -150,9 +212,10 @@ def _cut(texts: pa.Array, copied: pa.StructArray, min_words: int) -> pa.Array:
     chunks = Chunks.of(words)
     remains: list[bytes | None] = [None] * len(texts)
     removed, counts = np.zeros((2, len(texts)), np.int64)
-    spans = []
+    covered, spans = _copied_words(words, chunks, copied), []
     for text in np.flatnonzero(copied.is_valid()):
-        stretches = _copied_stretches(words, chunks, text, copied[text])
+        own = covered[words.bounds[text] : words.bounds[text + 1]]
+        stretches = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
         stretches = stretches[stretches[:, 1] - stretches[:, 0] >= min_words]
         if len(stretches):
             content = texts[text].as_buffer().to_pybytes()
@@ -166,25 +229,15 @@ def _cut(texts: pa.Array, copied: pa.StructArray, min_words: int) -> pa.Array:
     return structs(text=pa.array(remains, pa.string()), words=removed, spans=lists(counts, ranges))
 
 
-def _copied_stretches(words: Words, chunks: Chunks, text: int, copied: pa.Scalar) -> np.ndarray:
-    """The first and the stop word of each stretch of one text that its copied chunks cover."""
-    own, base = slice(*chunks.bounds[text : text + 2]), words.bounds[text]
-    digests = set(copied["digests"].values.to_numpy().tolist())
-    contexts = {context["digest"]: context for context in copied["contexts"].as_py()}
-    covered = np.zeros(words.bounds[text + 1] - base, bool)
-    for chunk, digest in enumerate(chunks.digests[own].tolist(), own.start):
-        if digest not in digests:
-            continue
-        start, end = chunks.starts[chunk], chunks.ends[chunk]
-        if context := contexts.get(digest):
-            before, after = _surroundings(words, text, start, end)
-            start -= _agreeing(before, context["before"])
-            end += _agreeing(after, context["after"])
-        covered[start - base : end - base] = True
-    return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
-
-
-def _agreeing(ours: np.ndarray, source: bytes) -> int:
-    theirs = np.frombuffer(source, np.uint32)[: len(ours)]
-    differing = np.flatnonzero(ours[: len(theirs)] != theirs)
-    return differing[0] if len(differing) else len(theirs)
+def _copied_words(words: Words, chunks: Chunks, copied: pa.StructArray) -> np.ndarray:
+    """Whether each word is in a copied chunk, or beside one as in some earlier document."""
+    digests, sides, stops = copied.flatten()
+    covered = np.zeros(len(words.hashes), bool)
+    owners, _ = expand(np.diff(chunks.bounds))
+    is_copy = _is_listed(chunks.digests, owners, digests)
+    inside, positions = expand((chunks.ends - chunks.starts) * is_copy)
+    covered[chunks.starts[inside] + positions] = True
+    texts, contexts, places = _contexts(words, chunks, sides)
+    is_new = _is_listed(_prefixes(contexts), texts[:, None], stops)
+    covered[places[~np.logical_or.accumulate(is_new, axis=1) & (places >= 0)]] = True
+    return covered
