@@ -72,6 +72,26 @@ def test_quoted_and_reworded_items_are_found_and_nothing_else(spark, rules, reca
     assert found <= planted and len(found) >= recall * len(planted)
 
 
+@pytest.mark.parametrize("size, copies", [(20, True), (20, False), (13, False)])
+def test_a_quote_is_found_though_a_third_of_the_rows_have_it(spark, size, copies):
+    item = words("item", 59)
+    quote = " ".join(item[10 : 10 + size])
+    seeds = [0] * 100 if copies else range(100)
+    texts = [f"{prose(f'a{at}', 30 + at)} {quote} {prose(f'b{at}', at % 50)}" for at in seeds]
+    texts += [f"{prose(at, 90)} {' '.join(item[at : at + 2])}" for at in range(200)]
+    found = find_leaks(documents(spark, texts), frame(spark, [(7, " ".join(item))], ITEMS))
+    assert values(found, "doc_id", "item_id") == [(at, 7) for at in range(100)]
+
+
+def test_copies_of_a_paraphrase_do_not_hide_it(spark):
+    item = words("item", 50)
+    loose = " ".join([*item[22:32], "or", *item[32:41], "rather", *item[41:]])
+    others = [f"{prose(at, 90)} {' '.join(item[at : at + 2])}" for at in range(200)]
+    docs = documents(spark, [loose] * 100 + others)
+    found = find_leaks(docs, frame(spark, [(7, " ".join(item))], ITEMS))
+    assert values(found, "doc_id", "item_id") == [(at, 7) for at in range(100)]
+
+
 def test_a_loose_paraphrase_leaks_only_together_with_the_answer(spark):
     question = "Which long river flows through the old capital of the northern kingdom of Tarn?"
     loose = "Name the river that flows through the former capital in the kingdom of Tarn."

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from wattledger.llm.arrays import expand, offsets_of
+from wattledger.llm.arrays import GOLDEN, KeyIndex, expand, mix, offsets_of
 from wattledger.llm.words import Words, letters_and_digits
 
 # A piece's words are the bits of one machine word in the subsequence search.
@@ -64,6 +64,49 @@ class Pieces:
         return masks * (windows != 0)
 
 
+@dataclass(frozen=True)
+class Quotes:
+    """The runs of words that quote a piece. Run ``r`` is in ``pieces[bounds[r]:bounds[r + 1]]``."""
+
+    lengths: list[int]
+    runs: KeyIndex
+    bounds: np.ndarray
+    pieces: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: Pieces, quote_words: int) -> Quotes:
+        """All runs of ``quote_words`` words, and the whole of each piece that is shorter."""
+        sizes = np.minimum(pieces.lengths, quote_words)
+        hashes, bounds = pieces.end_to_end()
+        owners, positions = expand(pieces.lengths - sizes + 1)
+        keys = np.zeros(len(owners), np.uint64)
+        for length in (lengths := np.unique(sizes).tolist()):
+            some = sizes[owners] == length
+            keys[some] = _run_keys(hashes, length)[(bounds[owners] + positions)[some]]
+        runs, counts = np.unique(keys, return_counts=True)
+        return cls(lengths, KeyIndex(runs), offsets_of(counts), owners[np.argsort(keys)])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of every quote among some word hashes, and the piece that it quotes."""
+        places, pieces = [], []
+        for length in self.lengths:
+            runs = self.runs.find(_run_keys(hashes, length))
+            runs = runs[starts := np.flatnonzero(runs >= 0)]
+            hits, numbers = expand(self.bounds[runs + 1] - self.bounds[runs])
+            places.append(starts[hits])
+            pieces.append(self.pieces[self.bounds[runs[hits]] + numbers])
+        return np.concatenate(places), np.concatenate(pieces)
+
+
+def _run_keys(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive words."""
+    keys = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for step in range(length):
+        keys *= GOLDEN
+        keys += hashes[step : step + len(keys)]
+    return mix(keys)
+
+
 def common_subsequence_lengths(masks: np.ndarray) -> np.ndarray:
     """The longest common subsequence of each window and its piece, by Hyyrö's bit-vector method."""
     unmatched = np.full(len(masks), np.iinfo(np.uint64).max, np.uint64)

@@ -1,13 +1,14 @@
 """Finding benchmark items in a corpus, quoted or reworded, by latent semantic retrieval.
 
 1. Every document is cut into overlapping passages, which become TF-IDF vectors over the words and
-   word pairs of the benchmark. Frequencies are counted over the whole corpus.
+   word pairs of the benchmark. Frequencies are counted over the corpus's distinct passages.
 2. A randomised SVD of all passages gives the latent space. The items are rows of that matrix too,
    and together weigh as much as the corpus, so that the space can tell them apart.
 3. Each task projects its passages and takes their cosines with all items.
 4. Close pairs are checked word by word, by longest common subsequence and by the item's answer.
+   So is every passage that quotes an item, whatever its cosine: quotes are looked up exactly.
 
-Texts are never shuffled: each step is a scan that sends on only sums or findings.
+Texts are never shuffled: each step is a scan that sends on only term numbers, sums or findings.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import GOLDEN, KeyIndex, expand, mix
+from wattledger.llm.arrays import GOLDEN, KeyIndex, expand, lists, mix
 from wattledger.llm.batches import text_slices, valid_text
-from wattledger.llm.benchmark_items import Pieces, common_subsequence_lengths, has_common_run
+from wattledger.llm.benchmark_items import (
+    Pieces,
+    Quotes,
+    common_subsequence_lengths,
+    has_common_run,
+)
 from wattledger.llm.joins import broadcast_if_small
 from wattledger.llm.latent import SparseMatrix, random_start, randomised_svd
 from wattledger.llm.steps import id_and_text, save, sum_over_partitions
@@ -47,8 +53,9 @@ _LEAKS = (
 class Retrieval:
     """How candidates are found, and which of them are leaks.
 
-    The SVD keeps ``rank`` dimensions after ``passes`` scans. A term in more than ``common_share``
-    of all passages is a stop term, unless it is in the rarer half of some item's terms.
+    The SVD keeps ``rank`` dimensions after ``passes`` scans. A word in more than ``common_share``
+    of the distinct passages is a stop word, unless it is in the rarer half of some item's terms.
+    Word pairs are kept however common they are.
 
     A candidate is a leak if it has ``copy_share`` of the item's words in order, or
     ``paraphrase_share`` of them and the answer, or ``quote_words`` consecutive ones. Items shorter
@@ -148,6 +155,12 @@ class _Passages:
         entries, counts = np.unique(np.append(entries, overlaps), return_counts=True)
         return cls(texts, starts, entries >> 32, entries & 0xFFFFFFFF, counts)
 
+    def digests(self, words: Words) -> np.ndarray:
+        """A hash of all the words and word pairs of each passage, known terms or not."""
+        sums = np.append(np.uint64(0), _term_keys(words.hashes, words.bounds)).cumsum()
+        stops = np.minimum(self.starts + 2 * STRIDE_WORDS, words.bounds[self.texts + 1])
+        return (sums[2 * stops - 1] - sums[2 * self.starts]).view(np.int64)
+
 
 @dataclass(frozen=True)
 class _Weighting:
@@ -162,23 +175,32 @@ class _Weighting:
         keys = np.setdiff1d(_term_keys(*pieces.end_to_end()), np.uint64(0))
         known = KeyIndex(keys)
 
-        def frequencies(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(len(known) + 1)
+        def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 words = Words.of(batch["text"], letters_and_digits)
-                passages = _Passages.of(words.hashes, words.bounds, known, STRIDE_WORDS)
-                np.add.at(total, passages.terms, 1.0)
-                total[-1] += len(passages.starts)
+                found = _Passages.of(words.hashes, words.bounds, known, STRIDE_WORDS)
+                counts = np.bincount(found.rows, minlength=len(found.starts))
+                terms = lists(counts, np.int32(found.terms))
+                yield pa.record_batch({"digest": found.digests(words), "terms": terms})
+
+        def frequencies(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+            total = np.zeros(len(known) + 2)
+            for batch in batches:
+                np.add.at(total, batch["terms"].flatten().to_numpy(), 1.0)
+                total[-2:] += len(batch), batch["count"].to_numpy().sum()
             return total
 
-        *_, passages = counted = sum_over_partitions(corpus, frequencies, len(keys) + 1)
-        frequency = counted[:-1]
-        used = (frequency > 0) & (frequency <= max(common_share * passages, _NEVER_TOO_COMMON))
+        every = corpus.mapInArrow(listed, "digest long, terms array<int>")
+        once = every.groupBy("digest", "terms").count()
+        *_, distinct, passages = counted = sum_over_partitions(once, frequencies, len(keys) + 2)
+        frequency = counted[:-2]
+        common = frequency > max(common_share * distinct, _NEVER_TOO_COMMON)
+        used = (frequency > 0) & ~(common & np.isin(keys, pieces.words))
         own = _Passages.of(*pieces.end_to_end(), known, pieces.words.shape[1])
         for terms in np.split(own.terms, np.flatnonzero(np.diff(own.rows)) + 1):
             if len(seen := terms[frequency[terms] > 0]):
                 used[seen[frequency[seen] <= np.median(frequency[seen])]] = True
-        return cls(KeyIndex(keys[used]), 1 + np.log(passages / frequency[used]), int(passages))
+        return cls(KeyIndex(keys[used]), 1 + np.log(distinct / frequency[used]), int(passages))
 
     @property
     def width(self) -> int:
@@ -199,6 +221,7 @@ class _LatentIndex:
     """One block of the benchmark, with the latent ``basis`` and the pieces' ``targets`` in it."""
 
     pieces: Pieces
+    quotes: Quotes
     weighting: _Weighting
     basis: np.ndarray
     targets: np.ndarray
@@ -232,13 +255,16 @@ class _LatentIndex:
         # Scaled so that a passage equal to an item scores 1, however little of it the space keeps.
         targets = items.times(basis)
         targets /= np.maximum((targets**2).sum(axis=1, keepdims=True), 1e-6)
-        return cls(pieces, weighting, basis, targets, rules)
+        return cls(pieces, Quotes.of(pieces, rules.quote_words), weighting, basis, targets, rules)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"], letters_and_digits)
             passages, vectors = self.weighting.vectors(words.hashes, words.bounds)
-            for rows, pieces, cosines in self._candidates(vectors.times(self.basis)):
+            places, quoted = self.quotes.find(words.hashes)
+            quoting = np.searchsorted(passages.starts, places, "right") - 1
+            latent = vectors.times(self.basis)
+            for rows, pieces, cosines in self._candidates(latent, quoting, quoted):
                 texts = passages.texts[rows]
                 shares, answered, leaks = self._check(words, texts, passages.starts[rows], pieces)
                 columns = {
@@ -251,11 +277,19 @@ class _LatentIndex:
                 }
                 yield pa.record_batch(columns).filter(leaks)
 
-    def _candidates(self, latent: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """All passages and pieces that are close enough, with their cosines, some at a time."""
+    def _candidates(
+        self, latent: np.ndarray, quoting: np.ndarray, quoted: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """All passages and pieces that are close enough, with their cosines, some at a time.
+
+        Each ``quoting`` passage is close enough to its ``quoted`` piece.
+        """
         for first in range(0, len(self.targets), _COMPARED_TOGETHER):
             cosines = latent @ self.targets[first : first + _COMPARED_TOGETHER].T
-            close = np.flatnonzero(cosines >= self.rules.min_cosine)
+            chosen = cosines >= self.rules.min_cosine
+            here = (quoted >= first) & (quoted < first + _COMPARED_TOGETHER)
+            chosen[quoting[here], quoted[here] - first] = True
+            close = np.flatnonzero(chosen)
             for start in range(0, len(close), _COMPARED_TOGETHER):
                 some = close[start : start + _COMPARED_TOGETHER]
                 rows, pieces = np.unravel_index(some, cosines.shape)
