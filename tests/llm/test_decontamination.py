@@ -83,6 +83,15 @@ def test_a_quote_is_found_though_a_third_of_the_rows_have_it(spark, size, copies
     assert values(found, "doc_id", "item_id") == [(at, 7) for at in range(100)]
 
 
+def test_a_quote_is_found_wherever_it_lies_in_a_long_item(spark):
+    items = {size: words(f"item {size}", size) for size in (64, 65, 116, 117, 200)}
+    quotes = [(size, item[at : at + 13]) for size, item in items.items() for at in range(size - 12)]
+    texts = [" ".join(quote[:length]) for length in (13, 12) for _, quote in quotes]
+    benchmark = frame(spark, [(size, " ".join(item)) for size, item in items.items()], ITEMS)
+    found = values(find_leaks(documents(spark, texts), benchmark), "doc_id", "item_id")
+    assert found == [(at, size) for at, (size, _) in enumerate(quotes)]
+
+
 def test_copies_of_a_paraphrase_do_not_hide_it(spark):
     item = words("item", 50)
     loose = " ".join([*item[22:32], "or", *item[32:41], "rather", *item[41:]])

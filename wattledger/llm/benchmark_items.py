@@ -29,17 +29,20 @@ class Pieces:
     answers: list[bytes]
 
     @classmethod
-    def of(cls, items: pa.Table, min_words: int) -> Pieces:
+    def of(cls, items: pa.Table, min_words: int, overlap: int = 0) -> Pieces:
         """The pieces of ``item_id``, ``text`` and ``answer`` rows with at least ``min_words``.
 
-        An item without an answer is read as a cloze, whose answer is its closing words.
+        An item without an answer is read as a cloze, whose answer is its closing words. Consecutive
+        pieces share ``overlap`` words, so every run of one word more lies whole in some piece.
         """
         texts = Words.of(items["text"].combine_chunks(), letters_and_digits)
         given = Words.of(items["answer"].combine_chunks(), letters_and_digits)
-        parts = np.where(texts.counts >= min_words, -(-texts.counts // PIECE_WORDS), 0)
+        spans = texts.counts - overlap
+        needed = np.maximum(-(-spans // (PIECE_WORDS - overlap)), 1)
+        parts = np.where(texts.counts >= max(min_words, 1), needed, 0)
         owners, numbers = expand(parts)
-        starts, ends = ((numbers + step) * texts.counts[owners] // parts[owners] for step in (0, 1))
-        lengths = ends - starts
+        starts, ends = ((numbers + step) * spans[owners] // parts[owners] for step in (0, 1))
+        lengths = ends - starts + overlap
         pieces, positions = expand(lengths)
         words = np.zeros((len(owners), PIECE_WORDS), np.uint64)
         words[pieces, positions] = texts.hashes[(texts.bounds[owners] + starts)[pieces] + positions]

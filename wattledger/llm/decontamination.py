@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import GOLDEN, KeyIndex, expand, lists, mix
 from wattledger.llm.batches import text_slices, valid_text
 from wattledger.llm.benchmark_items import (
+    PIECE_WORDS,
     Pieces,
     Quotes,
     common_subsequence_lengths,
@@ -79,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Retrieval = Retriev
 
     That is its ``lcs_share`` of the item's words, ``answer_found`` and latent ``cosine``.
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case and punctuation do not
-    matter, and an item of over 64 words leaks if any of its pieces does.
+    matter, and an item of over 64 words leaks if any of its overlapping pieces does.
 
     Null and empty texts match nothing, on either side. Null ids are reported as null, repeated rows
     once, and equal items each. If either table is empty there are no rows.
@@ -110,11 +111,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Retrieval) -> DataFra
     ).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0]
     blocks = (size or 0) // rules.block_bytes + 1
+    overlap = min(rules.quote_words, PIECE_WORDS) - 1
     found = []
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         order = [(name, "ascending") for name in items.columns]
-        pieces = Pieces.of(chosen.toArrow().sort_by(order), rules.min_item_words)
+        pieces = Pieces.of(chosen.toArrow().sort_by(order), rules.min_item_words, overlap)
         if index := _LatentIndex.fit(corpus.select("text"), pieces, rules):
             found.append(save(space, corpus.mapInArrow(index.search, _LEAKS)))
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _LEAKS)
