@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.config import GAS, MARKETS, POWER, Market
 from wattledger.functions.calendar import next_month_start
 from wattledger.functions.parsing import composite_key, parse_date
+from wattledger.operators.effort import task_count
 from wattledger.operators.intervals import FILE_ORDER
 from wattledger.operators.latest import latest_row, on_latest_date
 from wattledger.operators.quotes import SETTLEMENT_FILE, is_file_of, with_trade_date
@@ -82,6 +83,16 @@ def both_markets(gas: DataFrame, power: DataFrame) -> DataFrame:
     )
 
 
+def unpivot_tasks(curves: DataFrame) -> int:
+    """The ``task_count`` for the prices that the rows of ``both_markets`` hold."""
+    return task_count(curves, sum(len(market.legs) for market in MARKETS) // len(MARKETS))
+
+
+def before_unpivot(curves: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle wide rows by ``keys``, into so many tasks that each has room for their prices."""
+    return curves.repartition(unpivot_tasks(curves), *keys)
+
+
 def unpivot_legs(curves: DataFrame, legs: Collection[str] | None = None) -> DataFrame:
     """Turn the price columns of ``both_markets`` into ``leg`` and ``price`` rows, nulls included.
 

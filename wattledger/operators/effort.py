@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new ``columns`` so that each is evaluated once per row.
@@ -23,6 +25,16 @@ def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def task_count(rows: DataFrame, fan_out: int = 1) -> int:
+    """How many tasks can each sort their share of ``rows`` in memory, if a row becomes ``fan_out``.
+
+    Spark sizes tasks by compressed bytes, and a price takes only a few. The rows are counted
+    instead, so they should be a written table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() * fan_out // ROWS_PER_TASK + 1)
+
+
 def shuffled(join_side: DataFrame) -> DataFrame:
     """Never broadcast this side of a join, because it grows with the data.
 

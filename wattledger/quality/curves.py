@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from wattledger.config import MARKETS
 from wattledger.functions.calendar import months_apart
-from wattledger.operators.curves import CONTRACT, DESK_DATE, is_forward, leg_prices, unpivot_legs
+from wattledger.operators.curves import (
+    CONTRACT,
+    DESK_DATE,
+    before_unpivot,
+    is_forward,
+    leg_prices,
+    unpivot_legs,
+)
 from wattledger.operators.model import with_expiry
 from wattledger.operators.quantiles import exact_percentiles
 from wattledger.operators.runs import find_runs
@@ -52,7 +59,7 @@ def coverage(curves: DataFrame) -> DataFrame:
     priced_strip = F.when(F.col("price").isNotNull(), F.col("strip"))
     month_bits = F.bit_or(F.expr("if(price IS NULL, 0, shiftleft(1, month(strip)))"))
     years = (
-        unpivot_legs(curves.repartition(*DESK_DATE))
+        unpivot_legs(before_unpivot(curves, *DESK_DATE))
         .groupBy(*curve, F.year("strip"))
         .agg(
             F.count("price").alias("strips"),
@@ -72,7 +79,7 @@ def coverage(curves: DataFrame) -> DataFrame:
 
 def stale_runs(curves: DataFrame, min_length: int = 5) -> DataFrame:
     """The stretches in which a contract settled at one price again and again: a stuck feed."""
-    prices = leg_prices(curves.repartition("desk_id", "strip"))
+    prices = leg_prices(before_unpivot(curves, "desk_id", "strip"))
     return (
         find_runs(prices, CONTRACT, "trade_date", same=["price"])
         .where(F.col("run_length") >= min_length)
