@@ -5,8 +5,12 @@ import re
 import pytest
 
 from tests.support import rows as build
+from tests.support.compare import values
 from wattledger.operators import effort
 from wattledger.plans.catalog import QUERIES
+from wattledger.plans.inputs import Inputs
+from wattledger.storage import Workspace
+from wattledger.streaming.settlements import track_latest_quotes
 
 
 def shuffles(rows):
@@ -49,3 +53,44 @@ def desks_dir(tmp_path, many):
 )
 def test_the_number_of_tasks_follows_the_rows(spark, desks_dir, many, name):
     assert max(tasks for _, tasks in shuffles(QUERIES[name](spark, desks_dir))) >= many
+
+
+@pytest.fixture
+def saved(monkeypatch, setting):
+    """The intermediate tables that a job writes, when only the legs are small enough to send."""
+    tables, materialize, legs = [], Workspace.materialize, Inputs.legs.fget
+
+    def recording(space, rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        tables.append((rows.columns, plan, shuffles(rows)))
+        return materialize(space, rows)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(Workspace, "materialize", recording)
+    monkeypatch.setattr(Inputs, "legs", property(lambda data: legs(data).hint("broadcast")))
+    return tables
+
+
+@pytest.mark.parametrize("name", ["stream_latest_quotes"])
+def test_files_that_arrive_whole_are_not_fetched_again(spark, desks_dir, many, saved, name):
+    assert len(set(values(QUERIES[name](spark, desks_dir), "desk_id"))) == many
+    [(plan, planned)] = [(plan, planned) for columns, plan, planned in saved if "strip" in columns]
+    assert "SortMergeJoin" not in plan and planned[0][1] >= many
+
+
+def test_a_split_file_is_completed_beside_a_whole_one(spark, space, tmp_path):
+    dated, blank = build.settlement_file(
+        "split",
+        "2023-01-05",
+        [
+            build.quote("henry_hub", "1/4/2023", "2/1/2023", 1),
+            build.quote("henry_hub", None, "3/1/2023", 2),
+        ],
+    )
+    quotes = [build.quote("henry_hub", "1/4/2023", "4/1/2023", 3)]
+    whole = build.settlement_file("whole", "2023-01-05", quotes)
+    build.land(tmp_path, "settlement_rows", [blank, *whole])
+    build.land(tmp_path, "settlement_rows", [dated])
+    data = Inputs(spark, str(tmp_path))
+    board = track_latest_quotes(space, data.stream("settlement_rows", 1), data.legs, data)
+    assert values(board, "price", "source_file") == [(1, "split"), (2, "split"), (3, "whole")]

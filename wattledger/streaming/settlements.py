@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.config import MARKETS
 from wattledger.jobs.curve_load import CurveBatch, CurveTable
 from wattledger.operators.curves import CONTRACT
-from wattledger.operators.effort import before_fan_out
+from wattledger.operators.effort import before_fan_out, task_count
 from wattledger.operators.latest import latest_row
 from wattledger.operators.quotes import QUOTE_ORDER, SETTLEMENT_FILE, file_market, leg_quotes
 from wattledger.schemas import DATE, INSTANT, LONG, MEASURE, TABLES, TEXT, schema
@@ -106,7 +106,8 @@ def upsert_settlement_rows(
     """
 
     def load(batch: DataFrame, _: int, scratch: Workspace) -> None:
-        table.apply(CurveBatch.of_rows(scratch, _whole_files(batch, source), legs, table.market))
+        whole = _whole_files(scratch, batch, source)
+        table.apply(CurveBatch.of_rows(scratch, whole, legs, table.market))
 
     drain(table.space, f"{table.market.name}_settlement_rows", rows, load)
     return table.read()
@@ -123,23 +124,32 @@ def track_latest_quotes(
     board = KeyedTable(space, QUOTE_BOARD)
 
     def update(batch: DataFrame, _: int, scratch: Workspace) -> None:
-        quotes = leg_quotes(_whole_files(batch, source), legs)
-        priced = conform(quotes.where("price IS NOT NULL"), QUOTE_BOARD.schema)
-        board.upsert(scratch.materialize(latest_row(priced, CONTRACT, QUOTE_BOARD.version)))
+        whole = _whole_files(scratch, batch, source)
+        priced = conform(leg_quotes(whole, legs).where("price IS NOT NULL"), QUOTE_BOARD.schema)
+        dealt = priced.repartition(task_count(whole), *CONTRACT)
+        board.upsert(scratch.materialize(latest_row(dealt, CONTRACT, QUOTE_BOARD.version)))
 
     drain(space, QUOTE_BOARD.name, rows, update)
     return board.read().drop("modified_at", "row_index")
 
 
-def _whole_files(batch: DataFrame, source: Tables | None) -> DataFrame:
+def _whole_files(scratch: Workspace, batch: DataFrame, source: Tables | None) -> DataFrame:
     """All rows of the settlement files that a batch has any of, since a file is judged as a whole.
 
-    A file that spans several batches is so loaded with each of them, which changes nothing.
+    A file that spans several batches is so loaded with each of them, which changes nothing. Row
+    counts show which files do. Only they are fetched from the source, so the others join nothing.
     """
     if source is None:
         return batch
-    arrived = batch.select(*SETTLEMENT_FILE)
+    file = list(SETTLEMENT_FILE)
+    rows = batch.dropna(subset=file)
+    arrived = scratch.materialize(rows.groupBy(file).agg(F.count("*").alias("arrived_rows")))
     span = arrived.select(F.unix_micros(F.min("modified_at")), F.unix_micros(F.max("modified_at")))
     first, last = (F.timestamp_micros(F.lit(limit).cast(LONG)) for limit in span.first())
     meanwhile = source["settlement_rows"].where(F.col("modified_at").between(first, last))
-    return meanwhile.join(arrived.distinct(), list(SETTLEMENT_FILE), "left_semi")
+    sizes = meanwhile.groupBy(file).agg(F.count("*").alias("all_rows")).join(arrived, file)
+    partial = scratch.materialize(sizes.where("arrived_rows <> all_rows").select(file))
+    if partial.isEmpty():
+        return rows
+    completed = meanwhile.join(partial, file, "left_semi")
+    return completed.unionByName(rows.join(partial, file, "left_anti").select(completed.columns))
