@@ -71,7 +71,7 @@ def saved(monkeypatch, setting):
     return tables
 
 
-@pytest.mark.parametrize("name", ["stream_latest_quotes"])
+@pytest.mark.parametrize("name", ["stream_latest_quotes", "stream_power_curve_upsert"])
 def test_files_that_arrive_whole_are_not_fetched_again(spark, desks_dir, many, saved, name):
     assert len(set(values(QUERIES[name](spark, desks_dir), "desk_id"))) == many
     [(plan, planned)] = [(plan, planned) for columns, plan, planned in saved if "strip" in columns]

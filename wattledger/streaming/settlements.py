@@ -107,7 +107,8 @@ def upsert_settlement_rows(
 
     def load(batch: DataFrame, _: int, scratch: Workspace) -> None:
         whole = _whole_files(scratch, batch, source)
-        table.apply(CurveBatch.of_rows(scratch, whole, legs, table.market))
+        by_file = whole.repartition(task_count(whole), *SETTLEMENT_FILE)
+        table.apply(CurveBatch.of_rows(scratch, by_file, legs, table.market))
 
     drain(table.space, f"{table.market.name}_settlement_rows", rows, load)
     return table.read()
