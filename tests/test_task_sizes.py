@@ -7,6 +7,7 @@ import pytest
 from tests.support import rows as build
 from tests.support.compare import values
 from wattledger.operators import effort
+from wattledger.operators.asof import asof_join
 from wattledger.plans.catalog import QUERIES
 from wattledger.plans.inputs import Inputs
 from wattledger.storage import Workspace
@@ -49,6 +50,7 @@ def desks_dir(tmp_path, many):
     [
         "stale_price_runs",
         "curve_coverage",
+        "settlement_anomaly_scores",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, desks_dir, many, name):
@@ -94,3 +96,21 @@ def test_a_split_file_is_completed_beside_a_whole_one(spark, space, tmp_path):
     data = Inputs(spark, str(tmp_path))
     board = track_latest_quotes(space, data.stream("settlement_rows", 1), data.legs, data)
     assert values(board, "price", "source_file") == [(1, "split"), (2, "split"), (3, "whole")]
+
+
+def test_quotes_meet_the_history_without_a_shuffle_of_its_single_prices(spark, desks_dir):
+    planned = shuffles(QUERIES["settlement_anomaly_scores"](spark, desks_dir))
+    assert not [keys for keys, _ in planned if keys.startswith("desk_id, leg, strip")]
+
+
+@pytest.mark.parametrize("strictly", [False, True])
+def test_carried_rows_get_the_same_facts_as_joined_ones(spark, strictly):
+    asked = [(key, day, tag) for key in (None, 1, 2) for day in (None, 1, 2, 3, 5) for tag in "aab"]
+    rows = spark.createDataFrame(asked, "key int, day int, tag string")
+    known = [(None, 1, 10), (1, 2, 20), (1, 3, None), (2, None, 40), (3, 1, 50)]
+    facts = spark.createDataFrame(known, "key int, since int, value int")
+    carried, joined = (
+        asof_join(rows, facts, ["key"], "day", "since", strictly_before=strictly, carry_rows=carry)
+        for carry in (True, False)
+    )
+    assert carried.columns == joined.columns and values(carried) == values(joined)

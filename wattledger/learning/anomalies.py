@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.calendar import months_apart
 from wattledger.operators.asof import asof_join
-from wattledger.operators.curves import CONTRACT, DESK_DATE, leg_prices, with_previous_price
+from wattledger.operators.curves import (
+    CONTRACT,
+    DESK_DATE,
+    before_unpivot,
+    leg_prices,
+    unpivot_tasks,
+    with_previous_price,
+)
+from wattledger.operators.effort import task_count
 from wattledger.operators.quantiles import exact_percentiles
 from wattledger.operators.quotes import SETTLEMENT_FILE, leg_quotes
 from wattledger.storage import Workspace
@@ -46,14 +54,25 @@ def score_settlements(
     quote = ("row_index", "leg", "trade_date", "strip", "price")
     priced = leg_quotes(settlement_rows, legs).where("price IS NOT NULL")
     quotes = space.materialize(priced.select(*SETTLEMENT_FILE, *quote))
-    stored = leg_prices(curves).selectExpr(
+    quote_tasks = task_count(quotes)
+    by_contract = (quote_tasks + unpivot_tasks(curves), "desk_id", "strip")
+    stored = leg_prices(curves.repartition(*by_contract)).selectExpr(
         *CONTRACT, "trade_date AS previous_date", "price AS previous_price"
     )
+    compared = asof_join(
+        quotes.repartition(*by_contract),
+        stored,
+        CONTRACT,
+        "trade_date",
+        "previous_date",
+        strictly_before=True,
+        carry_rows=True,
+    )
     curve = Window.partitionBy(*SETTLEMENT_FILE, "leg", "trade_date").orderBy("strip", "row_index")
     whole_curve = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     anomaly_score = F.least("move_score", F.greatest("shape_score", "curve_score"))
     return (
-        asof_join(quotes, stored, CONTRACT, "trade_date", "previous_date", strictly_before=True)
+        compared.repartition(quote_tasks, *SETTLEMENT_FILE, "trade_date")
         .withColumn("month", F.month("strip"))
         .join(learn_norms(curves), ["leg", "month"], "left")
         .withColumn("move_score", _score("move", _move(), F.col("previous_price")))
@@ -90,10 +109,10 @@ def learn_norms(curves: DataFrame) -> DataFrame:
     def of(name: str, ticks: Column) -> Column:
         return F.max(F.when(F.col("measure") == name, ticks * _TICK))
 
-    by_contract = with_previous_price(leg_prices(curves.repartition("desk_id", "strip")))
+    by_contract = with_previous_price(leg_prices(before_unpivot(curves, "desk_id", "strip")))
     moves = in_ticks(by_contract.where("price <> previous_price"), "move", _move())
     curve = Window.partitionBy(*DESK_DATE, "leg").orderBy("strip")
-    steps = in_ticks(leg_prices(curves.repartition(*DESK_DATE)), "step", _step(curve))
+    steps = in_ticks(leg_prices(before_unpivot(curves, *DESK_DATE)), "step", _step(curve))
     percents = {"low": 10, "middle": 50, "high": 90}
     spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_RANGE, F.lit(1.0))
     return F.broadcast(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +20,20 @@ def asof_join(
     fact_time: str,
     *,
     strictly_before: bool = False,
+    carry_rows: bool = False,
 ) -> DataFrame:
     """Give every row the columns of its key's latest fact at or before its time, or nulls.
 
     ``facts`` has one row per key and time. Only the distinct times asked for are merged into a
     key's timeline, so the window is bounded by the calendar however many rows share the key, and
     the answers return through an equi-join.
+
+    Where few rows share a key and time, ``carry_rows`` merges the rows themselves instead. That
+    needs no join, and no shuffle if both tables are partitioned alike by some of the keys.
     """
     payload = [name for name in facts.columns if name not in keys]
     known = facts.select(*keys, F.col(fact_time).alias(row_time), F.struct(*payload).alias("fact"))
-    asked = rows.select(*keys, row_time).distinct()
+    asked = rows if carry_rows else rows.select(*keys, row_time).distinct()
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumn(
         "is_question", F.col("fact").isNull()
     )
@@ -37,9 +43,12 @@ def asof_join(
         .orderBy(row_time, on_a_tie)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    question = [*keys, row_time]
+    is_complete = reduce(and_, map(F.isnotnull, question))
+    latest = F.when(is_complete, F.last("fact", ignorenulls=True).over(so_far))
     answers = (
-        timeline.withColumn("fact", F.last("fact", ignorenulls=True).over(so_far))
+        timeline.withColumn("fact", latest)
         .where("is_question")
-        .select(*keys, row_time, "fact.*")
+        .select(*question, *asked.drop(*question).columns, "fact.*")
     )
-    return rows.join(shuffled(answers), [*keys, row_time], "left")
+    return answers if carry_rows else rows.join(shuffled(answers), question, "left")
