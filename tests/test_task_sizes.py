@@ -51,6 +51,10 @@ def desks_dir(tmp_path, many):
         "stale_price_runs",
         "curve_coverage",
         "settlement_anomaly_scores",
+        "curve_daily_changes",
+        "volatility_term_structure",
+        "gas_power_correlation",
+        "curve_risk_factors",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, desks_dir, many, name):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.calendar import months_apart
 from wattledger.functions.measures import ratio
 from wattledger.operators.curves import DESK_DATE, is_forward, leg_prices, with_previous_price
+from wattledger.operators.effort import task_count
 
 OUTRIGHT_MODEL_CURVES = ("henry_hub", "ad_hub_on_peak", "ad_hub_off_peak")
 HORIZON_MONTHS = 12
@@ -73,7 +74,8 @@ def daily_move_vectors(curves: DataFrame, legs: Sequence[str]) -> DataFrame:
     day_before = F.lag("trade_date").over(by_date)
     sessions = curves.select(session).distinct().withColumn("previous_date", day_before)
     monthly = curves.where(is_forward() & (F.dayofmonth("strip") == 1))
-    prices = leg_prices(monthly.repartition("desk_id", "strip"), legs).where("price > 0")
+    by_contract = monthly.repartition(task_count(curves, len(legs)), "desk_id", "strip")
+    prices = leg_prices(by_contract, legs).where("price > 0")
     return (
         with_previous_price(prices)
         .withColumn("move", F.ln(ratio("price", "previous_price")))

@@ -26,6 +26,7 @@ from wattledger.operators.curves import (
     CONTRACT,
     CURVE_KEY,
     DESK_DATE,
+    before_unpivot,
     front_contracts,
     leg_prices,
     with_previous_price,
@@ -118,7 +119,7 @@ def calendar_strips(curves: DataFrame) -> DataFrame:
 
 def daily_changes(curves: DataFrame) -> DataFrame:
     """Every contract's move since its previous settlement."""
-    prices = leg_prices(curves.repartition("desk_id", "strip"))
+    prices = leg_prices(before_unpivot(curves, "desk_id", "strip"))
     return (
         with_previous_price(prices.select(*CONTRACT, "trade_date", "price"))
         .withColumn("price_change", difference("price", "previous_price"))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from wattledger.config import POWER
 from wattledger.functions.calendar import months_apart
 from wattledger.functions.measures import fit_line, ratio
-from wattledger.operators.curves import CONTRACT, CURVE_KEY, leg_prices, with_previous_price
+from wattledger.operators.curves import (
+    CONTRACT,
+    CURVE_KEY,
+    before_unpivot,
+    leg_prices,
+    unpivot_tasks,
+    with_previous_price,
+)
 from wattledger.operators.effort import shuffled
 from wattledger.operators.smoothing import with_exponential_average
 
@@ -23,7 +30,8 @@ def volatility_term_structure(curves: DataFrame, legs: DataFrame) -> DataFrame:
     Basis legs are left out: they cross zero, where a logarithmic return means nothing.
     """
     basis_legs = legs.where("leg_kind = 'basis'").select("leg")
-    prices = leg_prices(curves.repartition("desk_id", "strip")).join(basis_legs, "leg", "left_anti")
+    by_contract = before_unpivot(curves, "desk_id", "strip")
+    prices = leg_prices(by_contract).join(basis_legs, "leg", "left_anti")
     return (
         _log_returns(prices)
         .groupBy("desk_id", "leg", months_apart("trade_date", "strip").alias("months_ahead"))
@@ -55,7 +63,7 @@ def gas_power_correlation(curves: DataFrame) -> DataFrame:
     both = curves.where(F.col("market") == POWER.name).join(shuffled(gas), list(CURVE_KEY))
     line = fit_line("gas_move", "power_move")
     return (
-        leg_prices(both.repartition("desk_id", "strip"))
+        leg_prices(both.repartition(unpivot_tasks(curves), "desk_id", "strip"))
         .withColumn("gas_move", F.col("gas_price") - F.lag("gas_price").over(history))
         .withColumn("power_move", F.col("price") - F.lag("price").over(history))
         .where("power_move IS NOT NULL")
