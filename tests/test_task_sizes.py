@@ -55,6 +55,9 @@ def desks_dir(tmp_path, many):
         "volatility_term_structure",
         "gas_power_correlation",
         "curve_risk_factors",
+        "curve_gap_fill",
+        "calendar_strip_averages",
+        "model_curve_digest",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, desks_dir, many, name):

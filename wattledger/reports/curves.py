@@ -101,7 +101,7 @@ def around_the_clock(power: DataFrame) -> DataFrame:
 def calendar_strips(curves: DataFrame) -> DataFrame:
     """Monthly contracts averaged into calendar years, weighted by the days of each month."""
     months_priced = F.bit_count(F.bit_or(F.expr("shiftleft(1, month(strip))")))
-    dated = curves.repartition(*DESK_DATE).withColumns(
+    dated = before_unpivot(curves, *DESK_DATE).withColumns(
         {"delivery_year": F.year("strip"), "days": calendar.days_in_month("strip")}
     )
     return (
@@ -134,7 +134,7 @@ def fill_gaps(curves: DataFrame) -> DataFrame:
     left, right = F.col("left_strip"), F.col("right_strip")
     progress = F.datediff("strip", left) / F.datediff(right, left)
     return (
-        leg_prices(curves.repartition(*DESK_DATE))
+        leg_prices(before_unpivot(curves, *DESK_DATE))
         .select(
             *curve,
             "price",

@@ -11,6 +11,7 @@ from wattledger.config import MODEL_COLUMNS
 from wattledger.functions.calendar import months_apart, peak_share_of_month
 from wattledger.functions.measures import all_hours_price, mean, ratio_to_positive
 from wattledger.operators.curves import DESK_DATE, leg_prices
+from wattledger.operators.effort import task_count
 from wattledger.operators.model import snapshot_history
 from wattledger.reports.curves import HEAT_RATE, MODEL_POWER_LEGS, MODEL_SUPPLY_LEGS
 from wattledger.storage import Workspace
@@ -28,7 +29,8 @@ def curve_digest(curves: DataFrame) -> DataFrame:
     """
     is_used = months_apart("trade_date", "strip").between(1, FIRST_YEAR_MONTHS)
     used_price, used_strip = F.when(is_used, F.col("price")), F.when(is_used, F.col("strip"))
-    forward = curves.where("strip > trade_date").repartition(*DESK_DATE)
+    tasks = task_count(curves, len(MODEL_COLUMNS))
+    forward = curves.where("strip > trade_date").repartition(tasks, *DESK_DATE)
     daily = (
         leg_prices(forward, MODEL_COLUMNS)
         .groupBy("desk_id", F.col("leg").alias("curve"), "trade_date")
