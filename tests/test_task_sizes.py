@@ -58,6 +58,7 @@ def desks_dir(tmp_path, many):
         "curve_gap_fill",
         "calendar_strip_averages",
         "model_curve_digest",
+        "peak_offpeak_pairs",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, desks_dir, many, name):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.config import MARKETS, OFF_PEAK_PRODUCT, OFF_PEAK_SUFFIX, PEAK_PRODUCT, Market
 from wattledger.functions.measures import difference
 from wattledger.functions.parsing import parse_date
-from wattledger.operators.effort import with_parsed
+from wattledger.operators.effort import task_count, with_parsed
 
 # Desks receive files of the same name, and a corrected file comes under its old name.
 SETTLEMENT_FILE = ("desk_id", "source_file", "modified_at")
@@ -78,7 +78,8 @@ def peak_offpeak_pairs(rows: DataFrame) -> DataFrame:
     """The latest peak and off-peak price of every power hub side by side, configured or not.
 
     The exchange lists a hub's off-peak block under the hub's name plus a suffix. Both blocks are
-    picked in one aggregate, which stands in for a full outer join.
+    picked in one aggregate, which stands in for a full outer join. It sorts its input, so the
+    quotes are dealt out first: a task of the scan can hold many millions.
     """
     hub, product = F.col("hub"), F.col("product")
     is_on_peak = product == PEAK_PRODUCT
@@ -86,13 +87,17 @@ def peak_offpeak_pairs(rows: DataFrame) -> DataFrame:
     base_hub = F.when(is_on_peak, hub).otherwise(F.left(hub, F.length(hub) - len(OFF_PEAK_SUFFIX)))
     is_block = hub.isNotNull() & (is_on_peak | is_off_peak)
 
-    def latest_price(is_wanted: Column) -> Column:
-        return F.max(F.when(is_wanted, F.struct(*QUOTE_ORDER, "price")))["price"]
+    def latest_price(block: str) -> Column:
+        quote = F.when(F.col(f"is_{block}"), F.struct(*QUOTE_ORDER, "price"))
+        return F.max(quote)["price"].alias(block)
 
+    pair = ("desk_id", "base_hub", "trade_date", "strip")
     return (
         _quotes(with_dates(rows, lambda some: some.where(is_block)))
-        .groupBy("desk_id", base_hub.alias("base_hub"), "trade_date", "strip")
-        .agg(latest_price(is_on_peak).alias("on_peak"), latest_price(~is_on_peak).alias("off_peak"))
+        .withColumns({"base_hub": base_hub, "is_on_peak": is_on_peak, "is_off_peak": ~is_on_peak})
+        .repartition(task_count(rows), *pair)
+        .groupBy(*pair)
+        .agg(latest_price("on_peak"), latest_price("off_peak"))
         .withColumn("peak_premium", difference("on_peak", "off_peak"))
     )
 
