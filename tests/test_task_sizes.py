@@ -122,3 +122,39 @@ def test_carried_rows_get_the_same_facts_as_joined_ones(spark, strictly):
         for carry in (True, False)
     )
     assert carried.columns == joined.columns and values(carried) == values(joined)
+
+
+@pytest.fixture
+def small_batches_only(spark, monkeypatch):
+    """Fail every task whose Python worker is handed more than 2 MB at once."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def checking(rows, function, schema):
+        def small(batch):
+            if batch.nbytes > 2 << 20:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", checking)
+
+
+@pytest.mark.parametrize(
+    "name, result_rows",
+    [
+        ("settlement_workbook_scan", 0),
+    ],
+)
+def test_dropped_files_reach_python_a_few_at_a_time(
+    spark, tmp_path, small_batches_only, name, result_rows
+):
+    # Made up for the test: files of zeros, which are no workbooks.
+    files = [
+        build.drop_file(f"icecleared_gas_{number}.xlsx", "2023-01-05", bytes(250_000 + number))
+        for number in range(100)
+    ]
+    settings = spark.conf.getAll
+    result = QUERIES[name](spark, build.write_tables(tmp_path, {"drop_files": files}))
+    assert result.count() == result_rows and spark.conf.getAll == settings

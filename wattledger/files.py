@@ -14,10 +14,11 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -27,9 +28,10 @@ from wattledger.storage import Workspace
 LISTING = schema(path=TEXT, size_bytes=LONG, written_at=INSTANT)
 
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_BATCH = 1 << 20
 _BYTES_PER_TASK = 128 << 20
 _COST_OF_OPENING = 64 << 10
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -93,7 +95,8 @@ def with_bytes(space: Workspace, listing: DataFrame) -> DataFrame:
 
 def save_files(space: Workspace, files: DataFrame) -> None:
     """Write each row's ``file_bytes`` to its ``path``. A file appears whole or not at all."""
-    _evaluate(_apply(space, files, _save, "file_bytes"))
+    with _small_batches(files.sparkSession):
+        _evaluate(_apply(space, files, _save, "file_bytes"))
 
 
 def save_and_list(space: Workspace, files: DataFrame) -> DataFrame:
@@ -149,6 +152,23 @@ def _apply(space: Workspace, rows: DataFrame, action: Callable, argument: str) -
     return rows.mapInArrow(run, rows.drop(argument).schema)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send files to Python a few at a time during the block.
+
+    By default a batch has thousands of them, and a worker keeps the memory of its largest.
+    """
+    before, wanted = spark.conf.get(_BATCH_SETTING, None), str(_BYTES_PER_BATCH)
+    spark.conf.set(_BATCH_SETTING, wanted)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        elif before != wanted:
+            spark.conf.set(_BATCH_SETTING, before)
+
+
 def _evaluate(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
