@@ -158,3 +158,15 @@ def test_dropped_files_reach_python_a_few_at_a_time(
     settings = spark.conf.getAll
     result = QUERIES[name](spark, build.write_tables(tmp_path, {"drop_files": files}))
     assert result.count() == result_rows and spark.conf.getAll == settings
+
+
+def test_attachments_reach_python_a_few_at_a_time(spark, tmp_path, small_batches_only):
+    # Made up for the test: attachments of zeros, which are no workbooks.
+    tables = {
+        "plants": [build.plant(number, folder=str(number)) for number in range(100)],
+        "mail_messages": [
+            build.message(number, "2023-01-05", bytes(250_000 + number), folder=str(number))
+            for number in range(100)
+        ],
+    }
+    assert QUERIES["daily_report_from_mail"](spark, build.write_tables(tmp_path, tables)).isEmpty()
