@@ -145,6 +145,7 @@ def small_batches_only(spark, monkeypatch):
     "name, result_rows",
     [
         ("settlement_workbook_scan", 0),
+        ("stream_drop_folder_ingest", 100),
     ],
 )
 def test_dropped_files_reach_python_a_few_at_a_time(
