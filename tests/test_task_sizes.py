@@ -146,6 +146,7 @@ def small_batches_only(spark, monkeypatch):
     [
         ("settlement_workbook_scan", 0),
         ("stream_drop_folder_ingest", 100),
+        ("drop_folder_archive", 100),
     ],
 )
 def test_dropped_files_reach_python_a_few_at_a_time(
