@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 << 20
@@ -41,16 +43,27 @@ def salted_join(
     ``sizes`` has the key's columns and then about how many of ``rows`` have that key. The rows of
     the hottest keys are split by the column ``spread_by``, and every part gets the table's rows.
     """
+    keys, count = sizes.columns[:-1], _parts_of_key(sizes)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(spread_by), count))
+    copied = table.withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied, [*keys, "part"], how).drop("part")
+
+
+def _parts_of_key(sizes: DataFrame) -> Column:
+    """Into how many parts the rows of a key are split.
+
+    The hot keys are few, so their hashes become sets in the plan, and no row passes a join to learn
+    that its key is not hot. A key that shares a hash with one is split alike on both sides.
+    """
     *keys, size = sizes.columns
+    key_hash = F.xxhash64(*(F.col(key).cast(sizes.schema[key].dataType) for key in keys))
     hottest = sizes.where(F.col(size) > _ROWS_PER_PART).orderBy(F.desc(size), *keys)
-    parts = F.ceil(F.col(size) / _ROWS_PER_PART).alias("parts")
-    hot = F.broadcast(hottest.limit(_MOST_HOT_KEYS).select(*keys, parts))
-    count = F.coalesce("parts", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("part", F.pmod(F.xxhash64(spread_by), count))
-    copied = table.join(hot, keys, "left").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), count - 1))
-    )
-    return dealt.drop("parts").join(copied.drop("parts"), [*keys, "part"], how).drop("part")
+    hot = hottest.limit(_MOST_HOT_KEYS).select(F.ceil(F.col(size) / _ROWS_PER_PART), key_hash)
+    by_parts = defaultdict(list)
+    for parts, value in hot.collect():
+        by_parts[parts].append(value)
+    cases = (F.when(key_hash.isin(hashes), parts) for parts, hashes in by_parts.items())
+    return F.coalesce(*cases, F.lit(1).cast("long"))
 
 
 def _is_small(table: DataFrame, at_most: int | None) -> bool:
