@@ -35,6 +35,7 @@ def desks_dir(tmp_path, many):
     stored = {"trade_date": "2023-01-03", "strip": "2023-03-01", "ad_hub_on_peak": 50}
     quotes = [build.quote("ad_hub_on_peak", "1/4/2023", "3/1/2023", 51)]
     tables = {
+        "curve_legs": [build.LEGS["ad_hub_on_peak"]._asdict()],
         "power_store": [{"desk_id": desk, **stored} for desk in range(many)],
         "settlement_rows": [
             row
