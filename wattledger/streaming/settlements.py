@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.config import MARKETS
+from wattledger.files import materialize_scan
 from wattledger.jobs.curve_load import CurveBatch, CurveTable
 from wattledger.operators.curves import CONTRACT
 from wattledger.operators.effort import before_fan_out, task_count
@@ -59,7 +60,7 @@ def ingest_drop_folders(space: Workspace) -> DataFrame:
 
     def ingest(batch: DataFrame, batch_id: int, scratch: Workspace) -> None:
         scans = (folder.settlement_rows(batch, market) for market in MARKETS)
-        scanned = scratch.materialize(reduce(DataFrame.unionByName, scans))
+        scanned = materialize_scan(scratch, reduce(DataFrame.unionByName, scans))
         rows = conform(scanned.where("reason IS NULL"), TABLES["settlement_rows"])
         rows.write.mode("overwrite").parquet(f"{rows_table}/batch_id={batch_id}")
         counts = scanned.groupBy(file).agg(
