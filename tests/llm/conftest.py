@@ -10,4 +10,5 @@ def as_if_large(monkeypatch, setting):
     """Make small tables take the plans of large ones: nothing fits a broadcast, keys run hot."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "_ROWS_PER_PART", 5)
+    monkeypatch.setattr(joins, "_ROWS_PER_WINDOW", 5, raising=False)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")

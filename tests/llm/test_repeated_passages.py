@@ -1,6 +1,7 @@
 """Chunking resists shifts, and what is removed equals a search over all windows of words."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,11 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, words
 from tests.support.compare import values
-from wattledger.llm import chunking
+from wattledger.llm import chunking, joins
 from wattledger.llm.chunking import Chunks, gear_hashes
 from wattledger.llm.repeated_passages import keep_first_passages, remove_repeated_passages
 from wattledger.llm.words import Words, as_written
+from wattledger.storage import Workspace, exists
 
 
 def digests(*texts):
@@ -92,6 +94,50 @@ def test_a_passage_goes_whole_though_its_first_holders_have_only_excerpts(
     assert [text.split() for _, text, *_ in found] == list(plain_removal(texts))
 
 
+def quoting_texts():
+    """Texts with a passage that all share, and one that each shares with a single other."""
+    return [f"{prose('all', 60)} a{at} {prose(at // 2, 70)} b{at}" for at in range(20)]
+
+
+def test_a_large_corpus_takes_no_more_shuffles_than_a_small_one(
+    spark, request, monkeypatch, setting
+):
+    shuffles, materialize = [], Workspace.materialize
+
+    def recording(space, rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        shuffles[-1] += len(re.findall(r"Exchange \w+partitioning", plan))
+        return materialize(space, rows)
+
+    monkeypatch.setattr(Workspace, "materialize", recording)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffles.append(0)
+    small = values(remove_repeated_passages(documents(spark, quoting_texts())))
+    request.getfixturevalue("as_if_large")
+    shuffles.append(0)
+    large = values(remove_repeated_passages(documents(spark, quoting_texts())))
+    assert large == small and shuffles[1] == shuffles[0] > 0
+
+
+def test_the_table_of_chunks_is_gone_before_the_texts_are_shuffled(spark, monkeypatch):
+    folders, chunks_are_kept, materialize = {}, {}, Workspace.materialize
+
+    def recording(space, rows):
+        folders.update(dict.fromkeys(rows.columns, space.root))
+        chunks_are_kept.update(dict.fromkeys(rows.columns, exists(spark, folders["chunks"])))
+        return materialize(space, rows)
+
+    monkeypatch.setattr(Workspace, "materialize", recording)
+    remove_repeated_passages(documents(spark, quoting_texts()))
+    assert chunks_are_kept["digest"] and not chunks_are_kept["context"]
+
+
+def test_frequent_chunks_beyond_those_that_fit_a_broadcast_go_too(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_FREQUENT_KEYS", 1)
+    found = values(remove_repeated_passages(documents(spark, texts := quoting_texts())))
+    assert [text.split() for _, text, *_ in found] == list(plain_removal(texts))
+
+
 def test_odd_rows_stay_as_they_are_but_for_a_later_copy(spark):
     docs = odd_documents(spark)
     found = remove_repeated_passages(docs).select("doc_id", "text", "removed_words").collect()

@@ -1,17 +1,24 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins and totals by key that stay even when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.llm.steps import save
+from wattledger.storage import Workspace
+
 BROADCAST_BYTES = 16 << 20
 
 _ROWS_PER_PART = 100_000
 _MOST_HOT_KEYS = 10_000
 
+_ROWS_PER_WINDOW = 1_000
+_DRAWS_PER_WINDOW = 10
+_MOST_FREQUENT_KEYS = 100_000
+
 
 def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark a saved table of numbers for broadcast if it is small enough; else joins shuffle it.
@@ -49,6 +56,30 @@ def salted_join(
     return dealt.join(copied, [*keys, "part"], how).drop("part")
 
 
+def frequent_keys(space: Workspace, rows: DataFrame, key: str) -> DataFrame:
+    """A saved table, small enough to broadcast, of the keys that a draw of ``rows`` has often."""
+    share = min(1.0, _DRAWS_PER_WINDOW / _ROWS_PER_WINDOW)
+    drawn = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    often = drawn.where(F.col("count") >= share * _ROWS_PER_WINDOW).orderBy(F.desc("count"), key)
+    return save(space, often.limit(_MOST_FREQUENT_KEYS).select(key))
+
+
+def with_key_totals(
+    space: Workspace, rows: DataFrame, frequent: DataFrame, **totals: Column
+) -> DataFrame:
+    """Add to each of the saved ``rows`` the aggregates ``totals`` over all rows with its key.
+
+    Rows with one of the ``frequent`` keys stay where they are, and their totals are broadcast. The
+    others are shuffled once, into a window. Which keys are listed has no effect on the result.
+    """
+    keys, listed = frequent.columns, F.broadcast(frequent)
+    named = [total.alias(name) for name, total in totals.items()]
+    known = save(space, rows.join(listed, keys, "left_semi").groupBy(keys).agg(*named))
+    windowed = {name: total.over(Window.partitionBy(keys)) for name, total in totals.items()}
+    others = rows.join(listed, keys, "left_anti").withColumns(windowed)
+    return others.unionByName(rows.join(F.broadcast(known), keys))
+
+
 def _parts_of_key(sizes: DataFrame) -> Column:
     """Into how many parts the rows of a key are split.
 

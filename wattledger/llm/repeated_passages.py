@@ -2,9 +2,9 @@
 
 Each chunk belongs to the smallest ``doc_id`` with its digest, and is a copy in all others. A run of
 copied chunks is widened word by word for as long as any earlier document has the same words beside
-one of them, which recovers the partial chunks at both ends of a passage. Digests meet in an
-aggregate, and those of a passage that much of the corpus shares are salted in the joins that
-follow. The words beside them meet in a range sort, which deals such a passage out to many tasks.
+one of them, which recovers the partial chunks at both ends of a passage. Digests meet in a window,
+except those of a passage that much of the corpus shares, which are aggregated and broadcast
+instead. The words beside them meet in a range sort, which deals such a passage out to many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import GOLDEN, expand, lists, mix, structs
 from wattledger.llm.batches import text_function
 from wattledger.llm.chunking import Chunks
-from wattledger.llm.joins import lookup_join
+from wattledger.llm.joins import frequent_keys, with_key_totals
 from wattledger.llm.steps import id_and_text, save, unused_name
 from wattledger.llm.words import Words, as_written
 from wattledger.storage import Workspace, scratch_space
@@ -88,29 +88,8 @@ def _with_removal(docs: DataFrame, name: str, min_words: int) -> DataFrame:
 
 def _copied_chunks(scratch: Workspace, docs: DataFrame) -> DataFrame:
     """Per document: the digests it copies, the keys of the sides to widen, and where those stop."""
-    listed = docs.select("doc_id", text_function(_chunks, _CHUNKS)("text").alias("chunks"))
-    chunks = (
-        save(scratch, listed.withColumn("row", F.xxhash64("chunks.digest")))
-        .select("doc_id", "row", F.posexplode("chunks").alias("place", "chunk"))
-        .select("doc_id", "row", "place", "chunk.*")
-    )
-    holders = chunks.groupBy("digest").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("size")
-    )
-    sources = save(scratch, holders.where("source < last").drop("last"))
-    sizes = sources.select("digest", "size")
-    shared = save(scratch, lookup_join(chunks, sources.drop("size"), sizes, "doc_id"))
-    is_copy = F.col("doc_id") > F.col("source")
-    ends = save(scratch, _near_run_ends(shared.where(is_copy)))
-    before = F.collect_set(F.when(F.col("before"), F.bitwise_not("digest")))
-    after = F.collect_set(F.when(F.col("after"), F.col("digest")))
-    digests = F.collect_set(F.when(is_copy, F.col("digest")))
-    held = save(
-        scratch,
-        lookup_join(shared, ends, sizes, "doc_id", "left")
-        .groupBy("doc_id")
-        .agg(digests.alias("digests"), F.concat(before, after).alias("sides")),
-    )
+    with scratch_space(docs.sparkSession) as chunk_tables:
+        held = save(scratch, _held_chunks(chunk_tables, docs))
     around = text_function(_listed_contexts, "array<binary>")("text", "sides").alias("around")
     beside = docs.join(held.where("size(sides) > 0"), "doc_id").select("doc_id", around)
     contexts = save(scratch, beside.select("doc_id", F.explode("around").alias("context")))
@@ -126,20 +105,46 @@ def _copied_chunks(scratch: Workspace, docs: DataFrame) -> DataFrame:
     return copies.select("doc_id", F.struct("digests", "sides", "stops").alias("copied"))
 
 
-def _near_run_ends(copies: DataFrame) -> DataFrame:
-    """The digests whose context ``before`` or ``after`` reaches out of a run of copied chunks.
+def _held_chunks(scratch: Workspace, docs: DataFrame) -> DataFrame:
+    """Per document: the digests it copies, and the keys of its sides that any document widens."""
+    listed = docs.select("doc_id", text_function(_chunks, _CHUNKS)("text").alias("chunks"))
+    chunks = (
+        save(scratch, listed.withColumn("row", F.xxhash64("chunks.digest")))
+        .select("doc_id", "row", F.posexplode("chunks").alias("place", "chunk"))
+        .select("doc_id", "row", "place", "chunk.*")
+    )
+    common = frequent_keys(scratch, chunks, "digest")
+    holders = with_key_totals(scratch, chunks, common, source=F.min("doc_id"), last=F.max("doc_id"))
+    shared = holders.where("source < last").withColumn("is_copy", F.col("doc_id") > F.col("source"))
+    ends = save(scratch, _near_run_ends(shared))
+    sides = with_key_totals(scratch, ends, common, before=F.max("opens"), after=F.max("closes"))
+    before = F.collect_set(F.when(F.col("before"), F.bitwise_not("digest")))
+    after = F.collect_set(F.when(F.col("after"), F.col("digest")))
+    digests = F.collect_set(F.when(F.col("is_copy"), F.col("digest")))
+    # A document's chunks lie in many tasks, so sets made before the shuffle would only add bytes.
+    return (
+        sides.where("is_copy OR before OR after")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(digests.alias("digests"), F.concat(before, after).alias("sides"))
+    )
+
+
+def _near_run_ends(shared: DataFrame) -> DataFrame:
+    """Whether each chunk's context reaches out of a run of copies where it ``opens`` or ``closes``.
 
     The outermost chunk would not do, since the holder that agrees longest may be cut otherwise.
     """
-    rank = F.dense_rank().over(Window.partitionBy("doc_id", "row").orderBy("place"))
-    run = Window.partitionBy("doc_id", "row", "run")
-    sides = copies.withColumn("run", F.col("place") - rank).select(
+    is_copy, alike = F.col("is_copy"), ("doc_id", "row", "is_copy")
+    rank = F.dense_rank().over(Window.partitionBy(*alike).orderBy("place"))
+    run = Window.partitionBy(*alike, "run")
+    return shared.withColumn("run", F.col("place") - rank).select(
+        "doc_id",
         "digest",
-        (F.col("start") - F.min("start").over(run) < _CONTEXT_WORDS).alias("before"),
-        (F.max("end").over(run) - F.col("end") < _CONTEXT_WORDS).alias("after"),
+        is_copy,
+        (is_copy & (F.col("start") - F.min("start").over(run) < _CONTEXT_WORDS)).alias("opens"),
+        (is_copy & (F.max("end").over(run) - F.col("end") < _CONTEXT_WORDS)).alias("closes"),
     )
-    anywhere = [F.max(side).alias(side) for side in ("before", "after")]
-    return sides.where(F.col("before") | F.col("after")).groupBy("digest").agg(*anywhere)
 
 
 def _chunks(texts: pa.Array) -> pa.Array:
