@@ -46,6 +46,12 @@ def test_quote_audits_scan_the_settlement_rows_twice(spark, sample_dir, plan, qu
     assert len(re.findall("FileScan.*settlement_rows", plan(query(spark, sample_dir)))) == 2
 
 
+def test_price_versions_shuffle_and_sort_the_quotes_once(spark, sample_dir, plan):
+    of_quotes = plan(settlements.settlement_price_versions(spark, sample_dir)).split("Union")[0]
+    assert shuffle_keys(of_quotes) == ["desk_id, leg, trade_date"]
+    assert of_quotes.count("Sort [") == 1
+
+
 @pytest.mark.parametrize(
     "query, store",
     [(settlements.gas_upsert_preview, "gas_store"), (plants.report_upsert_preview, "daily_store")],

@@ -60,6 +60,7 @@ def desks_dir(tmp_path, many):
         "calendar_strip_averages",
         "model_curve_digest",
         "peak_offpeak_pairs",
+        "settlement_price_versions",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, desks_dir, many, name):

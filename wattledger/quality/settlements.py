settlement_price_versions: shuffle the quotes once, by curve

Symptom: 17 MB of settlement rows caused 301 MB of shuffle, written and read.
Evidence: 4.2 million quotes were shuffled for a per-file aggregate that removed almost none of them (128 MB), and again for the version window (163 MB).
Fix: Shuffle once by desk, leg and trade date, into tasks sized by a row count, and pick each file's last quote in the sort that the versions need anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 843 -> 447 s, shuffle 4.10 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 772 -> 84 MB; at 6 GB of input CPU 3000 -> 1807 s, shuffle 24.46 -> 5.42 GB, spill 5.06 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 551 -> 446 s, shuffle 3.65 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.config import Market
 from wattledger.operators.curves import CONTRACT, CURVE_KEY, DESK_DATE
+from wattledger.operators.effort import task_count
 from wattledger.operators.intervals import FILE_ORDER
 from wattledger.operators.keys import key_problems, touched_by
 from wattledger.operators.latest import latest_delivery, latest_row
@@ -71,15 +72,28 @@ def unmapped_products(rows: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def price_versions(rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """Every value that a settlement price has had, with the period in which it stood."""
-    settlement = ("desk_id", "leg", "trade_date", "strip")
+    """Every value that a settlement price has had, with the period in which it stood.
+
+    The quotes are shuffled and sorted once. They travel by curve, since the strips of a curve
+    repeat their file, leg and date, and so compress far better together than scattered.
+    """
+    curve = ("desk_id", "leg", "trade_date")
+    settlement = (*curve, "strip")
+    by_quote = Window.partitionBy(*settlement).orderBy(*QUOTE_ORDER)
     by_delivery = Window.partitionBy(*settlement).orderBy(*FILE_ORDER)
+    recurs_in_file = F.lead("strip").over(by_quote).isNotNull()
+    for name in FILE_ORDER:
+        recurs_in_file &= F.col(name).eqNullSafe(F.lead(name).over(by_quote))
     is_first = F.lag("source_file").over(by_delivery).isNull()
     is_change = ~F.col("price").eqNullSafe(F.lag("price").over(by_delivery))
     return (
         leg_quotes(rows, legs)
-        .groupBy(*settlement, *FILE_ORDER)
-        .agg(F.max_by("price", "row_index").alias("price"))
+        .select(*curve, *QUOTE_ORDER, "strip", "price")
+        .repartition(task_count(rows), *curve)
+        .withColumn("recurs_in_file", recurs_in_file)
+        .where("NOT recurs_in_file")
+        # A row that has no position in its file cannot give the file's price.
+        .withColumn("price", F.when(F.col("row_index").isNotNull(), F.col("price")))
         .withColumn("opens_version", is_first | is_change)
         .where("opens_version")
         .select(
