shadow_settlement: join whole days instead of single hours

Symptom: 23 MB of intervals and prices caused 87 MB of shuffle, written and read.
Evidence: 44 MB of it were hourly rows, each with its own keys, shuffled for two joins by hour and again for the daily totals. The other 43 MB pick the current intervals and prices, and stay.
Fix: Shuffle one row per plant or node and day, holding its 24 hours at most, and match the hours after the joins. The plants, which grow with the fleet, are no longer broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 370 s, shuffle 0.97 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1555 -> 1202 s, shuffle 5.85 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 366 -> 402 s, shuffle 0.84 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,7 +11,6 @@ from wattledger.operators.effort import with_parsed
 from wattledger.operators.latest import latest_delivery
 
 PLANT_DAY = ("plant_id", "report_date")
-PLANT_HOUR = (*PLANT_DAY, "clock_hour")
 
 # Of two files, the one that is greater in these columns is the later.
 FILE_ORDER = ("modified_at", "source_file")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.calendar import to_local_time
 from wattledger.functions.measures import difference, mean
 from wattledger.functions.parsing import parse_date, parse_instant
-from wattledger.operators.effort import shuffled, with_parsed
+from wattledger.operators.effort import before_fan_out, shuffled, with_parsed
 from wattledger.operators.fleet import plant_groups
 from wattledger.operators.latest import latest_row
 
@@ -50,20 +50,23 @@ def at_location(prices: DataFrame, location: str) -> DataFrame:
     return prices.where(F.col("location_code") == location)
 
 
-def clock_hour_prices(prices: DataFrame, role: str) -> DataFrame:
+def clock_hour_prices(prices: DataFrame, role: str, *, whole_days: bool = False) -> DataFrame:
     """The mean price per location and local clock hour, as ``<role>_code`` and ``<role>_lmp``.
 
-    Meters write the autumn's repeated hour under one time, so its two prices are averaged.
+    Meters write the autumn's repeated hour under one time, so its two prices are averaged. With
+    ``whole_days`` a location's day stays in one task, so further work within it needs no shuffle.
     """
-    return shuffled(
-        priced_hours(prices)
-        .groupBy(
-            F.col("location_code").alias(f"{role}_code"),
-            F.to_date("local_time").alias("report_date"),
-            F.hour("local_time").alias("clock_hour"),
-        )
-        .agg(mean("rt_lmp").alias(f"{role}_lmp"))
+    day = (f"{role}_code", "report_date")
+    hours = priced_hours(prices).select(
+        F.col("location_code").alias(f"{role}_code"),
+        F.to_date("local_time").alias("report_date"),
+        F.hour("local_time").alias("clock_hour"),
+        "rt_lmp",
     )
+    if whole_days:
+        # These rows take far more room in the aggregate than in the shuffle.
+        hours = before_fan_out(hours, *day)
+    return shuffled(hours.groupBy(*day, "clock_hour").agg(mean("rt_lmp").alias(f"{role}_lmp")))
 
 
 def node_hub_pairs(plants: DataFrame) -> DataFrame:

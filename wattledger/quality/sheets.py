@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from wattledger.functions.measures import difference, total
 from wattledger.operators import intervals
 from wattledger.operators.effort import shuffled
 from wattledger.operators.fleet import with_plant
-from wattledger.operators.intervals import FILE_ORDER, PLANT_DAY, PLANT_HOUR
+from wattledger.operators.intervals import FILE_ORDER, PLANT_DAY
 from wattledger.operators.prices import clock_hour_prices
 from wattledger.operators.runs import find_runs
 
@@ -143,20 +144,37 @@ def shadow_settlement(
     """Each day's paid revenue against its metered output valued at the hourly node price.
 
     Only hours that have all three count. A day is ``disputed`` beyond both allowances together.
+    The joins take one row per day, so that its keys are not shuffled again with each of its hours.
     """
+    node_day = ["node_code", "report_date"]
+    amounts = _by_day(intervals.hourly_totals(revenue, "amount"), PLANT_DAY, "amount")
+    metered = intervals.hourly_totals(generation, "metered_output")
+    node_prices = _by_day(clock_hour_prices(prices, "node", whole_days=True), node_day, "node_lmp")
+    worth = F.transform_values("metered_output", lambda hour, mw: mw * F.col("node_lmp")[hour])
     paid, expected = F.col("paid_revenue"), F.col("expected_revenue")
     return (
-        intervals.hourly_totals(revenue, "amount")
-        .join(shuffled(intervals.hourly_totals(generation, "metered_output")), list(PLANT_HOUR))
-        .transform(with_plant, plants, "node_code")
-        .join(clock_hour_prices(prices, "node"), ["node_code", "report_date", "clock_hour"])
+        _by_day(metered, PLANT_DAY, "metered_output")
+        .transform(with_plant, shuffled(plants), "node_code")
+        .join(shuffled(node_prices), node_day)
+        .select(*PLANT_DAY, worth.alias("worth"))
+        # Left in place, the amounts would be joined in the tasks that hold all their intervals.
+        .join(shuffled(amounts.hint("rebalance", *PLANT_DAY)), list(PLANT_DAY))
+        .select(*PLANT_DAY, "amount", F.explode("worth").alias("clock_hour", "worth"))
+        .withColumn("amount", F.col("amount")[F.col("clock_hour")])
+        .where("amount IS NOT NULL AND worth IS NOT NULL")
         .groupBy(*PLANT_DAY)
         .agg(
             F.count("*").alias("hours_compared"),
             total("amount").alias("paid_revenue"),
-            F.sum(F.col("metered_output") * F.col("node_lmp")).alias("expected_revenue"),
+            F.sum("worth").alias("expected_revenue"),
         )
         .withColumn(
             "disputed", F.abs(paid - expected) > allowance + relative_allowance * F.abs(expected)
         )
     )
+
+
+def _by_day(hours: DataFrame, day: Sequence[str], value: str) -> DataFrame:
+    """One row per ``day``, in which ``value`` is a map from each of its 24 clock hours at most."""
+    entries = F.sort_array(F.collect_list(F.struct("clock_hour", value)))
+    return hours.groupBy(*day).agg(F.map_from_entries(entries).alias(value))
